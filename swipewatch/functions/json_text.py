@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from swipewatch.functions.numeric import number_sql
+
 # Spark writes milliseconds by default, which would lose part of a timestamp.
 MICROSECOND_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -30,16 +32,16 @@ def parse_fields(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
-def finite(number: Column) -> Column:
-    """Null for a JSON number too large for a double."""
-    return F.when(F.abs(number) < float("inf"), number)
-
-
 def json_object(*fields: Column | str) -> Column:
     """The fields as one JSON object, nulls included."""
     return F.to_json(F.struct(*fields), {**MICROSECOND_TIMES, "ignoreNullFields": "false"})
 
 
+def without_nan(df: DataFrame) -> list[Column | str]:
+    """The columns of ``df`` with NaN as null, since JSON has no NaN."""
+    return [F.expr(f"{number_sql(name)} AS `{name}`") if kind == "double" else name for name, kind in df.dtypes]
+
+
 def constant(value: Any, data_type: DataType | str) -> Column:
     """A list or dict as a single literal, however many elements it has."""
     return F.from_json(F.lit(json.dumps(value)), data_type, MICROSECOND_TIMES)

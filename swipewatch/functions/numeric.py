@@ -19,10 +19,24 @@ def null_if_missing(value: Column | str) -> Column:
     return F.nanvl(as_column(value).cast("double"), F.lit(None))
 
 
+def number_sql(name: str) -> str:
+    """``null_if_missing`` as SQL text. A formula over dozens of columns is built much faster as one text."""
+    return f"nanvl(CAST(`{name.replace('`', '``')}` AS DOUBLE), NULL)"
+
+
+def double_sql(value: float) -> str:
+    return f"DOUBLE('{float(value)!r}')"
+
+
 def fill_missing(value: Column | str, fill: float = 0.0) -> Column:
     return F.coalesce(null_if_missing(value), F.lit(fill))
 
 
+def finite(number: Column) -> Column:
+    """Null for NaN and the infinities, which is also what a JSON number too large for a double reads as."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def clip(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 

@@ -35,6 +35,10 @@ cloudpickle.register_pickle_by_value(cusum_batches)
 MIN_STD = 1e-6
 ALERT_MESSAGE = "CUSUM drift detected for %s with %s movement."
 
+STATE_SCHEMA = """
+    feature_name string, observations bigint, positive_alerts bigint, negative_alerts bigint,
+    positive_sum double, negative_sum double"""
+
 Baselines = Mapping[str, tuple[float, float | None]]
 
 _DETECTOR_TYPE = (
@@ -144,14 +148,21 @@ def alerts(steps: DataFrame) -> DataFrame:
     )
 
 
-def final_states(steps: DataFrame, order_by: Sequence[str], key: str | None = None) -> DataFrame:
-    """Per key and feature: the values seen, the alerts raised, and both sums after the last value."""
+def final_states(
+    steps: DataFrame, order_by: Sequence[str], key: str | None = None, opening: DataFrame | None = None
+) -> DataFrame:
+    """Per key and feature: the values seen, the alerts raised, and both sums after the last value.
+
+    The counts include those of the ``opening`` states.
+    """
+    raised = {f"{side}_alerts": F.col("direction").eqNullSafe(side).cast("int") for side in ("positive", "negative")}
+    steps = steps.withColumns(raised)
+    if opening is not None:
+        steps = steps.unionByName(opening, allowMissingColumns=True)
     return (
         steps.groupBy(*([key] if key else []), "feature_name")
         .agg(
-            F.sum("observations").alias("observations"),
-            F.count_if(F.col("direction") == "positive").alias("positive_alerts"),
-            F.count_if(F.col("direction") == "negative").alias("negative_alerts"),
+            *[F.sum(name).alias(name) for name in ("observations", *raised)],
             F.max_by(F.struct("positive_sum", "negative_sum"), F.struct(*order_by)).alias("sums"),
         )
         .select("*", "sums.*")

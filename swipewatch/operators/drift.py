@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.numeric import fill_missing, null_if_missing, rounded
 from swipewatch.functions.times import seconds_between
 from swipewatch.operators import cusum
-from swipewatch.operators.bounded import Lookup
+from swipewatch.operators.bounded import Lookup, collect_at_most
 from swipewatch.operators.cusum import Detector
 from swipewatch.operators.ordering import Count, Previous, number_rows, running
 from swipewatch.schemas import ALERT_ORDER, REQUEST_ORDER, TRACKED_FEATURES
@@ -48,6 +48,13 @@ def fit_baselines(enriched: DataFrame) -> DataFrame:
     return enriched.agg(F.array(*figures).alias("baselines")).select(F.inline("baselines"))
 
 
+def collect_baselines(baselines: DataFrame) -> cusum.Baselines:
+    """One model's baselines of the tracked features, as ``(mean, deviation)`` by feature."""
+    tracked = baselines.where(F.col("feature_name").isin(*TRACKED_FEATURES) & F.col("mean_value").isNotNull())
+    rows = collect_at_most(tracked, len(TRACKED_FEATURES), "baselines of tracked features for one model")
+    return {row.feature_name: (row.mean_value, row.std_value) for row in rows}
+
+
 def baseline_deviations(df: DataFrame, baselines: DataFrame, period: str) -> DataFrame:
     """Per model version, tracked feature and ``period`` column: how far values lie from that version's baseline."""
     spread = F.greatest(fill_missing("std_value", 1.0), F.lit(cusum.MIN_STD))
@@ -145,9 +152,25 @@ def shift_response(requests: DataFrame, detectors: Sequence[Detector], from_even
     return features.join(raised, "feature_name", "left").fillna(0, ["alerts_plain", "alerts_shifted"])
 
 
-def number_alerts(alerts: DataFrame, order_by: Sequence[str] = ALERT_ORDER, earlier_alerts: int = 0) -> DataFrame:
+def alert_records(steps: DataFrame, model_version: str | None) -> DataFrame:
+    """The alerts among the steps over requests, with the columns of the alert log.
+
+    An alert's id is its request's followed by two bits for the feature, so log order is the order of detection.
+    """
+    feature_no = F.array_position(F.lit(list(TRACKED_FEATURES)), F.col("feature_name")) - 1
+    return cusum.alerts(steps).withColumns(
+        {
+            "alert_id": F.shiftleft("request_id", 2) + feature_no,
+            "raised_at": F.col("received_at"),
+            "account_id": F.col("account_id") if "account_id" in steps.columns else F.lit(None).cast("string"),
+            "model_version": F.lit(model_version).cast("string"),
+        }
+    )
+
+
+def number_alerts(alerts: DataFrame, earlier_alerts: int = 0) -> DataFrame:
     """Add ``alert_no``, counting on from ``earlier_alerts``."""
-    return number_rows(alerts, order_by, "alert_no").withColumn("alert_no", F.col("alert_no") + earlier_alerts)
+    return number_rows(alerts, ALERT_ORDER, "alert_no").withColumn("alert_no", F.col("alert_no") + earlier_alerts)
 
 
 def retrain_requests(numbered_alerts: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.json_text import finite, is_json_object, json_object, parse_fields
-from swipewatch.functions.numeric import fill_missing
+from swipewatch.functions.json_text import is_json_object, json_object, parse_fields
+from swipewatch.functions.numeric import fill_missing, finite
 from swipewatch.functions.times import history_time, parse_timestamp
 from swipewatch.schemas import CATEGORIES, IDENTIFIERS, MESSAGE_FIELDS
 

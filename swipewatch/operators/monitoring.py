@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipewatch.functions.json_text import without_nan
 from swipewatch.functions.numeric import null_if_missing
 from swipewatch.functions.risk import is_high_risk, is_probability
 from swipewatch.operators.messages import with_transaction_details
@@ -60,8 +61,7 @@ def snapshot(metrics: DataFrame, events: DataFrame, alerts: DataFrame, limit: in
     """One row with the struct ``metrics`` and the arrays ``events`` and ``alerts``, oldest first."""
 
     def latest(log: DataFrame, order_by: Sequence[str]) -> Column:
-        fields = [null_if_missing(name).alias(name) if kind == "double" else name for name, kind in log.dtypes]
-        entries = F.collect_list(F.struct(*order_by, F.struct(*fields).alias("entry")))
+        entries = F.collect_list(F.struct(*order_by, F.struct(*without_nan(log)).alias("entry")))
         return latest_rows(log, order_by, limit).select(F.sort_array(entries)["entry"]).scalar()
 
     return metrics.select(

@@ -29,10 +29,10 @@ SAMPLED_KEYS_PER_SLICE = 100
 MAX_SAMPLED_KEYS = 2_000_000
 
 
-def slice_count(spark: SparkSession, rows: int) -> int:
+def slice_count(spark: SparkSession, rows: int, min_rows: int = MIN_SLICE_ROWS) -> int:
     """Enough slices to keep each within the configured size, and to use every core if the rows are worth it."""
     largest = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    for_cores = min(spark.sparkContext.defaultParallelism, rows // MIN_SLICE_ROWS)
+    for_cores = min(spark.sparkContext.defaultParallelism, rows // min_rows)
     return min(MAX_SLICES, max(1, for_cores, math.ceil(rows / largest)))
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.numeric import fill_missing, mean_of_cents, null_if_missing
+from swipewatch.operators import cusum
 from swipewatch.operators.bounded import Lookup
 from swipewatch.operators.history import (
     ACCOUNT,
@@ -15,7 +18,7 @@ from swipewatch.operators.history import (
     account_totals,
     tally,
 )
-from swipewatch.schemas import EVENT_ORDER, HISTORY_ORDER
+from swipewatch.schemas import EVENT_ORDER, HISTORY_ORDER, REQUEST_ORDER
 from swipewatch.session import materialize
 from swipewatch.sources.stores import KeyedTable, WriteId
 
@@ -48,7 +51,7 @@ class AccountHistoryTable:
         if self._table.has(delivery_id):
             return
         delivered = _history_inputs(delivery)
-        if self._table.is_new():
+        if not self._table.exists():
             self._table.upsert(account_history(delivered), delivery_id)
             return
         corrected = _history_inputs(self._table.read_matching(delivered, "row_id"))
@@ -126,3 +129,28 @@ class LatestScoreTable:
             )
         )
         self._table.upsert(merged.select("*", "latest.*"), delivery_id)
+
+
+class AccountDriftStates:
+    """Each account's CUSUM state per tracked feature. Deliveries must come in arrival order."""
+
+    def __init__(self, spark: SparkSession, path: str, detectors: Sequence[cusum.Detector]):
+        self._table = KeyedTable(spark, path, f"account_id string, {cusum.STATE_SCHEMA}", [*ACCOUNT, "feature_name"])
+        self._detectors = detectors
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def rebuild(self, requests: DataFrame) -> DataFrame:
+        """Replace all states by those after ``requests``, with every detector starting at zero."""
+        steps = cusum.scan(requests, self._detectors, REQUEST_ORDER, "account_id")
+        return self._table.replace(cusum.final_states(steps, REQUEST_ORDER, "account_id"))
+
+    def apply(self, requests: DataFrame, delivery_id: WriteId, report: Callable[[DataFrame], object]) -> None:
+        """Advance the delivery's accounts. ``report`` gets the detectors' steps before the new states are stored."""
+        if self._table.has(delivery_id):
+            return
+        opening = materialize(self._table.read_matching(requests, "account_id")) if self._table.exists() else None
+        steps = materialize(cusum.scan(requests, self._detectors, REQUEST_ORDER, "account_id", opening))
+        report(steps)
+        self._table.upsert(cusum.final_states(steps, REQUEST_ORDER, "account_id", opening), delivery_id)

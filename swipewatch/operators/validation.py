@@ -82,6 +82,17 @@ def validate(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     return checked.select(*df.columns, (F.size("failed_fields") == 0).alias("valid"), "failed_fields")
 
 
+def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows from ``validate`` that passed, and those that failed with their ``failed_fields``."""
+    return checked.where("valid").drop("valid", "failed_fields"), checked.where(~F.col("valid")).drop("valid")
+
+
+def verdicts(passed: DataFrame, failed: DataFrame, id_column: str) -> DataFrame:
+    """``valid`` and ``failed_fields`` of every row in the two parts of ``split_valid``."""
+    good = passed.select(id_column, F.lit(True).alias("valid"), F.array().cast("array<string>").alias("failed_fields"))
+    return good.union(failed.select(id_column, F.lit(False), "failed_fields"))
+
+
 def failure_counts(df: DataFrame, rules: Mapping[str, Rule], period: str) -> DataFrame:
     """How often each field is missing or out of range per ``period`` column; fields that never fail are left out."""
     counts = [

@@ -14,6 +14,9 @@ from swipewatch.schemas import LABEL, MESSAGE_ORDER
 WINDOW_MINUTES = 10
 WATERMARK_MINUTES = 2
 BLOCK_MINUTES = 240
+WINDOW_SCHEMA = (
+    "account_id string, window_start timestamp, window_end timestamp, window_txn_count bigint, window_avg_amount double"
+)
 
 
 def account_windows(transactions: DataFrame) -> DataFrame:

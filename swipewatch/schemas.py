@@ -25,6 +25,9 @@ DERIVED_FEATURES = (
 # The features that drift detection watches.
 TRACKED_FEATURES = ("amount", "amount_to_avg_ratio", "txn_velocity_score", "risk_aggregation_score")
 QUALITY_FIGURES = ("precision", "recall", "f1", "roc_auc", "pr_auc")
+COUNTERS = ("processed_events", "high_risk_events", "drift_alerts")
+# The model version that is shown until a model is registered.
+UNTRAINED = "untrained"
 
 # The total order of each kind of row: a time, then the unique id that breaks ties.
 HISTORY_ORDER = ("time_s", "row_id")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+MIN_TASK_BYTES = 128 * 1024
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,6 +37,19 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the session leaves open."""
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_names:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_names:
+            spark.conf.unset(name)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -50,9 +66,9 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """``output_dir`` if the caller named one, otherwise a new folder in the shared folder."""
-    return output_dir.rstrip("/") if output_dir else f"{shared_dir(spark)}/swipewatch-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared folder."""
+    return f"{shared_dir(spark)}/swipewatch-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -61,6 +77,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Share a small input among the cores ahead of costly per-row work.
+
+    A Parquet row group is read by one task. An input with enough of them to keep the cores busy is not shuffled.
+    """
+    size = int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    tasks = min(df.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
+    return df.repartition(tasks) if tasks >= 2 * (size // ROW_GROUP_BYTES + 1) else df
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in the given order."""
     with ThreadPoolExecutor(len(steps)) as pool:

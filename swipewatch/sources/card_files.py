@@ -16,8 +16,9 @@ from swipewatch.functions.numeric import clip
 from swipewatch.operators.bounded import Lookup
 from swipewatch.operators.ordering import Count, running
 from swipewatch.schemas import LABEL, SIGNALS
-from swipewatch.session import materialize, use_utc
+from swipewatch.session import materialize, spread, use_utc
 from swipewatch.sources.files import Files
+from swipewatch.sources.tables import has_table, read_table
 
 REQUIRED_FIELDS = ("Amount", "Class", "Time")
 SIGNAL_FIELDS = tuple(name.upper() for name in SIGNALS)
@@ -28,15 +29,24 @@ MERCHANT_CATEGORIES = ("grocery", "electronics", "travel", "fashion", "fuel", "g
 TRANSACTION_TYPES = ("chip", "online", "tap", "cash_withdrawal")
 REGIONS = ("north_america", "europe", "asia", "latam", "middle_east", "africa")
 
+_LINES = "card_file_lines"
 _VALUE = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN)?+"
 _BAD_FIELD = rf'(?:\A|,)(?!(?:"{_VALUE}"|{_VALUE})(?:,|\z))'
 
 
+def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``card_file_lines`` table if ``path`` is a data folder that has it, else the lines of the files at ``path``."""
+    return read_table(spark, path, _LINES) if has_table(spark, path, _LINES) else read_lines(spark, path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file or a folder of them as ``(line_id, file_name, line_no, line)``; large files are split."""
     use_utc(spark)
     Files(spark).require(path)
-    lines = spark.read.text(path).select(
+    text = spark.read.text(path, pathGlobFilter="*.{csv,CSV,csv.*}")
+    if text.isEmpty():
+        raise FileNotFoundError(f"Found neither CSV files nor a {_LINES} table at {path}")
+    lines = text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
@@ -84,7 +94,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     amount, label, time = (F.col("values")[place] for place in range(len(REQUIRED_FIELDS)))
     return (
         Lookup(layouts, ["file_name"])
-        .attach(lines.where(F.col("line_no") != 0))
+        .attach(spread(lines.where(F.col("line_no") != 0)))
         .withColumn("fields", F.split(F.replace("line", F.lit('"')), ","))
         .withColumn("status", status)
         .withColumn("numbers", F.when(F.col("status") == "ok", numbers))
@@ -101,6 +111,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def typed_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("status") == "ok").drop("line", "status")
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("status") != "ok").select("line_id", "file_name", "line_no", "line", "status")
+
+
 def as_transactions(rows: DataFrame, position: str) -> DataFrame:
     """Give anonymous rows the ids and attributes of ``card_transactions``.
 

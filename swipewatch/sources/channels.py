@@ -25,8 +25,13 @@ class Folder:
         return spark.read.text(self.path).toDF("payload")
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        """A file's messages arrive together, in no order among themselves; file and text make the id."""
         use_utc(spark)
-        return spark.readStream.text(self.path).toDF("payload")
+        return spark.readStream.text(self.path).select(
+            F.xxhash64("_metadata.file_path", "value").alias("message_id"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            F.col("value").alias("payload"),
+        )
 
     def publish(self, messages: DataFrame) -> None:
         messages.select("payload").write.mode("append").text(self.path)
@@ -42,10 +47,13 @@ class Topic:
     name: str
     starting_offsets: str = "latest"
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return from_kafka_records(spark.read.format("kafka").options(**self._source_options()).load())
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         use_utc(spark)
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": self.starting_offsets}
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+        reader = spark.readStream.format("kafka").options(**self._source_options())
+        return from_kafka_records(reader.option("startingOffsets", self.starting_offsets).load())
 
     def publish(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self._sink_options()).save()
@@ -54,6 +62,9 @@ class Topic:
         """Each message is written at least once, which is all that Spark's Kafka sink offers."""
         return to_kafka_records(messages).writeStream.format("kafka").options(**self._sink_options())
 
+    def _source_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+
     def _sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 

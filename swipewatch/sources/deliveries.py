@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.operators.slicing import SLICE, Slices, locate
+from swipewatch.functions.json_text import constant
+from swipewatch.operators.slicing import Slices
 from swipewatch.sources.stores import Journal
 
 
@@ -19,6 +21,14 @@ def cut_into_deliveries(df: DataFrame, order_by: Sequence[str], count: int, fold
     cuts = Journal(df.sparkSession, f"{folder}/cuts")
     if not cuts.has("cuts"):
         cuts.commit({"points": Slices.of(df, order_by, count=count).points}, "cuts")
-    points = cuts.read()["points"]
-    located = locate(df, order_by, points, SLICE)
-    return [located.where(F.col(SLICE) == number).drop(SLICE) for number in range(len(points) + 1)]
+    key_type = df.select(*order_by).schema
+    reached = [_at_or_after(order_by, constant(point, key_type)) for point in cuts.read()["points"]]
+    return [df.where(start & ~end) for start, end in itertools.pairwise([F.lit(True), *reached, F.lit(False)])]
+
+
+def _at_or_after(order_by: Sequence[str], point: Column) -> Column:
+    """Spelled out column by column, because a comparison of structs is not pushed down to the files."""
+    name, *rest = order_by
+    if not rest:
+        return F.col(name) >= point[name]
+    return (F.col(name) > point[name]) | ((F.col(name) == point[name]) & _at_or_after(rest, point))

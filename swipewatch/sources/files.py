@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -13,10 +15,16 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def file_name(value: object) -> str:
+    """``value`` as part of a file name: its text if that is plain and short, else a digest of it."""
+    text = str(value)
+    return text if re.fullmatch(r"[A-Za-z0-9][\w-]{0,99}", text, re.ASCII) else hashlib.sha256(text.encode()).hexdigest()
+
+
 class Files:
     def __init__(self, spark: SparkSession):
-        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
@@ -26,13 +34,11 @@ class Files:
         if not self.exists(path):
             raise FileNotFoundError(f"Input not found: {path}")
 
-    def matching(self, folder: str, pattern: str) -> list[str]:
-        """The paths below ``folder`` that match a glob pattern, in ascending order."""
-        return [status.getPath().toString() for status in self._glob(folder, pattern)]
-
-    def last_matching(self, folder: str, pattern: str) -> str | None:
-        found = self._glob(folder, pattern)
-        return found[len(found) - 1].getPath().toString() if found else None
+    def matching(self, folder: str, pattern: str) -> Iterator[str]:
+        """The entries of ``folder`` whose names match a glob pattern, in descending order."""
+        system, location = self._locate(f"{escape_glob(folder)}/{pattern}")
+        found = system.globStatus(location) or []
+        return (f"{folder}/{found[place].getPath().getName()}" for place in reversed(range(len(found))))
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
@@ -54,14 +60,6 @@ class Files:
         if system.exists(location) or not system.rename(draft, location):
             raise FileExistsError(f"Another writer has already made {path}")
 
-    def remove(self, path: str) -> None:
-        system, location = self._locate(path)
-        system.delete(location, True)
-
     def _locate(self, path: str):
         location = self._path_class(path)
         return location.getFileSystem(self._conf), location
-
-    def _glob(self, folder: str, pattern: str):
-        system, location = self._locate(f"{escape_glob(folder)}/{pattern}")
-        return system.globStatus(location) or []

@@ -1,7 +1,9 @@
 """Folders that jobs write to again and again, with writes that are safe to repeat.
 
-Every write carries the id of the batch or delivery behind it. An id that was already committed is skipped,
-and a write that stopped halfway stays invisible. Each store takes one writer at a time.
+Every write goes to a new numbered subfolder, which counts once Spark has put its ``_SUCCESS`` marker there. A
+write that stops halfway stays invisible, and what was stored before is never touched or deleted. A write can
+carry the id of the batch or delivery behind it, and is skipped if that id is there already. Each store takes
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -9,8 +11,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Sequence
-from urllib.parse import quote
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,14 +19,29 @@ from pyspark.sql.types import StructType
 
 from swipewatch.functions.json_text import MICROSECOND_TIMES
 from swipewatch.operators.bounded import Lookup
-from swipewatch.sources.files import Files, escape_glob
-from swipewatch.sources.tables import from_records
+from swipewatch.session import use_utc
+from swipewatch.sources.files import Files, escape_glob, file_name
+from swipewatch.sources.tables import as_schema, from_records
 
 WriteId = int | str
 
+# Quoting as in RFC 4180. Null is an empty field and empty text a quoted one; outer spaces are kept.
+_CSV = {**MICROSECOND_TIMES, "header": "true", "escape": '"'}
+_WRITE_OPTIONS = {
+    "parquet": {},
+    "json": {**MICROSECOND_TIMES, "ignoreNullFields": "false"},
+    "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+}
+_READ_OPTIONS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {**_CSV, "mode": "FAILFAST", "multiLine": "true", "enforceSchema": "false", "nullValue": "\0"},
+}
 
-def _file_name(write_id: WriteId) -> str:
-    return quote(str(write_id), safe="")
+
+def _next_number(files: Files, folder: str) -> str:
+    latest = next(files.matching(folder, "[0-9]*@*"), None)
+    return f"{int(posixpath.basename(latest).split('-')[0]) + 1 if latest else 0:012d}"
 
 
 class Journal:
@@ -36,141 +52,160 @@ class Journal:
         self._files = Files(spark)
 
     def has(self, change_id: WriteId) -> bool:
-        return self._files.last_matching(self.path, f"*@{_file_name(change_id)}.json") is not None
+        return self._find(change_id) is not None
 
-    def read(self) -> dict:
-        """The document after the latest change; empty before the first."""
-        latest = self._latest()
-        return json.loads(self._files.read_text(latest)) if latest else {}
+    def read(self, change_id: WriteId | None = None) -> dict:
+        """The document after that change, or else after the latest; empty if there is none."""
+        found = self._find(change_id)
+        return json.loads(self._files.read_text(found)) if found else {}
 
     def commit(self, document: dict, change_id: WriteId) -> None:
-        if self.has(change_id):
-            return
-        latest = self._latest()
-        number = int(posixpath.basename(latest).split("@")[0]) + 1 if latest else 0
-        self._files.write_text(f"{self.path}/{number:012d}@{_file_name(change_id)}.json", json.dumps(document))
+        if not self.has(change_id):
+            name = f"{_next_number(self._files, self.path)}-change@{file_name(change_id)}.json"
+            self._files.write_text(f"{self.path}/{name}", json.dumps(document))
 
-    def _latest(self) -> str | None:
-        return self._files.last_matching(self.path, "*@*.json")
+    def _find(self, change_id: WriteId | None) -> str | None:
+        name = "*" if change_id is None else file_name(change_id)
+        return next(self._files.matching(self.path, f"[0-9]*@{name}.json"), None)
 
 
-class AppendLog:
-    """An append-only table of Parquet files or JSON lines, with one folder per batch."""
+class Table:
+    """A table of Parquet, JSON-lines or CSV files that is appended to or replaced as a whole.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"):
+    Columns of the ``schema`` that written rows lack are null. Without a ``schema`` the table takes that of the
+    rows written, or that stored in its Parquet files.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, file_format: str = "parquet"
+    ):
         self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.path = path.rstrip("/")
+        self.schema = None if schema is None else as_schema(schema)
         self.file_format = file_format
         self._files = Files(spark)
 
-    def has(self, batch_id: WriteId) -> bool:
-        return self._files.exists(f"{self._folder(batch_id)}/_SUCCESS")
+    def exists(self) -> bool:
+        return any(self._finished())
 
-    def append(self, rows: DataFrame, batch_id: WriteId) -> DataFrame:
-        """Store the batch unless it is there already, and return its stored rows."""
-        if not self.has(batch_id):
-            writer = rows.select(*self.schema.names).write.format(self.file_format).options(**MICROSECOND_TIMES)
-            writer = writer.option("ignoreNullFields", "false")
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.mode("overwrite").save(self._folder(batch_id))
-        return self.read_batch(batch_id)
+    def has(self, write_id: WriteId) -> bool:
+        return any(self._finished(file_name(write_id)))
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store those rows whose ``key`` the log lacks, for jobs that are run again over grown input."""
-        if self._committed():
-            stored = Lookup(self.read().select(*key, F.lit(True).alias("_stored")).distinct(), key)
-            rows = stored.attach(rows).where(F.col("_stored").isNull())
-        self.append(rows, uuid.uuid4().hex)
+    def folders(self) -> list[str]:
+        """The subfolders that make up the table now: its last replacement and all appends since."""
+        current = []
+        for folder in self._finished():
+            current.append(folder)
+            if "-replace@" in posixpath.basename(folder):
+                break
+        return current
 
-    def read_batch(self, batch_id: WriteId) -> DataFrame:
-        return self._load([self._folder(batch_id)])
+    def unused_folders(self) -> list[str]:
+        """Replaced and abandoned subfolders, which a retention job may expire once their readers are done."""
+        current = set(self.folders())
+        newest = max(current, default="")
+        return [folder for folder in self._files.matching(self.path, "[0-9]*@*") if folder < newest and folder not in current]
 
     def read(self) -> DataFrame:
-        """All committed batches; a log that does not exist yet is empty."""
-        return self._load(self._committed())
+        """The current rows. With a declared schema, a table that does not exist yet is empty."""
+        return self._load(self.folders())
 
     def stream(self) -> DataFrame:
-        """The log as a file stream."""
-        reader = self.spark.readStream.schema(self.schema).format(self.file_format).options(**MICROSECOND_TIMES)
-        return reader.load(f"{escape_glob(self.path)}/batch=*")
-
-    def _committed(self) -> list[str]:
-        return [posixpath.dirname(marker) for marker in self._files.matching(self.path, "batch=*/_SUCCESS")]
-
-    def _folder(self, batch_id: WriteId) -> str:
-        return f"{self.path}/batch={_file_name(batch_id)}"
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return from_records(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).format(self.file_format).options(**MICROSECOND_TIMES).load(folders)
-
-
-class KeyedTable:
+        """Everything written to the table, as a file stream."""
+        reader = self.spark.readStream.schema(self.schema).options(**_READ_OPTIONS[self.file_format])
+        return reader.load(f"{escape_glob(self.path)}/[0-9]*@*", self.file_format)
+
+    def append(self, rows: DataFrame, write_id: WriteId | None = None) -> DataFrame:
+        """Add the rows, and return them as stored."""
+        return self._write(rows, "append", write_id)
+
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add those rows whose ``key`` the table lacks, for jobs that are run again over grown input."""
+        if not self.exists():
+            return self.append(rows)
+        stored = Lookup(self.read().select(*key, F.lit(True).alias("_stored")).distinct(), key)
+        return self.append(stored.attach(rows).where(F.col("_stored").isNull()).drop("_stored"))
+
+    def replace(self, rows: DataFrame, write_id: WriteId | None = None) -> DataFrame:
+        """Put the rows in place of all earlier ones, and return them as stored."""
+        return self._write(rows, "replace", write_id)
+
+    def written(self, write_id: WriteId) -> DataFrame:
+        """The rows of one write."""
+        return self._load(list(self._finished(file_name(write_id))))
+
+    def written_by(self, job: str) -> DataFrame:
+        """The rows of all writes whose ids are the job's name, a hyphen and a number."""
+        return self._load(list(self._finished(f"{job}-[0-9]*")))
+
+    def _write(self, rows: DataFrame, mode: str, write_id: WriteId | None) -> DataFrame:
+        write_id = uuid.uuid4().hex if write_id is None else write_id
+        self.schema = self.schema or rows.schema
+        if not self.has(write_id):
+            options = {**_WRITE_OPTIONS[self.file_format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+            folder = f"{self.path}/{_next_number(self._files, self.path)}-{mode}@{file_name(write_id)}"
+            present = set(rows.columns)
+            columns = [one.name if one.name in present else F.lit(None).cast(one.dataType).alias(one.name) for one in self.schema]
+            rows.select(*columns).write.options(**options).save(folder, self.file_format)
+        return self.written(write_id)
+
+    def _finished(self, name: str = "*") -> Iterator[str]:
+        """The folders of finished writes, newest first."""
+        folders = self._files.matching(self.path, f"[0-9]*@{name}")
+        return (folder for folder in folders if self._files.exists(f"{folder}/_SUCCESS"))
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        if folders:
+            paths = [escape_glob(folder) for folder in folders]
+            return self.spark.read.load(paths, self.file_format, self.schema, **_READ_OPTIONS[self.file_format])
+        if self.schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        return from_records(self.spark, [], self.schema)
+
+
+class KeyedTable(Table):
     """A Parquet table with one row per key that takes upserts.
 
-    An upsert writes only the changed rows, as a new part, and then lists that part in a journal; readers
-    take each key from its newest part. Once there are ``max_parts`` parts, the next upsert folds them into one.
+    An upsert appends only the changed rows, and readers take each key from the newest write that has it. After
+    ``max_writes`` of them, the next upsert rewrites the table in one piece.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_parts: int = 16):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_writes: int = 16):
+        super().__init__(spark, path, schema)
         self.key = list(key)
-        self.max_parts = max_parts
-        self._files = Files(spark)
-        self._commits = Journal(spark, f"{path}/commits")
-        self._own_parts: set[str] = set()
-
-    def has(self, delivery_id: WriteId) -> bool:
-        return self._commits.has(delivery_id)
-
-    def is_new(self) -> bool:
-        """Whether nothing has been committed yet."""
-        return not self._commits.read()
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` picks keys before the parts are merged, which spares the rest a shuffle."""
-        parts = self._commits.read().get("parts", [])
-        if not parts:
-            return from_records(self.spark, [], self.schema)
-        stored_schema = StructType(list(self.schema.fields)).add("_commit", "long")
-        rows = self.spark.read.schema(stored_schema).parquet(*[f"{self.path}/{part}" for part in parts])
-        rows = narrow(rows) if narrow else rows
-        if len(parts) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.select(*self.schema.names)
+        self.max_writes = max_writes
+
+    def read(self) -> DataFrame:
+        folders = self.folders()
+        return self._newest(self._with_origin(folders)) if len(folders) > 1 else self._load(folders)
 
     def read_matching(self, rows: DataFrame, column: str) -> DataFrame:
         """The current rows whose key column ``column`` has a value that occurs in ``rows``."""
-        return self.read(lambda stored: stored.join(rows.select(column).distinct(), column, "left_semi"))
+        folders, wanted = self.folders(), rows.select(column).distinct()
+        if len(folders) > 1:
+            return self._newest(self._with_origin(folders).join(wanted, column, "left_semi"))
+        return self._load(folders).join(wanted, column, "left_semi")
 
-    def upsert(self, changes: DataFrame, delivery_id: WriteId) -> None:
+    def upsert(self, changes: DataFrame, write_id: WriteId) -> None:
         """Insert or overwrite the keys of ``changes``, which holds each key once."""
-        parts = self._commits.read().get("parts", [])
-        if len(parts) < self.max_parts:
-            self._commit(changes, parts, delivery_id)
+        if len(self.folders()) < self.max_writes:
+            self.append(changes, write_id)
             return
         same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in self.key]
         unchanged = self.read().alias("stored").join(changes.alias("changed"), same_key, "left_anti")
-        self.replace(unchanged.unionByName(changes.select(*self.schema.names)), delivery_id)
+        self.replace(unchanged.unionByName(changes.select(*self.schema.names)), write_id)
 
-    def replace(self, rows: DataFrame, delivery_id: WriteId) -> None:
-        self._commit(rows, [], delivery_id)
+    def _with_origin(self, folders: Sequence[str]) -> DataFrame:
+        return self._load(folders).withColumn("_origin", F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]+/[^/]+$", 1))
 
-    def _commit(self, rows: DataFrame, kept_parts: list[str], delivery_id: WriteId) -> None:
-        if self.has(delivery_id):
-            return
-        previous = self._commits.read()
-        number = previous.get("commit", 0) + 1
-        part = f"part-{number:08d}-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names, F.lit(number).cast("long").alias("_commit")).write.parquet(f"{self.path}/{part}")
-        self._commits.commit({"commit": number, "parts": [*kept_parts, part]}, delivery_id)
-        # Only parts that this object wrote are cleared away, and not while the previous commit may have readers.
-        for outdated in self._own_parts.difference(previous.get("parts", [])):
-            self._files.remove(f"{self.path}/{outdated}")
-            self._own_parts.remove(outdated)
-        self._own_parts.add(part)
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_origin")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).select(*self.schema.names)
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A plain Parquet file or folder, or the current rows of a ``Table``, with the columns it was stored with."""
+    use_utc(spark)
+    Files(spark).require(path)
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)

@@ -1,4 +1,4 @@
-"""Parquet tables of a data folder, read with their declared schemas, and whole-table writes."""
+"""The Parquet tables of a data folder, read with their declared schemas."""
 
 from __future__ import annotations
 
@@ -10,73 +10,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from swipewatch.functions.json_text import MICROSECOND_TIMES
 from swipewatch.schemas import TABLES
 from swipewatch.session import use_utc
 from swipewatch.sources.files import Files, escape_glob
 
-# Quoting as in RFC 4180. Null is an empty field and empty text a quoted one; outer spaces are kept.
-_CSV_OPTIONS = {
-    **MICROSECOND_TIMES,
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Files(spark).exists(table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name``, which is one file or a folder of files called ``<name>.parquet``."""
     use_utc(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_table_or_empty(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
-    """Like ``read_table``, for logs and registries that need not exist yet."""
-    if data_dir and Files(spark).exists(table_path(data_dir, name)):
-        return read_table(spark, data_dir, name)
-    return from_records(spark, [], TABLES[name])
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a file stream, which also picks up files added to it later."""
     use_utc(spark)
+    Files(spark).require(table_path(data_dir, name))
     # The file source takes a plain path only if it is a folder; a pattern matches a single file as well.
     return spark.readStream.schema(TABLES[name]).parquet(table_path(escape_glob(data_dir), f"{{{name}}}"))
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A table at any path, with the columns it was stored with."""
-    use_utc(spark)
-    Files(spark).require(path)
-    return spark.read.parquet(path)
-
-
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` in place of the table at ``path`` and return what was stored."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def replace_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files that each begin with a header."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what ``replace_csv`` wrote; a header that differs from ``schema`` is an error."""
-    use_utc(spark)
-    Files(spark).require(path)
-    # With a null marker that never occurs, a quoted empty field stays empty text.
-    options = {**_CSV_OPTIONS, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST", "nullValue": "\0"}
-    return spark.read.schema(schema).options(**options).csv(path)
+def as_schema(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def from_records(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A few Python records as a local table, which needs no Python worker to be read."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = as_schema(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)

@@ -1 +1,5 @@
-"""Structured Streaming jobs, and replays that run them over stored tables."""
+"""The Structured Streaming jobs. Each resumes from its output folder, and stores nothing twice after a stop.
+
+Every module with jobs has a ``_sql`` twin with their final results stated in plain SQL for DuckDB, which the
+tests compare the jobs with.
+"""
