@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from swipewatch.functions.numeric import number_sql
+from swipewatch.functions.numeric import number_sql, quoted
 
 # Spark writes milliseconds by default, which would lose part of a timestamp.
 MICROSECOND_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -32,6 +32,23 @@ def parse_fields(text: Column, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT)
 
 
+def with_json_fields(df: DataFrame, column: str, schema: str) -> DataFrame:
+    """Add the struct ``_fields`` parsed from ``column``, and ``is_object``; the fields only count where that is true.
+
+    A text that parses without a fault and whose only closing brace is its last character needs no second look.
+    """
+    text = F.col(column)
+    parsed = F.from_json(text, f"{schema}, _fault string", {**_STRICT, "columnNameOfCorruptRecord": "_fault"})
+    plain = F.col("_fields._fault").isNull() & text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    is_object = F.when(plain, True).otherwise(is_json_object(text))
+    return computed_once(computed_once(df, "_fields", parsed), "is_object", is_object)
+
+
+def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, which keeps the optimizer from copying it into later filters."""
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def json_object(*fields: Column | str) -> Column:
     """The fields as one JSON object, nulls included."""
     return F.to_json(F.struct(*fields), {**MICROSECOND_TIMES, "ignoreNullFields": "false"})
@@ -39,7 +56,7 @@ def json_object(*fields: Column | str) -> Column:
 
 def without_nan(df: DataFrame) -> list[Column | str]:
     """The columns of ``df`` with NaN as null, since JSON has no NaN."""
-    return [F.expr(f"{number_sql(name)} AS `{name}`") if kind == "double" else name for name, kind in df.dtypes]
+    return [F.expr(f"{number_sql(name)} AS {quoted(name)}") if kind == "double" else name for name, kind in df.dtypes]
 
 
 def constant(value: Any, data_type: DataType | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,10 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def is_missing(value: Column | str) -> Column:
     return F.isnull(value) | F.isnan(value)
 
@@ -21,7 +27,11 @@ def null_if_missing(value: Column | str) -> Column:
 
 def number_sql(name: str) -> str:
     """``null_if_missing`` as SQL text. A formula over dozens of columns is built much faster as one text."""
-    return f"nanvl(CAST(`{name.replace('`', '``')}` AS DOUBLE), NULL)"
+    return f"nanvl(DOUBLE({quoted(name)}), NULL)"
+
+
+def number_array(names: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'DOUBLE({quoted(name)})' for name in names)})")
 
 
 def double_sql(value: float) -> str:

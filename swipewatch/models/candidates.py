@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
@@ -10,13 +11,15 @@ from pyspark.ml import classification
 
 from swipewatch.models.split import SEED
 
-# Room for the split statistics of many tree nodes, so that a forest needs few passes over the rows.
-_SPLIT_MEMORY_MB = 512
-
 
 @dataclass(frozen=True)
 class Candidate:
-    """A Spark ML estimator with its ``settings``, and the class weight (see ``weigh_classes``) it trains with."""
+    """A Spark ML estimator with its ``settings``, and the class weight (see ``weigh_classes``) it trains with.
+
+    ``inverse_penalty`` is the usual ``C`` of an L2 penalty. ``task_rows`` is the fewest rows worth a task of their
+    own. A forest's trees are independent, so it is grown as equal ``groves`` side by side and their votes averaged:
+    that keeps cores busy without small partitions, each of which would send statistics for every tree node.
+    """
 
     name: str
     estimator_type: type
@@ -24,22 +27,31 @@ class Candidate:
     weight: str
     settings: Mapping[str, Any]
     inverse_penalty: float | None = None
+    task_rows: int = 20_000
+    groves: int = 1
 
     def with_settings(self, **settings: Any) -> Candidate:
         return replace(self, settings={**self.settings, **settings})
 
     def settings_for(self, total_weight: float) -> dict[str, Any]:
-        """Spark ML averages the loss over the rows' weight, so an L2 penalty against the summed loss shrinks with it."""
+        """Spark ML averages the loss over the rows' weight, so a penalty against the summed loss shrinks with it."""
         penalty = {"regParam": 1 / (self.inverse_penalty * total_weight)} if self.inverse_penalty else {}
         return {**self.settings, **penalty, "weightCol": self.weight}
 
+    def estimators(self, settings: Mapping[str, Any]) -> list[classification.ProbabilisticClassifier]:
+        if self.groves == 1:
+            return [self.estimator_type(**settings)]
+        groves = math.gcd(self.groves, settings["numTrees"])
+        shares = [{"numTrees": settings["numTrees"] // groves, "seed": settings["seed"] + (n << 32)} for n in range(groves)]
+        return [self.estimator_type(**{**settings, **share}) for share in shares]
+
 
 LOGISTIC = Candidate(
     "logistic_regression",
     classification.LogisticRegression,
     classification.LogisticRegressionModel,
     "balanced_weight",
-    {"maxIter": 1000, "standardization": False},
+    {"maxIter": 1000, "tol": 1e-4, "standardization": False},
     inverse_penalty=1.0,
 )
 FOREST = Candidate(
@@ -52,9 +64,11 @@ FOREST = Candidate(
         "maxDepth": 14,
         "minInstancesPerNode": 2,
         "featureSubsetStrategy": "sqrt",
-        "maxMemoryInMB": _SPLIT_MEMORY_MB,
+        "cacheNodeIds": True,
         "seed": SEED,
     },
+    task_rows=25_000,
+    groves=5,
 )
 BOOSTING = Candidate(
     "tree_boosting",
@@ -69,6 +83,7 @@ BOOSTING = Candidate(
         "featureSubsetStrategy": "0.9",
         "seed": SEED,
     },
+    task_rows=7_500,
 )
 # In order of preference among equal scores.
 CANDIDATES = (LOGISTIC, FOREST, BOOSTING)

@@ -9,53 +9,79 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from swipewatch.functions.json_text import constant
-from swipewatch.functions.numeric import double_sql, number_sql
+from swipewatch.functions.numeric import number_sql, quoted
 from swipewatch.models.base import Model, with_features
 from swipewatch.operators.bounded import Lookup, collect_at_most
 
 INLINE_TERMS = 2_000
 MAX_NUMERIC_TERMS = 100_000
+_FIELD_TYPES = {str: "string", float: "double", dict: "map<string, double>"}
 
 
 class LogisticTerms:
     """The terms of some model versions.
 
-    Numeric terms, one per column, become constants of the plan. So do category terms if there are few; a model
-    with a weight for every account, say, has them joined to the rows instead.
+    One formula serves all versions, whose coefficients are constants of the plan, so the generated code does not
+    grow with their number. Category terms are such constants too if there are few; a model with a weight for every
+    account, say, has them joined to the rows instead.
     """
 
     def __init__(self, terms: DataFrame, versions: Sequence[str], inline_terms: int = INLINE_TERMS):
-        self.versions = list(versions)
-        terms = terms.where(F.col("model_version").isin(self.versions))
-        self._terms = terms.limit(inline_terms + 1).collect()
+        terms = terms.where(F.col("model_version").isin(*versions))
+        inlined = terms.limit(inline_terms + 1).collect()
         self._lookups: dict[str, Lookup] = {}
-        if len(self._terms) > inline_terms:
+        if len(inlined) > inline_terms:
             category = F.col("kind") == "category"
-            self._terms = collect_at_most(terms.where(~category), MAX_NUMERIC_TERMS, "numeric model terms")
+            inlined = collect_at_most(terms.where(~category), MAX_NUMERIC_TERMS, "numeric model terms")
             self._lookups = _category_lookups(terms.where(category))
-        self._terms.sort(key=lambda term: (term.kind, term.feature_name, term.category))
-        termless = set(self.versions).difference(term.model_version for term in self._terms)
-        if termless:
-            raise LookupError(f"No terms are stored for model version {min(termless)!r}.")
-
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add an array with the probability of each version, in the order of ``versions``."""
-        scored = with_features(rows, [*self._lookups, *(t.feature_name for t in self._terms if t.kind != "intercept")])
+        self._numeric = sorted({term.feature_name for term in inlined if term.kind == "numeric"})
+        self._categorical = sorted({term.feature_name for term in inlined if term.kind == "category"})
+        by_version: dict[str, list[Row]] = {version: [] for version in versions}
+        for term in inlined:
+            by_version[term.model_version].append(term)
+        self._coefficients = [self._coefficients_of(version, own) for version, own in by_version.items()]
+
+    def score(self, rows: DataFrame, output: str, version_output: str) -> DataFrame:
+        """Each row once per version, with that version and its probability."""
+        scored = with_features(rows, [*self._numeric, *self._categorical, *self._lookups])
         for lookup in self._lookups.values():
             scored = lookup.attach(scored)
-        probabilities = [1 / (1 + F.exp(-self._log_odds(version))) for version in self.versions]
-        return scored.withColumn(output, F.array(*probabilities)).drop(*set(scored.columns).difference(rows.columns))
-
-    def _log_odds(self, version: str) -> Column:
-        terms = [term for term in self._terms if term.model_version == version]
-        intercept = double_sql(sum(term.weight for term in terms if term.kind == "intercept"))
-        total = F.expr(" + ".join([intercept, *(_numeric_sql(term) for term in terms if term.kind == "numeric")]))
-        categories = [term for term in terms if term.kind == "category"]
-        for name in sorted({term.feature_name for term in categories}):
-            total += _category_weight(name, [term for term in categories if term.feature_name == name])
+        fields = ", ".join(f"{name}: {_FIELD_TYPES[type(value)]}" for name, value in self._coefficients[0].items())
+        return scored.select("*", F.inline(constant(self._coefficients, f"array<struct<{fields}>>"))).select(
+            *rows.columns, F.col("_version").alias(version_output), (1 / (1 + F.exp(-self._log_odds()))).alias(output)
+        )
+
+    def _coefficients_of(self, version: str, terms: Sequence[Row]) -> dict:
+        """The version's values for the formula; a feature that only other versions use gets neutral ones."""
+        if not terms:
+            raise LookupError(f"No terms are stored for model version {version!r}.")
+        values: dict = {"_version": version, "_intercept": 0.0}
+        for place in range(len(self._numeric)):
+            values |= {f"_fill{place}": 0.0, f"_center{place}": 0.0, f"_slope{place}": 0.0}
+        for place in range(len(self._categorical)):
+            values |= {f"_default{place}": 0.0, f"_weights{place}": {}}
+        for term in terms:
+            if term.kind == "intercept":
+                values["_intercept"] += term.weight
+            elif term.kind == "numeric":
+                place = self._numeric.index(term.feature_name)
+                slope = term.weight / term.spread
+                values |= {f"_fill{place}": term.fill_value, f"_center{place}": term.center, f"_slope{place}": slope}
+            else:
+                place = self._categorical.index(term.feature_name)
+                values[f"_weights{place}"][term.category] = term.weight
+                values[f"_default{place}"] += term.weight if term.is_default else 0.0
+        return values
+
+    def _log_odds(self) -> Column:
+        parts = ["_intercept"]
+        for n, name in enumerate(self._numeric):
+            parts.append(f"(coalesce({number_sql(name)}, _fill{n}) - _center{n}) * _slope{n}")
+        for n, name in enumerate(map(quoted, self._categorical)):
+            parts.append(f"IF({name} IS NULL, _default{n}, coalesce(try_element_at(_weights{n}, {name}), 0))")
         for name in self._lookups:
-            total += F.coalesce(F.try_element_at(f"_{name}_weights", F.lit(version)), F.lit(0.0))
-        return total
+            parts.append(f"coalesce(try_element_at({quoted(_joined_weights(name))}, _version), 0)")
+        return F.expr(" + ".join(parts))
 
 
 @dataclass(frozen=True)
@@ -63,18 +89,11 @@ class StoredModel(Model):
     terms: LogisticTerms
 
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        return self.terms.score(rows, output).withColumn(output, F.col(output)[0])
+        return self.terms.score(rows, output, "_version").drop("_version")
 
 
-def _numeric_sql(term: Row) -> str:
-    value = f"coalesce({number_sql(term.feature_name)}, {double_sql(term.fill_value)})"
-    return f"({value} - {double_sql(term.center)}) * {double_sql(term.weight / term.spread)}"
-
-
-def _category_weight(name: str, terms: Sequence[Row]) -> Column:
-    weights = constant({term.category: term.weight for term in terms}, "map<string, double>")
-    default = float(sum(term.weight for term in terms if term.is_default))
-    return F.when(F.col(name).isNull(), default).otherwise(F.coalesce(F.try_element_at(weights, name), F.lit(0.0)))
+def _joined_weights(feature_name: str) -> str:
+    return f"_weights_of_{feature_name}"
 
 
 def _category_lookups(terms: DataFrame) -> dict[str, Lookup]:
@@ -85,10 +104,12 @@ def _category_lookups(terms: DataFrame) -> dict[str, Lookup]:
         .groupBy("feature_name", "value", "model_version")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("feature_name", "value")
-        .agg(F.map_from_entries(F.collect_list(F.struct("model_version", "weight"))).alias("weights"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("model_version", "weight"))))
     )
+
+    def lookup(name: str) -> Lookup:
+        own = weights.where(F.col("feature_name") == name).drop("feature_name")
+        return Lookup(own.toDF(name, _joined_weights(name)), [name])
+
     names = collect_at_most(terms.select("feature_name").distinct(), MAX_NUMERIC_TERMS, "categorical features")
-    return {
-        name: Lookup(weights.where(F.col("feature_name") == name).drop("feature_name").toDF(name, f"_{name}_weights"), [name])
-        for (name,) in sorted(names)
-    }
+    return {name: lookup(name) for (name,) in sorted(names)}

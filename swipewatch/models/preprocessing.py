@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from swipewatch.functions.json_text import constant
-from swipewatch.functions.numeric import double_sql, number_sql
+from swipewatch.functions.numeric import double_sql, number_array, number_sql
 from swipewatch.operators.bounded import collect_at_most
 from swipewatch.operators.profiling import numbers_by_feature
 from swipewatch.operators.quantiles import exact_quantiles
@@ -71,11 +71,7 @@ class CategoricalFeature:
 
     def indicators(self) -> Column:
         value = F.coalesce(self.feature_name, F.lit(self.fill_category))
-        place = F.array_position(constant(self.categories, "array<string>"), value).cast("int")
-        size = len(self.categories)
-        return F.when(place > 0, F.array_insert(F.array_repeat(F.lit(0), size - 1), place, 1)).otherwise(
-            F.array_repeat(F.lit(0), size)
-        )
+        return F.transform(constant(self.categories, "array<string>"), lambda known: (known == value).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -87,7 +83,7 @@ class Preprocessing:
     def fit(cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = CATEGORIES) -> Preprocessing:
         medians, moments, counts = concurrently(
             rows.sparkSession,
-            lambda: exact_quantiles(rows, [F.col(name) for name in numeric]),
+            lambda: exact_quantiles(rows, number_array(numeric), len(numeric)),
             lambda: _moments(rows, numeric),
             lambda: _value_counts(rows, categorical),
         )

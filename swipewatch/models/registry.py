@@ -64,17 +64,16 @@ class Registry:
         return sorted(version for (version,) in collect_at_most(versions, MAX_COMPARED_VERSIONS, "model versions"))
 
     def score_with(self, versions: Sequence[str], rows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, a map from each of the versions to its probability, in one pass over the rows."""
+        """Each row once per version, with ``model_version`` and ``probability``. Stored terms share one pass."""
         saved = [version for version in versions if self._description(version)]
         stored = [version for version in versions if version not in saved]
+        scored = rows.limit(0).withColumns({"model_version": F.lit(""), "probability": F.lit(0.0)})
         if stored:
-            rows = LogisticTerms(self._work.read("model_terms"), stored).score(rows, "probabilities")
-        else:
-            rows = rows.withColumn("probabilities", F.array().cast("array<double>"))
+            scored = LogisticTerms(self._work.read("model_terms"), stored).score(rows, "probability", "model_version")
         for version in saved:
-            rows = TrainedModel.load(self._work.spark, self._work.model_folder(version)).score(rows, "_one")
-            rows = rows.withColumn("probabilities", F.array_append("probabilities", F.col("_one"))).drop("_one")
-        return rows.withColumn("probabilities", F.map_from_arrays(F.lit(stored + saved).cast("array<string>"), "probabilities"))
+            model = TrainedModel.load(self._work.spark, self._work.model_folder(version))
+            scored = scored.unionByName(model.score(rows).withColumn("model_version", F.lit(version)))
+        return scored
 
     def save(self, model: TrainedModel) -> str:
         """Save the model without making it active, and return its folder."""

@@ -22,7 +22,7 @@ def mark_held_out(rows: DataFrame, share: float = HELD_OUT_SHARE, seed: int = SE
     """
     rows = rows.fillna(0, LABEL)
     draw, fraud = uniform(seed, F.col("row_id")), F.col(LABEL) == 1
-    fraud_cut, other_cut = exact_quantiles(rows, [F.when(fraud, draw), F.when(~fraud, draw)], share)
+    fraud_cut, other_cut = exact_quantiles(rows, F.array(F.when(fraud, draw), F.when(~fraud, draw)), 2, share)
     return rows.withColumn("held_out", draw < F.when(fraud, fraud_cut or 0.0).otherwise(other_cut or 0.0))
 
 

@@ -1,20 +1,23 @@
-"""A model trained by these jobs: a Spark ML classifier with everything needed to score and to monitor it."""
+"""A model trained by these jobs: Spark ML classifiers with everything needed to score and to monitor it."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.models.base import Model, with_features
 from swipewatch.models.candidates import candidate_named
 from swipewatch.models.preprocessing import Preprocessing
 from swipewatch.operators.cusum import Baselines
+from swipewatch.session import concurrently
 from swipewatch.sources.files import Files
 
 VECTOR = "_vector"
@@ -33,17 +36,22 @@ class TrainedModel(Model):
     settings: Mapping[str, Any]
     baselines: Baselines
     preprocessing: Preprocessing
-    classifier: ProbabilisticClassificationModel
+    classifiers: Sequence[ProbabilisticClassificationModel]
 
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        vectors = with_features(rows, self.preprocessing.feature_names).withColumn(VECTOR, self.preprocessing.vector())
-        return self.classifier.transform(vectors).select(*rows.columns, vector_to_array("_classes")[1].alias(output))
+        scored = with_features(rows, self.preprocessing.feature_names).withColumn(VECTOR, self.preprocessing.vector())
+        votes = [f"_vote_{number}" for number in range(len(self.classifiers))]
+        for vote, classifier in zip(votes, self.classifiers):
+            scored = classifier.transform(scored).withColumn(vote, vector_to_array("_classes")[1])
+            scored = scored.drop("_class", "_margins", "_classes")
+        return scored.select(*rows.columns, F.expr(f"({' + '.join(votes)}) / {len(votes)}").alias(output))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """The description is written last, so a folder that has it holds the whole model."""
-        self.classifier.write().session(spark).save(f"{path}/classifier")
-        description = {name: value for name, value in vars(self).items() if name != "classifier"}
-        description["preprocessing"] = self.preprocessing.to_records()
+        folders = [f"classifier-{number}" for number in range(len(self.classifiers))]
+        writers = [classifier.write().session(spark) for classifier in self.classifiers]
+        concurrently(spark, *[partial(writer.save, f"{path}/{folder}") for writer, folder in zip(writers, folders)])
+        description = {**vars(self), "preprocessing": self.preprocessing.to_records(), "classifiers": folders}
         Files(spark).write_text(f"{path}/{_DESCRIPTION}", json.dumps(description))
 
     @classmethod
@@ -51,12 +59,13 @@ class TrainedModel(Model):
         description = read_description(spark, path)
         if description is None:
             raise FileNotFoundError(f"No saved model at {path}")
-        description["preprocessing"] = Preprocessing.from_records(description["preprocessing"])
         reader = candidate_named(description["estimator"]).model_type.read().session(spark)
-        return cls(classifier=reader.load(f"{path}/classifier"), **description)
+        loads = [partial(reader.load, f"{path}/{folder}") for folder in description.pop("classifiers")]
+        preprocessing = Preprocessing.from_records(description.pop("preprocessing"))
+        return cls(**description, preprocessing=preprocessing, classifiers=concurrently(spark, *loads))
 
 
 def read_description(spark: SparkSession, path: str) -> dict | None:
-    """All of a saved model but its classifier; None if no model is saved at ``path``."""
+    """All of a saved model but its classifiers; None if no model is saved at ``path``."""
     files, location = Files(spark), f"{path}/{_DESCRIPTION}"
     return json.loads(files.read_text(location)) if files.exists(location) else None

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from swipewatch.functions.numeric import quoted
 from swipewatch.session import materialize
 
 BROADCAST_BYTES_SETTING = "spark.swipewatch.broadcastBytes"
@@ -27,17 +28,10 @@ def key_hash_in(columns: Sequence[str], hashes: Sequence[int]) -> Column:
     """Whether ``xxhash64`` of the columns is one of ``hashes``: a set test for keys of any type, null too."""
     if not hashes:
         return F.lit(False)
-    names = ", ".join(f"`{name}`" for name in columns)
+    names = ", ".join(map(quoted, columns))
     return F.expr(f"xxhash64({names}) IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
-def left_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left join in which a null key matches a null key and the columns of ``rows`` keep their order."""
-    aliases = {name: f"_lookup_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return rows.join(lookup.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
-
-
 class Lookup:
     """A table with one row per key, computed once and measured, ready to be joined to many rows.
 
@@ -55,9 +49,16 @@ class Lookup:
     def attach(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the lookup's other columns, which are null where it lacks the key."""
         if self.is_small:
-            return left_join(rows, F.broadcast(self.table), self.on)
+            return _left_join(rows, F.broadcast(self.table), self.on)
         hashes = rows.select(F.xxhash64(*self.on).alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
         salts = F.when(key_hash_in(self.on, hashes), rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
         salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
         copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return left_join(salted, copies.hint("merge"), [*self.on, _SALT]).drop(_SALT)
+        return _left_join(salted, copies.hint("merge"), [*self.on, _SALT]).drop(_SALT)
+
+
+def _left_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join in which a null key matches a null key and the columns of ``rows`` keep their order."""
+    aliases = {name: f"_lookup_{name}" for name in on}
+    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    return rows.join(lookup.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())

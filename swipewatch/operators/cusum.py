@@ -45,7 +45,8 @@ _DETECTOR_TYPE = (
     "struct<feature_name: string, column: string, mean: double, threshold: double, "
     "threshold_multiplier: double, slack_multiplier: double>"
 )
-_SEEDS = "_key string, _slice int, _seed struct<detector: int, levels: array<double>>"
+# Seeds are flat columns, because Arrow is very slow to write long runs of null arrays.
+_SEEDS = "_key string, _slice int, _seeded int, _upper double, _lower double"
 _DIGESTS = (
     "_key string, _slice int, detector int, seeded array<double>, "
     "sides array<struct<head: array<double>, exits: array<double>>>"
@@ -107,14 +108,13 @@ def scan(
     inputs = {name: f"_value_{number}" for number, name in enumerate(sorted({one.column for one in detectors}))}
     settings = [(inputs[one.column], one.mean, one.slack, one.threshold) for one in detectors]
     key_column = (F.col(key) if key else F.lit("")).alias("_key")
-    seed_schema = StructType.fromDDL(_SEEDS)
 
     rows = df.select(
         key_column,
         *order_by,
         *keep,
         *[null_if_missing(name).alias(alias) for name, alias in inputs.items()],
-        F.lit(None).cast(seed_schema["_seed"].dataType).alias("_seed"),
+        *map(F.expr, ("INT(NULL) AS _seeded", "DOUBLE(NULL) AS _upper", "DOUBLE(NULL) AS _lower")),
     ).where(F.col("_key").isNotNull())
     slices = Slices.of(rows, order_by, ["_key"] if key else [])
     if opening is not None:
@@ -175,8 +175,8 @@ def _as_seeds(states: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     for number, detector in enumerate(detectors):
         numbers.setdefault(detector.feature_name, []).append(number)
     watching = F.try_element_at(constant(numbers, "map<string, array<int>>"), F.col("feature_name"))
-    levels = F.array("positive_sum", F.abs("negative_sum")).alias("levels")
-    return states.withColumn("detector", F.explode(watching)).select("_key", F.struct("detector", levels).alias("_seed"))
+    levels = F.col("positive_sum").alias("_upper"), F.abs("negative_sum").alias("_lower")
+    return states.select("_key", F.explode(watching).alias("_seeded"), *levels)
 
 
 def _slice_seeds(rows: DataFrame, slices: Slices, settings: Sequence[cusum_batches.Settings]) -> DataFrame:

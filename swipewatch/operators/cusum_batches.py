@@ -76,7 +76,8 @@ def cross(level: float, head: list[float], exits: list[float], slack: float, thr
 def digest_slice(rows: pa.Table, detectors: Sequence[Settings], order_by: Sequence[str], schema: pa.Schema) -> pa.Table:
     """One digest row per detector for the rows of one key in one slice."""
     rows = rows.sort_by([(name, "ascending") for name in order_by])
-    seeds = {seed["detector"]: seed["levels"] for seed in rows["_seed"].drop_null().to_pylist()}
+    seeded, levels = _seeds(rows)
+    seeds = dict(zip(seeded.tolist(), levels.tolist()))
     place = {"_key": rows["_key"][0].as_py(), "_slice": rows["_slice"][0].as_py()}
     digests = []
     for number, (column, mean, slack, threshold) in enumerate(detectors):
@@ -98,7 +99,7 @@ def chain_digests(
             if (key, number) != current:
                 current, levels = (key, number), [0.0, 0.0]
             if row["seeded"] is None:
-                seeds.append({"_key": key, "_slice": row["_slice"], "_seed": {"detector": number, "levels": levels}})
+                seeds.append(dict(zip(schema.names, (key, row["_slice"], number, *levels), strict=True)))
             slack, threshold = detectors[number][2:]
             entered = zip(row["seeded"] or levels, row["sides"])
             levels = [cross(level, side["head"], side["exits"], slack, threshold) for level, side in entered]
@@ -116,9 +117,8 @@ def scan_runs(
         levels = np.zeros((run[-1] + 1, len(detectors), 2))
         if keys[0].as_py() == last_key:
             levels[0] = carried
-        seeds = batch["_seed"].drop_null()
-        seeded_runs = run[_present(batch["_seed"])]
-        levels[seeded_runs, seeds.field("detector").to_numpy()] = seeds.field("levels").flatten().to_numpy().reshape(-1, 2)
+        seeded, seed_levels = _seeds(batch)
+        levels[run[_present(batch["_seeded"])], seeded] = seed_levels
 
         for number, (column, mean, slack, threshold) in enumerate(detectors):
             rows = _present(batch[column])
@@ -143,5 +143,11 @@ def scan_runs(
         last_key, carried = keys[-1].as_py(), levels[-1]
 
 
+def _seeds(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The detector numbers and the pairs of levels in the seed rows."""
+    seeded, upper, lower = (rows[name].drop_null().to_numpy() for name in ("_seeded", "_upper", "_lower"))
+    return seeded, np.column_stack([upper, lower])
+
+
 def _present(column: pa.Array) -> np.ndarray:
     return np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False))

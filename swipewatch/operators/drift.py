@@ -14,7 +14,7 @@ from swipewatch.functions.times import seconds_between
 from swipewatch.operators import cusum
 from swipewatch.operators.bounded import Lookup, collect_at_most
 from swipewatch.operators.cusum import Detector
-from swipewatch.operators.ordering import Count, Previous, number_rows, running
+from swipewatch.operators.ordering import Previous, number_rows, running
 from swipewatch.schemas import ALERT_ORDER, REQUEST_ORDER, TRACKED_FEATURES
 from swipewatch.session import materialize
 from swipewatch.sources.tables import from_records

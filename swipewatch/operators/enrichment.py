@@ -42,7 +42,7 @@ class HistoryStatistics:
             F.when(F.count("*") > 0, F.greatest(F.stddev_pop(amount), F.lit(MIN_AMOUNT_STD))).alias("std_amount"),
             rounded(F.try_divide(_frauds(), F.count("*"))).alias("fraud_rate"),
         )
-        row, (median,) = concurrently(history.sparkSession, moments.first, lambda: exact_quantiles(history, [amount]))
+        row, (median,) = concurrently(history.sparkSession, moments.first, lambda: exact_quantiles(history, F.array(amount), 1))
         return cls(median_amount=median, **row.asDict())
 
     def amount_features(self, usual_amount: Column, region_risk: Column) -> dict[str, Column]:
@@ -65,12 +65,16 @@ def enrich(history: DataFrame) -> DataFrame:
     absent = sorted(set(REQUIRED_COLUMNS) - set(history.columns))
     if absent:
         raise ValueError(f"The transactions lack required columns: {', '.join(absent)}")
-    filled = history.drop(*ENRICHED_COLUMNS).na.fill(0)
-    statistics, rows = concurrently(
+    history = history.drop(*ENRICHED_COLUMNS).fillna(0, ["time_s", "amount"])
+    statistics, regions, rows = concurrently(
         history.sparkSession,
-        lambda: HistoryStatistics.of(filled),
-        lambda: account_history(_region_lookup(filled).attach(filled), basis=filled),
+        lambda: HistoryStatistics.of(history),
+        lambda: _region_lookup(history),
+        lambda: account_history(history),
     )
+    rows = regions.attach(rows)
+    if not regions.is_small:
+        rows = rows.orderBy("account_id", *HISTORY_ORDER)
     instant = history_time("time_s")
     features = {
         "transaction_timestamp": instant,
@@ -80,10 +84,10 @@ def enrich(history: DataFrame) -> DataFrame:
     }
     risk = combined_risk(F.col("amount_to_avg_ratio"), F.col("txn_velocity_score"), F.col("region_risk_score"))
     return (
-        rows.sortWithinPartitions("account_id", *HISTORY_ORDER)
-        .withColumns(features)
+        rows.withColumns(features)
         .withColumn("risk_aggregation_score", risk)
-        .select(*filled.columns, *ENRICHED_COLUMNS)
+        .select(*history.columns, *ENRICHED_COLUMNS)
+        .fillna(0, history.columns)
     )
 
 

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.features import velocity_score
 from swipewatch.functions.numeric import in_cents, mean_of_cents
 from swipewatch.functions.times import MICROS_PER_SECOND
-from swipewatch.operators.bounded import Lookup
-from swipewatch.operators.ordering import Count, Previous, Total, running
+from swipewatch.operators.ordering import Greatest, Previous, Total, running
 from swipewatch.schemas import HISTORY_ORDER, MESSAGE_ORDER
 
 ACCOUNT = ("account_id",)
@@ -52,41 +51,43 @@ BY_ARRIVAL = Timeline(MESSAGE_ORDER, "timestamp", "event_micros", MICROS_PER_SEC
 
 
 def account_history(
-    transactions: DataFrame,
-    timeline: Timeline = BY_TRANSACTION_TIME,
-    opening: DataFrame | None = None,
-    basis: DataFrame | None = None,
+    transactions: DataFrame, timeline: Timeline = BY_TRANSACTION_TIME, opening: DataFrame | None = None
 ) -> DataFrame:
     """Add ``HISTORY_FEATURES`` to transactions whose amount and clock are never missing.
 
-    ``opening`` holds the tallies of transactions that precede all of these. For ``basis`` see ``running``.
+    ``opening`` holds the tallies of transactions that precede all of these. Both inputs are read several times.
     """
-    rows = running(
-        _with_opening(transactions, opening),
-        {
-            "_count": Count(),
-            "_cents": Total(in_cents("amount")),
-            "_clock": Previous(timeline.clock),
-            "_merchant_count": Count(per=ACCOUNT_AND_MERCHANT),
-        },
-        timeline.order_by,
-        ACCOUNT,
-        basis=transactions if basis is None else basis,
-    )
-
-    def so_far(name: str) -> Column:
-        return F.col(name) + F.coalesce(f"_opening{name}", F.lit(0))
-
-    ticks = F.col(timeline.clock) - F.coalesce("_clock", "_opening_clock")
-    gap = F.greatest(ticks / timeline.ticks_per_second, F.lit(0.0))
-    return rows.select(
-        *transactions.columns,
-        so_far("_count").alias("previous_txn_count"),
-        mean_of_cents(so_far("_cents"), so_far("_count")).alias("earlier_mean_amount"),
-        so_far("_merchant_count").alias("merchant_txn_count"),
-        gap.alias("time_delta_seconds"),
-        velocity_score(gap).alias("txn_velocity_score"),
+    steps = transactions.withColumns(
+        {"_new": F.lit(True), "_rows": F.lit(1), "_cents": in_cents("amount"), "_clock": F.col(timeline.clock)}
     )
+    order_by = timeline.order_by
+    if opening is not None:
+        # Each tally enters as one weighty step ahead of its account's new rows.
+        tallies = opening.selectExpr(
+            *ACCOUNT_AND_MERCHANT,
+            *[f"last_txn.{name}" for name in order_by],
+            "false AS _new",
+            "txn_count AS _rows",
+            "cents AS _cents",
+            "last_txn.clock AS _clock",
+        )
+        steps, order_by = steps.unionByName(tallies, allowMissingColumns=True), ("_new", *order_by)
+    # Where the rows are ordered by their clock, the previous reading is the greatest, which is cheaper to aggregate.
+    previous = Greatest if timeline.clock == timeline.order_by[0] else Previous
+    measures = {
+        "previous_txn_count": Total("_rows"),
+        "merchant_txn_count": Total("_rows", per=ACCOUNT_AND_MERCHANT),
+        "_earlier_cents": Total("_cents"),
+        "_previous_clock": previous("_clock"),
+    }
+    gap = F.greatest((F.col("_clock") - F.col("_previous_clock")) / timeline.ticks_per_second, F.lit(0.0))
+    features = {
+        "earlier_mean_amount": mean_of_cents("_earlier_cents", "previous_txn_count"),
+        "time_delta_seconds": gap,
+        "txn_velocity_score": velocity_score(gap),
+    }
+    described = running(steps, measures, order_by, ACCOUNT).where("_new").withColumns(features)
+    return described.select(*transactions.columns, *HISTORY_FEATURES)
 
 
 def tally(transactions: DataFrame, timeline: Timeline, earlier: DataFrame | None = None) -> DataFrame:
@@ -108,17 +109,3 @@ def account_totals(tallies: DataFrame) -> DataFrame:
 
 def _merged() -> list[Column]:
     return [F.sum("txn_count").alias("txn_count"), F.sum("cents").alias("cents"), F.max("last_txn").alias("last_txn")]
-
-
-def _with_opening(transactions: DataFrame, opening: DataFrame | None) -> DataFrame:
-    if opening is None:
-        names = ("_opening_count", "_opening_cents", "_opening_clock", "_opening_merchant_count")
-        return transactions.withColumns({name: F.lit(None).cast("bigint") for name in names})
-    by_merchant = Lookup(opening.withColumnRenamed("txn_count", "_opening_merchant_count"), ACCOUNT_AND_MERCHANT)
-    totals = account_totals(by_merchant.table.withColumnRenamed("_opening_merchant_count", "txn_count")).select(
-        *ACCOUNT,
-        F.col("txn_count").alias("_opening_count"),
-        F.col("cents").alias("_opening_cents"),
-        F.col("last_txn.clock").alias("_opening_clock"),
-    )
-    return by_merchant.attach(Lookup(totals, ACCOUNT).attach(transactions))

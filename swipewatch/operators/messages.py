@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.json_text import is_json_object, json_object, parse_fields
+from swipewatch.functions.json_text import computed_once, json_object, parse_fields, with_json_fields
 from swipewatch.functions.numeric import fill_missing, finite
 from swipewatch.functions.times import history_time, parse_timestamp
 from swipewatch.schemas import CATEGORIES, IDENTIFIERS, MESSAGE_FIELDS
@@ -17,25 +17,16 @@ RECORD_SCHEMA = (
 RECORD_COLUMNS = (*IDENTIFIERS, *CATEGORIES, "event_time", "amount", "account_age_days", "hour_of_day")
 
 
-def with_json_fields(df: DataFrame, column: str, **schemas: str) -> DataFrame:
-    """Add one struct per named schema, parsed from ``column``; null unless that is one whole JSON object."""
-    text = F.col(column)
-    parsed = F.struct(*[parse_fields(text, schema).alias(name) for name, schema in schemas.items()])
-    # Filters are not pushed through a generator, so they use the parsed fields instead of parsing again.
-    return df.select("*", F.inline(F.array(F.when(is_json_object(text), parsed))))
-
-
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``is_object`` and ``RECORD_COLUMNS`` from ``payload``. Whatever cannot be read is null, never an error."""
-    fields = F.col("_fields")
-    return with_json_fields(messages, "payload", _fields=MESSAGE_FIELDS).select(
+    parsed = with_json_fields(messages, "payload", MESSAGE_FIELDS)
+    return computed_once(parsed, "event_time", parse_timestamp(_field("timestamp"))).select(
         *messages.columns,
-        fields.isNotNull().alias("is_object"),
-        *[fields[name].alias(name) for name in (*IDENTIFIERS, *CATEGORIES)],
-        parse_timestamp(fields["timestamp"]).alias("event_time"),
-        finite(fields["Amount"]).alias("amount"),
-        fields["account_age_days"].alias("account_age_days"),
-        fields["hour_of_day"].alias("hour_of_day"),
+        "is_object",
+        *[_field(name).alias(name) for name in (*IDENTIFIERS, *CATEGORIES)],
+        "event_time",
+        finite(_field("Amount")).alias("amount"),
+        *[_field(name).alias(name) for name in ("account_age_days", "hour_of_day")],
     )
 
 
@@ -63,8 +54,13 @@ def with_transaction_details(events: DataFrame) -> DataFrame:
     Producers have spelled the amount both ``Amount`` and ``amount``; the first that is a number counts.
     """
     details = ", ".join([*(f"{name} string" for name in CATEGORIES), "Amount double"])
-    return with_json_fields(events, "raw_transaction", _details=details, _lower_case="amount double").select(
+    lower_case = F.when(F.col("is_object"), parse_fields(F.col("raw_transaction"), "amount double")["amount"])
+    return with_json_fields(events, "raw_transaction", details).select(
         *events.columns,
-        *[F.col("_details")[name].alias(name) for name in CATEGORIES],
-        F.coalesce(finite(F.col("_details.Amount")), finite(F.col("_lower_case.amount"))).alias("amount"),
+        *[_field(name).alias(name) for name in CATEGORIES],
+        F.coalesce(_field("Amount"), lower_case).alias("amount"),
     )
+
+
+def _field(name: str) -> Column:
+    return F.expr(f"IF(is_object, _fields.{name}, NULL)")

@@ -1,7 +1,8 @@
 """Running figures over ordered rows, without a window that holds a whole table or a whole hot key.
 
-Each slice (see ``slicing``) is windowed on its own. What earlier slices contribute is pre-aggregated to one
-row per group and slice, accumulated over those few rows, and joined back before the only wide shuffle.
+Each slice (see ``slicing``) is windowed on its own. What earlier slices contribute is pre-aggregated to one row
+per group and slice, accumulated over those few rows, and sent along as a *carry* row that opens the group in its
+slice. The wide rows are shuffled once, and nothing is joined or broadcast.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swipewatch.functions.numeric import as_column
-from swipewatch.operators.bounded import Lookup, left_join
 from swipewatch.operators.slicing import SLICE, Slices
 
+# True for the input's rows, and null for carry rows, which therefore sort first.
+_OWN_ROW = "_own_row"
+
 
 class Measure(ABC):
-    """A figure over the rows that come strictly before the current one.
+    """A figure over the rows that come strictly before the current one. Null values do not count.
 
     ``per`` overrides the grouping: the ``partition_by`` columns plus more for a finer one, or none at all.
     """
@@ -28,29 +31,22 @@ class Measure(ABC):
         self.per = None if per is None else tuple(per)
 
     @abstractmethod
-    def of_slice(self, order: Column) -> Column:
-        """The aggregate that stands for a whole slice."""
-
-    @abstractmethod
-    def before(self, value: Column, window: WindowSpec) -> Column:
-        """The figure over the earlier rows of ``window``."""
+    def of_slice(self, column: str, order: Column) -> Column:
+        """The aggregate that can stand for a whole slice's values."""
 
     @abstractmethod
-    def combine(self, carried: Column, local: Column) -> Column:
-        """Join the figure of the earlier slices, null without any, to that of the row's own slice."""
+    def over(self, column: str, earlier_rows: WindowSpec) -> Column:
+        """The figure over the frame of earlier rows."""
 
 
 class Total(Measure):
     """The sum over earlier rows, 0 without any."""
 
-    def of_slice(self, order: Column) -> Column:
-        return F.sum(self.value)
+    def of_slice(self, column: str, order: Column) -> Column:
+        return F.sum(column)
 
-    def before(self, value: Column, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-    def combine(self, carried: Column, local: Column) -> Column:
-        return F.coalesce(carried, F.lit(0)) + local
+    def over(self, column: str, earlier_rows: WindowSpec) -> Column:
+        return F.coalesce(F.sum(column).over(earlier_rows), F.lit(0))
 
 
 class Count(Total):
@@ -63,27 +59,21 @@ class Count(Total):
 class Greatest(Measure):
     """The greatest value among earlier rows, null without any."""
 
-    def of_slice(self, order: Column) -> Column:
-        return F.max(self.value)
-
-    def before(self, value: Column, window: WindowSpec) -> Column:
-        return F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    def of_slice(self, column: str, order: Column) -> Column:
+        return F.max(column)
 
-    def combine(self, carried: Column, local: Column) -> Column:
-        return F.greatest(carried, local)
+    def over(self, column: str, earlier_rows: WindowSpec) -> Column:
+        return F.max(column).over(earlier_rows)
 
 
 class Previous(Measure):
     """The preceding row's value of a column without nulls; null for the first row."""
 
-    def of_slice(self, order: Column) -> Column:
-        return F.max_by(self.value, order)
+    def of_slice(self, column: str, order: Column) -> Column:
+        return F.max_by(column, order)
 
-    def before(self, value: Column, window: WindowSpec) -> Column:
-        return F.lag(value).over(window)
-
-    def combine(self, carried: Column, local: Column) -> Column:
-        return F.coalesce(local, carried)
+    def over(self, column: str, earlier_rows: WindowSpec) -> Column:
+        return F.last(column, ignorenulls=True).over(earlier_rows)
 
 
 def running(
@@ -95,7 +85,7 @@ def running(
 ) -> DataFrame:
     """Add one column per measure. ``order_by`` must leave no ties within a group.
 
-    The result's partitions are ascending ranges of ``partition_by`` and ``order_by``. The input is also read
+    The result is sorted by ``partition_by`` and ``order_by``, within and across partitions. The input is also read
     for split points and slice totals, so materialize it first if it is costly, or pass as ``basis`` a cheaper
     frame with the same rows that holds the columns the order and the measures use.
     """
@@ -105,21 +95,21 @@ def running(
     for name, measure in measures.items():
         groupings.setdefault(slices.partition_by if measure.per is None else measure.per, {})[name] = measure
 
-    rows = slices.assign(df)
-    figures = {}
-    for group, members in groupings.items():
-        window = Window.partitionBy(SLICE, *group).orderBy(*_order_within(slices, group))
-        local = {name: measure.before(measure.value, window) for name, measure in members.items()}
-        if slices.count > 1:
-            rows = _attach_carried(rows, basis, slices, group, members)
-            local = {name: members[name].combine(F.col(_carried(name)), own) for name, own in local.items()}
-        figures.update(local)
-    return slices.distribute(rows).withColumns(figures).drop(SLICE, *map(_carried, measures))
+    rows = slices.assign(df).withColumns({**_values(measures), _OWN_ROW: F.lit(True)})
+    if slices.count > 1:
+        for group, members in groupings.items():
+            rows = rows.unionByName(_carry_rows(basis, slices, group, members), allowMissingColumns=True)
+    rows = slices.distribute(rows)
+    # The ``partition_by`` grouping comes last, so that its window leaves the rows in their final order.
+    for group in sorted(groupings, key=lambda group: group == slices.partition_by):
+        window = Window.partitionBy(*group, SLICE).orderBy(_OWN_ROW, *_order_within(slices, group))
+        rows = rows.withColumns(_figures(groupings[group], window))
+    return rows.where(_OWN_ROW).sortWithinPartitions(*partition_by, SLICE, _OWN_ROW, *order_by).drop(SLICE, _OWN_ROW)
 
 
-def number_rows(df: DataFrame, order_by: Sequence[str], output: str, basis: DataFrame | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order_by: Sequence[str], output: str) -> DataFrame:
     """Add each row's position in the whole table, from 1."""
-    return running(df, {output: Count()}, order_by, basis=basis).withColumn(output, F.col(output) + 1)
+    return running(df, {output: Count()}, order_by).withColumn(output, F.col(output) + 1)
 
 
 def first_rows(df: DataFrame, order: Sequence[Column | str], limit: int, output: str) -> DataFrame:
@@ -132,30 +122,26 @@ def latest_rows(df: DataFrame, order_by: Sequence[str], limit: int) -> DataFrame
     return df.orderBy(*map(F.desc, order_by)).limit(limit)
 
 
-def _carried(name: str) -> str:
-    return f"_carried_{name}"
+def _values(measures: Mapping[str, Measure]) -> dict[str, Column]:
+    return {name: measure.value for name, measure in measures.items()}
+
+
+def _figures(measures: Mapping[str, Measure], window: WindowSpec) -> dict[str, Column]:
+    earlier_rows = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {name: measure.over(name, earlier_rows) for name, measure in measures.items()}
 
 
 def _order_within(slices: Slices, group: Sequence[str]) -> list[str]:
     return [name for name in slices.partition_by + slices.order_by if name not in group]
 
 
-def _attach_carried(
-    rows: DataFrame, basis: DataFrame, slices: Slices, group: tuple[str, ...], measures: Mapping[str, Measure]
-) -> DataFrame:
-    """Join to each row what its group gathered in earlier slices."""
-    keys = [*group, SLICE]
+def _carry_rows(basis: DataFrame, slices: Slices, group: tuple[str, ...], measures: Mapping[str, Measure]) -> DataFrame:
+    """Per group that spans slices and each of its slices: what the group gathered in the slices before."""
     order = F.struct(*_order_within(slices, group))
-    totals = (
+    return (
         slices.assign(basis.where(slices.may_span()) if group else basis)
-        .groupBy(*keys)
-        .agg(*[measure.of_slice(order).alias(name) for name, measure in measures.items()])
-    )
-    across = Window.partitionBy(*group).orderBy(SLICE)
-    carried = totals.select(
-        *keys, *[measure.before(F.col(name), across).alias(_carried(name)) for name, measure in measures.items()]
+        .withColumns(_values(measures))
+        .groupBy(*group, SLICE)
+        .agg(*[measure.of_slice(name, order).alias(name) for name, measure in measures.items()])
+        .withColumns(_figures(measures, Window.partitionBy(*group).orderBy(SLICE)))
     )
-    if len(group) > len(slices.partition_by):
-        return Lookup(carried, keys).attach(rows)
-    # Only a slice's first and last group can span, so this side has at most two rows per slice.
-    return left_join(rows, F.broadcast(carried), keys)

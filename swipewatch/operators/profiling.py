@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StructField
 
 from swipewatch.functions.json_text import constant
-from swipewatch.functions.numeric import null_if_missing
+from swipewatch.functions.numeric import null_if_missing, number_array
 from swipewatch.schemas import CATEGORIES, IDENTIFIERS, LABEL
 from swipewatch.sources.tables import from_records
 
@@ -53,7 +53,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 def numbers_by_feature(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows of ``(feature_no, value)``, null where missing. One small aggregate then serves any number of columns."""
-    values = df.select(F.posexplode(F.array(*[F.col(name).cast("double") for name in columns])).alias("feature_no", "value"))
+    values = df.select(F.posexplode(number_array(columns)).alias("feature_no", "value"))
     return values.withColumn("value", null_if_missing("value"))
 
 

@@ -1,12 +1,14 @@
-"""Exact quantiles of columns of any length.
+"""Exact quantiles of columns of any length, after Floyd and Rivest's selection algorithm.
 
-Spark's ``percentile`` gathers every distinct value in one task. A quantile does not change when values are
-clipped to a bracket that contains it, so sketches first narrow that bracket, about 200-fold per scan, until
-the values inside fit one task comfortably. Only sketches and those few values are ever shuffled.
+Spark's ``percentile`` gathers every distinct value in one task. But outside a bracket that contains the quantile,
+values only need to be counted. Samples narrow that bracket, about 40-fold per scan, until the values inside fit
+one task comfortably. A sample only ever proposes a bracket: the last scan counts every value, and in the rare case
+that the quantile turns out to lie outside, the search starts again.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,66 +17,88 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from swipewatch.functions.json_text import constant
-from swipewatch.functions.numeric import clip, is_missing
 
 BRACKET_VALUES = 200_000
+SAMPLED_VALUES = 40_000
+MARGIN_DEVIATIONS = 5.0
 GRID_STEPS = 1_000
-# A sketch of this accuracy is off by at most half a grid step.
-SKETCH_ACCURACY = 2 * GRID_STEPS
+SKETCH_ACCURACY = 1_000
 
 
 @dataclass(frozen=True)
 class _Bracket:
-    """Bounds that enclose the quantile, and at most how many values lie strictly between them."""
+    """Bounds that should enclose the quantile, and about how many values lie strictly between them."""
 
     inside: float
     low: float = -math.inf
     high: float = math.inf
 
-    def narrowed(self, sketch: Row, level: float) -> _Bracket:
-        if not sketch.inside:
-            return _Bracket(0, self.low, self.high)
-        rank = (sketch.total - 1) * level - sketch.below
-        first = math.floor((rank - 1) / sketch.inside * GRID_STEPS) - 1
-        last = math.ceil((rank + 2) / sketch.inside * GRID_STEPS) + 1
+    def narrowed(self, survey: Row | None, level: float) -> _Bracket:
+        if survey is None or not survey.sampled:
+            return _Bracket(survey.inside if survey else 0, self.low, self.high)
+        place = ((survey.total - 1) * level - survey.below) / survey.inside
+        deviation = 0.5 * math.sqrt(1 / survey.sampled - 1 / survey.inside)
+        margin = MARGIN_DEVIATIONS * deviation + 1 / SKETCH_ACCURACY + 2 / survey.inside
+        first, last = math.floor((place - margin) * GRID_STEPS), math.ceil((place + margin) * GRID_STEPS)
         return _Bracket(
-            inside=sketch.inside * (last - first + 1) / GRID_STEPS,
-            low=sketch.grid[min(first, GRID_STEPS)] if first >= 0 else self.low,
-            high=sketch.grid[max(last, 0)] if last <= GRID_STEPS else self.high,
+            inside=survey.inside * (last - first) / GRID_STEPS,
+            low=survey.grid[min(first, GRID_STEPS)] if first >= 0 else self.low,
+            high=survey.grid[max(last, 0)] if last <= GRID_STEPS else self.high,
         )
 
 
-def exact_quantiles(
-    df: DataFrame, series: Sequence[Column], level: float = 0.5, bracket_values: int = BRACKET_VALUES
-) -> list[float | None]:
-    """The interpolated ``level`` quantile of each expression's non-missing values; None without any."""
-    values = df.select(F.posexplode(F.array(*[one.cast("double") for one in series])).alias("series", "value"))
-    values = values.where(~is_missing("value"))
-    brackets = [_Bracket(df.count())] * len(series)
-    while any(bracket.inside > bracket_values for bracket in brackets):
-        sketches = _sketch(values, brackets)
-        brackets = [
-            bracket.narrowed(sketches[number], level) if number in sketches else _Bracket(0)
-            for number, bracket in enumerate(brackets)
-        ]
-    found = dict(values.groupBy("series").agg(F.percentile(clip(F.col("value"), *_bounds(brackets)), level)).collect())
-    return [found.get(number) for number in range(len(series))]
-
-
-def _bounds(brackets: Sequence[_Bracket]) -> tuple[Column, Column]:
-    bounds = constant([[bracket.low, bracket.high] for bracket in brackets], "array<array<double>>")[F.col("series")]
-    return bounds[0], bounds[1]
-
-
-def _sketch(values: DataFrame, brackets: Sequence[_Bracket]) -> dict[int, Row]:
-    low, high = _bounds(brackets)
-    value = F.col("value")
-    inside = F.when((value > low) & (value < high), value)
+def exact_quantiles(df: DataFrame, series: Column, count: int, level: float = 0.5) -> list[float | None]:
+    """The interpolated ``level`` quantile at each of the ``count`` places of the array of doubles ``series``.
+
+    Only finite values count; a place without any gives None.
+    """
+    values = df.select(F.posexplode(series).alias("series", "value")).where(F.abs("value") < math.inf)
+    unbounded = _Bracket(df.count())
+    brackets = [unbounded] * count
+    for scan in itertools.count():
+        if any(bracket.inside > BRACKET_VALUES for bracket in brackets):
+            surveys = _survey(_with_bounds(values, brackets), seed=scan)
+            brackets = [bracket.narrowed(surveys.get(place), level) for place, bracket in enumerate(brackets)]
+            continue
+        found = _select(_with_bounds(values, brackets), level)
+        missed = {place for place, quantile in found.items() if not math.isfinite(quantile)}
+        if not missed:
+            return [found.get(place) for place in range(count)]
+        brackets = [unbounded if place in missed else bracket for place, bracket in enumerate(brackets)]
+
+
+def _with_bounds(values: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
+    columns = {
+        "low": [bracket.low for bracket in brackets],
+        "high": [bracket.high for bracket in brackets],
+        "share": [SAMPLED_VALUES / max(bracket.inside, 1) for bracket in brackets],
+    }
+    return values.withColumns({name: F.get(constant(each, "array<double>"), "series") for name, each in columns.items()})
+
+
+def _survey(values: DataFrame, seed: int) -> dict[int, Row]:
+    """Per series: how many values lie below and inside the bracket, and quantiles of a sample of those inside."""
     levels = constant([step / GRID_STEPS for step in range(GRID_STEPS + 1)], "array<double>")
-    sketches = values.groupBy("series").agg(
-        F.count("*").alias("total"),
-        F.count_if(value <= low).alias("below"),
-        F.count(inside).alias("inside"),
-        F.percentile_approx(inside, levels, SKETCH_ACCURACY).alias("grid"),
+    # Sampled values stay apart by their draw, and all others fall into three counters before the shuffle.
+    surveys = (
+        values.selectExpr("*", "IF(value <= low, -1, IF(value >= high, 1, 0)) AS side", f"rand({seed}) AS draw")
+        .selectExpr("*", "side = 0 AND draw < share AS picked")
+        .groupBy("series", "side", "picked", F.expr("IF(picked, value, 0) AS value"), F.expr("IF(picked, draw, 0)"))
+        .count()
+        .groupBy("series")
+        .agg(
+            F.expr("sum(count) AS total"),
+            F.expr("sum(IF(side < 0, count, 0)) AS below"),
+            F.expr("sum(IF(side = 0, count, 0)) AS inside"),
+            F.expr("count_if(picked) AS sampled"),
+            F.percentile_approx(F.expr("IF(picked, value, NULL)"), levels, SKETCH_ACCURACY).alias("grid"),
+        )
     )
-    return {row.series: row for row in sketches.collect()}
+    return {row.series: row for row in surveys.collect()}
+
+
+def _select(values: DataFrame, level: float) -> dict[int, float]:
+    """The quantiles with values outside the bracket taken as infinite, so that a finite result is exact."""
+    kept = F.expr("CASE WHEN value < low THEN DOUBLE('-inf') WHEN value > high THEN DOUBLE('inf') ELSE value END")
+    counts = values.groupBy("series", kept.alias("value")).count()
+    return dict(counts.groupBy("series").agg(F.percentile("value", level, F.col("count"))).collect())

@@ -18,7 +18,7 @@ from swipewatch.operators.history import (
     account_totals,
     tally,
 )
-from swipewatch.schemas import EVENT_ORDER, HISTORY_ORDER, REQUEST_ORDER
+from swipewatch.schemas import EVENT_ORDER, REQUEST_ORDER
 from swipewatch.session import materialize
 from swipewatch.sources.stores import KeyedTable, WriteId
 
@@ -54,14 +54,16 @@ class AccountHistoryTable:
         if not self._table.exists():
             self._table.upsert(account_history(delivered), delivery_id)
             return
-        corrected = _history_inputs(self._table.read_matching(delivered, "row_id"))
-        position = F.struct(*HISTORY_ORDER)
-        changes = delivered.unionByName(corrected).groupBy(*ACCOUNT).agg(F.min(position).alias("first_change"))
-        kept = _history_inputs(self.read()).join(delivered.select("row_id"), "row_id", "left_anti")
+        kept, affected = _history_inputs(self.read()), delivered
+        overlap = kept.where(F.col("row_id").between(*delivered.agg(F.min("row_id"), F.max("row_id")).first()))
+        if not overlap.isEmpty():
+            affected = delivered.unionByName(overlap.join(delivered.select("row_id"), "row_id", "left_semi"))
+            kept = kept.join(delivered.select("row_id"), "row_id", "left_anti")
+        changes = affected.groupBy(*ACCOUNT).agg(F.min("time_s").alias("first_change"))
         touched = materialize(Lookup(changes, ACCOUNT).attach(kept).where(F.col("first_change").isNotNull()))
-        settled = position < F.col("first_change")
+        settled = F.col("time_s") < F.col("first_change")
         restated = touched.where(~settled).drop("first_change").unionByName(delivered)
-        opening = tally(touched.where(settled), BY_TRANSACTION_TIME)
+        opening = materialize(tally(touched.where(settled), BY_TRANSACTION_TIME))
         self._table.upsert(account_history(restated, opening=opening), delivery_id)
 
 
@@ -84,11 +86,13 @@ class AccountProfileTable:
         return self._tallies.read()
 
     def apply(self, delivery: DataFrame, delivery_id: WriteId) -> None:
-        """Update the delivery's accounts. Profiles follow from the tallies, so a stop between the two heals."""
+        """Update the delivery's accounts. The tallies are stored last, so a stop before that repeats the same work."""
+        if self._tallies.has(delivery_id):
+            return
         delivered = _history_inputs(delivery)
         earlier = self._tallies.read_matching(delivered, "account_id")
-        self._tallies.upsert(tally(delivered, BY_TRANSACTION_TIME, earlier), delivery_id)
-        profiles = account_totals(self._tallies.read_matching(delivered, "account_id")).withColumns(
+        tallies = materialize(tally(delivered, BY_TRANSACTION_TIME, earlier))
+        profiles = account_totals(tallies).withColumns(
             {
                 "mean_amount": mean_of_cents("cents", "txn_count"),
                 "last_row_id": F.col("last_txn.row_id"),
@@ -96,6 +100,7 @@ class AccountProfileTable:
             }
         )
         self._profiles.upsert(profiles, delivery_id)
+        self._tallies.upsert(tallies, delivery_id)
 
 
 class LatestScoreTable:

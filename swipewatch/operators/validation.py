@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,9 +79,9 @@ def scored_event_rules() -> dict[str, Rule]:
 
 def validate(df: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """Add ``valid`` and ``failed_fields``, which lists the failing fields in the order of ``rules``."""
-    failures = [F.when(rule.missing | rule.out_of_range, name) for name, rule in rules.items()]
-    checked = df.withColumn("failed_fields", F.array_compact(F.array(*failures)))
-    return checked.select(*df.columns, (F.size("failed_fields") == 0).alias("valid"), "failed_fields")
+    failures = {name: rule.missing | rule.out_of_range for name, rule in rules.items()}
+    failed_fields = F.array_compact(F.array(*[F.when(failed, name) for name, failed in failures.items()]))
+    return df.withColumns({"valid": ~reduce(or_, failures.values()), "failed_fields": failed_fields})
 
 
 def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:

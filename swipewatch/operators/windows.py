@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.numeric import clip, in_cents, mean_of_cents, null_if_missing
@@ -20,33 +20,20 @@ WINDOW_SCHEMA = (
 
 
 def account_windows(transactions: DataFrame) -> DataFrame:
-    """Count, mean amount and frauds per account and window over ``event_time``, for stored transactions.
+    """Count and mean amount per account and window over ``event_time``, for stored transactions.
 
-    ``F.window`` would copy every row ten times ahead of the shuffle. Here rows are first summed per minute,
-    each minute is sent to the one or two blocks in which its windows start, and the tenfold expansion happens
-    inside a block. A hot account is thus spread over its blocks, none of which exceeds 249 rows.
+    ``F.window`` would copy every row ten times ahead of the shuffle. Here that happens after it, inside a block.
     """
-    amount = null_if_missing("amount")
-    minutes = transactions.groupBy("account_id", minute_number("event_time").alias("minute")).agg(
-        F.count("*").alias("rows"),
-        F.count(amount).alias("amounts"),
-        F.sum(in_cents(amount)).alias("cents"),
-        F.count_if(F.col(LABEL) == 1).alias("frauds"),
-    )
-    last_start = F.col("minute")
-    first_start = last_start - (WINDOW_MINUTES - 1)
-    blocks = F.sequence(F.floor(first_start / BLOCK_MINUTES), F.floor(last_start / BLOCK_MINUTES))
     block_start = F.col("block") * BLOCK_MINUTES
-    starts = F.sequence(F.greatest(first_start, block_start), F.least(last_start, block_start + BLOCK_MINUTES - 1))
+    first = F.greatest(F.col("minute") - (WINDOW_MINUTES - 1), block_start)
+    last = F.least("minute", block_start + BLOCK_MINUTES - 1)
     return (
-        minutes.withColumn("block", F.explode(blocks))
-        .repartition("account_id", "block")
-        .withColumn("start", F.explode(starts))
+        _minutes_in_blocks(transactions)
+        .withColumn("start", F.explode(F.sequence(first, last)))
         .groupBy("account_id", "block", "start")
         .agg(
             F.sum("rows").alias("window_txn_count"),
             mean_of_cents(F.sum("cents"), F.sum("amounts")).alias("window_avg_amount"),
-            F.sum("frauds").alias("window_frauds"),
         )
         .select(
             "account_id",
@@ -54,7 +41,6 @@ def account_windows(transactions: DataFrame) -> DataFrame:
             F.timestamp_seconds((F.col("start") + WINDOW_MINUTES) * 60).alias("window_end"),
             "window_txn_count",
             "window_avg_amount",
-            "window_frauds",
         )
     )
 
@@ -79,14 +65,28 @@ def streaming_account_windows(transactions: DataFrame) -> DataFrame:
     )
 
 
-def peak_windows(windows: DataFrame) -> DataFrame:
-    """Each account's window with the most transactions, the earliest among equals."""
-    figures = F.struct("window_start", "window_txn_count", "window_avg_amount", "window_frauds")
+def peak_windows(transactions: DataFrame) -> DataFrame:
+    """Each account's window with the most transactions, the earliest among equals.
+
+    That window ends with a minute in which the account was active, so no others are looked at.
+    """
+    trailing = Window.partitionBy("account_id", "block").orderBy("minute").rangeBetween(1 - WINDOW_MINUTES, 0)
+    count, cents, amounts, frauds = (F.sum(name).over(trailing) for name in ("rows", "cents", "amounts", "frauds"))
+    start = F.col("minute") - (WINDOW_MINUTES - 1)
+    figures = {
+        "window_start": F.timestamp_seconds(start * 60),
+        "window_txn_count": count,
+        "window_avg_amount": mean_of_cents(cents, amounts),
+        "window_frauds": frauds,
+    }
     return (
-        windows.groupBy("account_id")
+        _minutes_in_blocks(transactions)
+        .withColumns(figures)
+        .where(F.floor(start / BLOCK_MINUTES) == F.col("block"))
+        .groupBy("account_id")
         .agg(
-            F.min_by(figures, F.struct(-F.col("window_txn_count"), "window_start")).alias("peak"),
-            (F.sum("window_txn_count") / WINDOW_MINUTES).cast("bigint").alias("account_txn_count"),
+            F.min_by(F.struct(*figures), F.struct(-F.col("window_txn_count"), "window_start")).alias("peak"),
+            F.sum("rows").alias("account_txn_count"),
         )
         .select("account_id", "peak.*", "account_txn_count")
     )
@@ -105,3 +105,19 @@ def late_messages(messages: DataFrame) -> DataFrame:
             "closed_windows": clip(closed, 0, WINDOW_MINUTES).cast("int"),
         }
     ).where(F.col("lateness_seconds") > WATERMARK_MINUTES * 60)
+
+
+def _minutes_in_blocks(transactions: DataFrame) -> DataFrame:
+    """Sums per account and minute, each sent to the one or two blocks in which its windows start.
+
+    A hot account is thus spread over its blocks, none of which exceeds 249 rows.
+    """
+    amount = null_if_missing("amount")
+    minutes = transactions.groupBy("account_id", minute_number("event_time").alias("minute")).agg(
+        F.count("*").alias("rows"),
+        F.count(amount).alias("amounts"),
+        F.sum(in_cents(amount)).alias("cents"),
+        F.count_if(F.col(LABEL) == 1).alias("frauds"),
+    )
+    first, last = (F.floor((F.col("minute") - back) / BLOCK_MINUTES) for back in (WINDOW_MINUTES - 1, 0))
+    return minutes.withColumn("block", F.explode(F.sequence(first, last))).repartition("account_id", "block")

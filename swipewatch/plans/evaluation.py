@@ -75,9 +75,7 @@ def backtest_registered_models(spark: SparkSession, data_dir: str, output_dir: s
     work = Workspace(spark, data_dir, output_dir)
     registry = Registry(work)
     labelled = work.read("prediction_requests").where(F.col(LABEL).isNotNull())
-    scores = registry.score_with(registry.versions(), spread(labelled)).select(
-        LABEL, F.explode("probabilities").alias("model_version", "probability")
-    )
+    scores = registry.score_with(registry.versions(), spread(labelled))
     figures = evaluation.quality(scores, ["model_version"]).withColumnRenamed("scored_rows", "labelled_requests")
     versions = work.read("model_registry").select("model_version").distinct()
     return versions.join(figures.drop("f1"), "model_version", "left").fillna(
@@ -89,14 +87,13 @@ def shadow_score_models(spark: SparkSession, data_dir: str, output_dir: str | No
     """Show how the requests' risk levels would move if another registered version replaced the active one."""
     work = Workspace(spark, data_dir, output_dir)
     registry = Registry(work)
-    active, versions = concurrently(spark, registry.require_active, registry.versions)
+    active, versions = concurrently(spark, registry.load, registry.versions)
+    requests = active.score(spread(work.read("prediction_requests")), "active")
+    levels = risk_level("active").alias("active_level"), risk_level("probability").alias("shadow_level")
     return (
-        registry.score_with(versions, spread(work.read("prediction_requests")))
-        .withColumn("active", F.col("probabilities")[active.version])
-        .select("active", F.explode("probabilities").alias("model_version", "shadow"))
-        .where(F.col("model_version") != active.version)
-        .groupBy("model_version", risk_level("active").alias("active_level"), risk_level("shadow").alias("shadow_level"))
-        .agg(F.count("*").alias("requests"), F.avg(F.abs(F.col("shadow") - F.col("active"))).alias("mean_abs_change"))
+        registry.score_with([version for version in versions if version != active.version], requests)
+        .groupBy("model_version", *levels)
+        .agg(F.count("*").alias("requests"), F.avg(F.abs(F.col("probability") - F.col("active"))).alias("mean_abs_change"))
     )
 
 

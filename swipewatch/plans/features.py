@@ -77,12 +77,12 @@ def account_region_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the stream's sliding ten-minute account features over the whole stored history."""
-    return _history_windows(spark, data_dir).drop("window_frauds")
+    return windows.account_windows(_timed_history(spark, data_dir))
 
 
 def account_peak_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each account's busiest ten minutes, to spot bursts such as card testing."""
-    return windows.peak_windows(_history_windows(spark, data_dir))
+    return windows.peak_windows(_timed_history(spark, data_dir))
 
 
 def number_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +122,6 @@ def approx_category_cardinalities(spark: SparkSession, data_dir: str) -> DataFra
     return profiling.approximate_cardinalities(read_table(spark, data_dir, _HISTORY), IDENTIFIERS + CATEGORIES, day)
 
 
-def _history_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _timed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = read_table(spark, data_dir, _HISTORY).where(~is_missing("time_s"))
-    return windows.account_windows(timed.withColumn("event_time", history_time("time_s")))
+    return timed.withColumn("event_time", history_time("time_s"))

@@ -11,11 +11,14 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, and stages over all fifty columns can exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,6 +26,7 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 MIN_TASK_BYTES = 128 * 1024
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
@@ -80,11 +84,17 @@ def materialize(df: DataFrame) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Share a small input among the cores ahead of costly per-row work.
 
-    A Parquet row group is read by one task. An input with enough of them to keep the cores busy is not shuffled.
+    A Parquet row group is read by one task, so a table of one or two leaves most cores idle. Any input with more
+    is not shuffled.
     """
+    cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = min(df.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-    return df.repartition(tasks) if tasks >= 2 * (size // ROW_GROUP_BYTES + 1) else df
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    if tasks <= 2 or size > 2 * ROW_GROUP_BYTES:
+        return df
+    if size > 2 * MIN_SPLIT_BYTES and df.select(F.spark_partition_id()).distinct().count() > 2:
+        return df
+    return df.repartition(tasks)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -42,9 +42,10 @@ def synthetic_rows(spark: SparkSession, rows: int, fraud_share: float = 0.15, se
         shift = F.when(is_fraud & number.isin(*SHIFTED_SIGNALS), sample(FRAUD_SHIFT, "shift", number))
         return normal(seed, draw, number) + F.coalesce(shift, F.lit(0.0))
 
-    draws = spark.range(0, rows, numPartitions=slice_count(spark, rows)).withColumn("moment", uniform(seed, draw, "time"))
+    draws = spark.range(0, rows, numPartitions=slice_count(spark, rows))
+    ordered = running(draws.withColumn("moment", uniform(seed, draw, "time")), {"row_no": Count()}, ["moment", "id"])
     amount = F.when(is_fraud, sample(FRAUD_AMOUNT, "amount")).otherwise(sample(USUAL_AMOUNT, "amount"))
-    return running(draws, {"row_no": Count()}, ["moment", "id"]).select(
+    return ordered.select(
         "row_no",
         F.floor(F.col("moment") * SECONDS_PER_DAY).cast("double").alias("time_s"),
         F.greatest(amount, F.lit(MIN_AMOUNT)).alias("amount"),

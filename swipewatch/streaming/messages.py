@@ -74,7 +74,7 @@ def stream_account_history(
             return
         activity = account_activity(spread(messages)).withColumn(BY_ARRIVAL.clock, F.unix_micros("event_time"))
         activity = materialize(activity.select(*MESSAGE_ORDER, *ACCOUNT_AND_MERCHANT, BY_ARRIVAL.clock, "amount").fillna(0))
-        opening = tallies.read_matching(activity, "account_id") if tallies.exists() else None
+        opening = materialize(tallies.read_matching(activity, "account_id")) if tallies.exists() else None
         described = account_history(activity, BY_ARRIVAL, opening)
         features.append(described.withColumnRenamed("earlier_mean_amount", "avg_spend_rolling"), batch_id)
         tallies.upsert(tally(activity, BY_ARRIVAL, opening), batch_id)

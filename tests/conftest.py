@@ -4,8 +4,10 @@ import pytest
 
 from swipewatch.operators.bounded import BROADCAST_BYTES_SETTING
 from swipewatch.operators.slicing import SLICE_ROWS_SETTING
+from swipewatch.schemas import TABLES
 from swipewatch.session import build_session, default_settings
-from tests.support import DataFolder
+from tests import odd_tables
+from tests.support import MODEL_TABLES, DataFolder
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +58,17 @@ def no_broadcasts(spark):
     """Treat every lookup table as too large to broadcast."""
     with default_settings(spark, {BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, small_data, tmp_path_factory):
+    return odd_tables.fill(DataFolder(tmp_path_factory.mktemp("odd") / "data"), small_data).path
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, small_data, tmp_path_factory):
+    """Registered models, but no rows in any other table."""
+    folder = DataFolder(tmp_path_factory.mktemp("empty") / "data").copy(small_data, *MODEL_TABLES)
+    for name in TABLES.keys() - MODEL_TABLES:
+        folder.add(name, [])
+    return folder.path
