@@ -41,9 +41,10 @@ class TrainedModel(Model):
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
         scored = with_features(rows, self.preprocessing.feature_names).withColumn(VECTOR, self.preprocessing.vector())
         votes = [f"_vote_{number}" for number in range(len(self.classifiers))]
+        # A forest that never saw a fraud has no second class.
+        fraud = F.coalesce(F.get(vector_to_array("_classes"), 1), F.lit(0.0))
         for vote, classifier in zip(votes, self.classifiers):
-            scored = classifier.transform(scored).withColumn(vote, vector_to_array("_classes")[1])
-            scored = scored.drop("_class", "_margins", "_classes")
+            scored = classifier.transform(scored).withColumn(vote, fraud).drop("_class", "_margins", "_classes")
         return scored.select(*rows.columns, F.expr(f"({' + '.join(votes)}) / {len(votes)}").alias(output))
 
     def save(self, spark: SparkSession, path: str) -> None:

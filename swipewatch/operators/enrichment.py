@@ -13,7 +13,7 @@ from swipewatch.functions.times import history_time
 from swipewatch.operators.bounded import Lookup
 from swipewatch.operators.history import account_history
 from swipewatch.operators.quantiles import exact_quantiles
-from swipewatch.schemas import DERIVED_FEATURES, HISTORY_ORDER, LABEL
+from swipewatch.schemas import DERIVED_FEATURES, LABEL
 from swipewatch.session import concurrently
 
 REQUIRED_COLUMNS = ("row_id", "account_id", "time_s", "amount", "merchant_category", "region", LABEL)
@@ -66,15 +66,11 @@ def enrich(history: DataFrame) -> DataFrame:
     if absent:
         raise ValueError(f"The transactions lack required columns: {', '.join(absent)}")
     history = history.drop(*ENRICHED_COLUMNS).fillna(0, ["time_s", "amount"])
-    statistics, regions, rows = concurrently(
+    statistics, rows = concurrently(
         history.sparkSession,
         lambda: HistoryStatistics.of(history),
-        lambda: _region_lookup(history),
-        lambda: account_history(history),
+        lambda: account_history(_region_lookup(history).attach(history), basis=history),
     )
-    rows = regions.attach(rows)
-    if not regions.is_small:
-        rows = rows.orderBy("account_id", *HISTORY_ORDER)
     instant = history_time("time_s")
     features = {
         "transaction_timestamp": instant,

@@ -51,27 +51,16 @@ BY_ARRIVAL = Timeline(MESSAGE_ORDER, "timestamp", "event_micros", MICROS_PER_SEC
 
 
 def account_history(
-    transactions: DataFrame, timeline: Timeline = BY_TRANSACTION_TIME, opening: DataFrame | None = None
+    transactions: DataFrame,
+    timeline: Timeline = BY_TRANSACTION_TIME,
+    opening: DataFrame | None = None,
+    basis: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``HISTORY_FEATURES`` to transactions whose amount and clock are never missing.
 
-    ``opening`` holds the tallies of transactions that precede all of these. Both inputs are read several times.
+    ``opening`` holds the tallies of transactions that precede all of these. Both are read several times; for that
+    and for ``basis`` see ``running``.
     """
-    steps = transactions.withColumns(
-        {"_new": F.lit(True), "_rows": F.lit(1), "_cents": in_cents("amount"), "_clock": F.col(timeline.clock)}
-    )
-    order_by = timeline.order_by
-    if opening is not None:
-        # Each tally enters as one weighty step ahead of its account's new rows.
-        tallies = opening.selectExpr(
-            *ACCOUNT_AND_MERCHANT,
-            *[f"last_txn.{name}" for name in order_by],
-            "false AS _new",
-            "txn_count AS _rows",
-            "cents AS _cents",
-            "last_txn.clock AS _clock",
-        )
-        steps, order_by = steps.unionByName(tallies, allowMissingColumns=True), ("_new", *order_by)
     # Where the rows are ordered by their clock, the previous reading is the greatest, which is cheaper to aggregate.
     previous = Greatest if timeline.clock == timeline.order_by[0] else Previous
     measures = {
@@ -86,7 +75,10 @@ def account_history(
         "time_delta_seconds": gap,
         "txn_velocity_score": velocity_score(gap),
     }
-    described = running(steps, measures, order_by, ACCOUNT).where("_new").withColumns(features)
+    order_by = timeline.order_by if opening is None else ("_new", *timeline.order_by)
+    steps = _steps(transactions, timeline, opening)
+    basis = steps if basis is None else _steps(basis, timeline, opening)
+    described = running(steps, measures, order_by, ACCOUNT, basis).where("_new").withColumns(features)
     return described.select(*transactions.columns, *HISTORY_FEATURES)
 
 
@@ -109,3 +101,15 @@ def account_totals(tallies: DataFrame) -> DataFrame:
 
 def _merged() -> list[Column]:
     return [F.sum("txn_count").alias("txn_count"), F.sum("cents").alias("cents"), F.max("last_txn").alias("last_txn")]
+
+
+def _steps(transactions: DataFrame, timeline: Timeline, opening: DataFrame | None) -> DataFrame:
+    """What each transaction adds to its account's history. A tally enters as one step that stands for many."""
+    steps = transactions.withColumns(
+        {"_new": F.lit(True), "_rows": F.lit(1), "_cents": in_cents("amount"), "_clock": F.col(timeline.clock)}
+    )
+    if opening is None:
+        return steps
+    tallies = opening.select(*ACCOUNT_AND_MERCHANT, "last_txn.*", "txn_count", "cents", F.lit(False).alias("_new"))
+    names = {"txn_count": "_rows", "cents": "_cents", "clock": "_clock"}
+    return steps.unionByName(tallies.withColumnsRenamed(names), allowMissingColumns=True)

@@ -100,11 +100,15 @@ def running(
         for group, members in groupings.items():
             rows = rows.unionByName(_carry_rows(basis, slices, group, members), allowMissingColumns=True)
     rows = slices.distribute(rows)
-    # The ``partition_by`` grouping comes last, so that its window leaves the rows in their final order.
+    # The ``partition_by`` grouping comes last, so that its window leaves the rows in their final order. All windows
+    # get equally many keys, because the optimizer would otherwise move the one with the fewest to the front.
+    width = max(map(len, [partition_by, *groupings])) + 1
+    keys = {group: [*group, *[SLICE] * (width - len(group))] for group in [slices.partition_by, *groupings]}
     for group in sorted(groupings, key=lambda group: group == slices.partition_by):
-        window = Window.partitionBy(*group, SLICE).orderBy(_OWN_ROW, *_order_within(slices, group))
+        window = Window.partitionBy(*keys[group]).orderBy(_OWN_ROW, *_order_within(slices, group))
         rows = rows.withColumns(_figures(groupings[group], window))
-    return rows.where(_OWN_ROW).sortWithinPartitions(*partition_by, SLICE, _OWN_ROW, *order_by).drop(SLICE, _OWN_ROW)
+    ordered = rows.where(_OWN_ROW).sortWithinPartitions(*keys[slices.partition_by], _OWN_ROW, *order_by)
+    return ordered.drop(SLICE, _OWN_ROW)
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], output: str) -> DataFrame:

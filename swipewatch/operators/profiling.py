@@ -90,11 +90,15 @@ def approximate_cardinalities(df: DataFrame, columns: Sequence[str], period: Col
         F.struct(F.count(name).alias("values"), F.hll_sketch_agg(value, HLL_PRECISION).alias("sketch"))
         for name, value in zip(columns, hashes)
     ]
+    # A blank row without a period keeps the whole table's figures, all zero, in the result for an empty table.
+    blank = df.sparkSession.range(1, numPartitions=1).select()
     return (
-        df.groupBy(period.alias("period"))
+        df.withColumn("period", period)
+        .unionByName(blank, allowMissingColumns=True)
+        .groupBy("period")
         .agg(F.array(*sketches).alias("columns"))
         .select("period", F.posexplode("columns").alias("column_no", "column"))
-        .withColumn("span", F.explode(F.array(F.col("period").cast("string"), F.lit(WHOLE_TABLE))))
+        .withColumn("span", F.explode(F.array_compact(F.array(F.col("period").cast("string"), F.lit(WHOLE_TABLE)))))
         .groupBy(constant(list(columns), "array<string>")[F.col("column_no")].alias("column_name"), "span")
         .agg(
             F.sum("column.values").alias("value_count"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.numeric import clip, in_cents, mean_of_cents, null_if_missing
@@ -35,33 +35,28 @@ def account_windows(transactions: DataFrame) -> DataFrame:
             F.sum("rows").alias("window_txn_count"),
             mean_of_cents(F.sum("cents"), F.sum("amounts")).alias("window_avg_amount"),
         )
-        .select(
-            "account_id",
-            F.timestamp_seconds(F.col("start") * 60).alias("window_start"),
-            F.timestamp_seconds((F.col("start") + WINDOW_MINUTES) * 60).alias("window_end"),
-            "window_txn_count",
-            "window_avg_amount",
-        )
+        .transform(_as_windows)
     )
 
 
 def streaming_account_windows(transactions: DataFrame) -> DataFrame:
-    """The same windows over a stream. Each is emitted once, when the watermark passes its end."""
+    """The same windows over a stream. Each is emitted once, when a transaction lies two minutes past its end.
+
+    Spark's watermark begins in 1970 and takes all before as late from the start. It is therefore kept on a closing
+    time that is never that early: the window's end, which for the newest transaction lies ten minutes ahead.
+    """
+    minute = minute_number("event_time")
+    starts = F.explode(F.sequence(minute - (WINDOW_MINUTES - 1), minute))
     return (
-        transactions.select("account_id", "event_time", in_cents("amount").alias("cents"))
-        .withWatermark("event_time", f"{WATERMARK_MINUTES} minutes")
-        .groupBy("account_id", F.window("event_time", f"{WINDOW_MINUTES} minutes", "1 minute"))
+        transactions.select("account_id", starts.alias("start"), in_cents("amount").alias("cents"))
+        .withColumn("closes_at", _minute_start(F.greatest(F.col("start") + WINDOW_MINUTES, F.lit(1))))
+        .withWatermark("closes_at", f"{WINDOW_MINUTES + WATERMARK_MINUTES} minutes")
+        .groupBy("account_id", "start", "closes_at")
         .agg(
             F.count("*").alias("window_txn_count"),
             mean_of_cents(F.sum("cents"), F.count("cents")).alias("window_avg_amount"),
         )
-        .select(
-            "account_id",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "window_txn_count",
-            "window_avg_amount",
-        )
+        .transform(_as_windows)
     )
 
 
@@ -74,7 +69,7 @@ def peak_windows(transactions: DataFrame) -> DataFrame:
     count, cents, amounts, frauds = (F.sum(name).over(trailing) for name in ("rows", "cents", "amounts", "frauds"))
     start = F.col("minute") - (WINDOW_MINUTES - 1)
     figures = {
-        "window_start": F.timestamp_seconds(start * 60),
+        "window_start": _minute_start(start),
         "window_txn_count": count,
         "window_avg_amount": mean_of_cents(cents, amounts),
         "window_frauds": frauds,
@@ -121,3 +116,17 @@ def _minutes_in_blocks(transactions: DataFrame) -> DataFrame:
     )
     first, last = (F.floor((F.col("minute") - back) / BLOCK_MINUTES) for back in (WINDOW_MINUTES - 1, 0))
     return minutes.withColumn("block", F.explode(F.sequence(first, last))).repartition("account_id", "block")
+
+
+def _minute_start(minute: Column) -> Column:
+    return F.timestamp_seconds(minute * 60)
+
+
+def _as_windows(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        "account_id",
+        _minute_start(F.col("start")).alias("window_start"),
+        _minute_start(F.col("start") + WINDOW_MINUTES).alias("window_end"),
+        "window_txn_count",
+        "window_avg_amount",
+    )

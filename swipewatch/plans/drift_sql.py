@@ -2,19 +2,20 @@
 
 from swipewatch.plans.shared_sql import (
     ACTIVE,
+    ENRICHED,
     detector_steps,
-    enriched,
     half_even,
     long_form,
     present,
     request_observations,
+    with_blank_row,
 )
 from swipewatch.schemas import TRACKED_FEATURES
 
 DRIFT_BASELINES = f"""
-    WITH {enriched()}
+    WITH {ENRICHED}
     SELECT feature_name, {half_even("avg(x)", 6)} AS mean_value, {half_even("greatest(stddev_pop(x), 1e-6)", 6)} AS std_value
-    FROM ({long_form("enriched", TRACKED_FEATURES, "row_id")}) GROUP BY feature_name"""
+    FROM ({long_form(with_blank_row("enriched"), TRACKED_FEATURES, "row_id")}) GROUP BY feature_name"""
 
 DRIFT_ALERTS = f"""
     WITH RECURSIVE {ACTIVE}, {detector_steps(request_observations())}

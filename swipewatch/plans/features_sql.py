@@ -1,10 +1,10 @@
 """DuckDB statements of what the jobs in ``features`` return."""
 
-from swipewatch.plans.shared_sql import enriched, filled, half_even, instant, present, sliding_windows
+from swipewatch.plans.shared_sql import ENRICHED, filled, half_even, instant, present, sliding_windows
 from swipewatch.schemas import CATEGORIES, DERIVED_FEATURES, IDENTIFIERS, SIGNALS
 
 ENRICHED_TRANSACTIONS = f"""
-    WITH {enriched()}
+    WITH {ENRICHED}
     SELECT row_id, account_id, transaction_timestamp, amount, {", ".join(DERIVED_FEATURES)}, is_fraud FROM enriched"""
 
 AMOUNT_STATISTICS = f"""

@@ -1,15 +1,15 @@
 """DuckDB statements of what the jobs in ``maintenance`` have stored after the last delivery."""
 
-from swipewatch.plans.shared_sql import enriched, present
+from swipewatch.plans.shared_sql import ENRICHED, present
 
 ACCOUNT_HISTORY = f"""
-    WITH {enriched()}
+    WITH {ENRICHED}
     SELECT row_id, account_id, previous_txn_count, earlier_mean_amount, merchant_txn_count, time_delta_seconds,
            txn_velocity_score
     FROM enriched"""
 
 ACCOUNT_PROFILES = f"""
-    WITH {enriched()}
+    WITH {ENRICHED}
     SELECT account_id, count(*) AS txn_count, avg(amount) AS mean_amount,
            last(row_id ORDER BY time_s, row_id) AS last_row_id, max(time_s) AS last_time_s,
            count(DISTINCT [merchant_category]) AS merchant_categories

@@ -1,7 +1,7 @@
 """DuckDB statements of what the jobs in ``scoring`` return."""
 
 from swipewatch.plans.drift_sql import SHIFTED_REQUESTS
-from swipewatch.plans.shared_sql import ACTIVE, enriched, filled, half_even, level, probabilities
+from swipewatch.plans.shared_sql import ACTIVE, ENRICHED, filled, half_even, level, probabilities
 from swipewatch.schemas import SIGNALS, TRACKED_FEATURES
 
 _REQUEST_SCORES = f"{ACTIVE}, {probabilities('scored', 'prediction_requests', 'request_id')}"
@@ -20,7 +20,7 @@ REGION_RISK_OVERVIEW = f"""
     FROM prediction_requests JOIN scored ON id = request_id GROUP BY region"""
 
 HISTORY_SCORES = f"""
-    WITH {ACTIVE}, {enriched()},
+    WITH {ACTIVE}, {ENRICHED},
     complete AS MATERIALIZED (
         SELECT * REPLACE ({", ".join(f"{filled(name)} AS {name}" for name in ("account_age_days", *SIGNALS))}) FROM enriched),
     {probabilities("scored", "complete", "row_id")}

@@ -52,37 +52,9 @@ def long_form(table: str, columns: tuple[str, ...], keep: str, sql_type: str = "
     )
 
 
-def enriched(history: str = "card_transactions") -> str:
-    """The table ``enriched`` and the steps that lead to it."""
-    return f"""
-    zeroed AS (
-        SELECT * REPLACE ({filled("time_s")} AS time_s, {filled("amount")} AS amount, coalesce(is_fraud, 0) AS is_fraud)
-        FROM {history}),
-    overall AS (
-        SELECT avg(amount::DECIMAL(38, 12)) AS mean_amount, greatest(stddev_pop(amount), 1) AS std_amount,
-               median(amount) AS median_amount, avg(is_fraud) AS fraud_rate
-        FROM zeroed),
-    sequenced AS (
-        SELECT *, {instant("time_s")} AS transaction_timestamp,
-               row_number() OVER account - 1 AS previous_txn_count,
-               row_number() OVER (PARTITION BY account_id, merchant_category ORDER BY time_s, row_id) - 1
-                   AS merchant_txn_count,
-               avg(amount::DECIMAL(38, 12)) OVER (account ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-                   AS earlier_mean_amount,
-               coalesce(time_s - lag(time_s) OVER account, 0) AS time_delta_seconds,
-               CASE WHEN region IS NOT NULL THEN avg(is_fraud) OVER (PARTITION BY region) END AS region_rate
-        FROM zeroed WINDOW account AS (PARTITION BY account_id ORDER BY time_s, row_id)),
-    enriched AS (
-        SELECT sequenced.*, hour(transaction_timestamp)::INT AS hour_of_day,
-               hour_of_day >= 22 OR hour_of_day <= 5 AS weekend_flag,
-               coalesce(earlier_mean_amount, median_amount) AS avg_spend_rolling,
-               {velocity("time_delta_seconds")} AS txn_velocity_score,
-               {half_even("coalesce(region_rate, fraud_rate)")} AS region_risk_score,
-               {half_even("(amount - mean_amount) / std_amount")} AS amount_zscore,
-               least(greatest({ratio("amount", "coalesce(nullif(avg_spend_rolling, 0), mean_amount)")}, 0), 50)
-                   AS amount_to_avg_ratio,
-               0.45 * amount_to_avg_ratio + 0.035 * txn_velocity_score + 2 * region_risk_score AS risk_aggregation_score
-        FROM sequenced, overall)"""
+def with_blank_row(table: str) -> str:
+    """The table plus a row of nulls, so that every feature has a group even if the table is empty."""
+    return f"(FROM {table} UNION ALL BY NAME SELECT NULL AS row_id)"
 
 
 def probabilities(name: str, rows: str, row_id: str, versions: str = "SELECT model_version FROM active") -> str:
@@ -169,6 +141,36 @@ def sliding_windows(rows: str) -> str:
 
 ACTIVE = "active AS (SELECT * FROM model_registry ORDER BY registered_at DESC, registration_id DESC LIMIT 1)"
 
+ENRICHED = f"""
+    zeroed AS (
+        SELECT * REPLACE ({filled("time_s")} AS time_s, {filled("amount")} AS amount, coalesce(is_fraud, 0) AS is_fraud)
+        FROM card_transactions),
+    overall AS (
+        SELECT avg(amount::DECIMAL(38, 12)) AS mean_amount, greatest(stddev_pop(amount), 1) AS std_amount,
+               median(amount) AS median_amount, avg(is_fraud) AS fraud_rate
+        FROM zeroed),
+    sequenced AS (
+        SELECT *, {instant("time_s")} AS transaction_timestamp,
+               row_number() OVER account - 1 AS previous_txn_count,
+               row_number() OVER (PARTITION BY account_id, merchant_category ORDER BY time_s, row_id) - 1
+                   AS merchant_txn_count,
+               avg(amount::DECIMAL(38, 12)) OVER (account ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                   AS earlier_mean_amount,
+               coalesce(time_s - lag(time_s) OVER account, 0) AS time_delta_seconds,
+               CASE WHEN region IS NOT NULL THEN avg(is_fraud) OVER (PARTITION BY region) END AS region_rate
+        FROM zeroed WINDOW account AS (PARTITION BY account_id ORDER BY time_s, row_id)),
+    enriched AS (
+        SELECT sequenced.*, hour(transaction_timestamp)::INT AS hour_of_day,
+               hour_of_day >= 22 OR hour_of_day <= 5 AS weekend_flag,
+               coalesce(earlier_mean_amount, median_amount) AS avg_spend_rolling,
+               {velocity("time_delta_seconds")} AS txn_velocity_score,
+               {half_even("coalesce(region_rate, fraud_rate)")} AS region_risk_score,
+               {half_even("(amount - mean_amount) / std_amount")} AS amount_zscore,
+               least(greatest({ratio("amount", "coalesce(nullif(avg_spend_rolling, 0), mean_amount)")}, 0), 50)
+                   AS amount_to_avg_ratio,
+               0.45 * amount_to_avg_ratio + 0.035 * txn_velocity_score + 2 * region_risk_score AS risk_aggregation_score
+        FROM sequenced, overall)"""
+
 _READABLE = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?"
 DECODED = f"""
     decoded AS (

@@ -1,6 +1,6 @@
 """DuckDB statements of what those jobs in ``training`` return that fit no model."""
 
-from swipewatch.plans.shared_sql import long_form
+from swipewatch.plans.shared_sql import long_form, with_blank_row
 from swipewatch.schemas import CATEGORIES, REQUEST_NUMBERS, STORED_NUMBERS
 
 CLASS_WEIGHTS = """
@@ -8,18 +8,19 @@ CLASS_WEIGHTS = """
            any_value(n) / (2 * count(*)) AS balanced_weight, if(y = 1, 8, 1)::DOUBLE AS boosting_weight
     FROM (SELECT coalesce(is_fraud, 0) AS y, count(*) OVER () AS n FROM card_transactions) GROUP BY y"""
 
+_HISTORY = with_blank_row("card_transactions")
 _FIGURES = f"""
     numbers AS (
         SELECT *, coalesce(median(x) OVER (PARTITION BY feature_name), 0) AS fill_value
-        FROM ({long_form("card_transactions", STORED_NUMBERS, "row_id")})),
+        FROM ({long_form(_HISTORY, STORED_NUMBERS, "row_id")})),
     scales AS (
-        SELECT feature_name, 'numeric' AS feature_kind, count(*) - count(x) AS missing_count, fill_value,
-               avg(coalesce(x, fill_value)) AS center,
-               if(count(DISTINCT x) > 1, stddev_pop(coalesce(x, fill_value)), 1) AS spread
+        SELECT feature_name, 'numeric' AS feature_kind, count(row_id) - count(x) AS missing_count, fill_value,
+               coalesce(avg(coalesce(x, fill_value)) FILTER (row_id IS NOT NULL), 0) AS center,
+               if(count(DISTINCT x) > 1, stddev_pop(coalesce(x, fill_value)) FILTER (row_id IS NOT NULL), 1) AS spread
         FROM numbers GROUP BY feature_name, fill_value),
     texts AS (
-        SELECT feature_name, x, count(*) AS n
-        FROM ({long_form("card_transactions", CATEGORIES, "row_id", "VARCHAR")}) GROUP BY ALL),
+        SELECT feature_name, x, count(row_id) AS n
+        FROM ({long_form(_HISTORY, CATEGORIES, "row_id", "VARCHAR")}) GROUP BY ALL),
     lists AS (
         SELECT feature_name, 'categorical' AS feature_kind, coalesce(sum(n) FILTER (x IS NULL), 0)::BIGINT AS missing_count,
                first(x ORDER BY n DESC, x) FILTER (x IS NOT NULL) AS fill_category,

@@ -1,6 +1,6 @@
 """DuckDB statements of what the jobs in ``messages`` have stored at the end of the stream."""
 
-from swipewatch.plans.shared_sql import DECODED, enriched, failed_fields, half_even, ratio, velocity
+from swipewatch.plans.shared_sql import DECODED, ENRICHED, failed_fields, half_even, ratio, velocity
 from swipewatch.schemas import CATEGORIES, IDENTIFIERS
 
 MESSAGE_CHECKS = {
@@ -27,7 +27,7 @@ LIVE_ACCOUNT_FEATURES = f"""
         FROM activity WINDOW account AS (PARTITION BY account_id ORDER BY received_at, message_id))"""
 
 FEATURES_FROM_HISTORY = f"""
-    WITH {DECODED}, {enriched()},
+    WITH {DECODED}, {ENRICHED},
     accounts AS (SELECT account_id, count(*) AS n, avg(amount::DECIMAL(38, 12)) AS usual FROM zeroed GROUP BY account_id),
     regions AS (SELECT region, avg(is_fraud) AS rate FROM zeroed GROUP BY region)
     SELECT message_id, account_id, coalesce(n, 0) AS previous_txn_count, coalesce(usual, median_amount) AS avg_spend_rolling,

@@ -1,6 +1,6 @@
 """DuckDB statements of what the jobs in ``monitor`` that train no model have stored at the end of the stream."""
 
-from swipewatch.plans.shared_sql import ACTIVE, detector_steps, enriched, filled, probabilities, request_observations
+from swipewatch.plans.shared_sql import ACTIVE, ENRICHED, detector_steps, filled, probabilities, request_observations
 from swipewatch.schemas import SIGNALS
 
 _TOTALS = f"""
@@ -14,7 +14,7 @@ MONITOR_TOTALS = f"""
     WITH RECURSIVE {ACTIVE}, arrivals AS (FROM prediction_requests WHERE transaction_id IS NOT NULL), {_TOTALS}"""
 
 DRILL_TOTALS = f"""
-    WITH RECURSIVE {ACTIVE}, {enriched()},
+    WITH RECURSIVE {ACTIVE}, {ENRICHED},
     arrivals AS MATERIALIZED (
         SELECT * REPLACE (
             {", ".join(f"{filled(name)} AS {name}" for name in ("account_age_days", *SIGNALS))},
