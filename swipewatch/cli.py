@@ -7,18 +7,29 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.models.candidates import candidate_named
-from swipewatch.plans import drift, evaluation, features, governance, ingestion, maintenance, monitoring, scoring, training
+from swipewatch.plans import (
+    drift,
+    evaluation,
+    features,
+    governance,
+    ingestion,
+    maintenance,
+    monitoring,
+    scoring,
+    training,
+)
 from swipewatch.session import build_session
 from swipewatch.streaming import messages, monitor, views, windows
 from swipewatch.streaming import scoring as stream_scoring
 from swipewatch.streaming.feeds import Feed
+from swipewatch.workspace import Workspace
 
 _BATCH_MODULES = (ingestion, features, maintenance, training, evaluation, governance, scoring, drift, monitoring)
 _STREAM_MODULES = (windows, messages, stream_scoring, monitor, views)
@@ -42,7 +53,7 @@ _OPTION_TYPES = {
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function that takes a session and a data folder, by name."""
+    """Every public function of the job modules that takes a session and a data folder, by name."""
     return {
         name: function
         for module in _BATCH_MODULES + _STREAM_MODULES
@@ -54,41 +65,56 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def show_metrics(spark: SparkSession, output_dir: str) -> None:
+    """Print the current metrics of an output folder."""
+    print(json.dumps(Workspace(spark, output_dir, output_dir).metrics.read(), indent=2))
+
+
+def reset_state(spark: SparkSession, output_dir: str) -> None:
+    """Start an output folder's events, alerts, counters and streams anew. Models stay, and no file is deleted."""
+    Workspace(spark, output_dir, output_dir).clear_live_state()
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="swipewatch", description="Card-transaction risk analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not name it")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     parser.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder instead")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
-        text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.add_argument("data_dir", help="the folder with the input tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for function in (*jobs().values(), show_metrics, reset_state):
+        text = inspect.getdoc(function).replace("``", "")
+        command = commands.add_parser(function.__name__, help=text.splitlines()[0], description=text)
+        command.set_defaults(function=function)
+        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+            _add_argument(command, parameter)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    name, master, show, save = (options.pop(key) for key in ("job", "master", "show", "save"))
+    function, master, show, save = (options.pop(key) for key in ("function", "master", "show", "save"))
     if "feed" in options:
-        source, interval, batches = (options.pop(key) for key in ("source", "interval", "batches"))
-        feed = Feed(source, interval) if source or interval else options["feed"]
-        options["feed"] = replace(feed, batches=batches) if batches else feed
-    result = jobs()[name](build_session(master), **options)
-    if save:
+        options["feed"] = _feed(options["feed"], **{name: options.pop(name) for name in vars(options["feed"])})
+    result = function(build_session(master), **options)
+    if result is not None and save:
         result.write.parquet(save)
-    else:
+    elif result is not None:
         result.show(show, truncate=60)
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.name == "feed":
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name)
+    elif parameter.name == "feed":
         command.set_defaults(feed=parameter.default)
         command.add_argument("--source", help="read JSON messages from kafka://host:port/topic or a folder")
         command.add_argument("--interval", help="keep running, and look for input this often, such as '10 seconds'")
         command.add_argument("--batches", type=int, help="replay the table in arrival order in this many batches")
+        command.add_argument("--checkpoint", help="note the stream's progress here instead of in the output folder")
     else:
         settings = _OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
         command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **settings)
+
+
+def _feed(usual: Feed, source: str | None, interval: str | None, batches: int | None, checkpoint: str | None) -> Feed:
+    return Feed(source, interval, batches or (1 if source or interval else usual.batches), checkpoint)

@@ -42,8 +42,9 @@ class Candidate:
         if self.groves == 1:
             return [self.estimator_type(**settings)]
         groves = math.gcd(self.groves, settings["numTrees"])
-        shares = [{"numTrees": settings["numTrees"] // groves, "seed": settings["seed"] + (n << 32)} for n in range(groves)]
-        return [self.estimator_type(**{**settings, **share}) for share in shares]
+        # Spark adds the partition number to the seed, so the groves' seeds lie far apart.
+        seeds = [settings["seed"] + (grove << 32) for grove in range(groves)]
+        return [self.estimator_type(**settings).setNumTrees(settings["numTrees"] // groves).setSeed(s) for s in seeds]
 
 
 LOGISTIC = Candidate(

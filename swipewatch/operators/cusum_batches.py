@@ -127,9 +127,8 @@ def scan_runs(
             values, runs = batch[column].drop_null().to_numpy(), run[rows]
             first, last = np.diff(runs, prepend=-1) != 0, np.diff(runs, append=-1) != 0
             restarts = np.where(first[:, None], levels[runs, number], _CONTINUE).T.tolist()
-            reached = np.column_stack(
-                [peaks((sign * (values - mean)).tolist(), side, slack, threshold) for sign, side in zip(SIGNS, restarts)]
-            )
+            sides = zip(np.outer(SIGNS, values - mean).tolist(), restarts)
+            reached = np.column_stack([peaks(deviations, restart, slack, threshold) for deviations, restart in sides])
             levels[runs[last], number] = np.where(reached[last] > threshold, 0.0, reached[last])
             shown = np.flatnonzero(last | (reached > threshold).any(axis=1) | every_value)
             figures = {

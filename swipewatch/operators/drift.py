@@ -19,12 +19,15 @@ from swipewatch.schemas import ALERT_ORDER, REQUEST_ORDER, TRACKED_FEATURES
 from swipewatch.session import materialize
 from swipewatch.sources.tables import from_records
 
+ALERT_FIGURES = ("drift_score", "threshold", "observed_value")
 ALERTS_PER_RETRAIN = 3
 OUTLIER_DEVIATIONS = 5.0
 SHIFT_FROM_EVENT = 70
 # The standard drift drill: how much each tracked feature is inflated.
 SHIFT_FACTORS = {"amount": 3.5, "amount_to_avg_ratio": 2.0, "txn_velocity_score": 1.75, "risk_aggregation_score": 2.4}
-RETRAIN_REQUEST_SCHEMA = "request_no bigint, alert_no bigint, alert_id bigint, feature_name string, requested_at timestamp"
+RETRAIN_REQUEST_SCHEMA = (
+    "request_no bigint, alert_no bigint, alert_id bigint, feature_name string, requested_at timestamp"
+)
 
 
 def feature_observations(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -42,7 +42,9 @@ class HistoryStatistics:
             F.when(F.count("*") > 0, F.greatest(F.stddev_pop(amount), F.lit(MIN_AMOUNT_STD))).alias("std_amount"),
             rounded(F.try_divide(_frauds(), F.count("*"))).alias("fraud_rate"),
         )
-        row, (median,) = concurrently(history.sparkSession, moments.first, lambda: exact_quantiles(history, F.array(amount), 1))
+        row, (median,) = concurrently(
+            history.sparkSession, moments.first, lambda: exact_quantiles(history, F.array(amount), 1)
+        )
         return cls(median_amount=median, **row.asDict())
 
     def amount_features(self, usual_amount: Column, region_risk: Column) -> dict[str, Column]:
@@ -109,7 +111,8 @@ def with_earlier_region_risk(history: DataFrame) -> DataFrame:
     daily = _fraud_counts(dated, "region", "txn_day")
 
     def before_today(name: str, *group: str) -> Column:
-        return F.sum(name).over(Window.partitionBy(*group).orderBy("txn_day").rowsBetween(Window.unboundedPreceding, -1))
+        earlier_days = Window.partitionBy(*group).orderBy("txn_day").rowsBetween(Window.unboundedPreceding, -1)
+        return F.sum(name).over(earlier_days)
 
     overall = (
         daily.groupBy("txn_day")

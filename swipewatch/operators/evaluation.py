@@ -175,7 +175,9 @@ def gate_challengers(scores: DataFrame) -> DataFrame:
     """Compare each challenger's average precision with the incumbent's on the transactions that both scored."""
     scores = materialize(scores)
     is_incumbent = F.col("candidate") == INCUMBENT
-    scorers = Lookup(scores.groupBy("transaction_id").agg(F.collect_set("candidate").alias("scorers")), ["transaction_id"])
+    scorers = Lookup(
+        scores.groupBy("transaction_id").agg(F.collect_set("candidate").alias("scorers")), ["transaction_id"]
+    )
     comparable = F.lit(True) if scores.where(is_incumbent).isEmpty() else F.array_contains("scorers", INCUMBENT)
     challengers = F.array_remove("scorers", INCUMBENT)
 

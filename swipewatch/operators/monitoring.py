@@ -73,8 +73,12 @@ def snapshot(metrics: DataFrame, events: DataFrame, alerts: DataFrame, limit: in
 
 def hourly_counters(events: DataFrame, alerts: DataFrame) -> DataFrame:
     """The three counters per hour with running totals. The window runs over one row per hour."""
-    scored = events.groupBy(F.date_trunc("hour", "event_timestamp").alias("hour_start")).agg(*event_counters())
-    raised = alerts.groupBy(F.date_trunc("hour", "raised_at").alias("hour_start")).agg(F.count("*").alias("drift_alerts"))
+
+    def hour_of(name: str) -> Column:
+        return F.date_trunc("hour", name).alias("hour_start")
+
+    scored = events.groupBy(hour_of("event_timestamp")).agg(*event_counters())
+    raised = alerts.groupBy(hour_of("raised_at")).agg(F.count("*").alias("drift_alerts"))
     so_far = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
     totals = {
         "processed_total": F.sum("processed_events").over(so_far),

@@ -37,7 +37,9 @@ def profile_columns(df: DataFrame) -> DataFrame:
         cells.groupBy("column_no", "number", "text")
         .count()
         .groupBy("column_no")
-        .agg(F.sum(F.when(missing, F.col("count"))).alias("missing_count"), F.count_if(~missing).alias("distinct_count"))
+        .agg(
+            F.sum(F.when(missing, F.col("count"))).alias("missing_count"), F.count_if(~missing).alias("distinct_count")
+        )
     )
     columns = from_records(
         df.sparkSession,

@@ -1,9 +1,9 @@
 """Exact quantiles of columns of any length, after Floyd and Rivest's selection algorithm.
 
 Spark's ``percentile`` gathers every distinct value in one task. But outside a bracket that contains the quantile,
-values only need to be counted. Samples narrow that bracket, about 40-fold per scan, until the values inside fit
-one task comfortably. A sample only ever proposes a bracket: the last scan counts every value, and in the rare case
-that the quantile turns out to lie outside, the search starts again.
+values only need to be counted. Samples narrow that bracket, up to a hundredfold per scan, until the values inside
+fit one task comfortably. A sample only ever proposes a bracket: the last scan counts every value, and in the rare
+case that the quantile turns out to lie outside, the search starts again.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from swipewatch.functions.json_text import constant
 
 BRACKET_VALUES = 200_000
-SAMPLED_VALUES = 40_000
+# Beyond this many values in all series together, one sample pays for itself even if each series would fit.
+DIRECT_VALUES = 1_000_000
+SAMPLED_VALUES = 1_000_000
 MARGIN_DEVIATIONS = 5.0
 GRID_STEPS = 1_000
 SKETCH_ACCURACY = 1_000
@@ -33,6 +35,11 @@ class _Bracket:
     low: float = -math.inf
     high: float = math.inf
 
+    @property
+    def sampled_share(self) -> float:
+        """Balances the size of the sample against the number of values that it will leave inside."""
+        return min((MARGIN_DEVIATIONS * self.inside) ** (2 / 3), SAMPLED_VALUES) / max(self.inside, 1)
+
     def narrowed(self, survey: Row | None, level: float) -> _Bracket:
         if survey is None or not survey.sampled:
             return _Bracket(survey.inside if survey else 0, self.low, self.high)
@@ -56,7 +63,8 @@ def exact_quantiles(df: DataFrame, series: Column, count: int, level: float = 0.
     unbounded = _Bracket(df.count())
     brackets = [unbounded] * count
     for scan in itertools.count():
-        if any(bracket.inside > BRACKET_VALUES for bracket in brackets):
+        sizes = [bracket.inside for bracket in brackets]
+        if max(sizes) > BRACKET_VALUES or (scan == 0 and sum(sizes) > DIRECT_VALUES):
             surveys = _survey(_with_bounds(values, brackets), seed=scan)
             brackets = [bracket.narrowed(surveys.get(place), level) for place, bracket in enumerate(brackets)]
             continue
@@ -68,12 +76,10 @@ def exact_quantiles(df: DataFrame, series: Column, count: int, level: float = 0.
 
 
 def _with_bounds(values: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
-    columns = {
-        "low": [bracket.low for bracket in brackets],
-        "high": [bracket.high for bracket in brackets],
-        "share": [SAMPLED_VALUES / max(bracket.inside, 1) for bracket in brackets],
-    }
-    return values.withColumns({name: F.get(constant(each, "array<double>"), "series") for name, each in columns.items()})
+    def of_series(name: str) -> Column:
+        return F.get(constant([getattr(bracket, name) for bracket in brackets], "array<double>"), "series")
+
+    return values.withColumns({name: of_series(name) for name in ("low", "high", "sampled_share")})
 
 
 def _survey(values: DataFrame, seed: int) -> dict[int, Row]:
@@ -82,7 +88,7 @@ def _survey(values: DataFrame, seed: int) -> dict[int, Row]:
     # Sampled values stay apart by their draw, and all others fall into three counters before the shuffle.
     surveys = (
         values.selectExpr("*", "IF(value <= low, -1, IF(value >= high, 1, 0)) AS side", f"rand({seed}) AS draw")
-        .selectExpr("*", "side = 0 AND draw < share AS picked")
+        .selectExpr("*", "side = 0 AND draw < sampled_share AS picked")
         .groupBy("series", "side", "picked", F.expr("IF(picked, value, 0) AS value"), F.expr("IF(picked, draw, 0)"))
         .count()
         .groupBy("series")

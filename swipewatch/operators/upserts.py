@@ -18,9 +18,10 @@ from swipewatch.operators.history import (
     account_totals,
     tally,
 )
+from swipewatch.operators.ordering import latest_rows
 from swipewatch.schemas import EVENT_ORDER, REQUEST_ORDER
-from swipewatch.session import materialize
-from swipewatch.sources.stores import KeyedTable, WriteId
+from swipewatch.session import concurrently, materialize
+from swipewatch.sources.stores import KeyedTable, Table, WriteId
 
 
 def _history_inputs(transactions: DataFrame) -> DataFrame:
@@ -141,20 +142,25 @@ class AccountDriftStates:
 
     def __init__(self, spark: SparkSession, path: str, detectors: Sequence[cusum.Detector]):
         self._table = KeyedTable(spark, path, f"account_id string, {cusum.STATE_SCHEMA}", [*ACCOUNT, "feature_name"])
+        self._rebuilt_up_to = Table(spark, f"{path}/rebuilt_up_to", "received_at timestamp, request_id bigint")
         self._detectors = detectors
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
     def rebuild(self, requests: DataFrame) -> DataFrame:
-        """Replace all states by those after ``requests``, with every detector starting at zero."""
-        steps = cusum.scan(requests, self._detectors, REQUEST_ORDER, "account_id")
+        """Replace all states by those after ``requests``. Deliveries then only count from the last of these on."""
+        steps, _ = concurrently(
+            requests.sparkSession,
+            lambda: cusum.scan(requests, self._detectors, REQUEST_ORDER, "account_id"),
+            lambda: self._rebuilt_up_to.replace(latest_rows(requests, REQUEST_ORDER, 1)),
+        )
         return self._table.replace(cusum.final_states(steps, REQUEST_ORDER, "account_id"))
 
     def apply(self, requests: DataFrame, delivery_id: WriteId, report: Callable[[DataFrame], object]) -> None:
         """Advance the delivery's accounts. ``report`` gets the detectors' steps before the new states are stored."""
         if self._table.has(delivery_id):
             return
+        if self._rebuilt_up_to.exists():
+            last = self._rebuilt_up_to.read().select(F.struct(*REQUEST_ORDER)).scalar()
+            requests = requests.where(F.coalesce(F.struct(*REQUEST_ORDER) > last, F.lit(True)))
         opening = materialize(self._table.read_matching(requests, "account_id")) if self._table.exists() else None
         steps = materialize(cusum.scan(requests, self._detectors, REQUEST_ORDER, "account_id", opening))
         report(steps)

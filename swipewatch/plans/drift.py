@@ -21,11 +21,9 @@ from swipewatch.sources.stores import read_parquet
 from swipewatch.sources.tables import read_table
 from swipewatch.workspace import Workspace
 
-_ALERT_FIGURES = ("drift_score", "threshold", "observed_value")
-
 
 def fit_drift_baselines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each tracked feature's mean and deviation over the history as ``baselines``, the norm that drift departs from."""
+    """Store each tracked feature's mean and deviation over the history as ``baselines``, to measure drift by."""
     work = Workspace(spark, data_dir, output_dir)
     return work.table("baselines").replace(drift.fit_baselines(enrich_if_raw(work.history())))
 
@@ -40,7 +38,7 @@ def detect_drift(
     steps = cusum.scan(work.read("prediction_requests"), detectors, REQUEST_ORDER)
     alerts = materialize(drift.alert_records(steps, version).select(*log.schema.names))
     log.append_new(alerts, ["request_id", "feature_name", "account_id", "model_version"])
-    return alerts.select("request_id", "feature_name", "direction", "raised_at", *_ALERT_FIGURES, "message")
+    return alerts.select("request_id", "feature_name", "direction", "raised_at", *drift.ALERT_FIGURES, "message")
 
 
 def detect_account_drift(
@@ -50,7 +48,7 @@ def detect_account_drift(
     work = Workspace(spark, data_dir, output_dir)
     _, detectors = _detectors(work, baselines)
     alerts = cusum.alerts(cusum.scan(work.read("prediction_requests"), detectors, REQUEST_ORDER, "account_id"))
-    return alerts.select("request_id", "feature_name", "account_id", "direction", *_ALERT_FIGURES, "cusum_value")
+    return alerts.select("request_id", "feature_name", "account_id", "direction", *drift.ALERT_FIGURES, "cusum_value")
 
 
 def account_drift_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,8 @@ from swipewatch.schemas import TRACKED_FEATURES
 
 DRIFT_BASELINES = f"""
     WITH {ENRICHED}
-    SELECT feature_name, {half_even("avg(x)", 6)} AS mean_value, {half_even("greatest(stddev_pop(x), 1e-6)", 6)} AS std_value
+    SELECT feature_name, {half_even("avg(x)", 6)} AS mean_value,
+           {half_even("greatest(stddev_pop(x), 1e-6)", 6)} AS std_value
     FROM ({long_form(with_blank_row("enriched"), TRACKED_FEATURES, "row_id")}) GROUP BY feature_name"""
 
 DRIFT_ALERTS = f"""
@@ -44,7 +45,8 @@ _HOURLY_MEANS = f"""
 
 HOURLY_DRIFT = f"""
     WITH RECURSIVE {ACTIVE}, {detector_steps(_HOURLY_MEANS)}
-    SELECT feature_name, received_at AS hour_start, observations, x AS hourly_mean, direction, positive_sum, negative_sum
+    SELECT feature_name, received_at AS hour_start, observations, x AS hourly_mean, direction, positive_sum,
+           negative_sum
     FROM steps"""
 
 _SWEPT_SETTINGS = ", ".join(f"({threshold}, {slack})" for threshold in (3.0, 5.0, 8.0) for slack in (0.2, 0.5, 1.0))

@@ -45,10 +45,10 @@ def risk_level_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def challenger_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decide whether each challenger may replace the incumbent, on the transactions both scored, and log the decisions."""
+    """Decide whether each challenger may replace the incumbent, on the transactions both scored, and log it."""
     decisions = evaluation.gate_challengers(_held_out_scores(spark, data_dir))
-    logged = Workspace(spark, data_dir, output_dir).decisions.append(decisions.withColumn("decided_at", F.current_timestamp()))
-    return logged.select(*decisions.columns)
+    log = Workspace(spark, data_dir, output_dir).decisions
+    return log.append(decisions.withColumn("decided_at", F.current_timestamp())).select(*decisions.columns)
 
 
 def live_model_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,10 +90,11 @@ def shadow_score_models(spark: SparkSession, data_dir: str, output_dir: str | No
     active, versions = concurrently(spark, registry.load, registry.versions)
     requests = active.score(spread(work.read("prediction_requests")), "active")
     levels = risk_level("active").alias("active_level"), risk_level("probability").alias("shadow_level")
+    change = F.abs(F.col("probability") - F.col("active"))
     return (
         registry.score_with([version for version in versions if version != active.version], requests)
         .groupBy("model_version", *levels)
-        .agg(F.count("*").alias("requests"), F.avg(F.abs(F.col("probability") - F.col("active"))).alias("mean_abs_change"))
+        .agg(F.count("*").alias("requests"), F.avg(change).alias("mean_abs_change"))
     )
 
 

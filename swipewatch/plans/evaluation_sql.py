@@ -22,7 +22,8 @@ _ROUNDED_FIGURES = ", ".join(half_even(f'quality."{name}"') + f' AS "{name}"' fo
 _LABELLED = f"actual_label IS NOT NULL AND {present('fraud_probability')} BETWEEN 0 AND 1"
 _CONFUSION = f"""
     count(*) FILTER (flagged AND y = 1) AS true_positives, count(*) FILTER (flagged AND y = 0) AS false_positives,
-    count(*) FILTER (NOT flagged AND y = 1) AS false_negatives, count(*) FILTER (NOT flagged AND y = 0) AS true_negatives,
+    count(*) FILTER (NOT flagged AND y = 1) AS false_negatives,
+    count(*) FILTER (NOT flagged AND y = 0) AS true_negatives,
     {ratio("true_positives", "true_positives + false_positives")} AS "precision",
     {ratio("true_positives", "true_positives + false_negatives")} AS recall"""
 _ALL_VERSIONS = probabilities("scored", "prediction_requests", "request_id", "SELECT model_version FROM model_registry")
@@ -81,7 +82,8 @@ GATE_DECISIONS = f"""
     LEFT JOIN measured USING (candidate)"""
 
 LIVE_QUALITY = f"""
-    WITH scores AS (SELECT model_version, fraud_probability AS p, actual_label AS y FROM scored_events WHERE {_LABELLED}),
+    WITH scores AS (
+        SELECT model_version, fraud_probability AS p, actual_label AS y FROM scored_events WHERE {_LABELLED}),
     {quality("scores", "model_version")},
     registered AS (
         SELECT model_version, last({present("pr_auc")} ORDER BY registered_at, registration_id) AS registered_pr_auc
@@ -102,7 +104,8 @@ BACKTEST = f"""
         WHERE is_fraud IS NOT NULL),
     {quality("scores", "model_version")}
     SELECT model_version, coalesce(scored_rows, 0) AS labelled_requests, coalesce(frauds, 0) AS frauds,
-           coalesce("precision", 0) AS "precision", coalesce(recall, 0) AS recall, roc_auc, coalesce(pr_auc, 0) AS pr_auc
+           coalesce("precision", 0) AS "precision", coalesce(recall, 0) AS recall, roc_auc,
+           coalesce(pr_auc, 0) AS pr_auc
     FROM (SELECT DISTINCT model_version FROM model_registry) LEFT JOIN quality USING (model_version)"""
 
 SHADOW_LEVELS = f"""

@@ -27,7 +27,8 @@ EARLIER_REGION_RISK = f"""
         SELECT row_id, txn_day, count(region) OVER own AS history_rows,
                coalesce(avg(y) FILTER (region IS NOT NULL) OVER own, avg(y) OVER everyone) AS rate
         FROM dated
-        WINDOW own AS (PARTITION BY region ORDER BY txn_day RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING),
+        WINDOW own AS (PARTITION BY region ORDER BY txn_day
+            RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING),
                everyone AS (ORDER BY txn_day RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING))
     SELECT row_id, txn_day, history_rows, {half_even("rate")} AS region_risk_score FROM rated"""
 
@@ -42,7 +43,8 @@ REGION_ACTIVITY = """
 
 _WINDOWS = f"""
     timed AS (
-        SELECT *, {instant(filled("time_s"))} AS event_time, count(*) OVER (PARTITION BY account_id) AS account_txn_count
+        SELECT *, {instant(filled("time_s"))} AS event_time,
+               count(*) OVER (PARTITION BY account_id) AS account_txn_count
         FROM card_transactions WHERE {present("time_s")} IS NOT NULL),
     windows AS (
         SELECT account_id, window_start, window_end, count(*) AS window_txn_count,

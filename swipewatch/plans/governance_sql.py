@@ -30,7 +30,8 @@ GATE_REPLAY = f"""
     FROM gate JOIN queued USING (n)"""
 
 _FIGURE_PER_ROW = " UNION ALL ".join(
-    f"SELECT *, '{name}' AS metric_name, {present(f'metrics.{name}')} AS x FROM training_runs" for name in QUALITY_FIGURES
+    f"SELECT *, '{name}' AS metric_name, {present(f'metrics.{name}')} AS x FROM training_runs"
+    for name in QUALITY_FIGURES
 )
 RUN_SUMMARY = f"""
     SELECT run_name, metric_name, count(*) AS runs, avg(x) AS mean_value, min(x) AS min_value, max(x) AS max_value,
@@ -55,7 +56,8 @@ STALE_SCORES = f"""
     WITH {_PERIODS}
     SELECT log_id, transaction_id, e.model_version, p.model_version AS active_version,
            CASE WHEN e.model_version NOT IN (SELECT model_version FROM model_registry) THEN 'unregistered'
-                WHEN event_timestamp < ALL (SELECT registered_at FROM model_registry r WHERE r.model_version = e.model_version)
+                WHEN event_timestamp < ALL (
+                    SELECT registered_at FROM model_registry r WHERE r.model_version = e.model_version)
                 THEN 'early' ELSE 'superseded' END AS reason
     FROM scored_events e LEFT JOIN periods p ON {_WITHIN}
     WHERE e.model_version IS DISTINCT FROM p.model_version"""

@@ -49,7 +49,8 @@ _REQUEST_RANGES = {
 }
 # Null where the field is missing, false where it is out of range.
 _REQUEST_CHECKS = {
-    name: f"{present(name)} {allowed}" if allowed else f"{name} = {name}" for name, allowed in sorted(_REQUEST_RANGES.items())
+    name: f"{present(name)} {allowed}" if allowed else f"{name} = {name}"
+    for name, allowed in sorted(_REQUEST_RANGES.items())
 }
 
 REQUEST_VERDICTS = f"""

@@ -27,11 +27,8 @@ def merge_account_history(
 ) -> DataFrame:
     """Keep a table of account history features current, restating the stored rows that a late transaction precedes."""
     work = Workspace(spark, data_dir, output_dir)
-    folder = work.path("account_history")
-    table = AccountHistoryTable(spark, folder)
-    for number, delivery in enumerate(cut_into_deliveries(work.read("card_transactions"), ["row_id"], deliveries, folder)):
-        table.apply(delivery, number)
-    return table.read().select("row_id", "account_id", *HISTORY_FEATURES)
+    stored = _load(AccountHistoryTable, work.path("account_history"), work.read("card_transactions"), deliveries)
+    return stored.select("row_id", "account_id", *HISTORY_FEATURES)
 
 
 def upsert_account_profiles(
@@ -39,11 +36,7 @@ def upsert_account_profiles(
 ) -> DataFrame:
     """Keep one history record per account, from which the features of its next transaction can be worked out."""
     work = Workspace(spark, data_dir, output_dir)
-    folder = work.path("account_profiles")
-    table = AccountProfileTable(spark, folder)
-    for number, delivery in enumerate(cut_into_deliveries(work.read("card_transactions"), ["row_id"], deliveries, folder)):
-        table.apply(delivery, number)
-    return table.read()
+    return _load(AccountProfileTable, work.path("account_profiles"), work.read("card_transactions"), deliveries)
 
 
 def upsert_latest_scores(
@@ -51,11 +44,7 @@ def upsert_latest_scores(
 ) -> DataFrame:
     """Keep the current score of each transaction, from the append-only log of scored events."""
     work = Workspace(spark, data_dir, output_dir)
-    folder = work.path("latest_scores")
-    table = LatestScoreTable(spark, folder)
-    for number, delivery in enumerate(cut_into_deliveries(work.read("scored_events"), ["log_id"], deliveries, folder)):
-        table.apply(delivery, number)
-    return table.read()
+    return _load(LatestScoreTable, work.path("latest_scores"), work.read("scored_events"), deliveries)
 
 
 def append_event_store(
@@ -83,3 +72,11 @@ def append_event_store(
         "raw_transaction",
         "actual_label",
     )
+
+
+def _load(table_type: type, folder: str, rows: DataFrame, deliveries: int) -> DataFrame:
+    """Apply the rows to the table in ``folder``, delivered in the order of their first column, the unique id."""
+    table = table_type(rows.sparkSession, folder)
+    for number, delivery in enumerate(cut_into_deliveries(rows, rows.columns[:1], deliveries, folder)):
+        table.apply(delivery, number)
+    return table.read()

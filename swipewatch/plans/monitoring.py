@@ -9,7 +9,7 @@ from swipewatch.models.registry import Registry
 from swipewatch.operators import monitoring
 from swipewatch.operators.messages import account_activity
 from swipewatch.operators.windows import late_messages
-from swipewatch.schemas import MESSAGE_ORDER, QUALITY_FIGURES, UNTRAINED
+from swipewatch.schemas import ALERT_ORDER, EVENT_ORDER, MESSAGE_ORDER, QUALITY_FIGURES, UNTRAINED
 from swipewatch.session import materialize, spread
 from swipewatch.sources.tables import read_table
 from swipewatch.workspace import Workspace
@@ -52,6 +52,22 @@ def recent_alert_feed(
     return monitoring.alert_cards(Workspace(spark, data_dir, output_dir).read("drift_alert_log"), limit)
 
 
+def recent_scored_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = monitoring.FEED_LENGTH
+) -> DataFrame:
+    """Read the end of the event log as stored, oldest first, for a client that needs the full records."""
+    events = Workspace(spark, data_dir, output_dir).read("scored_events")
+    return monitoring.log_tail(events, EVENT_ORDER, limit, "tail_no")
+
+
+def recent_drift_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = monitoring.FEED_LENGTH
+) -> DataFrame:
+    """Read the end of the alert log as stored, oldest first, for a client that needs the full records."""
+    alerts = Workspace(spark, data_dir, output_dir).read("drift_alert_log")
+    return monitoring.log_tail(alerts, ALERT_ORDER, limit, "tail_no")
+
+
 def hourly_monitoring_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the dashboard's three counters hour by hour, with running totals, from the event and alert logs."""
     work = Workspace(spark, data_dir, output_dir)

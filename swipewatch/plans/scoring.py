@@ -29,9 +29,10 @@ def batch_predict(
     work = Workspace(spark, data_dir, output_dir)
     requests = work.read("prediction_requests")
     model, batch_id = concurrently(spark, Registry(work).load, lambda: f"batch-{batch_id or _digest(requests)}")
+    scored = scored_events(model, spread(identified(requests)), "request_id")
     events, _ = concurrently(
         spark,
-        lambda: work.log("scored_events").append(scored_events(model, spread(identified(requests)), "request_id"), batch_id),
+        lambda: work.log("scored_events").append(scored, batch_id),
         lambda: work.table("unidentified_requests").append(requests.where(F.col("transaction_id").isNull()), batch_id),
     )
     work.metrics.add(events.agg(*event_counters()).first().asDict(), model.headline, batch_id)

@@ -16,13 +16,15 @@ PREDICTIONS = f"""
 REGION_RISK_OVERVIEW = f"""
     WITH {_REQUEST_SCORES}
     SELECT region, count(*) AS requests, avg(p) AS mean_probability, count(*) FILTER (p >= 0.8) AS high_risk,
-           count(*) FILTER (p >= 0.45 AND p < 0.8) AS medium_risk, sum(if(p >= 0.8, {filled("amount")}, 0)) AS high_risk_amount
+           count(*) FILTER (p >= 0.45 AND p < 0.8) AS medium_risk,
+           sum(if(p >= 0.8, {filled("amount")}, 0)) AS high_risk_amount
     FROM prediction_requests JOIN scored ON id = request_id GROUP BY region"""
 
 HISTORY_SCORES = f"""
     WITH {ACTIVE}, {ENRICHED},
     complete AS MATERIALIZED (
-        SELECT * REPLACE ({", ".join(f"{filled(name)} AS {name}" for name in ("account_age_days", *SIGNALS))}) FROM enriched),
+        SELECT * REPLACE ({", ".join(f"{filled(name)} AS {name}" for name in ("account_age_days", *SIGNALS))})
+        FROM enriched),
     {probabilities("scored", "complete", "row_id")}
     SELECT row_id, transaction_id, {half_even("p")} AS fraud_probability, {level("p")} AS risk_level, model_version,
            is_fraud AS actual_label

@@ -116,8 +116,10 @@ def detector_steps(observations: str, settings: str = "(5.0, 0.5)") -> str:
                CASE WHEN next_high > h * s THEN 'positive' WHEN next_low < -h * s THEN 'negative' END
         FROM walk w JOIN queued q ON q.detector = w.detector AND q.n = w.n + 1),
     steps AS (
-        SELECT *, if(direction = 'positive', 0, high) AS positive_sum, if(direction = 'negative', 0, low) AS negative_sum,
-               {half_even("abs(d)")} AS drift_score, {half_even("h * s")} AS threshold, {half_even("x")} AS observed_value
+        SELECT *, if(direction = 'positive', 0, high) AS positive_sum,
+               if(direction = 'negative', 0, low) AS negative_sum,
+               {half_even("abs(d)")} AS drift_score, {half_even("h * s")} AS threshold,
+               {half_even("x")} AS observed_value
         FROM walk JOIN queued USING (detector, n))"""
 
 
@@ -127,7 +129,9 @@ def request_observations(stream: str = "''", table: str = "prediction_requests")
 
 def failed_fields(conditions: dict[str, str]) -> str:
     """The list of the fields whose condition is not true."""
-    failures = ", ".join(f"CASE WHEN ({condition}) IS NOT TRUE THEN '{name}' END" for name, condition in conditions.items())
+    failures = ", ".join(
+        f"CASE WHEN ({condition}) IS NOT TRUE THEN '{name}' END" for name, condition in conditions.items()
+    )
     return f"list_filter([{failures}], lambda name: name IS NOT NULL)"
 
 

@@ -22,7 +22,8 @@ _FIGURES = f"""
         SELECT feature_name, x, count(row_id) AS n
         FROM ({long_form(_HISTORY, CATEGORIES, "row_id", "VARCHAR")}) GROUP BY ALL),
     lists AS (
-        SELECT feature_name, 'categorical' AS feature_kind, coalesce(sum(n) FILTER (x IS NULL), 0)::BIGINT AS missing_count,
+        SELECT feature_name, 'categorical' AS feature_kind,
+               coalesce(sum(n) FILTER (x IS NULL), 0)::BIGINT AS missing_count,
                first(x ORDER BY n DESC, x) FILTER (x IS NOT NULL) AS fill_category,
                coalesce(list(x ORDER BY x) FILTER (x IS NOT NULL), []) AS categories
         FROM texts GROUP BY feature_name)"""

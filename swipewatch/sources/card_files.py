@@ -35,7 +35,7 @@ _BAD_FIELD = rf'(?:\A|,)(?!(?:"{_VALUE}"|{_VALUE})(?:,|\z))'
 
 
 def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``card_file_lines`` table if ``path`` is a data folder that has it, else the lines of the files at ``path``."""
+    """The ``card_file_lines`` table if ``path`` is a data folder that has it, else the lines of its CSV files."""
     return read_table(spark, path, _LINES) if has_table(spark, path, _LINES) else read_lines(spark, path)
 
 
@@ -52,7 +52,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    numbered = running(materialize(lines), {"line_id": Count(per=()), "line_no": Count()}, ["block", "place"], ["file_name"])
+    positions = {"line_id": Count(per=()), "line_no": Count()}
+    numbered = running(materialize(lines), positions, ["block", "place"], ["file_name"])
     return materialize(numbered.select("line_id", "file_name", "line_no", "line"))
 
 

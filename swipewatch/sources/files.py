@@ -18,7 +18,8 @@ def escape_glob(path: str) -> str:
 def file_name(value: object) -> str:
     """``value`` as part of a file name: its text if that is plain and short, else a digest of it."""
     text = str(value)
-    return text if re.fullmatch(r"[A-Za-z0-9][\w-]{0,99}", text, re.ASCII) else hashlib.sha256(text.encode()).hexdigest()
+    is_plain = re.fullmatch(r"[A-Za-z0-9][\w-]{0,99}", text, re.ASCII)
+    return text if is_plain else hashlib.sha256(text.encode()).hexdigest()
 
 
 class Files:

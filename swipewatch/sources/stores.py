@@ -103,17 +103,18 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned subfolders, which a retention job may expire once their readers are done."""
         current = set(self.folders())
-        newest = max(current, default="")
-        return [folder for folder in self._files.matching(self.path, "[0-9]*@*") if folder < newest and folder not in current]
+        older = (folder for folder in self._files.matching(self.path, "[0-9]*@*") if folder < max(current, default=""))
+        return [folder for folder in older if folder not in current]
 
     def read(self) -> DataFrame:
         """The current rows. With a declared schema, a table that does not exist yet is empty."""
         return self._load(self.folders())
 
     def stream(self) -> DataFrame:
-        """Everything written to the table, as a file stream."""
+        """The current rows as a file stream. A query that is started again picks up what was appended since."""
+        names = ",".join(map(posixpath.basename, self.folders()))
         reader = self.spark.readStream.schema(self.schema).options(**_READ_OPTIONS[self.file_format])
-        return reader.load(f"{escape_glob(self.path)}/[0-9]*@*", self.file_format)
+        return reader.load(f"{escape_glob(self.path)}/{{{names}}}", self.file_format)
 
     def append(self, rows: DataFrame, write_id: WriteId | None = None) -> DataFrame:
         """Add the rows, and return them as stored."""
@@ -144,9 +145,9 @@ class Table:
         if not self.has(write_id):
             options = {**_WRITE_OPTIONS[self.file_format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
             folder = f"{self.path}/{_next_number(self._files, self.path)}-{mode}@{file_name(write_id)}"
-            present = set(rows.columns)
-            columns = [one.name if one.name in present else F.lit(None).cast(one.dataType).alias(one.name) for one in self.schema]
-            rows.select(*columns).write.options(**options).save(folder, self.file_format)
+            absent = set(self.schema.names).difference(rows.columns)
+            rows = rows.withColumns({name: F.lit(None).cast(self.schema[name].dataType) for name in absent})
+            rows.select(*self.schema.names).write.options(**options).save(folder, self.file_format)
         return self.written(write_id)
 
     def _finished(self, name: str = "*") -> Iterator[str]:
@@ -196,7 +197,9 @@ class KeyedTable(Table):
         self.replace(unchanged.unionByName(changes.select(*self.schema.names)), write_id)
 
     def _with_origin(self, folders: Sequence[str]) -> DataFrame:
-        return self._load(folders).withColumn("_origin", F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]+/[^/]+$", 1))
+        """The rows with the number of the write that they stem from, which begins their folder's name."""
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        return self._load(folders).withColumn("_origin", F.substring_index(folder_and_file, "-", 1).cast("bigint"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_origin")))

@@ -25,8 +25,9 @@ ARRIVAL_ORDER = {
     "scored_events": ("log_id",),
 }
 # Open windows outgrow the heap on a busy stream, so they are kept in RocksDB unless the session says otherwise.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -41,11 +42,13 @@ class Feed:
     ``source``: a topic or folder of JSON messages to read instead (see ``sources.channels``).
     ``interval``: keep running, and look for new input this often, such as ``"10 seconds"``.
     ``batches``: replay the table in arrival order in this many micro-batches.
+    ``checkpoint``: where to note the stream's progress, if not in the output folder. The two belong together.
     """
 
     source: str | None = None
     interval: str | None = None
     batches: int = 1
+    checkpoint: str | None = None
 
     def __post_init__(self) -> None:
         if self.batches > 1 and (self.source or self.interval):
@@ -73,7 +76,7 @@ class Feed:
     def _drain(self, work: Workspace, job: str, writer: DataStreamWriter) -> None:
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         with default_settings(work.spark, _STATE_SETTINGS):
-            query = writer.option("checkpointLocation", work.live_path(f"{job}/checkpoint")).start()
+            query = writer.start(checkpointLocation=self.checkpoint or work.live_path(f"{job}/checkpoint"))
         try:
             query.awaitTermination()
         finally:

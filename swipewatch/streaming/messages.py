@@ -72,8 +72,9 @@ def stream_account_history(
     def process(messages: DataFrame, batch_id: str) -> None:
         if tallies.has(batch_id):
             return
-        activity = account_activity(spread(messages)).withColumn(BY_ARRIVAL.clock, F.unix_micros("event_time"))
-        activity = materialize(activity.select(*MESSAGE_ORDER, *ACCOUNT_AND_MERCHANT, BY_ARRIVAL.clock, "amount").fillna(0))
+        decoded = account_activity(spread(messages)).fillna(0, "amount")
+        clock = F.unix_micros("event_time").alias(BY_ARRIVAL.clock)
+        activity = materialize(decoded.select(*MESSAGE_ORDER, *ACCOUNT_AND_MERCHANT, clock, "amount"))
         opening = materialize(tallies.read_matching(activity, "account_id")) if tallies.exists() else None
         described = account_history(activity, BY_ARRIVAL, opening)
         features.append(described.withColumnRenamed("earlier_mean_amount", "avg_spend_rolling"), batch_id)
@@ -95,7 +96,8 @@ def stream_features_from_history(
     history = HistoryFeatures(work.read("card_transactions"))
 
     def process(messages: DataFrame, batch_id: str) -> None:
-        features.append(history.attach(decode_messages(spread(messages)).dropna(subset=["account_id", "amount"])), batch_id)
+        transactions = decode_messages(spread(messages)).dropna(subset=["account_id", "amount"])
+        features.append(history.attach(transactions), batch_id)
 
     feed.run(work, job, "transaction_messages", per_batch(job, process))
     return features.read()

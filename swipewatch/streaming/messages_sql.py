@@ -20,7 +20,8 @@ LIVE_ACCOUNT_FEATURES = f"""
     WITH {DECODED}
     SELECT *, {velocity("time_delta_seconds")} AS txn_velocity_score FROM (
         SELECT message_id, account_id, row_number() OVER account - 1 AS previous_txn_count,
-               avg(coalesce(amount, 0)) OVER (account ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS avg_spend_rolling,
+               avg(coalesce(amount, 0)) OVER (account ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                   AS avg_spend_rolling,
                row_number() OVER (PARTITION BY account_id, merchant_category ORDER BY received_at, message_id) - 1
                    AS merchant_txn_count,
                greatest((epoch_us(event_time) - lag(epoch_us(event_time)) OVER account) / 1e6, 0) AS time_delta_seconds
@@ -28,9 +29,11 @@ LIVE_ACCOUNT_FEATURES = f"""
 
 FEATURES_FROM_HISTORY = f"""
     WITH {DECODED}, {ENRICHED},
-    accounts AS (SELECT account_id, count(*) AS n, avg(amount::DECIMAL(38, 12)) AS usual FROM zeroed GROUP BY account_id),
+    accounts AS (
+        SELECT account_id, count(*) AS n, avg(amount::DECIMAL(38, 12)) AS usual FROM zeroed GROUP BY account_id),
     regions AS (SELECT region, avg(is_fraud) AS rate FROM zeroed GROUP BY region)
-    SELECT message_id, account_id, coalesce(n, 0) AS previous_txn_count, coalesce(usual, median_amount) AS avg_spend_rolling,
+    SELECT message_id, account_id, coalesce(n, 0) AS previous_txn_count,
+           coalesce(usual, median_amount) AS avg_spend_rolling,
            least(greatest({ratio("amount", "coalesce(nullif(avg_spend_rolling, 0), mean_amount)")}, 0), 50)
                AS amount_to_avg_ratio,
            {half_even("coalesce(rate, fraud_rate)")} AS region_risk_score,

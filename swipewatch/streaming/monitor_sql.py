@@ -8,7 +8,8 @@ _TOTALS = f"""
     raised AS (SELECT count(direction) AS drift_alerts FROM steps)
     SELECT processed_events, high_risk_events, drift_alerts, drift_alerts // 3 AS retrain_requests,
            model_version AS latest_model_version
-    FROM (SELECT count(*) AS processed_events, count(*) FILTER (p >= 0.8) AS high_risk_events FROM scored), raised, active"""
+    FROM (SELECT count(*) AS processed_events, count(*) FILTER (p >= 0.8) AS high_risk_events FROM scored),
+         raised, active"""
 
 MONITOR_TOTALS = f"""
     WITH RECURSIVE {ACTIVE}, arrivals AS (FROM prediction_requests WHERE transaction_id IS NOT NULL), {_TOTALS}"""

@@ -67,7 +67,9 @@ def stream_score_trained_model(
         registry.save(replace(model, baselines=baselines))
         registry.register(model.version)
     events = _score_requests(work, "first_model_scoring", registry.load(), feed)
-    return events.select("request_id", "transaction_id", "fraud_probability", "risk_level", "model_version", "actual_label")
+    return events.select(
+        "request_id", "transaction_id", "fraud_probability", "risk_level", "model_version", "actual_label"
+    )
 
 
 def stream_score_raw_messages(
@@ -92,7 +94,9 @@ def stream_score_raw_messages(
     return (
         events.written_by(job)
         .withColumn("transaction", parse_fields(F.col("raw_transaction"), "account_id string, event_time timestamp"))
-        .select(F.col("log_id").alias("message_id"), "transaction_id", "transaction.*", "fraud_probability", "risk_level")
+        .select(
+            F.col("log_id").alias("message_id"), "transaction_id", "transaction.*", "fraud_probability", "risk_level"
+        )
     )
 
 

@@ -9,7 +9,8 @@ VERSION_COUNTERS = """
     FROM scored_events GROUP BY model_version"""
 
 LATEST_EVENTS = f"""
-    SELECT (row_number() OVER (ORDER BY event_timestamp, log_id))::INT AS view_no, log_id, event_timestamp, transaction_id,
+    SELECT (row_number() OVER (ORDER BY event_timestamp, log_id))::INT AS view_no, log_id, event_timestamp,
+           transaction_id,
            {present("fraud_probability")} AS fraud_probability, risk_level
     FROM (FROM scored_events ORDER BY event_timestamp DESC, log_id DESC LIMIT 20)"""
 

@@ -44,7 +44,8 @@ def stream_windows_with_late_messages(
     folder = work.live_path(f"{job}/windows")
 
     def writer(messages: DataFrame) -> DataStreamWriter:
-        return streaming_account_windows(account_activity(messages)).writeStream.format("parquet").option("path", folder)
+        windows = streaming_account_windows(account_activity(messages))
+        return windows.writeStream.format("parquet").option("path", folder)
 
     feed.run(work, job, "transaction_messages", writer)
     return spark.read.schema(WINDOW_SCHEMA).parquet(folder)

@@ -19,7 +19,15 @@ LABELS = [0, 0, 0, 1, None]
 PROBABILITIES = [0.0, 0.07, 0.29, 0.45, 0.4499999, 0.5, 0.5, 0.57, 0.79996, 0.8, 0.99, 1.0, None, NAN]
 BROKEN_JSON = [None, "", "null", "[]", "{}", "7", "heartbeat", '{"account_id": "hot"', "{'account_id': 'hot'}"]
 TIMESTAMP_ENDS = ["Z", "", ".5Z", ".123456", "+00:00", "-00:03"]
-BAD_TIMESTAMPS = ["2024-02-30T10:00:00Z", "2024-01-01", "now", "", "2024-01-01T24:00:00", "2024-01-01T00:00:00.1234567", 17]
+BAD_TIMESTAMPS = [
+    "2024-02-30T10:00:00Z",
+    "2024-01-01",
+    "now",
+    "",
+    "2024-01-01T24:00:00",
+    "2024-01-01T00:00:00.1234567",
+    17,
+]
 
 
 def fill(folder: DataFolder, model_data: str, seed: int = 7) -> DataFolder:
@@ -37,7 +45,11 @@ def fill(folder: DataFolder, model_data: str, seed: int = 7) -> DataFolder:
         "holdout_scores": [_score(draw) for _ in range(400)],
         "training_runs": [_run(draw, n) for n in _ids(draw, 200)],
         "events": [
-            {"event_id": n % 50, "user_id": draw.choice([1, 1, 2, 3, 4, 99, None]), "value": draw.choice([*AMOUNTS, 1e999])}
+            {
+                "event_id": n % 50,
+                "user_id": draw.choice([1, 1, 2, 3, 4, 99, None]),
+                "value": draw.choice([*AMOUNTS, 1e999]),
+            }
             for n in range(80)
         ],
         "customer": [{"c_custkey": key, "c_nationkey": nation} for key, nation in enumerate([0, 1, 2, None, 77])],
@@ -88,7 +100,9 @@ def _json(draw: random.Random, fields: dict) -> str | None:
         {**fields, "Amount": None, "amount": 12.5},
     ]
     text = json.dumps(draw.choice([fields] * 8 + variants), ensure_ascii=draw.random() < 0.5, separators=(",", ":"))
-    return draw.choice([*[text] * 30, f" {text}\n", text + "}", text + text, text[:-1], f"[{text}]", draw.choice(BROKEN_JSON)])
+    return draw.choice(
+        [*[text] * 30, f" {text}\n", text + "}", text + text, text[:-1], f"[{text}]", draw.choice(BROKEN_JSON)]
+    )
 
 
 def _details(draw: random.Random) -> dict:
@@ -100,7 +114,9 @@ def _details(draw: random.Random) -> dict:
 def _message(draw: random.Random, message_id: int) -> dict:
     arrival = draw.randrange(80) * 60
     sent = at(arrival - draw.choice([0, 0, 0, 30, 120, 121, 400, 3_000]))
-    stamp = draw.choice([*[sent.isoformat(draw.choice("T ")) + draw.choice(TIMESTAMP_ENDS)] * 12, draw.choice(BAD_TIMESTAMPS)])
+    stamp = draw.choice(
+        [*[sent.isoformat(draw.choice("T ")) + draw.choice(TIMESTAMP_ENDS)] * 12, draw.choice(BAD_TIMESTAMPS)]
+    )
     fields = {**_details(draw), "timestamp": stamp, "hour_of_day": draw.choice([0, 5, 6, 21, 22, 23, 24])}
     return {"message_id": message_id, "received_at": at(arrival), "payload": _json(draw, fields)}
 
@@ -143,7 +159,9 @@ def _score(draw: random.Random) -> dict:
 
 
 def _run(draw: random.Random, run_id: int) -> dict:
-    figures = {name: draw.choice([0.0, 0.5, 0.5, 0.5, 0.6001, 0.6001, 0.7, 0.7, 0.7, None, NAN]) for name in QUALITY_FIGURES}
+    figures = {
+        name: draw.choice([0.0, 0.5, 0.5, 0.5, 0.6001, 0.6001, 0.7, 0.7, 0.7, None, NAN]) for name in QUALITY_FIGURES
+    }
     return {
         "run_id": run_id,
         "suite_id": draw.choice([0, draw.randrange(90), draw.randrange(90)]),
@@ -168,8 +186,13 @@ def _file_lines(draw: random.Random) -> list[dict]:
     for name, header in headers.items():
         lines += [(name, 0, ",".join(header))] if header else []
         for number in range(1, 40):
-            fields = [draw.choice(["", "NaN", '""', '"1"', "0", "1", "-.5", "+2.", "1e-2", "0.75"]) for _ in header or "abc"]
+            fields = [
+                draw.choice(["", "NaN", '""', '"1"', "0", "1", "-.5", "+2.", "1e-2", "0.75"]) for _ in header or "abc"
+            ]
             damaged = [draw.choice(["nan", "1 ", "Infinity", "1d", "0x1", '"1', "--1", "."]), *fields[1:]]
             choices = [*[fields] * 12, damaged, damaged, fields[:-1], [*fields, "1"], [], header or []]
             lines.append((name, number, ",".join(draw.choice(choices))))
-    return [{"line_id": n, "file_name": name, "line_no": number, "line": line} for n, (name, number, line) in enumerate(lines)]
+    return [
+        {"line_id": n, "file_name": name, "line_no": number, "line": line}
+        for n, (name, number, line) in enumerate(lines)
+    ]

@@ -1,16 +1,20 @@
 """The command line."""
 
+import json
 from pathlib import Path
 
 from swipewatch import cli
 from swipewatch.models.candidates import FOREST, LOGISTIC
+from swipewatch.plans.monitoring import live_snapshot
 
 
 def test_parameters_become_options():
     parse = cli.build_parser().parse_args
     assert parse(["drift_parameter_sweep", "in", "--thresholds", "2", "4.5"]).thresholds == [2, 4.5]
     assert parse(["prepare_training_dataset", "in", "--no-csv"]).csv is False
-    options = parse(["retrain_challenger", "in", "--output-dir", "out", "--candidates", "random_forest", "logistic_regression"])
+    options = parse(
+        ["retrain_challenger", "in", "--output-dir", "out", "--candidates", "random_forest", "logistic_regression"]
+    )
     assert (options.data_dir, options.output_dir, options.candidates) == ("in", "out", [FOREST, LOGISTIC])
 
 
@@ -25,3 +29,28 @@ def test_a_stream_is_replayed_in_the_batches_asked_for(spark, small_data, output
     cli.main(["stream_running_counters", small_data, "--output-dir", output, "--batches", "3"])
     (commits,) = Path(output).rglob("commits")
     assert sorted(commit.name for commit in commits.glob("[0-9]*")) == ["0", "1", "2"]
+
+
+def test_the_current_metrics_are_shown_and_reset(spark, small_data, output, capsys):
+    def metrics_after(*command):
+        cli.main(command)
+        capsys.readouterr()
+        cli.main(["show_metrics", output])
+        return json.loads(capsys.readouterr().out)
+
+    assert metrics_after("batch_predict", small_data, "--output-dir", output)["processed_events"] > 0
+    assert metrics_after("reset_state", output)["processed_events"] == 0
+
+
+def test_from_stand_in_data_to_a_drift_alert(spark, tmp_path, output):
+    nothing, totals = str(tmp_path / "no tables"), str(tmp_path / "totals")
+    cli.main(["synthesize_transactions", nothing, "--output-dir", output, "--rows", "180", "--seed", "13"])
+    training = ["--output-dir", output, "--candidates", "logistic_regression"]
+    cli.main(["train_and_register_model", f"{output}/sample", *training])
+    cli.main(
+        ["--save", totals, "stream_drift_drill", nothing, "--output-dir", output, "--from-event", "6", "--batches", "2"]
+    )
+    summary = spark.read.parquet(totals).first()
+    snapshot = live_snapshot(spark, nothing, output).first()
+    assert summary.processed_events == snapshot.processed_events == 180
+    assert summary.drift_alerts == snapshot.drift_alerts > 0

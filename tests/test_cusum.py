@@ -82,11 +82,17 @@ def test_a_scan_goes_on_from_the_states_of_an_earlier_one(spark, tiny_slices, re
 @given(st.lists(st.floats(-4, 4), max_size=80), st.floats(0, 5))
 def test_a_digest_tells_the_last_level_from_any_first_one(deviations, level):
     digest = cusum_batches.digest(np.array(deviations), 0.5, 5.0)
-    assert cusum_batches.cross(level, **digest, slack=0.5, threshold=5.0) == cusum_batches.advance(level, deviations, 0.5, 5.0)
+    expected = cusum_batches.advance(level, deviations, 0.5, 5.0)
+    assert cusum_batches.cross(level, **digest, slack=0.5, threshold=5.0) == expected
 
 
 def test_missing_and_zero_deviations_get_usable_defaults():
-    baselines = {"amount": (1.0, NAN), "txn_velocity_score": (1.0, 0.0), "amount_to_avg_ratio": (1.0, None), "v1": (0, 1)}
+    baselines = {
+        "amount": (1.0, NAN),
+        "txn_velocity_score": (1.0, 0.0),
+        "amount_to_avg_ratio": (1.0, None),
+        "v1": (0, 1),
+    }
     found = {detector.feature_name: detector.std for detector in cusum.detectors_for(baselines)}
     assert found == {"amount": 1.0, "amount_to_avg_ratio": 1.0, "txn_velocity_score": 1e-6}
 
@@ -103,7 +109,9 @@ def test_a_rerun_logs_no_alert_twice(spark, small_data, output):
 
 
 def test_fitted_baselines_can_replace_the_active_models(spark, small_data, output):
-    deviations = {row.feature_name: row.std_value for row in drift.fit_drift_baselines(spark, small_data, output).collect()}
+    deviations = {
+        row.feature_name: row.std_value for row in drift.fit_drift_baselines(spark, small_data, output).collect()
+    }
     alerts = drift.detect_drift(spark, small_data, output, baselines=f"{output}/baselines").collect()
     assert alerts
     assert all(alert.threshold == pytest.approx(5 * deviations[alert.feature_name], abs=1e-4) for alert in alerts)

@@ -44,7 +44,8 @@ def test_night_hours(spark):
 
 @pytest.mark.parametrize(("overall_mean", "expected"), [(20.0, [2, 50, 0, 5]), (0.0, [2, 50, 0, 0])])
 def test_amount_ratio_is_clipped_and_survives_zero_means(spark, overall_mean, expected):
-    assert apply(spark, lambda usual: features.amount_ratio(F.lit(100.0), usual, overall_mean), [50, 1, -5, 0]) == expected
+    ratios = apply(spark, lambda usual: features.amount_ratio(F.lit(100.0), usual, overall_mean), [50, 1, -5, 0])
+    assert ratios == expected
 
 
 def test_cents_cancel_exactly_and_keep_finer_fractions(spark):
@@ -58,8 +59,21 @@ def test_history_time_keeps_milliseconds(spark):
 
 
 def test_timestamps_must_be_complete_and_real(spark):
-    readable = ["2024-02-29T10:00:00Z", "2024-02-29 10:00:00", "2024-02-29T15:30:00.000+05:30", "2024-02-29 08:00:00-02:00"]
-    unreadable = ["2023-02-29T10:00:00", "2024-02-29", "now", " 2024-02-29 10:00:00", "2024-02-29T10:00:00Z\n", "", None]
+    readable = [
+        "2024-02-29T10:00:00Z",
+        "2024-02-29 10:00:00",
+        "2024-02-29T15:30:00.000+05:30",
+        "2024-02-29 08:00:00-02:00",
+    ]
+    unreadable = [
+        "2023-02-29T10:00:00",
+        "2024-02-29",
+        "now",
+        " 2024-02-29 10:00:00",
+        "2024-02-29T10:00:00Z\n",
+        "",
+        None,
+    ]
     expected = [datetime(2024, 2, 29, 10)] * len(readable) + [None] * len(unreadable)
     assert apply(spark, parse_timestamp, readable + unreadable, "string") == expected
 
@@ -68,7 +82,13 @@ def test_only_one_whole_object_is_a_json_object(spark):
     # Deliberately broken JSON, made up for the test.
     broken = ['{"a":1}x', '{"a":1}{"a":1}', '{"a":1},2', '{"a":1}]', '{"a":1', "{'a':1}", '{"a":NaN}', '{"a":01}']
     broken += ['{"a":1,}', '{"a":"}', '{"a":"\\x"}', '{"a":"\t"}', "[{}]", "1", "null", "", " ", None]
-    whole = ["{}", ' {"a": "}"}\n', '{"a":{"b":[1,{}]}}', '{"a":1e999}', '{"a":123456789012345678901234567890123456789012}']
+    whole = [
+        "{}",
+        ' {"a": "}"}\n',
+        '{"a":{"b":[1,{}]}}',
+        '{"a":1e999}',
+        '{"a":123456789012345678901234567890123456789012}',
+    ]
     expected = [False] * len(broken) + [True] * len(whole)
     assert apply(spark, is_json_object, broken + whole, "string") == expected
     messages = from_records(spark, [{"payload": text} for text in broken + whole], "payload string")

@@ -31,7 +31,9 @@ def test_prepared_rows_follow_from_their_lines(spark, odd_data, folder, output):
     lines = query(odd_data, ingestion_sql.INGESTED_LINES).to_pylist()
     good = [line for line in lines if line["status"] == "ok"]
     assert set(prepared) == {line["line_id"] for line in good}
-    picks = zip(CATEGORIES, (2, 4, 6), (card_files.MERCHANT_CATEGORIES, card_files.TRANSACTION_TYPES, card_files.REGIONS))
+    picks = zip(
+        CATEGORIES, (2, 4, 6), (card_files.MERCHANT_CATEGORIES, card_files.TRANSACTION_TYPES, card_files.REGIONS)
+    )
     for name, signal, choices in picks:
         for line in good:
             place = math.floor(abs(line["signals"][signal] * 10_000 + line["line_id"]))
@@ -66,7 +68,8 @@ def test_real_csv_files_are_numbered_in_order_across_splits(spark, tmp_path):
         read = card_files.delivered_lines(spark, str(tmp_path)).orderBy("line_id")
     expected = [pair for lines in texts.values() for pair in enumerate(lines)]
     assert read.select("line_id", "line_no", "line").collect() == [(n, *pair) for n, pair in enumerate(expected)]
-    assert ingestion.prepare_training_dataset(spark, str(tmp_path / "b.csv")).select("amount", "is_fraud").collect() == [(2, 1)]
+    prepared = ingestion.prepare_training_dataset(spark, str(tmp_path / "b.csv"))
+    assert prepared.select("amount", "is_fraud").collect() == [(2, 1)]
 
 
 def test_missing_input_is_a_clear_error(spark, tmp_path):
@@ -79,7 +82,9 @@ def test_missing_input_is_a_clear_error(spark, tmp_path):
 def test_loading_again_adds_only_new_files(spark, folder, output):
     def deliver(name, first_id):
         lines = ["Time,Amount,Class", "1,2,0", "1,x,0"]
-        records = [{"line_id": first_id + n, "file_name": name, "line_no": n, "line": line} for n, line in enumerate(lines)]
+        records = [
+            {"line_id": first_id + n, "file_name": name, "line_no": n, "line": line} for n, line in enumerate(lines)
+        ]
         folder.add("card_file_lines", records)
         return Counter(row.status for row in ingestion.ingest_card_files(spark, folder.path, output).collect())
 

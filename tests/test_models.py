@@ -46,7 +46,9 @@ def test_a_quarter_of_each_class_is_held_out_whatever_the_order(spark, data, out
 def test_stored_preprocessing_is_reused_without_the_history(spark, odd_data, folder, output):
     training.fit_preprocessing(spark, odd_data, output)
     folder.add("prediction_requests", stored_rows(odd_data, "prediction_requests"))
-    assert_matches_sql(training.preprocess_requests(spark, folder.path, output), odd_data, training_sql.PREPROCESSED_REQUESTS)
+    assert_matches_sql(
+        training.preprocess_requests(spark, folder.path, output), odd_data, training_sql.PREPROCESSED_REQUESTS
+    )
 
 
 @pytest.mark.parametrize("tables", ["small_data", "data", "odd_data"])
@@ -77,6 +79,13 @@ def test_one_class_gives_no_weights_but_still_scores(spark, folder):
         assert [0 <= row.fraud_probability < 0.5 for row in scores] == [True] * 12
 
 
+def test_every_candidate_learns_a_plain_rule_from_odd_rows(spark, odd_data, folder):
+    history = stored_rows(odd_data, "card_transactions")
+    folder.add("card_transactions", [{**row, "v2": 4.0 * (row["is_fraud"] or 0)} for row in history])
+    ranking = training.train_and_register_model(spark, folder.path, candidates=FEW_TREES).collect()
+    assert [row.roc_auc > 0.95 and row.row_count == len(history) for row in ranking] == [True] * 3
+
+
 def test_training_without_rows_is_a_clear_error(spark, empty_data):
     with pytest.raises(ValueError, match="no transactions to train on"):
         training.train_logistic_model(spark, empty_data)
@@ -92,7 +101,9 @@ def test_training_without_rows_is_a_clear_error(spark, empty_data):
 )
 def test_candidates_find_held_out_fraud_and_log_true_figures(spark, data, output, job, trees):
     scores = by_key(job(spark, data, output), "row_id")
-    roc_auc, pr_auc = ranking_figures([(row["fraud_probability"], row["is_fraud"]) for row in scores.values() if row["held_out"]])
+    roc_auc, pr_auc = ranking_figures(
+        [(row["fraud_probability"], row["is_fraud"]) for row in scores.values() if row["held_out"]]
+    )
     assert roc_auc >= 0.85 and pr_auc >= 0.4
 
     (run,) = Workspace(spark, data, output).log("training_runs").read().collect()
@@ -103,7 +114,9 @@ def test_candidates_find_held_out_fraud_and_log_true_figures(spark, data, output
     model = TrainedModel.load(spark, str(saved))
     assert sum(getattr(classifier, "getNumTrees", 0) for classifier in model.classifiers) == trees
     rescored = model.score(read_table(spark, data, "card_transactions")).select("row_id", "probability")
-    assert dict(rescored.collect()) == pytest.approx({key: row["fraud_probability"] for key, row in scores.items()}, abs=1e-9)
+    assert dict(rescored.collect()) == pytest.approx(
+        {key: row["fraud_probability"] for key, row in scores.items()}, abs=1e-9
+    )
 
 
 def test_a_loaded_model_scores_requests_like_the_trained_one(spark, data):
@@ -120,7 +133,9 @@ def test_scores_depend_on_neither_column_order_nor_label_and_absent_means_missin
     requests = read_table(spark, odd_data, "prediction_requests")
     blanked = requests.withColumns({"v1": F.lit(float("nan")), "region": F.lit(None).cast("string")})
     rearranged = requests.select(*reversed(requests.columns)).drop("is_fraud", "v1", "region")
-    first, second = (dict(model.score(rows).select("request_id", "probability").collect()) for rows in (blanked, rearranged))
+    first, second = (
+        dict(model.score(rows).select("request_id", "probability").collect()) for rows in (blanked, rearranged)
+    )
     assert first == second
     assert all(0 <= probability <= 1 for probability in first.values())
 
@@ -132,7 +147,9 @@ def test_a_registered_winner_serves_the_jobs_that_follow(spark, small_data, outp
     (winner,) = [row for row in ranking if row["selected"]]
     assert [row["candidate"] for row in ranking] == ["logistic_regression", "random_forest", "tree_boosting"]
     assert winner == max(ranking, key=lambda row: row["selection_score"])
-    assert winner["selection_score"] == pytest.approx(0.5 * winner["pr_auc"] + 0.3 * winner["f1"] + 0.2 * winner["recall"])
+    assert winner["selection_score"] == pytest.approx(
+        0.5 * winner["pr_auc"] + 0.3 * winner["f1"] + 0.2 * winner["recall"]
+    )
     assert winner["row_count"] == work.enriched.read().count() == len(stored_rows(small_data, "card_transactions"))
     assert work.log("training_runs").read().count() == 3
     expected = {"processed_events": 0, "latest_model_version": winner["model_version"], "pr_auc": winner["pr_auc"]}
@@ -144,7 +161,8 @@ def test_a_registered_winner_serves_the_jobs_that_follow(spark, small_data, outp
     assert {detector.feature_name for detector in Registry(work).detectors(model.version)} == set(TRACKED_FEATURES)
     assert scoring.batch_predict(spark, small_data, output).first().model_version == model.version
     assert monitoring.live_snapshot(spark, small_data, output).first().latest_model_version == model.version
-    assert by_key(evaluation.backtest_registered_models(spark, small_data, output), "model_version")[model.version]["frauds"]
+    backtest = by_key(evaluation.backtest_registered_models(spark, small_data, output), "model_version")
+    assert backtest[model.version]["frauds"]
 
 
 @pytest.mark.parametrize(
@@ -152,7 +170,9 @@ def test_a_registered_winner_serves_the_jobs_that_follow(spark, small_data, outp
     [([], True), ([registration(None, datetime(2999, 1, 1))], True), ([registration(1.0)], False)],
     ids=["no incumbent", "weak incumbent from the future", "strong incumbent"],
 )
-def test_a_challenger_is_always_saved_but_only_promoted_on_merit(spark, small_data, folder, output, registrations, accepted):
+def test_a_challenger_is_always_saved_but_only_promoted_on_merit(
+    spark, small_data, folder, output, registrations, accepted
+):
     folder.copy(small_data, "card_transactions").add("model_registry", registrations)
     work = Workspace(spark, folder.path, output)
     work.metrics.add({"processed_events": 7}, {}, "earlier batch")
@@ -160,7 +180,8 @@ def test_a_challenger_is_always_saved_but_only_promoted_on_merit(spark, small_da
     active = decision.model_version if accepted else "incumbent"
     assert (decision.accepted, decision.active_version, Registry(work).active().version) == (accepted, active, active)
     assert decision.incumbent_version == ("incumbent" if registrations else None)
-    assert TrainedModel.load(spark, work.model_folder(decision.model_version)).figures["pr_auc"] == decision.challenger_metric
+    challenger = TrainedModel.load(spark, work.model_folder(decision.model_version))
+    assert challenger.figures["pr_auc"] == decision.challenger_metric
     assert work.decisions.read().count() == 1
     metrics = work.metrics.read()
     assert (metrics["processed_events"], metrics["latest_model_version"]) == (7, active)
@@ -173,7 +194,8 @@ def test_retraining_on_the_stored_table_repeats_the_result_and_a_tie_is_accepted
     ranking = training.train_and_register_model(spark, small_data, output, twins).collect()
     assert [row.selected for row in ranking] == [True, False]
     decision = training.retrain_challenger(spark, folder.path, output, [LOGISTIC]).first()
-    assert (decision.challenger_metric, decision.incumbent_metric, decision.accepted) == (ranking[0].pr_auc,) * 2 + (True,)
+    assert decision.challenger_metric == decision.incumbent_metric == ranking[0].pr_auc
+    assert decision.accepted
 
 
 def test_an_unsaved_model_cannot_be_registered(spark, small_data):
@@ -196,7 +218,10 @@ def test_a_rerun_of_a_batch_stores_and_counts_nothing_twice(spark, odd_data, out
     assert len(events) + work.table("unidentified_requests").read().count() == work.read("prediction_requests").count()
     for event in events:
         assert (event["schema_version"], event["latency_ms"]) == ("1.0", 0) and event["stored_at"]
-        assert json.loads(event["raw_transaction"]) == {**json.loads(event["features"]), "is_fraud": event["actual_label"]}
+        assert json.loads(event["raw_transaction"]) == {
+            **json.loads(event["features"]),
+            "is_fraud": event["actual_label"],
+        }
 
 
 def test_a_backfill_replaces_only_its_own_versions_scores(spark, small_data, folder, output):
@@ -213,7 +238,9 @@ def test_category_terms_too_many_to_inline_are_joined(spark, odd_data):
     terms, requests = (read_table(spark, odd_data, name) for name in ("model_terms", "prediction_requests"))
     versions = Registry(Workspace(spark, odd_data)).versions()[-2:]
     inlined, joined = (
-        rows_of(LogisticTerms(terms, versions, limit).score(requests, "p", "version").select("request_id", "version", "p"))
+        rows_of(
+            LogisticTerms(terms, versions, limit).score(requests, "p", "version").select("request_id", "version", "p")
+        )
         for limit in (1_000, 1)
     )
     assert_same_rows(joined, inlined)

@@ -29,7 +29,13 @@ def test_enrichment_shuffles_the_wide_rows_once_and_sorts_them_twice(spark, data
 
 
 @pytest.mark.parametrize(
-    "job", [features.number_transactions, evaluation.ranking_curves, scoring.shift_scenario_scores, monitoring.late_message_audit]
+    "job",
+    [
+        features.number_transactions,
+        evaluation.ranking_curves,
+        scoring.shift_scenario_scores,
+        monitoring.late_message_audit,
+    ]
 )
 def test_ordered_jobs_window_their_rows_slice_by_slice(spark, small_data, tiny_slices, plan_of, job):
     windows = [line for line in plan_of(job(spark, small_data)).splitlines() if "Window [" in line]

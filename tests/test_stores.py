@@ -76,7 +76,9 @@ def test_upserts_are_folded_into_one_piece(spark, output):
 def test_values_and_types_come_back_unchanged(spark, output, file_format):
     texts = [None, "", " outer ", 'a "quoted", text', "two\nlines", "back\\slash", "é\U0001f600"]
     numbers = [None, NAN, 0.1 + 0.2, -1e-300, 1e300, 0.0, 5.0]
-    records = [{"id": n, "text": text, "x": x, "at": at(n + 0.000001)} for n, (text, x) in enumerate(zip(texts, numbers))]
+    records = [
+        {"id": n, "text": text, "x": x, "at": at(n + 0.000001)} for n, (text, x) in enumerate(zip(texts, numbers))
+    ]
     rows = from_records(spark, records, "id bigint, text string, x double, at timestamp")
     stored = Table(spark, output, file_format=file_format).replace(rows)
     assert stored.dtypes == rows.dtypes
@@ -100,7 +102,9 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
 
 def test_late_and_corrected_rows_restate_only_what_follows_them(spark, output):
     table = AccountHistoryTable(spark, output)
-    table.apply(transactions(spark, (1, "a", 10, 5), (2, "a", 30, 7), (3, "b", 10, 1), (4, "b", 20, 2), (5, "c", 1, 1)), 1)
+    table.apply(
+        transactions(spark, (1, "a", 10, 5), (2, "a", 30, 7), (3, "b", 10, 1), (4, "b", 20, 2), (5, "c", 1, 1)), 1
+    )
     table.apply(transactions(spark, (6, "a", 20, 9), (3, "a", 40, 4)), 2)
     final = [(1, "a", 10, 5), (6, "a", 20, 9), (2, "a", 30, 7), (3, "a", 40, 4), (4, "b", 20, 2), (5, "c", 1, 1)]
     at_once = account_history(transactions(spark, *final)).select(*table.read().columns)
@@ -110,7 +114,11 @@ def test_late_and_corrected_rows_restate_only_what_follows_them(spark, output):
 
 @pytest.mark.parametrize(
     ("table_type", "source"),
-    [(AccountHistoryTable, "card_transactions"), (AccountProfileTable, "card_transactions"), (LatestScoreTable, "scored_events")],
+    [
+        (AccountHistoryTable, "card_transactions"),
+        (AccountProfileTable, "card_transactions"),
+        (LatestScoreTable, "scored_events"),
+    ],
 )
 def test_applying_a_delivery_twice_changes_nothing(spark, small_data, output, table_type, source):
     delivery = read_table(spark, small_data, source)

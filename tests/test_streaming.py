@@ -60,7 +60,11 @@ def run_until_stop(job, arguments, store, batch, after_writing):
 
 
 def message(number, time, amount=10.0):
-    payload = {"account_id": "a", "timestamp": time if isinstance(time, str) else at(time).isoformat(), "Amount": amount}
+    payload = {
+        "account_id": "a",
+        "timestamp": time if isinstance(time, str) else at(time).isoformat(),
+        "Amount": amount,
+    }
     return {"message_id": number, "received_at": at(number), "payload": json.dumps(payload)}
 
 
@@ -75,7 +79,9 @@ def test_batches_and_stops_change_nothing(spark, odd_data, output, job):
 def test_the_monitors_stores_agree_with_its_totals_and_can_be_cleared(spark, small_data, folder, output):
     folder.copy(small_data, "prediction_requests", *MODEL_TABLES)
     work = Workspace(spark, folder.path, output)
-    run_until_stop(monitor.stream_score_and_monitor, (spark, folder.path, output, Feed(batches=2)), "progress", 1, False)
+    run_until_stop(
+        monitor.stream_score_and_monitor, (spark, folder.path, output, Feed(batches=2)), "progress", 1, False
+    )
     for feed, reset_state in [(Feed(batches=2), False), (Feed(), True)]:
         totals = monitor.stream_score_and_monitor(spark, folder.path, output, feed, reset_state).first()
         snapshot = monitoring.live_snapshot(spark, folder.path, output).first()
@@ -88,15 +94,19 @@ def test_the_monitors_stores_agree_with_its_totals_and_can_be_cleared(spark, sma
 
 
 def test_the_account_stream_goes_on_from_the_batch_states(spark, odd_data, small_data, folder, tmp_path, output):
-    requests = sorted(stored_rows(odd_data, "prediction_requests"), key=lambda row: (row["received_at"], row["request_id"]))
+    requests = sorted(
+        stored_rows(odd_data, "prediction_requests"), key=lambda row: (row["received_at"], row["request_id"])
+    )
     folder.copy(small_data, *MODEL_TABLES).add("prediction_requests", requests[:120])
     drift.account_drift_state(spark, folder.path, output)
     (tmp_path / "topic").mkdir()
-    newer = [{name: value for name, value in row.items() if value == value} for row in requests[120:]]
-    (tmp_path / "topic" / "newer.json").write_text("".join(json.dumps(row, default=str) + "\n" for row in newer))
+    sent = [{name: value for name, value in row.items() if value == value} for row in requests[100:]]
+    (tmp_path / "topic" / "sent.json").write_text("".join(json.dumps(row, default=str) + "\n" for row in sent))
     alerts = monitor.stream_account_drift(spark, folder.path, output, Feed(source=str(tmp_path / "topic")))
-    newer_ids = {row["request_id"] for row in newer}
-    expected = [row for row in query(odd_data, monitor_sql.ACCOUNT_ALERTS).to_pylist() if row["request_id"] in newer_ids]
+    newer_ids = {row["request_id"] for row in requests[120:]}
+    expected = [
+        row for row in query(odd_data, monitor_sql.ACCOUNT_ALERTS).to_pylist() if row["request_id"] in newer_ids
+    ]
     assert expected
     assert_same_rows(rows_of(alerts), expected)
 
@@ -108,7 +118,11 @@ def test_scored_events_hold_the_whole_request(spark, odd_data):
     assert len(events) == len(predictions)
     for prediction in predictions:
         event, request = events[prediction["request_id"]], requests[prediction["request_id"]]
-        assert event.items() >= {**prediction, "actual_label": request["is_fraud"] or 0, "schema_version": "1.0"}.items()
+        assert event.items() >= {
+            **prediction,
+            "actual_label": request["is_fraud"] or 0,
+            "schema_version": "1.0",
+        }.items()
         fields = {name: value if value == value else None for name, value in list(request.items())[2:]}
         fields["event_time"] = request["event_time"] and request["event_time"].isoformat(timespec="microseconds") + "Z"
         assert json.loads(event["raw_transaction"]) == fields
@@ -123,14 +137,19 @@ def test_a_first_model_is_trained_once_and_scores_later_requests_alike(spark, da
     folder.add("prediction_requests", [{**row, "request_id": -1 - row["request_id"]} for row in requests])
     both = by_key(scoring.stream_score_trained_model(spark, folder.path, output), "request_id")
     assert both == first | {-1 - key: {**row, "request_id": -1 - key} for key, row in first.items()}
-    assert [model.name for model in Path(output, "models").iterdir()] == list({row["model_version"] for row in both.values()})
+    (saved,) = Path(output, "models").iterdir()
+    assert {row["model_version"] for row in both.values()} == {saved.name}
     labelled = [row for row in requests if row["is_fraud"] is not None and row["transaction_id"] is not None]
-    roc_auc, pr_auc = ranking_figures([(first[row["request_id"]]["fraud_probability"], row["is_fraud"]) for row in labelled])
+    roc_auc, pr_auc = ranking_figures(
+        [(first[row["request_id"]]["fraud_probability"], row["is_fraud"]) for row in labelled]
+    )
     assert roc_auc >= 0.85 and pr_auc >= 0.4
 
 
 @pytest.mark.parametrize(("incumbent_metric", "swapped"), [(0.01, True), (1.0, False)])
-def test_an_accepted_challenger_takes_over_with_its_baselines(spark, small_data, folder, output, incumbent_metric, swapped):
+def test_an_accepted_challenger_takes_over_with_its_baselines(
+    spark, small_data, folder, output, incumbent_metric, swapped
+):
     registry = [{**row, "pr_auc": incumbent_metric} for row in stored_rows(small_data, "model_registry")]
     folder.add("model_registry", registry)
     folder.copy(small_data, "card_transactions", "prediction_requests", "model_terms", "model_baselines")
@@ -165,7 +184,13 @@ def test_windows_wait_for_late_messages_across_restarts_and_close_once(spark, fo
 
 
 def test_windows_of_any_era_are_published(spark, folder):
-    times = ["0001-06-01T00:00:00", "1969-12-31T20:00:00", "1970-01-01T00:00:00", "2024-01-01T00:00:00", "9999-01-01T00:00:00"]
+    times = [
+        "0001-06-01T00:00:00",
+        "1969-12-31T20:00:00",
+        "1970-01-01T00:00:00",
+        "2024-01-01T00:00:00",
+        "9999-01-01T00:00:00",
+    ]
     folder.add("transaction_messages", [message(number, time) for number, time in enumerate(times)])
     job = windows.stream_account_window_features
     assert_matches_sql(job(spark, folder.path), folder.path, STATEMENTS[job])
@@ -178,7 +203,8 @@ def test_a_running_stream_leaves_out_only_late_messages(spark, request, tables):
         WITH {DECODED},
         marked AS (
             SELECT *, max(event_time) OVER (ORDER BY received_at, message_id) - INTERVAL 2 MINUTE AS mark FROM activity)
-        SELECT account_id, window_start, count(*) FILTER (event_time >= mark) AS timely, count(*) AS total, avg(amount) AS mean
+        SELECT account_id, window_start, count(*) FILTER (event_time >= mark) AS timely, count(*) AS total,
+               avg(amount) AS mean
         FROM {sliding_windows("marked")} WHERE window_end <= (SELECT max(mark) FROM marked) GROUP BY ALL"""
     rows = rows_of(windows.stream_windows_with_late_messages(spark, tables))
     stored = {(row["account_id"], row["window_start"]): row for row in rows}
