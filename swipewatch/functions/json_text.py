@@ -45,7 +45,7 @@ def with_json_fields(df: DataFrame, column: str, schema: str) -> DataFrame:
 
 
 def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which keeps the optimizer from copying it into later filters."""
+    """Add a costly column through a generator, which keeps the optimizer from copying it into later steps."""
     return df.withColumn(name, F.explode(F.array(value)))
 
 

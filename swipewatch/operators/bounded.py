@@ -33,10 +33,10 @@ def key_hash_in(columns: Sequence[str], hashes: Sequence[int]) -> Column:
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured, ready to be joined to many rows.
+    """A table with one row or a few per key, computed once and measured, ready to be joined to many rows.
 
     It is broadcast if its measured size allows. Otherwise both sides are shuffled, and the rows of hot keys
-    are salted over many tasks, each of which gets a copy of the key's lookup row.
+    are salted over many tasks, each of which gets a copy of the key's lookup rows.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):

@@ -76,6 +76,9 @@ class Previous(Measure):
         return F.last(column, ignorenulls=True).over(earlier_rows)
 
 
+_Groupings = dict[tuple[str, ...], dict[str, Measure]]
+
+
 def running(
     df: DataFrame,
     measures: Mapping[str, Measure],
@@ -91,14 +94,13 @@ def running(
     """
     basis = df if basis is None else basis
     slices = Slices.of(basis, order_by, partition_by)
-    groupings: dict[tuple[str, ...], dict[str, Measure]] = {}
+    groupings: _Groupings = {}
     for name, measure in measures.items():
         groupings.setdefault(slices.partition_by if measure.per is None else measure.per, {})[name] = measure
 
     rows = slices.assign(df).withColumns({**_values(measures), _OWN_ROW: F.lit(True)})
     if slices.count > 1:
-        for group, members in groupings.items():
-            rows = rows.unionByName(_carry_rows(basis, slices, group, members), allowMissingColumns=True)
+        rows = rows.unionByName(_carry_rows(basis, slices, groupings), allowMissingColumns=True)
     rows = slices.distribute(rows)
     # The ``partition_by`` grouping comes last, so that its window leaves the rows in their final order. All windows
     # get equally many keys, because the optimizer would otherwise move the one with the fewest to the front.
@@ -139,13 +141,26 @@ def _order_within(slices: Slices, group: Sequence[str]) -> list[str]:
     return [name for name in slices.partition_by + slices.order_by if name not in group]
 
 
-def _carry_rows(basis: DataFrame, slices: Slices, group: tuple[str, ...], measures: Mapping[str, Measure]) -> DataFrame:
-    """Per group that spans slices and each of its slices: what the group gathered in the slices before."""
-    order = F.struct(*_order_within(slices, group))
+def _carry_rows(basis: DataFrame, slices: Slices, groupings: _Groupings) -> DataFrame:
+    """Per group that spans slices and each of its slices: what the group gathered in the slices before.
+
+    One scan serves all groupings. A row counts once for each, with the other groupings' keys and values as null.
+    """
+    keys = {name: F.col(name) for group in groupings for name in group}
+    measures = {name: measure for members in groupings.values() for name, measure in members.items()}
+    columns = keys | _values(measures)
+    copies = []
+    for number, (group, members) in enumerate(groupings.items()):
+        fields = [F.when(F.lit(name in (*group, *members)), value).alias(name) for name, value in columns.items()]
+        copy = F.struct(F.lit(number).alias("_grouping"), *fields)
+        copies.append(F.when(slices.may_span(), copy) if group else copy)
+    order = F.struct(*slices.partition_by, *slices.order_by).alias("_order")
     return (
-        slices.assign(basis.where(slices.may_span()) if group else basis)
-        .withColumns(_values(measures))
-        .groupBy(*group, SLICE)
-        .agg(*[measure.of_slice(name, order).alias(name) for name, measure in measures.items()])
-        .withColumns(_figures(measures, Window.partitionBy(*group).orderBy(SLICE)))
+        slices.assign(basis.where(slices.may_span()) if all(groupings) else basis)
+        .select(SLICE, order, F.inline(F.array(*copies)))
+        .where(F.col("_grouping").isNotNull())
+        .groupBy("_grouping", *keys, SLICE)
+        .agg(*[measure.of_slice(name, F.col("_order")).alias(name) for name, measure in measures.items()])
+        .withColumns(_figures(measures, Window.partitionBy("_grouping", *keys).orderBy(SLICE)))
+        .drop("_grouping")
     )

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.json_text import constant
-from swipewatch.functions.numeric import clip
+from swipewatch.functions.json_text import computed_once, constant
+from swipewatch.functions.numeric import clip, null_if_missing
 from swipewatch.operators.bounded import Lookup
 from swipewatch.operators.ordering import Count, running
 from swipewatch.schemas import LABEL, SIGNALS
@@ -72,8 +72,8 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its ``status`` and, if that is ``ok``, its values with gaps filled by 0."""
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its ``status``, and the ``places`` of the known columns in its file."""
     layouts = (
         _headers(lines)
         .where(F.size(F.array_except(_texts(REQUIRED_FIELDS), "names")) == 0)
@@ -85,24 +85,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             ).alias("places"),
         )
     )
+    commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
     status = (
         F.when(F.col("places").isNull(), "file_refused")
-        .when(F.size("fields") != F.col("column_count"), "field_count")
+        .when(commas + 1 != F.col("column_count"), "field_count")
         .when(F.col("line").rlike(_BAD_FIELD), "not_a_number")
         .otherwise("ok")
     )
-    numbers = F.transform("places", lambda place: F.nanvl(F.get("fields", place).try_cast("double"), F.lit(None)))
+    data_lines = spread(lines.where(F.col("line_no") != 0))
+    return Lookup(layouts, ["file_name"]).attach(data_lines).withColumn("status", status)
+
+
+def typed_lines(judged: DataFrame) -> DataFrame:
+    """The values of the good lines. Gaps and absent columns become 0, and ``filled_values`` counts them."""
+    numbers = F.transform("places", lambda place: null_if_missing(F.get("fields", place).try_cast("double")))
     amount, label, time = (F.col("values")[place] for place in range(len(REQUIRED_FIELDS)))
     return (
-        Lookup(layouts, ["file_name"])
-        .attach(spread(lines.where(F.col("line_no") != 0)))
-        .withColumn("fields", F.split(F.replace("line", F.lit('"')), ","))
-        .withColumn("status", status)
-        .withColumn("numbers", F.when(F.col("status") == "ok", numbers))
+        judged.where(F.col("status") == "ok")
+        .transform(computed_once, "fields", F.split(F.replace("line", F.lit('"')), ","))
+        .withColumn("numbers", numbers)
         .withColumn("values", F.transform("numbers", lambda number: F.coalesce(number, F.lit(0.0))))
         .select(
-            *lines.columns,
-            "status",
+            "line_id",
+            "file_name",
+            "line_no",
             time.alias("time_s"),
             amount.alias("amount"),
             label.try_cast("int").alias(LABEL),
@@ -112,12 +118,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") == "ok").drop("line", "status")
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") != "ok").select("line_id", "file_name", "line_no", "line", "status")
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("status") != "ok").select("line_id", "file_name", "line_no", "line", "status")
 
 
 def as_transactions(rows: DataFrame, position: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from swipewatch.functions.json_text import parse_fields
+from swipewatch.functions.json_text import computed_once, parse_fields
 from swipewatch.schemas import ALERT_ORDER, MESSAGE_ORDER, REQUEST_ORDER, TABLES
 from swipewatch.session import default_settings
 from swipewatch.sources.channels import channel
@@ -39,7 +39,8 @@ Writer = Callable[[DataFrame], DataStreamWriter]
 class Feed:
     """By default a job streams the table of the data folder, works off all that is waiting, and stops.
 
-    ``source``: a topic or folder of JSON messages to read instead (see ``sources.channels``).
+    ``source``: a topic or folder of JSON messages to read instead (see ``sources.channels``). Unless the job reads
+    raw messages, each must be a row of its table; one without the table's time and id is passed over.
     ``interval``: keep running, and look for new input this often, such as ``"10 seconds"``.
     ``batches``: replay the table in arrival order in this many micro-batches.
     ``checkpoint``: where to note the stream's progress, if not in the output folder. The two belong together.
@@ -54,19 +55,25 @@ class Feed:
         if self.batches > 1 and (self.source or self.interval):
             raise ValueError("A replay in batches takes neither a source nor an interval.")
 
-    def run(self, work: Workspace, job: str, table: str, writer: Writer) -> None:
-        """Stream rows in the layout of ``table`` into the writer, with the job's own checkpoint."""
+    def run(self, work: Workspace, job: str, table: str, writer: Writer, columns: Sequence[str] = ("*",)) -> None:
+        """Stream rows in the layout of ``table`` into the writer, with the job's own checkpoint.
+
+        Spark cannot prune a micro-batch once it is handed over, so a job that needs few ``columns`` names them here.
+        """
+        order_by = ARRIVAL_ORDER[table]
         if self.batches > 1:
-            self.replay(work, job, read_table(work.spark, work.data_dir, table), ARRIVAL_ORDER[table], writer)
-        elif self.source is None:
-            self._drain(work, job, writer(stream_table(work.spark, work.data_dir, table)))
+            self.replay(work, job, read_table(work.spark, work.data_dir, table).select(*columns), order_by, writer)
+            return
+        if self.source is None:
+            rows = stream_table(work.spark, work.data_dir, table)
         else:
             rows = channel(self.source).subscribe(work.spark)
             if table != "transaction_messages":
-                rows = rows.select(parse_fields(F.col("payload"), TABLES[table]).alias("row")).select("row.*")
-            self._drain(work, job, writer(rows.dropna(subset=list(ARRIVAL_ORDER[table]))))
+                rows = computed_once(rows, "row", parse_fields(F.col("payload"), TABLES[table])).select("row.*")
+                rows = rows.dropna(subset=list(order_by))
+        self._drain(work, job, writer(rows.select(*columns)))
 
-    def replay(self, work: Workspace, job: str, rows: DataFrame, order_by: tuple[str, ...], writer: Writer) -> None:
+    def replay(self, work: Workspace, job: str, rows: DataFrame, order_by: Sequence[str], writer: Writer) -> None:
         """Land the rows range by range in a folder that the job streams. A batch is as many files as it needs."""
         landing = Table(work.spark, work.live_path(f"{job}/landing"), rows.schema)
         for number, delivery in enumerate(cut_into_deliveries(rows, order_by, self.batches, landing.path)):

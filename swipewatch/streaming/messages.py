@@ -30,7 +30,8 @@ def sort_out_messages(
     messages: DataFrame, batch_id: str, quarantine: Table, accept: Callable[[DataFrame, str], object]
 ) -> None:
     """Decode a batch once, hand its valid records to ``accept``, and quarantine the rest with their payload."""
-    checked = validation.validate(decode_messages(spread(messages)), validation.message_rules()).persist()
+    checked = validation.validate(decode_messages(spread(messages)), validation.message_rules())
+    checked = checked.withColumn("payload", F.when(~F.col("valid"), F.col("payload"))).persist()
     try:
         passed, failed = validation.split_valid(checked)
         concurrently(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.numeric import null_if_missing
 from swipewatch.operators import drift
 from swipewatch.operators.monitoring import LIVE_VIEW_LENGTH, event_counters, log_tail
-from swipewatch.schemas import EVENT_ORDER, TABLES
+from swipewatch.schemas import ALERT_ORDER, EVENT_ORDER, TABLES
 from swipewatch.session import concurrently
 from swipewatch.sources.stores import Journal
 from swipewatch.streaming.feeds import Feed, per_batch
@@ -33,7 +33,7 @@ def stream_running_counters(
         )
         counters.replace(totals.toDF(*added.columns), batch_id)
 
-    feed.run(work, job, "scored_events", per_batch(job, process))
+    feed.run(work, job, "scored_events", per_batch(job, process), [*EVENT_ORDER, "model_version", "risk_level"])
     return counters.read()
 
 
@@ -75,5 +75,5 @@ def stream_retrain_requests(
         )
         progress.commit({"alerts": earlier + count}, batch_id)
 
-    feed.run(work, job, "drift_alert_log", per_batch(job, process))
+    feed.run(work, job, "drift_alert_log", per_batch(job, process), [*ALERT_ORDER, "feature_name"])
     return requests.read()
