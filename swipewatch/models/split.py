@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.draws import uniform
@@ -28,17 +28,16 @@ def mark_held_out(rows: DataFrame, share: float = HELD_OUT_SHARE, seed: int = SE
 
 def weigh_classes(rows: DataFrame) -> DataFrame:
     """Size, share and training weights of the two classes; a null label counts as 0."""
-    class_rows = F.col("class_rows")
-    all_rows = F.sum(class_rows).over(Window.partitionBy())
+    fraud, class_rows, all_rows = F.col(LABEL) == 1, F.col("class_rows"), F.col("all_rows")
     return (
-        rows.fillna(0, LABEL)
-        .groupBy(LABEL)
-        .agg(F.count("*").alias("class_rows"))
-        .withColumns(
-            {
-                "class_share": class_rows / all_rows,
-                "balanced_weight": all_rows / (2 * class_rows),
-                "boosting_weight": F.when(F.col(LABEL) == 1, BOOSTED_FRAUD_WEIGHT).otherwise(1.0),
-            }
+        rows.agg(F.count("*").alias("all_rows"), F.count_if(fraud).alias("frauds"))
+        .select("all_rows", F.posexplode(F.array(all_rows - F.col("frauds"), "frauds")).alias(LABEL, "class_rows"))
+        .where(class_rows > 0)
+        .select(
+            LABEL,
+            class_rows,
+            (class_rows / all_rows).alias("class_share"),
+            (all_rows / (2 * class_rows)).alias("balanced_weight"),
+            F.when(fraud, BOOSTED_FRAUD_WEIGHT).otherwise(1.0).alias("boosting_weight"),
         )
     )

@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -65,27 +65,27 @@ class Slices:
     def of(
         cls, df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (), count: int | None = None
     ) -> Slices:
-        """Choose split points for ``df``. The sample affects only how even the slices are, never a result."""
+        """Choose split points from a sample of bounded size. It decides how even the slices are, never a result."""
         rows = df.count()
         count = min(count or slice_count(df.sparkSession, rows), rows)
         if count <= 1:
             return cls(tuple(partition_by), tuple(order_by))
         columns = [*partition_by, *order_by]
         wanted = min(count * SAMPLED_KEYS_PER_SLICE, MAX_SAMPLED_KEYS)
-        sample = df.select(*columns).sample(min(1.0, wanted / rows), seed=0).orderBy(*columns).limit(2 * wanted)
-        in_order = Window.orderBy(*columns)
-        chosen = (
-            sample.withColumn(SLICE, F.ntile(count).over(in_order))
-            .withColumn("_opens_slice", F.lag(SLICE).over(in_order) < F.col(SLICE))
-            .where("_opens_slice")
-            .select(SLICE, json_object(*columns), F.xxhash64(*partition_by) if partition_by else F.lit(0))
+        sample = (
+            df.select(*columns)
+            .sample(min(1.0, wanted / rows), seed=0)
+            .orderBy(*columns)
+            .limit(2 * wanted)
+            .select(json_object(*columns), F.xxhash64(*partition_by) if partition_by else F.lit(0))
             .collect()
         )
+        chosen = [sample[place] for place in sorted({len(sample) * n // count for n in range(count)} - {0})]
         return cls(
             tuple(partition_by),
             tuple(order_by),
-            points=tuple(json.loads(point) for _, point, _ in sorted(chosen)),
-            split_groups=tuple(sorted({group for _, _, group in chosen})),
+            points=tuple(json.loads(point) for point, _ in chosen),
+            split_groups=tuple(sorted({group for _, group in chosen})),
         )
 
     @property

@@ -37,17 +37,20 @@ class AccountHistoryTable:
         row_id bigint, account_id string, merchant_category string, time_s double, amount double,
         previous_txn_count bigint, earlier_mean_amount double, merchant_txn_count bigint,
         time_delta_seconds double, txn_velocity_score double"""
+    # A row that a correction moves to another account is withdrawn by a version that has only its old key.
+    _NOT_WITHDRAWN = "time_s IS NOT NULL"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, self.SCHEMA, ["row_id"])
+        # With the account in the key, a merge can pick its accounts before it reconciles the stored versions.
+        self._table = KeyedTable(spark, path, self.SCHEMA, [*ACCOUNT, "row_id"])
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().where(self._NOT_WITHDRAWN)
 
     def apply(self, delivery: DataFrame, delivery_id: WriteId) -> None:
         """Merge by ``row_id``, and restate the stored rows that a late or corrected row precedes.
 
-        Stored rows ahead of an account's earliest change are only tallied; they are neither sorted nor rewritten.
+        Other accounts' rows are only scanned, and those ahead of an account's earliest change are only tallied.
         """
         if self._table.has(delivery_id):
             return
@@ -55,17 +58,24 @@ class AccountHistoryTable:
         if not self._table.exists():
             self._table.upsert(account_history(delivered), delivery_id)
             return
-        kept, affected = _history_inputs(self.read()), delivered
-        overlap = kept.where(F.col("row_id").between(*delivered.agg(F.min("row_id"), F.max("row_id")).first()))
-        if not overlap.isEmpty():
-            affected = delivered.unionByName(overlap.join(delivered.select("row_id"), "row_id", "left_semi"))
-            kept = kept.join(delivered.select("row_id"), "row_id", "left_anti")
-        changes = affected.groupBy(*ACCOUNT).agg(F.min("time_s").alias("first_change"))
-        touched = materialize(Lookup(changes, ACCOUNT).attach(kept).where(F.col("first_change").isNotNull()))
-        settled = F.col("time_s") < F.col("first_change")
-        restated = touched.where(~settled).drop("first_change").unionByName(delivered)
-        opening = materialize(tally(touched.where(settled), BY_TRANSACTION_TIME))
-        self._table.upsert(account_history(restated, opening=opening), delivery_id)
+        corrected = self._stored_versions(delivered)
+        first_changes = delivered.unionByName(corrected).groupBy(*ACCOUNT).agg(F.min("time_s").alias("first_change"))
+        changes = Lookup(first_changes, ACCOUNT)
+        touched = self._table.read(lambda stored: changes.attach(stored).where(F.col("first_change").isNotNull()))
+        kept = touched.where(self._NOT_WITHDRAWN).join(corrected, "row_id", "left_anti")
+        kept = materialize(kept.select(*delivered.columns, (F.col("time_s") < F.col("first_change")).alias("settled")))
+
+        opening = materialize(tally(kept.where("settled"), BY_TRANSACTION_TIME))
+        unsettled = kept.where(~F.col("settled")).drop("settled").unionByName(delivered)
+        moved_away = corrected.join(delivered, self._table.key, "left_anti").select(*self._table.key)
+        restated = account_history(unsettled, opening=opening).unionByName(moved_away, allowMissingColumns=True)
+        self._table.upsert(restated, delivery_id)
+
+    def _stored_versions(self, delivered: DataFrame) -> DataFrame:
+        """The stored rows that the delivery corrects. Usually its ids are all new, which the files' ranges show."""
+        lowest, highest = delivered.agg(F.min("row_id"), F.max("row_id")).first()
+        nearby = _history_inputs(self.read()).where(F.col("row_id").between(lowest, highest))
+        return nearby.limit(0) if nearby.isEmpty() else materialize(nearby.join(delivered, "row_id", "left_semi"))
 
 
 class AccountProfileTable:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -176,16 +176,19 @@ class KeyedTable(Table):
         self.key = list(key)
         self.max_writes = max_writes
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``narrow`` picks keys before the writes are merged, which spares the rest a shuffle."""
         folders = self.folders()
-        return self._newest(self._with_origin(folders)) if len(folders) > 1 else self._load(folders)
+        if len(folders) <= 1:
+            return narrow(self._load(folders))
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        rows = self._load(folders).withColumn("_write_no", F.substring_index(folder_and_file, "-", 1).cast("bigint"))
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_write_no")))
+        return narrow(rows).withColumn("_age", age).where(F.col("_age") == 1).drop("_write_no", "_age")
 
     def read_matching(self, rows: DataFrame, column: str) -> DataFrame:
         """The current rows whose key column ``column`` has a value that occurs in ``rows``."""
-        folders, wanted = self.folders(), rows.select(column).distinct()
-        if len(folders) > 1:
-            return self._newest(self._with_origin(folders).join(wanted, column, "left_semi"))
-        return self._load(folders).join(wanted, column, "left_semi")
+        return self.read(lambda stored: stored.join(rows.select(column).distinct(), column, "left_semi"))
 
     def upsert(self, changes: DataFrame, write_id: WriteId) -> None:
         """Insert or overwrite the keys of ``changes``, which holds each key once."""
@@ -196,15 +199,6 @@ class KeyedTable(Table):
         unchanged = self.read().alias("stored").join(changes.alias("changed"), same_key, "left_anti")
         self.replace(unchanged.unionByName(changes.select(*self.schema.names)), write_id)
 
-    def _with_origin(self, folders: Sequence[str]) -> DataFrame:
-        """The rows with the number of the write that they stem from, which begins their folder's name."""
-        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-        return self._load(folders).withColumn("_origin", F.substring_index(folder_and_file, "-", 1).cast("bigint"))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_origin")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).select(*self.schema.names)
-
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A plain Parquet file or folder, or the current rows of a ``Table``, with the columns it was stored with."""

@@ -106,7 +106,9 @@ def test_late_and_corrected_rows_restate_only_what_follows_them(spark, output):
         transactions(spark, (1, "a", 10, 5), (2, "a", 30, 7), (3, "b", 10, 1), (4, "b", 20, 2), (5, "c", 1, 1)), 1
     )
     table.apply(transactions(spark, (6, "a", 20, 9), (3, "a", 40, 4)), 2)
+    table.apply(transactions(spark, (7, "b", 50, 3)), 3)
     final = [(1, "a", 10, 5), (6, "a", 20, 9), (2, "a", 30, 7), (3, "a", 40, 4), (4, "b", 20, 2), (5, "c", 1, 1)]
+    final.append((7, "b", 50, 3))
     at_once = account_history(transactions(spark, *final)).select(*table.read().columns)
     assert_same_rows(rows_of(table.read()), rows_of(at_once))
     assert set(by_key(Table(spark, output).written(2), "row_id")) == {2, 3, 4, 6}
