@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -35,7 +36,7 @@ def number_array(names: Sequence[str]) -> Column:
 
 
 def double_sql(value: float) -> str:
-    return f"DOUBLE('{float(value)!r}')"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"DOUBLE('{value}')"
 
 
 def fill_missing(value: Column | str, fill: float = 0.0) -> Column:

@@ -1,87 +1,110 @@
-"""Scoring with the logistic models of ``model_terms``, as column arithmetic without a shuffle."""
+"""Scoring with logistic models, as column arithmetic without a shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.json_text import constant
-from swipewatch.functions.numeric import number_sql, quoted
+from swipewatch.functions.numeric import double_sql, number_sql
 from swipewatch.models.base import Model, with_features
 from swipewatch.operators.bounded import Lookup, collect_at_most
 
 INLINE_TERMS = 2_000
 MAX_NUMERIC_TERMS = 100_000
-_FIELD_TYPES = {str: "string", float: "double", dict: "map<string, double>"}
 
 
+@dataclass(frozen=True)
+class Term:
+    """A row of ``model_terms``: the ``intercept``, a ``numeric`` feature, or one ``category`` of a feature."""
+
+    model_version: str
+    kind: str
+    weight: float = 0.0
+    feature_name: str = ""
+    fill_value: float = 0.0
+    center: float = 0.0
+    spread: float = 1.0
+    category: str = ""
+    is_default: bool = False
+
+
+@dataclass(frozen=True)
 class LogisticTerms:
     """The terms of some model versions.
 
     One formula serves all versions, whose coefficients are constants of the plan, so the generated code does not
     grow with their number. Category terms are such constants too if there are few; a model with a weight for every
-    account, say, has them joined to the rows instead.
+    account, say, has them in ``lookups`` that are joined to the rows instead.
     """
 
-    def __init__(self, terms: DataFrame, versions: Sequence[str], inline_terms: int = INLINE_TERMS):
-        terms = terms.where(F.col("model_version").isin(*versions))
-        inlined = terms.limit(inline_terms + 1).collect()
-        self._lookups: dict[str, Lookup] = {}
-        if len(inlined) > inline_terms:
+    versions: Sequence[str]
+    terms: Sequence[Term]
+    lookups: Mapping[str, Lookup] = field(default_factory=dict)
+
+    @classmethod
+    def read(cls, table: DataFrame, versions: Sequence[str], inline_terms: int = INLINE_TERMS) -> LogisticTerms:
+        table = table.where(F.col("model_version").isin(*versions))
+        rows, lookups = table.limit(inline_terms + 1).collect(), {}
+        if len(rows) > inline_terms:
             category = F.col("kind") == "category"
-            inlined = collect_at_most(terms.where(~category), MAX_NUMERIC_TERMS, "numeric model terms")
-            self._lookups = _category_lookups(terms.where(category))
-        self._numeric = sorted({term.feature_name for term in inlined if term.kind == "numeric"})
-        self._categorical = sorted({term.feature_name for term in inlined if term.kind == "category"})
-        by_version: dict[str, list[Row]] = {version: [] for version in versions}
-        for term in inlined:
-            by_version[term.model_version].append(term)
-        self._coefficients = [self._coefficients_of(version, own) for version, own in by_version.items()]
-
-    def score(self, rows: DataFrame, output: str, version_output: str) -> DataFrame:
-        """Each row once per version, with that version and its probability."""
-        scored = with_features(rows, [*self._numeric, *self._categorical, *self._lookups])
-        for lookup in self._lookups.values():
+            rows = collect_at_most(table.where(~category), MAX_NUMERIC_TERMS, "numeric model terms")
+            lookups = _category_lookups(table.where(category))
+        termless = set(versions).difference(row.model_version for row in rows)
+        if termless:
+            raise LookupError(f"No terms are stored for model version {min(termless)!r}.")
+        return cls(versions, [Term(**row.asDict()) for row in rows], lookups)
+
+    def score(self, rows: DataFrame, output: str, version_output: str | None = None) -> DataFrame:
+        """Each row once per version, with that version's probability."""
+        features = [term.feature_name for term in self.terms if term.kind != "intercept"]
+        scored = with_features(rows, [*features, *self.lookups])
+        for lookup in self.lookups.values():
             scored = lookup.attach(scored)
-        fields = ", ".join(f"{name}: {_FIELD_TYPES[type(value)]}" for name, value in self._coefficients[0].items())
-        return scored.select("*", F.inline(constant(self._coefficients, f"array<struct<{fields}>>"))).select(
-            *rows.columns, F.col("_version").alias(version_output), (1 / (1 + F.exp(-self._log_odds()))).alias(output)
-        )
-
-    def _coefficients_of(self, version: str, terms: Sequence[Row]) -> dict:
-        """The version's values for the formula; a feature that only other versions use gets neutral ones."""
-        if not terms:
-            raise LookupError(f"No terms are stored for model version {version!r}.")
-        values: dict = {"_version": version, "_intercept": 0.0}
-        for place in range(len(self._numeric)):
-            values |= {f"_fill{place}": 0.0, f"_center{place}": 0.0, f"_slope{place}": 0.0}
-        for place in range(len(self._categorical)):
-            values |= {f"_default{place}": 0.0, f"_weights{place}": {}}
-        for term in terms:
-            if term.kind == "intercept":
-                values["_intercept"] += term.weight
-            elif term.kind == "numeric":
-                place = self._numeric.index(term.feature_name)
-                slope = term.weight / term.spread
-                values |= {f"_fill{place}": term.fill_value, f"_center{place}": term.center, f"_slope{place}": slope}
-            else:
-                place = self._categorical.index(term.feature_name)
-                values[f"_weights{place}"][term.category] = term.weight
-                values[f"_default{place}"] += term.weight if term.is_default else 0.0
-        return values
+        if len(self.versions) == 1:
+            scored = scored.withColumns({"_place": F.lit(0), "_version": F.lit(self.versions[0])})
+        else:
+            versions = constant(list(self.versions), "array<string>")
+            scored = scored.select("*", F.posexplode(versions).alias("_place", "_version"))
+        version = [F.col("_version").alias(version_output)] if version_output else []
+        return scored.select(*rows.columns, *version, (1 / (1 + F.exp(-self._log_odds()))).alias(output))
 
     def _log_odds(self) -> Column:
-        parts = ["_intercept"]
-        for n, name in enumerate(self._numeric):
-            parts.append(f"(coalesce({number_sql(name)}, _fill{n}) - _center{n}) * _slope{n}")
-        for n, name in enumerate(map(quoted, self._categorical)):
-            parts.append(f"IF({name} IS NULL, _default{n}, coalesce(try_element_at(_weights{n}, {name}), 0))")
-        for name in self._lookups:
-            parts.append(f"coalesce(try_element_at({quoted(_joined_weights(name))}, _version), 0)")
-        return F.expr(" + ".join(parts))
+        parts = [self._own([terms[0].weight for terms in each]) for each in self._by_feature("intercept").values()]
+        for name, each in self._by_feature("numeric").items():
+            figures = [(term.fill_value, term.center, term.weight / term.spread) for (term,) in each]
+            fill, center, slope = map(self._own, zip(*figures))
+            parts.append(f"(coalesce({number_sql(name)}, {fill}) - {center}) * {slope}")
+        total = F.expr(" + ".join(parts) or "0")
+        for name, each in self._by_feature("category").items():
+            default = self._own([sum(term.weight for term in terms if term.is_default) for terms in each])
+            weights = [{term.category: term.weight for term in terms} for terms in each]
+            known = F.try_element_at(F.get(constant(weights, "array<map<string, double>>"), "_place"), name)
+            total += F.when(F.col(name).isNull(), F.expr(default)).otherwise(F.coalesce(known, F.lit(0.0)))
+        for name in self.lookups:
+            total += F.coalesce(F.try_element_at(_joined_weights(name), "_version"), F.lit(0.0))
+        return total
+
+    def _by_feature(self, kind: str) -> dict[str, list[list[Term]]]:
+        """Per feature, each version's terms of this kind. A version that does not use the feature has a neutral one."""
+        found = defaultdict(list)
+        for term in self.terms:
+            if term.kind == kind:
+                found[term.feature_name, term.model_version].append(term)
+        return {
+            name: [found.get((name, version), [Term(version, kind)]) for version in self.versions]
+            for name in sorted({name for name, _ in found})
+        }
+
+    @staticmethod
+    def _own(values: Sequence[float]) -> str:
+        """SQL for the value of the row's version."""
+        listed = ", ".join(map(double_sql, values))
+        return listed if len(values) == 1 else f"get(array({listed}), _place)"
 
 
 @dataclass(frozen=True)
@@ -89,7 +112,7 @@ class StoredModel(Model):
     terms: LogisticTerms
 
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        return self.terms.score(rows, output, "_version").drop("_version")
+        return self.terms.score(rows, output)
 
 
 def _joined_weights(feature_name: str) -> str:

@@ -48,7 +48,7 @@ class Registry:
         card = card or self.require_active()
         if self._description(card.version):
             return TrainedModel.load(self._work.spark, self._work.model_folder(card.version))
-        return StoredModel(**vars(card), terms=LogisticTerms(self._work.read("model_terms"), [card.version]))
+        return StoredModel(**vars(card), terms=self._terms([card.version]))
 
     def detectors(self, version: str) -> list[Detector]:
         """A drift detector for each tracked feature that the version has a baseline of."""
@@ -69,7 +69,7 @@ class Registry:
         stored = [version for version in versions if version not in saved]
         scored = rows.limit(0).withColumns({"model_version": F.lit(""), "probability": F.lit(0.0)})
         if stored:
-            scored = LogisticTerms(self._work.read("model_terms"), stored).score(rows, "probability", "model_version")
+            scored = self._terms(stored).score(rows, "probability", "model_version")
         for version in saved:
             model = TrainedModel.load(self._work.spark, self._work.model_folder(version))
             scored = scored.unionByName(model.score(rows).withColumn("model_version", F.lit(version)))
@@ -98,5 +98,8 @@ class Registry:
         }
         self._work.log("model_registry").append(place.withColumns(fields), version)
 
+    def _terms(self, versions: Sequence[str]) -> LogisticTerms:
+        return LogisticTerms.read(self._work.read("model_terms"), versions)
+
     def _description(self, version: str) -> dict | None:
         return read_description(self._work.spark, self._work.model_folder(version))

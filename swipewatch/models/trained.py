@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
+from pyspark.ml.classification import LogisticRegressionModel, ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.models.base import Model, with_features
 from swipewatch.models.candidates import candidate_named
+from swipewatch.models.linear import LogisticTerms, Term
 from swipewatch.models.preprocessing import Preprocessing
 from swipewatch.operators.cusum import Baselines
 from swipewatch.session import concurrently
@@ -24,12 +25,6 @@ VECTOR = "_vector"
 _DESCRIPTION = "model.json"
 
 
-def with_private_columns(estimator: ProbabilisticClassifier) -> ProbabilisticClassifier:
-    """Name the estimator's columns so that they clash with none of the rows that its model will score."""
-    estimator = estimator.setFeaturesCol(VECTOR).setPredictionCol("_class")
-    return estimator.setRawPredictionCol("_margins").setProbabilityCol("_classes")
-
-
 @dataclass(frozen=True)
 class TrainedModel(Model):
     estimator: str
@@ -39,12 +34,32 @@ class TrainedModel(Model):
     classifiers: Sequence[ProbabilisticClassificationModel]
 
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
+        if isinstance(self.classifiers[0], LogisticRegressionModel):
+            return LogisticTerms([self.version], self.logistic_terms()).score(rows, output)
+        return self.score_with_classifiers(rows, output)
+
+    def logistic_terms(self) -> list[Term]:
+        """A logistic model in the form of a stored one, which scores many times faster than through vectors."""
+        (classifier,) = self.classifiers
+        weights = iter(classifier.coefficients.toArray().tolist())
+        term = partial(Term, self.version)
+        terms = [term("intercept", classifier.intercept)]
+        for one in self.preprocessing.numeric:
+            terms.append(term("numeric", next(weights), one.feature_name, one.fill_value, one.center, one.spread))
+        for one in self.preprocessing.categorical:
+            for value in one.categories:
+                is_default = value == one.fill_category
+                terms.append(term("category", next(weights), one.feature_name, category=value, is_default=is_default))
+        return terms
+
+    def score_with_classifiers(self, rows: DataFrame, output: str) -> DataFrame:
         scored = with_features(rows, self.preprocessing.feature_names).withColumn(VECTOR, self.preprocessing.vector())
         votes = [f"_vote_{number}" for number in range(len(self.classifiers))]
         # A forest that never saw a fraud has no second class.
         fraud = F.coalesce(F.get(vector_to_array("_classes"), 1), F.lit(0.0))
         for vote, classifier in zip(votes, self.classifiers):
-            scored = classifier.transform(scored).withColumn(vote, fraud).drop("_class", "_margins", "_classes")
+            classifier.setProbabilityCol("_classes").setRawPredictionCol("").setPredictionCol("")
+            scored = classifier.transform(scored).withColumn(vote, fraud).drop("_classes")
         return scored.select(*rows.columns, F.expr(f"({' + '.join(votes)}) / {len(votes)}").alias(output))
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -17,14 +17,13 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM never compiles a longer method, and stages over all fifty columns can exceed it.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+MAX_FUSED_COLUMNS = 34
 MIN_TASK_BYTES = 128 * 1024
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -36,9 +35,18 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Stored timestamps carry no zone and mean UTC, and so do all days and hours in the results."""
+def prepare_session(spark: SparkSession) -> None:
+    """Apply the two settings that the jobs need in any session.
+
+    Stored timestamps carry no zone and mean UTC, and so do all days and hours in the results.
+
+    Whole-stage code over a transaction's forty or fifty columns is one method so large that the JVM compiles it
+    late or never. Such rows are twice as fast in per-operator code, so that is the default; all narrower stages,
+    up to a scan of every numeric feature, stay fused.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.codegen.maxFields", None) is None:
+        spark.conf.set("spark.sql.codegen.maxFields", MAX_FUSED_COLUMNS)
 
 
 @contextmanager

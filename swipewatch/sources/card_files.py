@@ -16,7 +16,7 @@ from swipewatch.functions.numeric import clip, null_if_missing
 from swipewatch.operators.bounded import Lookup
 from swipewatch.operators.ordering import Count, running
 from swipewatch.schemas import LABEL, SIGNALS
-from swipewatch.session import materialize, spread, use_utc
+from swipewatch.session import materialize, prepare_session, spread
 from swipewatch.sources.files import Files
 from swipewatch.sources.tables import has_table, read_table
 
@@ -41,7 +41,7 @@ def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file or a folder of them as ``(line_id, file_name, line_no, line)``; large files are split."""
-    use_utc(spark)
+    prepare_session(spark)
     Files(spark).require(path)
     text = spark.read.text(path, pathGlobFilter="*.{csv,CSV,csv.*}")
     if text.isEmpty():

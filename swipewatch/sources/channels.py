@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from swipewatch.session import use_utc
+from swipewatch.session import prepare_session
 
 _TOPIC_PREFIX = "kafka://"
 _PARTITION_BITS = 16
@@ -26,7 +26,7 @@ class Folder:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """A file's messages arrive together, in no order among themselves; file and text make the id."""
-        use_utc(spark)
+        prepare_session(spark)
         return spark.readStream.text(self.path).select(
             F.xxhash64("_metadata.file_path", "value").alias("message_id"),
             F.col("_metadata.file_modification_time").alias("received_at"),
@@ -51,7 +51,7 @@ class Topic:
         return from_kafka_records(spark.read.format("kafka").options(**self._source_options()).load())
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        use_utc(spark)
+        prepare_session(spark)
         reader = spark.readStream.format("kafka").options(**self._source_options())
         return from_kafka_records(reader.option("startingOffsets", self.starting_offsets).load())
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from swipewatch.functions.json_text import MICROSECOND_TIMES
 from swipewatch.operators.bounded import Lookup
-from swipewatch.session import use_utc
+from swipewatch.session import prepare_session
 from swipewatch.sources.files import Files, escape_glob, file_name
 from swipewatch.sources.tables import as_schema, from_records
 
@@ -202,7 +202,7 @@ class KeyedTable(Table):
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A plain Parquet file or folder, or the current rows of a ``Table``, with the columns it was stored with."""
-    use_utc(spark)
+    prepare_session(spark)
     Files(spark).require(path)
     table = Table(spark, path)
     return table.read() if table.exists() else spark.read.parquet(path)

@@ -12,7 +12,7 @@ from swipewatch.functions.draws import normal, uniform
 from swipewatch.operators.ordering import Count, running
 from swipewatch.operators.slicing import slice_count
 from swipewatch.schemas import LABEL, SIGNALS
-from swipewatch.session import use_utc
+from swipewatch.session import prepare_session
 
 SECONDS_PER_DAY = 86_400
 MIN_AMOUNT = 1.0
@@ -31,7 +31,7 @@ def synthetic_rows(spark: SparkSession, rows: int, fraud_share: float = 0.15, se
     """
     if rows < 0 or not 0 <= fraud_share <= 1:
         raise ValueError("The row count must not be negative, and the fraud share must lie within 0..1.")
-    use_utc(spark)
+    prepare_session(spark)
     draw = F.col("id")
     is_fraud = draw < math.floor(rows * Fraction(str(fraud_share)))
 

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from swipewatch.schemas import TABLES
-from swipewatch.session import use_utc
+from swipewatch.session import prepare_session
 from swipewatch.sources.files import Files, escape_glob
 
 
@@ -25,13 +25,13 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name``, which is one file or a folder of files called ``<name>.parquet``."""
-    use_utc(spark)
+    prepare_session(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a file stream, which also picks up files added to it later."""
-    use_utc(spark)
+    prepare_session(spark)
     Files(spark).require(table_path(data_dir, name))
     # The file source takes a plain path only if it is a folder; a pattern matches a single file as well.
     return spark.readStream.schema(TABLES[name]).parquet(table_path(escape_glob(data_dir), f"{{{name}}}"))

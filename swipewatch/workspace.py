@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.schemas import COUNTERS, QUALITY_FIGURES, TABLES, UNTRAINED
-from swipewatch.session import scratch_folder, use_utc
+from swipewatch.session import prepare_session, scratch_folder
 from swipewatch.sources.files import file_name
 from swipewatch.sources.stores import Journal, Table, WriteId, read_parquet
 from swipewatch.sources.tables import from_records, has_table, read_table, table_path
@@ -38,7 +38,7 @@ class Workspace:
     """Without an ``output_dir``, results go to a new folder inside ``spark.checkpoint.dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
-        use_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.output_dir = output_dir.rstrip("/") if output_dir else scratch_folder(spark)

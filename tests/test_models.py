@@ -140,6 +140,12 @@ def test_scores_depend_on_neither_column_order_nor_label_and_absent_means_missin
     assert all(0 <= probability <= 1 for probability in first.values())
 
 
+def test_a_logistic_model_scores_the_same_as_terms_and_through_spark_ml(spark, odd_data):
+    model = TrainingSet(read_table(spark, odd_data, "card_transactions"), STORED_NUMBERS).fit(LOGISTIC)
+    requests = read_table(spark, odd_data, "prediction_requests").replace("online", "never seen")
+    assert_same_rows(rows_of(model.score(requests, "p")), rows_of(model.score_with_classifiers(requests, "p")))
+
+
 def test_a_registered_winner_serves_the_jobs_that_follow(spark, small_data, output):
     work = Workspace(spark, small_data, output)
     scoring.batch_predict(spark, small_data, output, batch_id="before")
@@ -237,10 +243,6 @@ def test_a_backfill_replaces_only_its_own_versions_scores(spark, small_data, fol
 def test_category_terms_too_many_to_inline_are_joined(spark, odd_data):
     terms, requests = (read_table(spark, odd_data, name) for name in ("model_terms", "prediction_requests"))
     versions = Registry(Workspace(spark, odd_data)).versions()[-2:]
-    inlined, joined = (
-        rows_of(
-            LogisticTerms(terms, versions, limit).score(requests, "p", "version").select("request_id", "version", "p")
-        )
-        for limit in (1_000, 1)
-    )
-    assert_same_rows(joined, inlined)
+    inlined, joined = (LogisticTerms.read(terms, versions, limit) for limit in (1_000, 1))
+    assert joined.lookups and not inlined.lookups
+    assert_same_rows(*[rows_of(one.score(requests, "p", "version")) for one in (joined, inlined)])

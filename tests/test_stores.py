@@ -111,7 +111,8 @@ def test_late_and_corrected_rows_restate_only_what_follows_them(spark, output):
     final.append((7, "b", 50, 3))
     at_once = account_history(transactions(spark, *final)).select(*table.read().columns)
     assert_same_rows(rows_of(table.read()), rows_of(at_once))
-    assert set(by_key(Table(spark, output).written(2), "row_id")) == {2, 3, 4, 6}
+    rewritten = Table(spark, output).written(2).select("row_id", "account_id", "time_s").collect()
+    assert sorted(rewritten) == [(2, "a", 30), (3, "a", 40), (3, "b", None), (4, "b", 20), (6, "a", 20)]
 
 
 @pytest.mark.parametrize(
