@@ -79,6 +79,8 @@ BOOSTING = Candidate(
     {
         "maxIter": 200,
         "maxDepth": 6,
+        # Spark's boosting has no penalty on leaf values, so tiny leaves would learn single frauds by heart.
+        "minInstancesPerNode": 20,
         "stepSize": 0.05,
         "subsamplingRate": 0.9,
         "featureSubsetStrategy": "0.9",

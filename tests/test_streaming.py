@@ -1,6 +1,8 @@
 """Streams give the same result however they are batched, stopped and resumed."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,6 +18,7 @@ from swipewatch.workspace import Workspace
 from tests.statements import STATEMENTS
 from tests.support import (
     MODEL_TABLES,
+    DataFolder,
     assert_matches_sql,
     assert_same_rows,
     at,
@@ -59,12 +62,9 @@ def run_until_stop(job, arguments, store, batch, after_writing):
         job(*arguments)
 
 
-def message(number, time, amount=10.0):
-    payload = {
-        "account_id": "a",
-        "timestamp": time if isinstance(time, str) else at(time).isoformat(),
-        "Amount": amount,
-    }
+def message(number, sent, amount=10.0):
+    stamp = sent if isinstance(sent, str) else at(sent).isoformat()
+    payload = {"account_id": "a", "timestamp": stamp, "Amount": amount}
     return {"message_id": number, "received_at": at(number), "payload": json.dumps(payload)}
 
 
@@ -191,7 +191,7 @@ def test_windows_of_any_era_are_published(spark, folder):
         "2024-01-01T00:00:00",
         "9999-01-01T00:00:00",
     ]
-    folder.add("transaction_messages", [message(number, time) for number, time in enumerate(times)])
+    folder.add("transaction_messages", [message(number, sent) for number, sent in enumerate(times)])
     job = windows.stream_account_window_features
     assert_matches_sql(job(spark, folder.path), folder.path, STATEMENTS[job])
 
@@ -221,3 +221,28 @@ def test_published_history_feeds_the_stream(spark, small_data, tmp_path):
     topic = str(tmp_path / "topic")
     published = ingestion.publish_transactions(spark, small_data, sink=topic)
     assert messages.stream_validate_messages(spark, small_data, feed=Feed(source=topic)).count() == published.count()
+
+
+def test_with_an_interval_a_job_keeps_running_and_takes_new_files(spark, folder, output):
+    features = Workspace(spark, folder.path, output).live_table("account_history/features")
+    folder.add("transaction_messages", [message(1, 0)])
+    later = DataFolder(Path(output, "later")).add("transaction_messages", [message(2, 60)])
+
+    def wait_for(batch_id):
+        deadline = time.monotonic() + 120
+        while not features.has(batch_id):
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(messages.stream_account_history, spark, folder.path, output, Feed(interval="1 second"))
+        try:
+            wait_for("account_history-0")
+            for file in Path(later.path).glob("*/*.parquet"):
+                Path(folder.path, file.parent.name, file.name).hardlink_to(file)
+            wait_for("account_history-1")
+        finally:
+            for running in spark.streams.active:
+                running.processAllAvailable()
+                running.stop()
+    assert dict(job.result().select("message_id", "time_delta_seconds").collect()) == {1: 0, 2: 60}
