@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -95,6 +96,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, master, show, save = (options.pop(key) for key in ("function", "master", "show", "save"))
     if "feed" in options:
         options["feed"] = _feed(options["feed"], **{name: options.pop(name) for name in vars(options["feed"])})
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = function(build_session(master), **options)
     if result is not None and save:
         result.write.parquet(save)

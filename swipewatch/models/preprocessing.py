@@ -76,6 +76,8 @@ class CategoricalFeature:
 
 @dataclass(frozen=True)
 class Preprocessing:
+    """The learned figures of all features. A vector holds the scaled numbers, then the indicators."""
+
     numeric: list[NumericFeature]
     categorical: list[CategoricalFeature]
 

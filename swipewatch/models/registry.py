@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,16 +19,20 @@ from swipewatch.operators.ordering import latest_rows
 from swipewatch.schemas import QUALITY_FIGURES, REGISTRATION_ORDER
 from swipewatch.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 # The registry's column for each quality figure.
 FIGURE_COLUMNS = dict(zip(QUALITY_FIGURES, ("precision_score", "recall_score", "f1_score", "roc_auc", "pr_auc")))
 MAX_COMPARED_VERSIONS = 1_000
 
 
 class NoActiveModel(LookupError):
-    pass
+    """A job needs the active model, but nothing has been registered."""
 
 
 class Registry:
+    """The registrations of a workspace's data folder, continued by those of its output folder."""
+
     def __init__(self, work: Workspace):
         self._work = work
 
@@ -97,6 +102,7 @@ class Registry:
             **{column: F.lit(description["figures"][name]).cast("double") for name, column in FIGURE_COLUMNS.items()},
         }
         self._work.log("model_registry").append(place.withColumns(fields), version)
+        logger.info("Registered model version %s", version)
 
     def _terms(self, versions: Sequence[str]) -> LogisticTerms:
         return LogisticTerms.read(self._work.read("model_terms"), versions)

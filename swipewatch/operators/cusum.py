@@ -9,7 +9,8 @@ slices, and
 3. all slices run in parallel from those seeds.
 
 Every sum goes through the same floating-point steps as in a single sequential pass, so the results are equal
-to the last bit, however the rows are sliced or batched.
+to the last bit, however the rows are sliced or batched. The price is one rare case: values that hover right at the
+slack for hundreds of rows never forget their start, so such a slice is not condensed and is walked in step 2.
 """
 
 from __future__ import annotations

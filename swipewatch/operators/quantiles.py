@@ -40,17 +40,17 @@ class _Bracket:
         """Balances the size of the sample against the number of values that it will leave inside."""
         return min((MARGIN_DEVIATIONS * self.inside) ** (2 / 3), SAMPLED_VALUES) / max(self.inside, 1)
 
-    def narrowed(self, survey: Row | None, level: float) -> _Bracket:
-        if survey is None or not survey.sampled:
-            return _Bracket(survey.inside if survey else 0, self.low, self.high)
-        place = ((survey.total - 1) * level - survey.below) / survey.inside
-        deviation = 0.5 * math.sqrt(1 / survey.sampled - 1 / survey.inside)
-        margin = MARGIN_DEVIATIONS * deviation + 1 / SKETCH_ACCURACY + 2 / survey.inside
+    def narrowed(self, probe: Row | None, level: float) -> _Bracket:
+        if probe is None or not probe.sampled:
+            return _Bracket(probe.inside if probe else 0, self.low, self.high)
+        place = ((probe.total - 1) * level - probe.below) / probe.inside
+        deviation = 0.5 * math.sqrt(1 / probe.sampled - 1 / probe.inside)
+        margin = MARGIN_DEVIATIONS * deviation + 1 / SKETCH_ACCURACY + 2 / probe.inside
         first, last = math.floor((place - margin) * GRID_STEPS), math.ceil((place + margin) * GRID_STEPS)
         return _Bracket(
-            inside=survey.inside * (last - first) / GRID_STEPS,
-            low=survey.grid[min(first, GRID_STEPS)] if first >= 0 else self.low,
-            high=survey.grid[max(last, 0)] if last <= GRID_STEPS else self.high,
+            inside=probe.inside * (last - first) / GRID_STEPS,
+            low=probe.grid[min(first, GRID_STEPS)] if first >= 0 else self.low,
+            high=probe.grid[max(last, 0)] if last <= GRID_STEPS else self.high,
         )
 
 
@@ -65,8 +65,8 @@ def exact_quantiles(df: DataFrame, series: Column, count: int, level: float = 0.
     for scan in itertools.count():
         sizes = [bracket.inside for bracket in brackets]
         if max(sizes) > BRACKET_VALUES or (scan == 0 and sum(sizes) > DIRECT_VALUES):
-            surveys = _survey(_with_bounds(values, brackets), seed=scan)
-            brackets = [bracket.narrowed(surveys.get(place), level) for place, bracket in enumerate(brackets)]
+            probes = _probe(_with_bounds(values, brackets), seed=scan)
+            brackets = [bracket.narrowed(probes.get(place), level) for place, bracket in enumerate(brackets)]
             continue
         found = _select(_with_bounds(values, brackets), level)
         missed = {place for place, quantile in found.items() if not math.isfinite(quantile)}
@@ -82,11 +82,11 @@ def _with_bounds(values: DataFrame, brackets: Sequence[_Bracket]) -> DataFrame:
     return values.withColumns({name: of_series(name) for name in ("low", "high", "sampled_share")})
 
 
-def _survey(values: DataFrame, seed: int) -> dict[int, Row]:
+def _probe(values: DataFrame, seed: int) -> dict[int, Row]:
     """Per series: how many values lie below and inside the bracket, and quantiles of a sample of those inside."""
     levels = constant([step / GRID_STEPS for step in range(GRID_STEPS + 1)], "array<double>")
     # Sampled values stay apart by their draw, and all others fall into three counters before the shuffle.
-    surveys = (
+    probes = (
         values.selectExpr("*", "IF(value <= low, -1, IF(value >= high, 1, 0)) AS side", f"rand({seed}) AS draw")
         .selectExpr("*", "side = 0 AND draw < sampled_share AS picked")
         .groupBy("series", "side", "picked", F.expr("IF(picked, value, 0) AS value"), F.expr("IF(picked, draw, 0)"))
@@ -100,7 +100,7 @@ def _survey(values: DataFrame, seed: int) -> dict[int, Row]:
             F.percentile_approx(F.expr("IF(picked, value, NULL)"), levels, SKETCH_ACCURACY).alias("grid"),
         )
     )
-    return {row.series: row for row in surveys.collect()}
+    return {row.series: row for row in probes.collect()}
 
 
 def _select(values: DataFrame, level: float) -> dict[int, float]:

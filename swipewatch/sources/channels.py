@@ -19,6 +19,8 @@ _PARTITION_BITS = 16
 
 @dataclass(frozen=True)
 class Folder:
+    """A folder of text files with one message per line."""
+
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -43,6 +45,8 @@ class Folder:
 
 @dataclass(frozen=True)
 class Topic:
+    """A Kafka topic. A new subscription begins at ``starting_offsets``."""
+
     servers: str
     name: str
     starting_offsets: str = "latest"

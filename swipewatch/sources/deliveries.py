@@ -20,7 +20,7 @@ def cut_into_deliveries(df: DataFrame, order_by: Sequence[str], count: int, fold
     """
     cuts = Journal(df.sparkSession, f"{folder}/cuts")
     if not cuts.has("cuts"):
-        cuts.commit({"points": Slices.of(df, order_by, count=count).points}, "cuts")
+        cuts.commit({"points": Slices.of(df, order_by, count=count).points if count > 1 else ()}, "cuts")
     key_type = df.select(*order_by).schema
     reached = [_at_or_after(order_by, constant(point, key_type)) for point in cuts.read()["points"]]
     return [df.where(start & ~end) for start, end in itertools.pairwise([F.lit(True), *reached, F.lit(False)])]

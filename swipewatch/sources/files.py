@@ -23,6 +23,8 @@ def file_name(value: object) -> str:
 
 
 class Files:
+    """Looks, reads and creates. Nothing here can overwrite or delete."""
+
     def __init__(self, spark: SparkSession):
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")

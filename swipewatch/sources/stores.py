@@ -9,6 +9,7 @@ one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -23,6 +24,8 @@ from swipewatch.session import prepare_session
 from swipewatch.sources.files import Files, escape_glob, file_name
 from swipewatch.sources.tables import as_schema, from_records
 
+logger = logging.getLogger(__name__)
+
 WriteId = int | str
 
 # Quoting as in RFC 4180. Null is an empty field and empty text a quoted one; outer spaces are kept.
@@ -101,7 +104,10 @@ class Table:
         return current
 
     def unused_folders(self) -> list[str]:
-        """Replaced and abandoned subfolders, which a retention job may expire once their readers are done."""
+        """Replaced and abandoned subfolders, whose data a retention job may expire once their readers are done.
+
+        It should leave the ``_SUCCESS`` markers for as long as a delivery could be sent again.
+        """
         current = set(self.folders())
         older = (folder for folder in self._files.matching(self.path, "[0-9]*@*") if folder < max(current, default=""))
         return [folder for folder in older if folder not in current]
@@ -142,12 +148,15 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, write_id: WriteId | None) -> DataFrame:
         write_id = uuid.uuid4().hex if write_id is None else write_id
         self.schema = self.schema or rows.schema
-        if not self.has(write_id):
-            options = {**_WRITE_OPTIONS[self.file_format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-            folder = f"{self.path}/{_next_number(self._files, self.path)}-{mode}@{file_name(write_id)}"
-            absent = set(self.schema.names).difference(rows.columns)
-            rows = rows.withColumns({name: F.lit(None).cast(self.schema[name].dataType) for name in absent})
-            rows.select(*self.schema.names).write.options(**options).save(folder, self.file_format)
+        if self.has(write_id):
+            logger.info("%s already holds %s", self.path, write_id)
+            return self.written(write_id)
+        options = {**_WRITE_OPTIONS[self.file_format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        folder = f"{self.path}/{_next_number(self._files, self.path)}-{mode}@{file_name(write_id)}"
+        absent = set(self.schema.names).difference(rows.columns)
+        rows = rows.withColumns({name: F.lit(None).cast(self.schema[name].dataType) for name in absent})
+        rows.select(*self.schema.names).write.options(**options).save(folder, self.file_format)
+        logger.info("Wrote %s", folder)
         return self.written(write_id)
 
     def _finished(self, name: str = "*") -> Iterator[str]:
