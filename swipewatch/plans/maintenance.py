@@ -1,7 +1,8 @@
 """Stored tables that grow delivery by delivery.
 
-These jobs load a whole table in several deliveries and can be stopped and resumed between or during them. To
-apply deliveries as they come in, use the tables of ``operators.upserts`` directly.
+These jobs load a table of the data folder in several deliveries, by ascending id. They can be stopped and resumed
+at any point, and a later run loads the rows with higher ids that have been added since. To apply deliveries of
+your own making, use the tables of ``operators.upserts`` directly.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from swipewatch.operators.history import HISTORY_FEATURES
 from swipewatch.operators.upserts import AccountHistoryTable, AccountProfileTable, LatestScoreTable
 from swipewatch.schemas import TABLES
 from swipewatch.sources.deliveries import cut_into_deliveries
+from swipewatch.sources.tables import read_table
 from swipewatch.workspace import Workspace
 
 # The storage time given to archived events that lack one, fixed so that a reload yields the same store.
@@ -26,25 +28,27 @@ def merge_account_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Keep a table of account history features current, restating the stored rows that a late transaction precedes."""
-    work = Workspace(spark, data_dir, output_dir)
-    stored = _load(AccountHistoryTable, work.path("account_history"), work.read("card_transactions"), deliveries)
-    return stored.select("row_id", "account_id", *HISTORY_FEATURES)
+    folder = Workspace(spark, data_dir, output_dir).path("account_history")
+    parts = cut_into_deliveries(read_table(spark, data_dir, "card_transactions"), ["row_id"], deliveries, folder)
+    return _apply_all(AccountHistoryTable(spark, folder), parts).select("row_id", "account_id", *HISTORY_FEATURES)
 
 
 def upsert_account_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Keep one history record per account, from which the features of its next transaction can be worked out."""
-    work = Workspace(spark, data_dir, output_dir)
-    return _load(AccountProfileTable, work.path("account_profiles"), work.read("card_transactions"), deliveries)
+    folder = Workspace(spark, data_dir, output_dir).path("account_profiles")
+    parts = cut_into_deliveries(read_table(spark, data_dir, "card_transactions"), ["row_id"], deliveries, folder)
+    return _apply_all(AccountProfileTable(spark, folder), parts)
 
 
 def upsert_latest_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Keep the current score of each transaction, from the append-only log of scored events."""
-    work = Workspace(spark, data_dir, output_dir)
-    return _load(LatestScoreTable, work.path("latest_scores"), work.read("scored_events"), deliveries)
+    folder = Workspace(spark, data_dir, output_dir).path("latest_scores")
+    parts = cut_into_deliveries(read_table(spark, data_dir, "scored_events"), ["log_id"], deliveries, folder)
+    return _apply_all(LatestScoreTable(spark, folder), parts)
 
 
 def append_event_store(
@@ -57,9 +61,10 @@ def append_event_store(
     """Archive scored events as JSON lines, stamping those without a storage time, and read the store back."""
     work = Workspace(spark, data_dir, output_dir)
     store = work.table("event_store", TABLES["scored_events"], "json")
-    events = work.read("scored_events").withColumn("stored_at", F.coalesce("stored_at", F.lit(run_time)))
+    events = read_table(spark, data_dir, "scored_events")
+    events = events.select(*without_nan(events)).withColumn("stored_at", F.coalesce("stored_at", F.lit(run_time)))
     for number, delivery in enumerate(cut_into_deliveries(events, ["log_id"], deliveries, store.path)):
-        store.append(delivery.select(*without_nan(events)), number)
+        store.append(delivery, number)
     return store.read().select(
         "log_id",
         F.to_date("event_timestamp").alias("event_date"),
@@ -74,9 +79,9 @@ def append_event_store(
     )
 
 
-def _load(table_type: type, folder: str, rows: DataFrame, deliveries: int) -> DataFrame:
-    """Apply the rows to the table in ``folder``, delivered in the order of their first column, the unique id."""
-    table = table_type(rows.sparkSession, folder)
-    for number, delivery in enumerate(cut_into_deliveries(rows, rows.columns[:1], deliveries, folder)):
+def _apply_all(
+    table: AccountHistoryTable | AccountProfileTable | LatestScoreTable, deliveries: list[DataFrame]
+) -> DataFrame:
+    for number, delivery in enumerate(deliveries):
         table.apply(delivery, number)
     return table.read()

@@ -3,32 +3,49 @@
 from __future__ import annotations
 
 import itertools
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.json_text import constant
+from swipewatch.functions.json_text import constant, json_object
+from swipewatch.operators.ordering import latest_rows
 from swipewatch.operators.slicing import Slices
+from swipewatch.session import concurrently
 from swipewatch.sources.stores import Journal
 
 
 def cut_into_deliveries(df: DataFrame, order_by: Sequence[str], count: int, folder: str) -> list[DataFrame]:
     """``count`` ranges of ``order_by`` that together hold every row; fewer if there are fewer rows.
 
-    The cuts are noted in ``folder``, so a load that resumes there sees the same deliveries again.
+    The cuts are noted in ``folder``, so a later run there gets the same deliveries again, followed by new ones if
+    the table has grown. New rows must come after the earlier ones in ``order_by``.
     """
-    cuts = Journal(df.sparkSession, f"{folder}/cuts")
-    if not cuts.has("cuts"):
-        cuts.commit({"points": Slices.of(df, order_by, count=count).points if count > 1 else ()}, "cuts")
-    key_type = df.select(*order_by).schema
-    reached = [_at_or_after(order_by, constant(point, key_type)) for point in cuts.read()["points"]]
-    return [df.where(start & ~end) for start, end in itertools.pairwise([F.lit(True), *reached, F.lit(False)])]
-
-
-def _at_or_after(order_by: Sequence[str], point: Column) -> Column:
-    """Spelled out column by column, because a comparison of structs is not pushed down to the files."""
-    name, *rest = order_by
-    if not rest:
-        return F.col(name) >= point[name]
-    return (F.col(name) > point[name]) | ((F.col(name) == point[name]) & _at_or_after(rest, point))
+    journal = Journal(df.sparkSession, f"{folder}/cuts")
+    ends = journal.read().get("ends", [])
+    uncut = df.where(_beyond(df, order_by, **ends[-1])) if ends else df
+    slices, last = concurrently(
+        df.sparkSession,
+        lambda: Slices.of(uncut, order_by, count=count),
+        latest_rows(uncut, order_by, 1).select(json_object(*order_by)).first,
+    )
+    if last:
+        ends += [{"point": point, "included": False} for point in slices.points]
+        ends.append({"point": json.loads(last[0]), "included": True})
+        journal.commit({"ends": ends}, len(ends))
+    passed = [F.lit(True), *(_beyond(df, order_by, **end) for end in ends)]
+    return [df.where(start & ~end) for start, end in itertools.pairwise(passed)]
+
+
+def _beyond(df: DataFrame, order_by: Sequence[str], point: dict, included: bool) -> Column:
+    """Whether a row lies past a delivery that ends at ``point``.
+
+    This is spelled out column by column, because a comparison of structs is not pushed down to the files.
+    """
+    key = constant(point, df.select(*order_by).schema)
+    *leading, final = order_by
+    beyond = F.col(final) > key[final] if included else F.col(final) >= key[final]
+    for name in reversed(leading):
+        beyond = (F.col(name) > key[name]) | ((F.col(name) == key[name]) & beyond)
+    return beyond

@@ -14,7 +14,7 @@ from swipewatch.schemas import ALERT_ORDER, MESSAGE_ORDER, REQUEST_ORDER, TABLES
 from swipewatch.session import default_settings
 from swipewatch.sources.channels import channel
 from swipewatch.sources.deliveries import cut_into_deliveries
-from swipewatch.sources.stores import Table
+from swipewatch.sources.stores import Journal, Table
 from swipewatch.sources.tables import read_table, stream_table
 from swipewatch.workspace import Workspace
 
@@ -61,6 +61,7 @@ class Feed:
         Spark cannot prune a micro-batch once it is handed over, so a job that needs few ``columns`` names them here.
         """
         order_by = ARRIVAL_ORDER[table]
+        _require_unchanged(work, job, "feed", "replay" if self.batches > 1 else "direct")
         if self.batches > 1:
             self.replay(work, job, read_table(work.spark, work.data_dir, table).select(*columns), order_by, writer)
             return
@@ -77,14 +78,16 @@ class Feed:
         """Land the rows range by range in a folder that the job streams. A batch is as many files as it needs."""
         landing = Table(work.spark, work.live_path(f"{job}/landing"), rows.schema)
         for number, delivery in enumerate(cut_into_deliveries(rows, order_by, self.batches, landing.path)):
-            landing.append(delivery, number)
-            self._drain(work, job, writer(landing.stream()))
+            if not landing.has(number + 1):
+                landing.append(delivery, number)
+                self._drain(work, job, writer(landing.stream()))
 
     def _drain(self, work: Workspace, job: str, writer: DataStreamWriter) -> None:
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         with default_settings(work.spark, _STATE_SETTINGS):
             query = writer.start(checkpointLocation=self.checkpoint or work.live_path(f"{job}/checkpoint"))
         try:
+            _require_unchanged(work, job, "checkpoint", query.id)
             query.awaitTermination()
         finally:
             query.stop()
@@ -93,3 +96,11 @@ class Feed:
 def per_batch(job: str, process: Callable[[DataFrame, str], object]) -> Writer:
     """Hand each micro-batch to ``process``, with an id that is the same when the batch is repeated after a stop."""
     return lambda stream: stream.writeStream.foreachBatch(lambda batch, number: process(batch, f"{job}-{number}"))
+
+
+def _require_unchanged(work: Workspace, job: str, name: str, value: str) -> None:
+    """Under a new checkpoint new batches would pass for stored ones, and under another feed old rows for new ones."""
+    first_start = Journal(work.spark, work.live_path(f"{job}/first_start"))
+    first_start.commit({name: value}, name)
+    if first_start.read(name)[name] != value:
+        raise ValueError(f"This stream was started with another {name}. Use that, a new output folder, or reset_state.")

@@ -11,6 +11,8 @@ from swipewatch.operators.messages import account_activity
 from swipewatch.operators.windows import WINDOW_SCHEMA, streaming_account_windows
 from swipewatch.schemas import SCHEMA_VERSION
 from swipewatch.sources.channels import channel
+from swipewatch.sources.files import Files
+from swipewatch.sources.tables import from_records
 from swipewatch.streaming.feeds import Feed
 from swipewatch.workspace import Workspace
 
@@ -48,4 +50,6 @@ def stream_windows_with_late_messages(
         return windows.writeStream.format("parquet").option("path", folder)
 
     feed.run(work, job, "transaction_messages", writer)
+    if not Files(spark).exists(folder):
+        return from_records(spark, [], WINDOW_SCHEMA)
     return spark.read.schema(WINDOW_SCHEMA).parquet(folder)

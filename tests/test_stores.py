@@ -1,6 +1,7 @@
 """Stored tables survive repeats and stops."""
 
 import json
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,9 @@ from swipewatch.schemas import TABLES
 from swipewatch.session import materialize, shared_dir
 from swipewatch.sources.stores import Journal, KeyedTable, Table
 from swipewatch.sources.tables import from_records, read_table
-from tests.support import NAN, assert_same_rows, at, by_key, rows_of
+from swipewatch.streaming import views
+from tests.statements import STATEMENTS
+from tests.support import NAN, assert_matches_sql, assert_same_rows, at, by_key, rows_of, stored_rows
 
 PAIRS = "key string, value int"
 
@@ -146,3 +149,18 @@ def test_the_event_store_holds_one_full_json_line_per_event_after_a_retry(spark,
     lines = [line for file in Path(output).rglob("part-*.json") for line in file.read_bytes().splitlines()]
     assert [list(json.loads(line)) for line in lines] == [events.columns] * events.count()
     assert stored.where(F.col("stored_at").isNull()).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "order_by"),
+    [
+        (maintenance.upsert_account_profiles, "card_transactions", ["row_id"]),
+        (maintenance.append_event_store, "scored_events", ["log_id"]),
+        (views.stream_retrain_requests, "drift_alert_log", ["raised_at", "alert_id"]),
+    ],
+)
+def test_a_later_run_takes_the_rows_added_since(spark, odd_data, folder, output, job, table, order_by):
+    rows = sorted(stored_rows(odd_data, table), key=itemgetter(*order_by))
+    for added in ([], rows[:60], [], rows[60:]):
+        folder.add(table, added)
+        assert_matches_sql(job(spark, folder.path, output), folder.path, STATEMENTS[job])

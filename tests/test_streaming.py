@@ -196,7 +196,7 @@ def test_windows_of_any_era_are_published(spark, folder):
     assert_matches_sql(job(spark, folder.path), folder.path, STATEMENTS[job])
 
 
-@pytest.mark.parametrize("tables", ["data", "odd_data"])
+@pytest.mark.parametrize("tables", ["data", "odd_data", "empty_data"])
 def test_a_running_stream_leaves_out_only_late_messages(spark, request, tables):
     tables = request.getfixturevalue(tables)
     bounds = f"""
@@ -246,3 +246,11 @@ def test_with_an_interval_a_job_keeps_running_and_takes_new_files(spark, folder,
                 running.processAllAvailable()
                 running.stop()
     assert dict(job.result().select("message_id", "time_delta_seconds").collect()) == {1: 0, 2: 60}
+
+
+def test_resuming_with_another_feed_or_checkpoint_is_an_error(spark, small_data, tmp_path, output):
+    views.stream_running_counters(spark, small_data, output, Feed(checkpoint=str(tmp_path / "first")))
+    with pytest.raises(ValueError, match="another feed"):
+        views.stream_running_counters(spark, small_data, output, Feed(batches=2))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        views.stream_running_counters(spark, small_data, output, Feed(checkpoint=str(tmp_path / "second")))
