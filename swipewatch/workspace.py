@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +41,8 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir
         self.output_dir = output_dir.rstrip("/") if output_dir else scratch_folder(spark)
+        self._resets = Journal(spark, self.path("live/resets"))
+        self._generation = self._resets.read().get("generation", 0)
 
     def path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
@@ -88,7 +89,7 @@ class Workspace:
 
     def live_path(self, name: str) -> str:
         """A place in the *live state*: events, alerts, decisions, counters and everything that streams keep."""
-        return self.path(f"live/{self._generations.read().get('generation', 0)}/{name}")
+        return self.path(f"live/{self._generation}/{name}")
 
     def live_table(self, name: str, schema: str | None = None) -> Table:
         return Table(self.spark, self.live_path(name), schema)
@@ -98,12 +99,9 @@ class Workspace:
         return self.live_path(f"account_drift_states/{file_name(version)}")
 
     def clear_live_state(self) -> None:
-        """Begin a new, empty live state. Models, the run log and the earlier state's files stay."""
-        self._generations.commit({"generation": self._generations.read().get("generation", 0) + 1}, uuid.uuid4().hex)
-
-    @cached_property
-    def _generations(self) -> Journal:
-        return Journal(self.spark, self.path("live/generations"))
+        """Begin a new, empty live state. Jobs that are running keep the earlier one, whose files stay."""
+        self._generation += 1
+        self._resets.commit({"generation": self._generation}, self._generation)
 
 
 class CurrentMetrics:
