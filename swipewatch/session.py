@@ -41,8 +41,8 @@ def prepare_session(spark: SparkSession) -> None:
     Stored timestamps carry no zone and mean UTC, and so do all days and hours in the results.
 
     Whole-stage code over a transaction's forty or fifty columns is one method so large that the JVM compiles it
-    late or never. Such rows are twice as fast in per-operator code, so that is the default; all narrower stages,
-    up to a scan of every numeric feature, stay fused.
+    late or, with a model's formula in it, never. By default such rows therefore get per-operator code; all
+    narrower stages, up to a scan of every numeric feature, stay fused.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     if spark.conf.get("spark.sql.codegen.maxFields", None) is None:
