@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from swipewatch.functions.numeric import quoted
 from swipewatch.session import materialize
@@ -32,6 +33,19 @@ def key_hash_in(columns: Sequence[str], hashes: Sequence[int]) -> Column:
     return F.expr(f"xxhash64({names}) IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a materialized table is within the broadcast limit, by the measured size of its rows."""
+    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    size = stored.agg(F.sum(F.lit(_bytes_of(F.struct("*"), stored.schema)))).first()[0]
+    return (size or 0) <= limit
+
+
+def join_side(table: DataFrame) -> DataFrame:
+    """``table``, computed once and marked for a broadcast if its measured size allows, else for a shuffled join."""
+    stored = materialize(table)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+
+
 class Lookup:
     """A table with one row or a few per key, computed once and measured, ready to be joined to many rows.
 
@@ -42,9 +56,7 @@ class Lookup:
     def __init__(self, table: DataFrame, on: Sequence[str]):
         self.table = materialize(table)
         self.on = list(on)
-        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        self.is_small = (size or 0) <= limit
+        self.is_small = fits_broadcast(self.table)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the lookup's other columns, which are null where it lacks the key."""
@@ -62,3 +74,15 @@ def _left_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFra
     aliases = {name: f"_lookup_{name}" for name in on}
     matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
+    """About how many bytes a value takes in a row: a plain number where that is the same for every value."""
+    if isinstance(kind, StructType):
+        return 8 + sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, (StringType, BinaryType)):
+        return 16 + F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _bytes_of(item, kind.elementType))
+        return 24 + F.coalesce(items, F.lit(0))
+    return 8
