@@ -84,9 +84,12 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where its rows outlive any executor."""
+    """Compute ``df`` once into the shared folder, where its rows outlive any executor.
+
+    The columns get new identities, so that the result can be joined to the frames that it was made from.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint()
+    return df.toDF(*df.columns).checkpoint()
 
 
 def spread(df: DataFrame) -> DataFrame:
