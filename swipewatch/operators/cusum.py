@@ -9,14 +9,15 @@ slices, and
 3. all slices run in parallel from those seeds.
 
 Every sum goes through the same floating-point steps as in a single sequential pass, so the results are equal
-to the last bit, however the rows are sliced or batched. The price is one rare case: values that hover right at the
-slack for hundreds of rows never forget their start, so such a slice is not condensed and is walked in step 2.
+to the last bit, however the rows are sliced or batched. Values that hover right at the slack for thousands of rows
+never forget their start. Such slices keep their values and pass on only an entry and an exit level; steps 1 and 2
+are repeated for them, from guessed entries, until every entry is the exit before it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark import cloudpickle
@@ -30,6 +31,7 @@ from swipewatch.functions.numeric import null_if_missing, rounded
 from swipewatch.operators import cusum_batches
 from swipewatch.operators.slicing import SLICE, Slices
 from swipewatch.schemas import TRACKED_FEATURES
+from swipewatch.session import materialize
 
 cloudpickle.register_pickle_by_value(cusum_batches)
 
@@ -47,10 +49,10 @@ _DETECTOR_TYPE = (
     "threshold_multiplier: double, slack_multiplier: double>"
 )
 # Seeds are flat columns, because Arrow is very slow to write long runs of null arrays.
-_SEEDS = "_key string, _slice int, _seeded int, _upper double, _lower double"
+_SEEDS = "_key string, _slice int, _seeded int, _upper double, _lower double, _untried boolean"
 _DIGESTS = (
     "_key string, _slice int, detector int, seeded array<double>, "
-    "sides array<struct<head: array<double>, exits: array<double>>>"
+    "sides array<struct<head: array<double>, exits: array<double>, trial: array<double>>>"
 )
 _FIGURES = "detector int, observations bigint, observed_value double, upper double, lower double"
 
@@ -96,6 +98,7 @@ def scan(
     opening: DataFrame | None = None,
     keep: Sequence[str] = (),
     every_value: bool = False,
+    hold: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Run the detectors over all rows in order, or separately per non-null text ``key``. Missing values are skipped.
 
@@ -104,7 +107,8 @@ def scan(
     ``observed_value``, ``direction`` and ``cusum_value`` (null unless it is an alert), ``positive_sum`` and
     ``negative_sum`` after any reset, and ``observations``, the values taken in since the step before.
 
-    ``opening`` continues from the ``final_states`` of an earlier scan with the same detectors.
+    ``opening`` continues from the ``final_states`` of an earlier scan with the same detectors. ``hold`` keeps the
+    digests until the steps are computed; a micro-batch passes that of ``session.holding``.
     """
     inputs = {name: f"_value_{number}" for number, name in enumerate(sorted({one.column for one in detectors}))}
     settings = [(inputs[one.column], one.mean, one.slack, one.threshold) for one in detectors]
@@ -123,7 +127,7 @@ def scan(
         rows = rows.unionByName(_as_seeds(opening.withColumn("_key", key_column), detectors), allowMissingColumns=True)
     rows = slices.assign(rows)
     if slices.count > 1:
-        rows = rows.unionByName(_slice_seeds(rows, slices, settings), allowMissingColumns=True)
+        rows = rows.unionByName(_slice_seeds(rows, slices, settings, hold), allowMissingColumns=True)
 
     kept = ["_key", *order_by, *keep]
     steps = (
@@ -180,18 +184,35 @@ def _as_seeds(states: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     return states.select("_key", F.explode(watching).alias("_seeded"), *levels)
 
 
-def _slice_seeds(rows: DataFrame, slices: Slices, settings: Sequence[cusum_batches.Settings]) -> DataFrame:
+def _slice_seeds(
+    rows: DataFrame, slices: Slices, settings: Sequence[cusum_batches.Settings], hold: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The sums with which each detector enters each slice, for the keys that span slices."""
     digest_schema, seed_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_DIGESTS, _SEEDS))
     order_by = slices.order_by
-    return (
-        slices.distribute(rows.where(slices.may_span()))
-        .groupBy(SLICE, "_key")
-        .applyInArrow(lambda table: cusum_batches.digest_slice(table, settings, order_by, digest_schema), _DIGESTS)
-        .repartition("_key", "detector")
-        .sortWithinPartitions("_key", "detector", SLICE)
-        .mapInArrow(lambda batches: cusum_batches.chain_digests(batches, settings, seed_schema), _SEEDS)
-    )
+
+    def digested(some: DataFrame) -> DataFrame:
+        return (
+            slices.distribute(some)
+            .groupBy(SLICE, "_key")
+            .applyInArrow(lambda table: cusum_batches.digest_slice(table, settings, order_by, digest_schema), _DIGESTS)
+        )
+
+    def chained(digests: DataFrame) -> DataFrame:
+        in_order = digests.repartition("_key", "detector").sortWithinPartitions("_key", "detector", SLICE)
+        return in_order.mapInArrow(lambda batches: cusum_batches.chain_digests(batches, settings, seed_schema), _SEEDS)
+
+    spanning = rows.where(slices.may_span()).withColumn("_untried", F.lit(None).cast("boolean"))
+    digests = hold(digested(spanning))
+    if not digests.where(F.size(F.flatten("sides.trial")) > 0).count():
+        return chained(digests).drop("_untried")
+    while True:
+        seeds = materialize(chained(digests))
+        untried = [number for (number,) in seeds.where("_untried").select(SLICE).distinct().collect()]
+        if not untried:
+            return seeds.drop("_untried")
+        again = F.col(SLICE).isin(untried)
+        digests = materialize(digests.where(~again).unionByName(digested(spanning.unionByName(seeds).where(again))))
 
 
 def _describe(steps: DataFrame, detectors: Sequence[Detector]) -> DataFrame:

@@ -17,7 +17,9 @@ import pyarrow.compute as pc
 Settings = tuple[str, float, float, float]
 
 SIGNS = (1.0, -1.0)
-MAX_HEAD = 512
+MAX_HEAD = 2048
+_STRETCH = 512
+_FEW_LEVELS = 48
 _CONTINUE = -1.0
 
 
@@ -42,28 +44,48 @@ def peaks(deviations: list[float], restarts: list[float], slack: float, threshol
     return np.maximum(reached, 0.0)
 
 
-def digest(deviations: np.ndarray, slack: float, threshold: float) -> dict:
-    """What is needed to tell a slice's last level from its first, without knowing the first.
+def advance_all(levels: np.ndarray, deviations: list[float], slack: float, threshold: float) -> np.ndarray:
+    """``advance`` for many levels. Equal ones are walked once, and many different ones as one vector."""
+    distinct, places = np.unique(levels, return_inverse=True)
+    if len(distinct) <= _FEW_LEVELS:
+        return np.array([advance(level, deviations, slack, threshold) for level in distinct.tolist()])[places]
+    for deviation in deviations:
+        _step(distinct, deviation, slack, threshold)
+    return distinct[places]
+
+
+def digest(deviations: np.ndarray, slack: float, threshold: float, entry: float = 0.0) -> dict:
+    """A summary of bounded size that tells a slice's last level from its first.
 
     Once the running sum has spanned more than the threshold, every possible level has been zeroed. The values
     up to there are the ``head``, usually about ten, and ``exits[i]`` is the last level given a zero after
-    ``head[i]``. A slice that hovers at the slack for too long has no such point and is its own head.
+    ``head[i]``. A short slice without such a point is its own head. A long one that hovers at the slack gives a
+    ``trial`` instead: the ``entry`` level, the exit that follows from it, and 0 if the exit seems not to depend on
+    the entry, else 1.
     """
     walk = np.concatenate([[0.0], np.cumsum(deviations[:MAX_HEAD] - slack)])
     spanned = np.maximum.accumulate(walk) - np.minimum.accumulate(walk) > threshold + 1e-9 * (threshold + slack)
-    if not spanned.any():
-        return {"head": deviations.tolist(), "exits": []}
-    head = deviations[: spanned.argmax()].tolist()
-    exits = [advance(0.0, head[place + 1 :], slack, threshold) for place in range(len(head))]
-    for start in range(len(head), len(deviations), MAX_HEAD):
-        stretch = deviations[start : start + MAX_HEAD].tolist()
-        moved = {level: advance(level, stretch, slack, threshold) for level in set(exits)}
-        exits = [moved[level] for level in exits]
-    return {"head": head, "exits": exits}
-
-
-def cross(level: float, head: list[float], exits: list[float], slack: float, threshold: float) -> float:
-    """The level after a digested slice that is entered at ``level``."""
+    if spanned.any():
+        head, exits = deviations[: spanned.argmax()].tolist(), np.zeros(spanned.argmax())
+        for place, deviation in enumerate(head):
+            _step(exits[:place], deviation, slack, threshold)
+        for start in range(len(head), len(deviations), _STRETCH):
+            exits = advance_all(exits, deviations[start : start + _STRETCH].tolist(), slack, threshold)
+        return {"head": head, "exits": exits.tolist(), "trial": []}
+    if len(deviations) <= MAX_HEAD:
+        return {"head": deviations.tolist(), "exits": [], "trial": []}
+    tried, other = advance_all(np.array([entry, threshold / 2]), deviations.tolist(), slack, threshold).tolist()
+    return {"head": [], "exits": [], "trial": [entry, tried, float(tried != other)]}
+
+
+def cross(
+    level: float, head: list[float], exits: list[float], trial: list[float], slack: float, threshold: float
+) -> float:
+    """The level after a digested slice that is entered at ``level``; a guess if its trial began at another level."""
+    if trial:
+        entry, exit_level, slope = trial
+        guess = level if slope and entry == exit_level else exit_level + slope * (level - entry)
+        return guess if 0.0 <= guess <= threshold else guess % threshold
     if not exits:
         return advance(level, head, slack, threshold)
     for deviation, exit_level in zip(head, exits):
@@ -74,23 +96,29 @@ def cross(level: float, head: list[float], exits: list[float], slack: float, thr
 
 
 def digest_slice(rows: pa.Table, detectors: Sequence[Settings], order_by: Sequence[str], schema: pa.Schema) -> pa.Table:
-    """One digest row per detector for the rows of one key in one slice."""
+    """One digest row per detector for the rows of one key in one slice. Chained seeds only say what to try."""
     rows = rows.sort_by([(name, "ascending") for name in order_by])
-    seeded, levels = _seeds(rows)
-    seeds = dict(zip(seeded.tolist(), levels.tolist()))
+    given, to_try = (
+        dict(zip(*(column.tolist() for column in _seeds(some))))
+        for some in (rows.filter(pc.and_(rows["_seeded"].is_valid(), rows["_untried"].is_null())), rows)
+    )
     place = {"_key": rows["_key"][0].as_py(), "_slice": rows["_slice"][0].as_py()}
     digests = []
     for number, (column, mean, slack, threshold) in enumerate(detectors):
         deviations = rows[column].drop_null().to_numpy() - mean
-        sides = [digest(sign * deviations, slack, threshold) for sign in SIGNS]
-        digests.append({**place, "detector": number, "seeded": seeds.get(number), "sides": sides})
+        entries = zip(SIGNS, to_try.get(number, (0.0, 0.0)))
+        sides = [digest(sign * deviations, slack, threshold, entry) for sign, entry in entries]
+        digests.append({**place, "detector": number, "seeded": given.get(number), "sides": sides})
     return pa.Table.from_pylist(digests, schema)
 
 
 def chain_digests(
     batches: Iterable[pa.RecordBatch], detectors: Sequence[Settings], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """From digests sorted by key, detector and slice: a seed for every slice that lacks one."""
+    """From digests sorted by key, detector and slice: a seed for every slice that lacks one.
+
+    A seed is *untried* if its slice has a trial that began at another level. The seeds after it are then guesses.
+    """
     current, levels = None, [0.0, 0.0]
     for batch in batches:
         seeds = []
@@ -98,11 +126,12 @@ def chain_digests(
             key, number = row["_key"], row["detector"]
             if (key, number) != current:
                 current, levels = (key, number), [0.0, 0.0]
+            entered = list(zip(row["seeded"] or levels, row["sides"]))
             if row["seeded"] is None:
-                seeds.append(dict(zip(schema.names, (key, row["_slice"], number, *levels), strict=True)))
+                untried = any(side["trial"][0] != level for level, side in entered if side["trial"])
+                seeds.append(dict(zip(schema.names, (key, row["_slice"], number, *levels, untried), strict=True)))
             slack, threshold = detectors[number][2:]
-            entered = zip(row["seeded"] or levels, row["sides"])
-            levels = [cross(level, side["head"], side["exits"], slack, threshold) for level, side in entered]
+            levels = [cross(level, **side, slack=slack, threshold=threshold) for level, side in entered]
         yield pa.RecordBatch.from_pylist(seeds, schema)
 
 
@@ -142,6 +171,12 @@ def scan_runs(
         last_key, carried = keys[-1].as_py(), levels[-1]
 
 
+def _step(levels: np.ndarray, deviation: float, slack: float, threshold: float) -> None:
+    levels += deviation
+    levels -= slack
+    levels[(levels < 0.0) | (levels > threshold)] = 0.0
+
+
 def _seeds(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The detector numbers and the pairs of levels in the seed rows."""
     seeded, upper, lower = (rows[name].drop_null().to_numpy() for name in ("_seeded", "_upper", "_lower"))

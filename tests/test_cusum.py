@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from swipewatch.operators import cusum, cusum_batches
 from swipewatch.operators.cusum import Detector
+from swipewatch.operators.slicing import SLICE_ROWS_SETTING
 from swipewatch.plans import drift
 from swipewatch.session import default_settings
 from swipewatch.sources.tables import from_records
@@ -86,6 +87,23 @@ def test_a_digest_tells_the_last_level_from_any_first_one(deviations, level):
     assert cusum_batches.cross(level, **digest, slack=0.5, threshold=5.0) == expected
 
 
+def test_stuck_features_equal_a_sequential_pass(spark):
+    draw = random.Random(1)
+    stuck = {str(level): [level] * 9_000 for level in (0.5, 0.5003, 0.505, 0.52, -0.5)}
+    stuck["trembling, then alive"] = [draw.gauss(0.5, 0.001 if number < 6_000 else 1) for number in range(9_000)]
+    values = [(key, x) for key, series in stuck.items() for x in (series[0] * 4.7, *series)]
+    records = [{"key": key, "id": number, "x": x} for number, (key, x) in enumerate(values)]
+    with default_settings(spark, {SLICE_ROWS_SETTING: "2800"}):
+        steps = cusum.scan(from_records(spark, records, SCHEMA), [UNIT], ["id"], "key", every_value=True)
+    assert as_steps(steps) == sequential(records, UNIT)
+
+
+@pytest.mark.parametrize("level", [0.5, 0.50001, 0.505, 0.52])
+def test_no_digest_grows_with_its_slice(level):
+    short, long = (cusum_batches.digest(np.full(size, level), 0.5, 5.0) for size in (5_000, 50_000))
+    assert list(map(len, short.values())) == list(map(len, long.values()))
+
+
 def test_missing_and_zero_deviations_get_usable_defaults():
     baselines = {
         "amount": (1.0, NAN),
