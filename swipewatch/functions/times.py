@@ -26,9 +26,13 @@ def history_time(seconds: Column | str) -> Column:
 def parse_timestamp(text: Column) -> Column:
     """A real date and time with optional fraction and zone, else null.
 
-    Spark's own cast also accepts bare dates, years and words such as ``now``; the pattern rules those out.
+    Spark's own cast also accepts bare dates, years and words such as ``now``; the pattern rules those out. It refuses
+    offsets beyond 18 hours, so those are taken off by hand.
     """
-    return F.when(text.rlike(_READABLE_TIMESTAMP), text.try_cast("timestamp"))
+    sign = F.when(F.substring(text, -6, 1) == "+", 1).when(F.substring(text, -6, 1) == "-", -1)
+    minutes = sign * (F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int"))
+    by_hand = F.timestamp_add("MINUTE", -minutes, F.left(text, F.length(text) - 6).try_cast("timestamp"))
+    return F.when(text.rlike(_READABLE_TIMESTAMP), F.coalesce(text.try_cast("timestamp"), by_hand))
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:

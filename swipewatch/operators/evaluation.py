@@ -175,26 +175,15 @@ def gate_challengers(scores: DataFrame) -> DataFrame:
     """Compare each challenger's average precision with the incumbent's on the transactions that both scored."""
     scores = materialize(scores)
     is_incumbent = F.col("candidate") == INCUMBENT
-    scorers = Lookup(
-        scores.groupBy("transaction_id").agg(F.collect_set("candidate").alias("scorers")), ["transaction_id"]
-    )
-    comparable = F.lit(True) if scores.where(is_incumbent).isEmpty() else F.array_contains("scorers", INCUMBENT)
-    challengers = F.array_remove("scorers", INCUMBENT)
-
-    compared = (
-        scorers.table.withColumn("candidate", F.explode(challengers))
-        .groupBy("candidate")
-        .agg(F.count_if(comparable).alias("compared_transactions"))
-    )
+    defended, entered = scores.where(is_incumbent).drop("candidate"), scores.where(~is_incumbent)
+    contested = entered if defended.isEmpty() else entered.join(defended, "transaction_id", "left_semi")
+    shared = contested.select("candidate", "transaction_id").distinct()
+    counts = shared.groupBy("candidate").agg(F.count("*").alias("compared_transactions"))
+    compared = entered.select("candidate").distinct().join(counts, "candidate", "left")
     contests = (
-        scorers.attach(scores)
-        .where(comparable)
-        .select(
-            is_incumbent.alias("defending"),
-            "probability",
-            LABEL,
-            F.explode(F.when(is_incumbent, challengers).otherwise(F.array("candidate"))).alias("contest"),
-        )
+        contested.withColumn("defending", F.lit(False))
+        .unionByName(defended.join(shared, "transaction_id").withColumn("defending", F.lit(True)))
+        .withColumnRenamed("candidate", "contest")
     )
     metrics = (
         published_quality(contests, ["contest", "defending"])
