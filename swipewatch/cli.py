@@ -27,6 +27,7 @@ from swipewatch.plans import (
     training,
 )
 from swipewatch.session import build_session
+from swipewatch.sources.stores import Table
 from swipewatch.streaming import messages, monitor, views, windows
 from swipewatch.streaming import scoring as stream_scoring
 from swipewatch.streaming.feeds import Feed
@@ -71,6 +72,11 @@ def show_metrics(spark: SparkSession, output_dir: str) -> None:
     print(json.dumps(Workspace(spark, output_dir, output_dir).metrics.read(), indent=2))
 
 
+def show_folders(spark: SparkSession, table: str) -> None:
+    """Print the folders that hold a stored table's current rows as plain files, for other tools to read."""
+    print(*Table(spark, table).folders(), sep="\n")
+
+
 def reset_state(spark: SparkSession, output_dir: str) -> None:
     """Start an output folder's events, alerts, counters and streams anew. Models stay, and no file is deleted."""
     Workspace(spark, output_dir, output_dir).clear_live_state()
@@ -82,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     parser.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder instead")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for function in (*jobs().values(), show_metrics, reset_state):
+    for function in (*jobs().values(), show_metrics, show_folders, reset_state):
         text = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(function.__name__, help=text.splitlines()[0], description=text)
         command.set_defaults(function=function)
@@ -114,10 +120,11 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument("--interval", help="keep running, and look for input this often, such as '10 seconds'")
         command.add_argument("--batches", type=int, help="replay the table in arrival order in this many batches")
         command.add_argument("--checkpoint", help="note the stream's progress here instead of in the output folder")
+        command.add_argument("--batch-limit", type=int, help="the most files, or messages of a topic, in one batch")
     else:
         settings = _OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
         command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **settings)
 
 
-def _feed(usual: Feed, source: str | None, interval: str | None, batches: int | None, checkpoint: str | None) -> Feed:
-    return Feed(source, interval, batches or (1 if source or interval else usual.batches), checkpoint)
+def _feed(usual: Feed, batches: int | None, checkpoint: str | None, **direct: str | int | None) -> Feed:
+    return Feed(batches=batches or (None if any(direct.values()) else usual.batches), checkpoint=checkpoint, **direct)

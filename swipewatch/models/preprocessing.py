@@ -82,10 +82,16 @@ class Preprocessing:
     categorical: list[CategoricalFeature]
 
     @classmethod
-    def fit(cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = CATEGORIES) -> Preprocessing:
+    def fit(
+        cls,
+        rows: DataFrame,
+        numeric: Sequence[str],
+        categorical: Sequence[str] = CATEGORIES,
+        row_count: int | None = None,
+    ) -> Preprocessing:
         medians, moments, counts = concurrently(
             rows.sparkSession,
-            lambda: exact_quantiles(rows, number_array(numeric), len(numeric)),
+            lambda: exact_quantiles(rows, number_array(numeric), len(numeric), row_count=row_count),
             lambda: _moments(rows, numeric),
             lambda: _value_counts(rows, categorical),
         )

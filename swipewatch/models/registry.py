@@ -3,27 +3,33 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.numeric import null_if_missing
 from swipewatch.models.base import Model, ModelCard
-from swipewatch.models.linear import LogisticTerms, StoredModel
+from swipewatch.models.linear import LogisticTerms, StoredModel, Term
 from swipewatch.models.trained import TrainedModel, read_description
-from swipewatch.operators.bounded import collect_at_most
 from swipewatch.operators.cusum import Detector, detectors_for
 from swipewatch.operators.drift import collect_baselines
 from swipewatch.operators.ordering import latest_rows
-from swipewatch.schemas import QUALITY_FIGURES, REGISTRATION_ORDER
+from swipewatch.schemas import QUALITY_FIGURES, REGISTRATION_ORDER, TABLES
+from swipewatch.session import materialize
+from swipewatch.sources.stores import WriteId
+from swipewatch.sources.tables import from_records
 from swipewatch.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 # The registry's column for each quality figure.
 FIGURE_COLUMNS = dict(zip(QUALITY_FIGURES, ("precision_score", "recall_score", "f1_score", "roc_auc", "pr_auc")))
-MAX_COMPARED_VERSIONS = 1_000
+# How many versions are scored in one pass over the rows. A tree model counts as several.
+VERSIONS_PER_PASS = 128
+TREE_MODEL_SIZE = 16
 
 
 class NoActiveModel(LookupError):
@@ -31,14 +37,19 @@ class NoActiveModel(LookupError):
 
 
 class Registry:
-    """The registrations of a workspace's data folder, continued by those of its output folder."""
+    """The registrations of a workspace's data folder, continued by those of its output folder.
 
-    def __init__(self, work: Workspace):
+    A registry with a table of its ``own`` in the output folder neither sees nor changes those.
+    """
+
+    def __init__(self, work: Workspace, own: str | None = None):
         self._work = work
+        self._log = work.table(own, TABLES["model_registry"]) if own else work.log("model_registry")
+        self._registrations = self._log.read if own else lambda: work.read("model_registry")
 
     def active(self) -> ModelCard | None:
         figures = F.struct(*[null_if_missing(column).alias(name) for name, column in FIGURE_COLUMNS.items()])
-        last = latest_rows(self._work.read("model_registry"), REGISTRATION_ORDER, 1)
+        last = latest_rows(self._registrations(), REGISTRATION_ORDER, 1)
         row = last.select("model_name", "model_version", figures.alias("figures")).first()
         return row and ModelCard(row.model_name, row.model_version, row.figures.asDict())
 
@@ -65,33 +76,35 @@ class Registry:
 
     def versions(self) -> list[str]:
         """Every version that was ever registered."""
-        versions = self._work.read("model_registry").select("model_version").distinct()
-        return sorted(version for (version,) in collect_at_most(versions, MAX_COMPARED_VERSIONS, "model versions"))
-
-    def score_with(self, versions: Sequence[str], rows: DataFrame) -> DataFrame:
-        """Each row once per version, with ``model_version`` and ``probability``. Stored terms share one pass."""
-        saved = [version for version in versions if self._description(version)]
-        stored = [version for version in versions if version not in saved]
-        scored = rows.limit(0).withColumns({"model_version": F.lit(""), "probability": F.lit(0.0)})
-        if stored:
-            scored = self._terms(stored).score(rows, "probability", "model_version")
-        for version in saved:
-            model = TrainedModel.load(self._work.spark, self._work.model_folder(version))
-            scored = scored.unionByName(model.score(rows).withColumn("model_version", F.lit(version)))
-        return scored
+        versions = self._registrations().select("model_version").distinct()
+        return sorted(version for (version,) in versions.collect())
+
+    def compare(
+        self, versions: Sequence[str], rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Summaries per version, for any number of versions, which are loaded and scored a group at a time.
+
+        ``summarize`` gets each row once per version of a group, with ``model_version`` and ``probability``.
+        """
+        summaries = [materialize(summarize(self._score(group, rows))) for group in self._groups(versions)]
+        return reduce(DataFrame.unionByName, summaries)
 
     def save(self, model: TrainedModel) -> str:
         """Save the model without making it active, and return its folder."""
         folder = self._work.model_folder(model.version)
         model.save(self._work.spark, folder)
+        if model.baselines:
+            log = self._work.log("model_baselines")
+            rows = [dict(zip(log.schema.names, (model.version, name, *pair))) for name, pair in model.baselines.items()]
+            log.append(from_records(log.spark, rows, log.schema).coalesce(1), model.version)
         return folder
 
-    def register(self, version: str) -> None:
-        """Make a saved model the active one, also if this machine's clock trails the last registration."""
+    def register(self, version: str, occasion: WriteId = "trained") -> None:
+        """Make a saved model the active one, once per ``occasion``, even if the clock trails the last registration."""
         description = self._description(version)
         if description is None:
             raise FileNotFoundError(f"Model version {version!r} must be saved before it is registered.")
-        place = self._work.read("model_registry").agg(
+        place = self._registrations().agg(
             F.coalesce(F.max("registration_id") + 1, F.lit(1)).alias("registration_id"),
             F.greatest(F.max("registered_at"), F.current_timestamp()).alias("registered_at"),
         )
@@ -101,9 +114,35 @@ class Registry:
             "selected_estimator": F.lit(description["estimator"]),
             **{column: F.lit(description["figures"][name]).cast("double") for name, column in FIGURE_COLUMNS.items()},
         }
-        self._work.log("model_registry").append(place.withColumns(fields), version)
+        self._log.append(place.withColumns(fields), f"{version}-{occasion}")
         logger.info("Registered model version %s", version)
 
+    def _groups(self, versions: Sequence[str]) -> Iterator[dict[str, dict | None]]:
+        """The versions with their descriptions, in groups that one pass can score. There is at least one group."""
+        group, size = {}, 0
+        for version in versions:
+            if size >= VERSIONS_PER_PASS:
+                yield group
+                group, size = {}, 0
+            group[version] = self._description(version)
+            size += TREE_MODEL_SIZE if group[version] and not group[version].get("terms") else 1
+        yield group
+
+    def _score(self, group: Mapping[str, dict | None], rows: DataFrame) -> DataFrame:
+        """All logistic models share one formula. Each tree model adds a column, which stands in for its version."""
+        if not group:
+            return rows.limit(0).withColumns({"model_version": F.lit(""), "probability": F.lit(0.0)})
+        saved = {version: description.get("terms") for version, description in group.items() if description}
+        stored = [version for version in group if version not in saved]
+        logistic = self._terms(stored) if stored else LogisticTerms([], [])
+        terms = [*logistic.terms, *(Term(**term) for own in saved.values() for term in own or [])]
+        columns = {version: f"_trees_{number}" for number, version in enumerate(saved) if not saved[version]}
+        for version, column in columns.items():
+            rows = TrainedModel.load(self._work.spark, self._work.model_folder(version)).score(rows, column)
+        by_trees = (F.when(F.col("model_version") == version, F.col(column)) for version, column in columns.items())
+        scored = replace(logistic, versions=list(group), terms=terms).score(rows, "probability", "model_version")
+        return scored.withColumn("probability", F.coalesce(*by_trees, "probability")).drop(*columns.values())
+
     def _terms(self, versions: Sequence[str]) -> LogisticTerms:
         return LogisticTerms.read(self._work.read("model_terms"), versions)
 

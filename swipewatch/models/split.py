@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ HELD_OUT_SHARE = 0.25
 BOOSTED_FRAUD_WEIGHT = 8.0
 
 
-def mark_held_out(rows: DataFrame, share: float = HELD_OUT_SHARE, seed: int = SEED) -> DataFrame:
+def mark_held_out(
+    rows: DataFrame, share: float = HELD_OUT_SHARE, seed: int = SEED, row_count: int | None = None
+) -> DataFrame:
     """Fill null labels with 0 and add ``held_out``, true for ``share`` of each class to within one row.
 
     Each row draws a number from its ``row_id``, and the lowest draws of each class are held out. Only the two
@@ -22,10 +26,34 @@ def mark_held_out(rows: DataFrame, share: float = HELD_OUT_SHARE, seed: int = SE
     """
     rows = rows.fillna(0, LABEL)
     draw, fraud = uniform(seed, F.col("row_id")), F.col(LABEL) == 1
-    fraud_cut, other_cut = exact_quantiles(rows, F.array(F.when(fraud, draw), F.when(~fraud, draw)), 2, share)
+    draws = F.array(F.when(fraud, draw), F.when(~fraud, draw))
+    fraud_cut, other_cut = exact_quantiles(rows, draws, 2, share, row_count)
     return rows.withColumn("held_out", draw < F.when(fraud, fraud_cut or 0.0).otherwise(other_cut or 0.0))
 
 
+def class_quotas(sizes: Mapping[int, int], limit: int | None) -> dict[int, int]:
+    """How many rows each class keeps within ``limit``: equal shares, and what a rare class leaves goes to the other."""
+    if limit is None:
+        return dict(sizes)
+    if limit < 2:
+        raise ValueError("Training needs room for at least one row of each class.")
+    quotas: dict[int, int] = {}
+    for label in sorted(sizes, key=sizes.get):
+        quotas[label] = min(sizes[label], (limit - sum(quotas.values())) // (len(sizes) - len(quotas)))
+    return quotas
+
+
+def sample_classes(rows: DataFrame, sizes: Mapping[int, int], quotas: Mapping[int, int]) -> DataFrame:
+    """Exactly the quota of each class: the rows with the lowest draws, found without shuffling them."""
+    draw = uniform(SEED, "training", F.col("row_id"))
+    for label, size in sizes.items():
+        if quotas[label] < size:
+            in_class, between_two = F.col(LABEL) == label, (quotas[label] - 0.5) / (size - 1)
+            (cut,) = exact_quantiles(rows.where(in_class), F.array(draw), 1, between_two, size)
+            rows = rows.where(~in_class | (draw < cut))
+    return rows
+
+
 def weigh_classes(rows: DataFrame) -> DataFrame:
     """Size, share and training weights of the two classes; a null label counts as 0."""
     fraud, class_rows, all_rows = F.col(LABEL) == 1, F.col("class_rows"), F.col("all_rows")

@@ -33,8 +33,12 @@ class TrainedModel(Model):
     preprocessing: Preprocessing
     classifiers: Sequence[ProbabilisticClassificationModel]
 
+    @property
+    def is_logistic(self) -> bool:
+        return isinstance(self.classifiers[0], LogisticRegressionModel)
+
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        if isinstance(self.classifiers[0], LogisticRegressionModel):
+        if self.is_logistic:
             return LogisticTerms([self.version], self.logistic_terms()).score(rows, output)
         return self.score_with_classifiers(rows, output)
 
@@ -68,6 +72,7 @@ class TrainedModel(Model):
         writers = [classifier.write().session(spark) for classifier in self.classifiers]
         concurrently(spark, *[partial(writer.save, f"{path}/{folder}") for writer, folder in zip(writers, folders)])
         description = {**vars(self), "preprocessing": self.preprocessing.to_records(), "classifiers": folders}
+        description["terms"] = list(map(vars, self.logistic_terms())) if self.is_logistic else None
         Files(spark).write_text(f"{path}/{_DESCRIPTION}", json.dumps(description))
 
     @classmethod
@@ -78,6 +83,7 @@ class TrainedModel(Model):
         reader = candidate_named(description["estimator"]).model_type.read().session(spark)
         loads = [partial(reader.load, f"{path}/{folder}") for folder in description.pop("classifiers")]
         preprocessing = Preprocessing.from_records(description.pop("preprocessing"))
+        description.pop("terms", None)
         return cls(**description, preprocessing=preprocessing, classifiers=concurrently(spark, *loads))
 
 

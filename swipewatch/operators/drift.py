@@ -17,13 +17,14 @@ from swipewatch.operators.cusum import Detector
 from swipewatch.operators.ordering import Previous, number_rows, running
 from swipewatch.schemas import ALERT_ORDER, REQUEST_ORDER, TRACKED_FEATURES
 from swipewatch.session import materialize
+from swipewatch.sources.stores import Log, WriteId
 from swipewatch.sources.tables import from_records
 
 ALERT_FIGURES = ("drift_score", "threshold", "observed_value")
 ALERTS_PER_RETRAIN = 3
 OUTLIER_DEVIATIONS = 5.0
 SHIFT_FROM_EVENT = 70
-# The standard drift drill: how much each tracked feature is inflated.
+# The standard what-if shift: how much each tracked feature is inflated.
 SHIFT_FACTORS = {"amount": 3.5, "amount_to_avg_ratio": 2.0, "txn_velocity_score": 1.75, "risk_aggregation_score": 2.4}
 RETRAIN_REQUEST_SCHEMA = (
     "request_no bigint, alert_no bigint, alert_id bigint, feature_name string, requested_at timestamp"
@@ -156,14 +157,9 @@ def shift_response(requests: DataFrame, detectors: Sequence[Detector], from_even
 
 
 def alert_records(steps: DataFrame, model_version: str | None) -> DataFrame:
-    """The alerts among the steps over requests, with the columns of the alert log.
-
-    An alert's id is its request's followed by two bits for the feature, so log order is the order of detection.
-    """
-    feature_no = F.array_position(F.lit(list(TRACKED_FEATURES)), F.col("feature_name")) - 1
+    """The alerts among the steps over requests, with the columns of the alert log but for its ids."""
     return cusum.alerts(steps).withColumns(
         {
-            "alert_id": F.shiftleft("request_id", 2) + feature_no,
             "raised_at": F.col("received_at"),
             "account_id": F.col("account_id") if "account_id" in steps.columns else F.lit(None).cast("string"),
             "model_version": F.lit(model_version).cast("string"),
@@ -171,12 +167,19 @@ def alert_records(steps: DataFrame, model_version: str | None) -> DataFrame:
     )
 
 
+def log_alerts(log: Log, records: DataFrame, job: str, write_id: WriteId) -> DataFrame:
+    """Append ``alert_records`` under consecutive unused ids in the order of detection, and return them as stored."""
+    feature_no = F.array_position(F.lit(list(TRACKED_FEATURES)), F.col("feature_name"))
+    alerts = records.withColumns({"feature_no": feature_no, "job": F.lit(job)})
+    return log.append(log.with_ids(alerts, [*REQUEST_ORDER, "feature_no"], write_id), write_id)
+
+
 def number_alerts(alerts: DataFrame, earlier_alerts: int = 0) -> DataFrame:
     """Add ``alert_no``, counting on from ``earlier_alerts``."""
     return number_rows(alerts, ALERT_ORDER, "alert_no").withColumn("alert_no", F.col("alert_no") + earlier_alerts)
 
 
-def retrain_requests(numbered_alerts: DataFrame) -> DataFrame:
+def retrain_requests(numbered_alerts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A retrain request for every third alert."""
     return numbered_alerts.where(F.col("alert_no") % ALERTS_PER_RETRAIN == 0).select(
         F.expr(f"alert_no div {ALERTS_PER_RETRAIN}").alias("request_no"),
@@ -184,6 +187,7 @@ def retrain_requests(numbered_alerts: DataFrame) -> DataFrame:
         "alert_id",
         "feature_name",
         F.col("raised_at").alias("requested_at"),
+        *keep,
     )
 
 

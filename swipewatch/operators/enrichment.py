@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.features import amount_ratio, amount_zscore, combined_risk, is_night
@@ -13,8 +13,8 @@ from swipewatch.functions.times import history_time
 from swipewatch.operators.bounded import Lookup
 from swipewatch.operators.history import account_history
 from swipewatch.operators.quantiles import exact_quantiles
-from swipewatch.schemas import DERIVED_FEATURES, LABEL
-from swipewatch.session import concurrently
+from swipewatch.schemas import DERIVED_FEATURES, ENRICHED_MARK, LABEL, require_columns
+from swipewatch.session import concurrently, materialize
 
 REQUIRED_COLUMNS = ("row_id", "account_id", "time_s", "amount", "merchant_category", "region", LABEL)
 ENRICHED_COLUMNS = ("transaction_timestamp", *DERIVED_FEATURES)
@@ -33,19 +33,10 @@ class HistoryStatistics:
     fraud_rate: float | None
 
     @classmethod
-    def of(cls, history: DataFrame) -> HistoryStatistics:
-        amount = fill_missing("amount")
-        moments = history.agg(
-            F.count("*").alias("transactions"),
-            F.count_if(is_missing("amount")).alias("filled_amounts"),
-            mean_of_cents(F.sum(in_cents(amount)), F.count("*")).alias("mean_amount"),
-            F.when(F.count("*") > 0, F.greatest(F.stddev_pop(amount), F.lit(MIN_AMOUNT_STD))).alias("std_amount"),
-            rounded(F.try_divide(_frauds(), F.count("*"))).alias("fraud_rate"),
-        )
-        row, (median,) = concurrently(
-            history.sparkSession, moments.first, lambda: exact_quantiles(history, F.array(amount), 1)
-        )
-        return cls(median_amount=median, **row.asDict())
+    def of(cls, history: DataFrame, moments: Row | None = None) -> HistoryStatistics:
+        moments = moments or history.agg(*_moments()).first()
+        (median,) = exact_quantiles(history, F.array(fill_missing("amount")), 1, row_count=moments.transactions)
+        return cls(median_amount=median, **moments.asDict())
 
     def amount_features(self, usual_amount: Column, region_risk: Column) -> dict[str, Column]:
         """The features that compare ``amount`` with the history; null inputs fall back on table-wide figures."""
@@ -58,20 +49,22 @@ class HistoryStatistics:
         }
 
 
+ZERO_STATISTICS = HistoryStatistics(0, 0, mean_amount=0.0, std_amount=MIN_AMOUNT_STD, median_amount=0.0, fraud_rate=0.0)
+
+
 def enrich(history: DataFrame) -> DataFrame:
     """All input columns, with missing numbers as 0, plus ``ENRICHED_COLUMNS``.
 
     The wide rows are shuffled once. They come out ordered by account, time and ``row_id`` across partitions,
     so a written table is sorted without a second shuffle.
     """
-    absent = sorted(set(REQUIRED_COLUMNS) - set(history.columns))
-    if absent:
-        raise ValueError(f"The transactions lack required columns: {', '.join(absent)}")
+    require_columns(history.columns, REQUIRED_COLUMNS)
     history = history.drop(*ENRICHED_COLUMNS).fillna(0, ["time_s", "amount"])
+    regions, moments = region_risks_and_moments(history)
     statistics, rows = concurrently(
         history.sparkSession,
-        lambda: HistoryStatistics.of(history),
-        lambda: account_history(_region_lookup(history).attach(history), basis=history),
+        lambda: HistoryStatistics.of(history, moments),
+        lambda: account_history(regions.attach(history), basis=history, row_count=moments and moments.transactions),
     )
     instant = history_time("time_s")
     features = {
@@ -90,8 +83,17 @@ def enrich(history: DataFrame) -> DataFrame:
 
 
 def enrich_if_raw(history: DataFrame) -> DataFrame:
-    """Enrich the history unless it already has every derived feature."""
-    return history if set(DERIVED_FEATURES) <= set(history.columns) else enrich(history)
+    """Enrich the history, unless its ``ENRICHED_MARK`` column shows that this has been done."""
+    return history if ENRICHED_MARK in history.columns else enrich(history)
+
+
+def region_risks_and_moments(history: DataFrame) -> tuple[Lookup, Row | None]:
+    """Each region's ``region_risk_score``, and the moments for ``HistoryStatistics`` if there are rows, in one scan."""
+    grouped = history.rollup("region")
+    figures = materialize(grouped.agg(F.grouping("region").alias("total"), F.struct(*_moments()).alias("moments")))
+    risks = figures.dropna(subset="region").select("region", F.col("moments.fraud_rate").alias("region_risk_score"))
+    overall = figures.where("total = 1").select("moments.*")
+    return concurrently(history.sparkSession, lambda: Lookup(risks, ["region"]), overall.first)
 
 
 def region_rates(history: DataFrame) -> DataFrame:
@@ -137,11 +139,11 @@ class HistoryFeatures:
             F.count("*").alias("previous_txn_count"),
             mean_of_cents(F.sum(in_cents(fill_missing("amount"))), F.count("*")).alias("avg_spend_rolling"),
         )
-        self._statistics, self._accounts, self._regions = concurrently(
+        self._regions, moments = region_risks_and_moments(history)
+        self._statistics, self._accounts = concurrently(
             history.sparkSession,
-            lambda: HistoryStatistics.of(history),
+            lambda: HistoryStatistics.of(history, moments),
             lambda: Lookup(accounts, ["account_id"]),
-            lambda: _region_lookup(history),
         )
 
     def attach(self, transactions: DataFrame) -> DataFrame:
@@ -159,7 +161,12 @@ def _fraud_counts(history: DataFrame, *keys: str) -> DataFrame:
     return history.groupBy(*keys).agg(F.count("*").alias("transactions"), _frauds().alias("frauds"))
 
 
-def _region_lookup(history: DataFrame) -> Lookup:
-    counts = _fraud_counts(history.where(F.col("region").isNotNull()), "region")
-    rate = rounded(F.col("frauds") / F.col("transactions"))
-    return Lookup(counts.select("region", rate.alias("region_risk_score")), ["region"])
+def _moments() -> list[Column]:
+    amount = fill_missing("amount")
+    return [
+        F.count("*").alias("transactions"),
+        F.count_if(is_missing("amount")).alias("filled_amounts"),
+        mean_of_cents(F.sum(in_cents(amount)), F.count("*")).alias("mean_amount"),
+        F.when(F.count("*") > 0, F.greatest(F.stddev_pop(amount), F.lit(MIN_AMOUNT_STD))).alias("std_amount"),
+        rounded(F.try_divide(_frauds(), F.count("*"))).alias("fraud_rate"),
+    ]

@@ -32,22 +32,26 @@ HISTORY_FEATURES = (
 class Timeline:
     """The order of an account's transactions, and the numeric clock column that measures their gaps."""
 
-    order_by: tuple[str, str]
-    order_type: str
+    order_by: tuple[str, ...]
+    order_types: tuple[str, ...]
     clock: str
     ticks_per_second: int
 
     @property
     def tally_schema(self) -> str:
-        time, row_id = self.order_by
+        order = ", ".join(f"{name}: {kind}" for name, kind in zip(self.order_by, self.order_types))
         return (
             "account_id string, merchant_category string, txn_count bigint, cents double, "
-            f"last_txn struct<{time}: {self.order_type}, {row_id}: bigint, clock: double>"
+            f"last_txn struct<{order}, clock: double>"
         )
 
 
-BY_TRANSACTION_TIME = Timeline(HISTORY_ORDER, "double", "time_s", 1)
-BY_ARRIVAL = Timeline(MESSAGE_ORDER, "timestamp", "event_micros", MICROS_PER_SECOND)
+BY_TRANSACTION_TIME = Timeline(HISTORY_ORDER, ("double", "bigint"), "time_s", 1)
+BY_ARRIVAL = Timeline(MESSAGE_ORDER, ("timestamp", "bigint"), "event_micros", MICROS_PER_SECOND)
+# Stored transactions have no arrival time, which puts them ahead of all arriving ones.
+HISTORY_THEN_ARRIVAL = Timeline(
+    (*MESSAGE_ORDER, *HISTORY_ORDER), ("timestamp", "bigint", "double", "bigint"), "event_micros", MICROS_PER_SECOND
+)
 
 
 def account_history(
@@ -55,11 +59,12 @@ def account_history(
     timeline: Timeline = BY_TRANSACTION_TIME,
     opening: DataFrame | None = None,
     basis: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``HISTORY_FEATURES`` to transactions whose amount and clock are never missing.
 
     ``opening`` holds the tallies of transactions that precede all of these. Both are read several times; for that
-    and for ``basis`` see ``running``.
+    and for ``basis`` and ``row_count`` see ``running``.
     """
     # Where the rows are ordered by their clock, the previous reading is the greatest, which is cheaper to aggregate.
     previous = Greatest if timeline.clock == timeline.order_by[0] else Previous
@@ -78,7 +83,7 @@ def account_history(
     order_by = timeline.order_by if opening is None else ("_new", *timeline.order_by)
     steps = _steps(transactions, timeline, opening)
     basis = steps if basis is None else _steps(basis, timeline, opening)
-    described = running(steps, measures, order_by, ACCOUNT, basis).where("_new").withColumns(features)
+    described = running(steps, measures, order_by, ACCOUNT, basis, row_count).where("_new").withColumns(features)
     return described.select(*transactions.columns, *HISTORY_FEATURES)
 
 

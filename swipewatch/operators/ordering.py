@@ -85,15 +85,17 @@ def running(
     order_by: Sequence[str],
     partition_by: Sequence[str] = (),
     basis: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add one column per measure. ``order_by`` must leave no ties within a group.
 
     The result is sorted by ``partition_by`` and ``order_by``, within and across partitions. The input is also read
     for split points and slice totals, so materialize it first if it is costly, or pass as ``basis`` a cheaper
-    frame with the same rows that holds the columns the order and the measures use.
+    frame with the same rows that holds the columns the order and the measures use. A known ``row_count``
+    saves a scan.
     """
     basis = df if basis is None else basis
-    slices = Slices.of(basis, order_by, partition_by)
+    slices = Slices.of(basis, order_by, partition_by, row_count=row_count)
     groupings: _Groupings = {}
     for name, measure in measures.items():
         groupings.setdefault(slices.partition_by if measure.per is None else measure.per, {})[name] = measure
@@ -113,9 +115,9 @@ def running(
     return ordered.drop(SLICE, _OWN_ROW)
 
 
-def number_rows(df: DataFrame, order_by: Sequence[str], output: str) -> DataFrame:
+def number_rows(df: DataFrame, order_by: Sequence[str], output: str, row_count: int | None = None) -> DataFrame:
     """Add each row's position in the whole table, from 1."""
-    return running(df, {output: Count()}, order_by).withColumn(output, F.col(output) + 1)
+    return running(df, {output: Count()}, order_by, row_count=row_count).withColumn(output, F.col(output) + 1)
 
 
 def first_rows(df: DataFrame, order: Sequence[Column | str], limit: int, output: str) -> DataFrame:

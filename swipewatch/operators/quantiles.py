@@ -54,13 +54,15 @@ class _Bracket:
         )
 
 
-def exact_quantiles(df: DataFrame, series: Column, count: int, level: float = 0.5) -> list[float | None]:
+def exact_quantiles(
+    df: DataFrame, series: Column, count: int, level: float = 0.5, row_count: int | None = None
+) -> list[float | None]:
     """The interpolated ``level`` quantile at each of the ``count`` places of the array of doubles ``series``.
 
-    Only finite values count; a place without any gives None.
+    Only finite values count; a place without any gives None. A known ``row_count`` saves a scan.
     """
     values = df.select(F.posexplode(series).alias("series", "value")).where(F.abs("value") < math.inf)
-    unbounded = _Bracket(df.count())
+    unbounded = _Bracket(df.count() if row_count is None else row_count)
     brackets = [unbounded] * count
     for scan in itertools.count():
         sizes = [bracket.inside for bracket in brackets]

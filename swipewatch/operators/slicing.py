@@ -63,10 +63,15 @@ class Slices:
 
     @classmethod
     def of(
-        cls, df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (), count: int | None = None
+        cls,
+        df: DataFrame,
+        order_by: Sequence[str],
+        partition_by: Sequence[str] = (),
+        count: int | None = None,
+        row_count: int | None = None,
     ) -> Slices:
         """Choose split points from a sample of bounded size. It decides how even the slices are, never a result."""
-        rows = df.count()
+        rows = df.count() if row_count is None else row_count
         count = min(count or slice_count(df.sparkSession, rows), rows)
         if count <= 1:
             return cls(tuple(partition_by), tuple(order_by))

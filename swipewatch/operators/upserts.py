@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.functions.features import combined_risk, is_night
 from swipewatch.functions.numeric import fill_missing, mean_of_cents, null_if_missing
+from swipewatch.functions.times import history_time
 from swipewatch.operators import cusum
 from swipewatch.operators.bounded import Lookup
+from swipewatch.operators.enrichment import ZERO_STATISTICS, HistoryStatistics, region_risks_and_moments
 from swipewatch.operators.history import (
     ACCOUNT,
     ACCOUNT_AND_MERCHANT,
     BY_TRANSACTION_TIME,
+    HISTORY_THEN_ARRIVAL,
     account_history,
     account_totals,
     tally,
 )
 from swipewatch.operators.ordering import latest_rows
-from swipewatch.schemas import EVENT_ORDER, REQUEST_ORDER
-from swipewatch.session import concurrently, materialize
-from swipewatch.sources.stores import KeyedTable, Table, WriteId
+from swipewatch.schemas import DERIVED_FEATURES, EVENT_ORDER, REQUEST_ORDER
+from swipewatch.session import concurrently, holding, materialize
+from swipewatch.sources.stores import KeyedTable, Table, WriteId, write_id_of
 
 
 def _history_inputs(transactions: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ class AccountHistoryTable:
     def apply(self, delivery: DataFrame, delivery_id: WriteId) -> None:
         """Merge by ``row_id``, and restate the stored rows that a late or corrected row precedes.
 
-        Other accounts' rows are only scanned, and those ahead of an account's earliest change are only tallied.
+        Only the touched accounts' buckets are read, and rows ahead of an account's earliest change are only tallied.
         """
         if self._table.has(delivery_id):
             return
@@ -61,7 +66,8 @@ class AccountHistoryTable:
         corrected = self._stored_versions(delivered)
         first_changes = delivered.unionByName(corrected).groupBy(*ACCOUNT).agg(F.min("time_s").alias("first_change"))
         changes = Lookup(first_changes, ACCOUNT)
-        touched = self._table.read(lambda stored: changes.attach(stored).where(F.col("first_change").isNotNull()))
+        in_buckets = self._table.buckets_of(changes.table)
+        touched = self._table.read(lambda rows: changes.attach(rows.where(in_buckets)).dropna(subset="first_change"))
         kept = touched.where(self._NOT_WITHDRAWN).join(corrected, "row_id", "left_anti")
         kept = materialize(kept.select(*delivered.columns, (F.col("time_s") < F.col("first_change")).alias("settled")))
 
@@ -101,7 +107,7 @@ class AccountProfileTable:
         if self._tallies.has(delivery_id):
             return
         delivered = _history_inputs(delivery)
-        earlier = self._tallies.read_matching(delivered, "account_id")
+        earlier = self._tallies.read_matching(delivered)
         tallies = materialize(tally(delivered, BY_TRANSACTION_TIME, earlier))
         profiles = account_totals(tallies).withColumns(
             {
@@ -114,6 +120,47 @@ class AccountProfileTable:
         self._tallies.upsert(tallies, delivery_id)
 
 
+class LiveEnrichment:
+    """Gives arriving transactions all the features of the enriched table, going on from each account's history.
+
+    Table-wide figures and region rates are those of the history alone, or 0 if it is empty.
+    """
+
+    def __init__(self, history: DataFrame, path: str):
+        spark = history.sparkSession
+        self._tallies = KeyedTable(spark, path, HISTORY_THEN_ARRIVAL.tally_schema, ACCOUNT_AND_MERCHANT)
+        stored = self._on_timeline(_history_inputs(history).withColumn("event_time", history_time("time_s")))
+        (self._regions, moments), _ = concurrently(
+            spark,
+            lambda: region_risks_and_moments(history),
+            lambda: self._tallies.replace(tally(stored, HISTORY_THEN_ARRIVAL), "history"),
+        )
+        self._statistics = HistoryStatistics.of(history, moments) if moments else ZERO_STATISTICS
+
+    def apply(self, records: DataFrame, delivery_id: WriteId, use: Callable[[DataFrame, WriteId], object]) -> None:
+        """Hand decoded, valid messages with their features to ``use``, and then add them to their accounts."""
+        if self._tallies.has(delivery_id):
+            return
+        arriving = self._on_timeline(records)
+        features = self._statistics.amount_features(F.col("earlier_mean_amount"), F.col("region_risk_score"))
+        risk = combined_risk(F.col("amount_to_avg_ratio"), F.col("txn_velocity_score"), F.col("region_risk_score"))
+        with holding() as hold:
+            opening = hold(self._tallies.read_matching(records))
+            enriched = (
+                account_history(self._regions.attach(arriving), HISTORY_THEN_ARRIVAL, opening, basis=arriving)
+                .withColumns({"weekend_flag": is_night(F.col("hour_of_day")), **features})
+                .withColumn("risk_aggregation_score", risk)
+            )
+            use(hold(enriched.select(*records.drop("hour_of_day").columns, *DERIVED_FEATURES)), delivery_id)
+            self._tallies.upsert(tally(arriving, HISTORY_THEN_ARRIVAL, opening), delivery_id)
+
+    @staticmethod
+    def _on_timeline(rows: DataFrame) -> DataFrame:
+        order = zip(HISTORY_THEN_ARRIVAL.order_by, HISTORY_THEN_ARRIVAL.order_types)
+        absent = {name: F.lit(None).cast(kind) for name, kind in order if name not in rows.columns}
+        return rows.withColumns({**absent, HISTORY_THEN_ARRIVAL.clock: F.unix_micros("event_time")})
+
+
 class LatestScoreTable:
     """The current score of each transaction. An older event never replaces a newer one."""
 
@@ -136,7 +183,7 @@ class LatestScoreTable:
             }
         ).select(*self._table.schema.names)
         merged = (
-            singles.unionByName(self._table.read_matching(events, "transaction_id"))
+            singles.unionByName(self._table.read_matching(events))
             .groupBy("transaction_id")
             .agg(
                 F.max(F.struct(*EVENT_ORDER, "model_version", "fraud_probability", "risk_level")).alias("latest"),
@@ -156,22 +203,28 @@ class AccountDriftStates:
         self._detectors = detectors
 
     def rebuild(self, requests: DataFrame) -> DataFrame:
-        """Replace all states by those after ``requests``. Deliveries then only count from the last of these on."""
+        """Replace all states by those after ``requests``. Deliveries then only count from the last of these on.
+
+        That last request is noted under the id of the states' write, so both take effect together or not at all.
+        """
+        write_id = f"rebuild-{uuid.uuid4().hex}"
         steps, _ = concurrently(
             requests.sparkSession,
             lambda: cusum.scan(requests, self._detectors, REQUEST_ORDER, "account_id"),
-            lambda: self._rebuilt_up_to.replace(latest_rows(requests, REQUEST_ORDER, 1)),
+            lambda: self._rebuilt_up_to.append(latest_rows(requests, REQUEST_ORDER, 1), write_id),
         )
-        return self._table.replace(cusum.final_states(steps, REQUEST_ORDER, "account_id"))
+        return self._table.replace(cusum.final_states(steps, REQUEST_ORDER, "account_id"), write_id)
 
     def apply(self, requests: DataFrame, delivery_id: WriteId, report: Callable[[DataFrame], object]) -> None:
         """Advance the delivery's accounts. ``report`` gets the detectors' steps before the new states are stored."""
         if self._table.has(delivery_id):
             return
-        if self._rebuilt_up_to.exists():
-            last = self._rebuilt_up_to.read().select(F.struct(*REQUEST_ORDER)).scalar()
+        writes = self._table.folders()
+        if writes and self._rebuilt_up_to.has(write_id_of(writes[-1])):
+            last = self._rebuilt_up_to.written(write_id_of(writes[-1])).select(F.struct(*REQUEST_ORDER)).scalar()
             requests = requests.where(F.coalesce(F.struct(*REQUEST_ORDER) > last, F.lit(True)))
-        opening = materialize(self._table.read_matching(requests, "account_id")) if self._table.exists() else None
-        steps = materialize(cusum.scan(requests, self._detectors, REQUEST_ORDER, "account_id", opening))
-        report(steps)
-        self._table.upsert(cusum.final_states(steps, REQUEST_ORDER, "account_id", opening), delivery_id)
+        with holding() as hold:
+            opening = hold(self._table.read_matching(requests)) if writes else None
+            steps = hold(cusum.scan(requests, self._detectors, REQUEST_ORDER, "account_id", opening, hold=hold))
+            report(steps)
+            self._table.upsert(cusum.final_states(steps, REQUEST_ORDER, "account_id", opening), delivery_id)

@@ -6,6 +6,7 @@ that is the path of a table from ``fit_drift_baselines`` to use in their place.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,6 @@ from swipewatch.operators.upserts import AccountDriftStates
 from swipewatch.schemas import REQUEST_ORDER
 from swipewatch.session import materialize
 from swipewatch.sources.stores import read_parquet
-from swipewatch.sources.tables import read_table
 from swipewatch.workspace import Workspace
 
 
@@ -36,8 +36,9 @@ def detect_drift(
     version, detectors = _detectors(work, baselines)
     log = work.log("drift_alert_log")
     steps = cusum.scan(work.read("prediction_requests"), detectors, REQUEST_ORDER)
-    alerts = materialize(drift.alert_records(steps, version).select(*log.schema.names))
-    log.append_new(alerts, ["request_id", "feature_name", "account_id", "model_version"])
+    alerts = materialize(drift.alert_records(steps, version))
+    new = log.lacking(alerts, ["request_id", "raised_at", "feature_name", "account_id", "model_version"])
+    drift.log_alerts(log, new, "drift_backfill", uuid.uuid4().hex)
     return alerts.select("request_id", "feature_name", "direction", "raised_at", *drift.ALERT_FIGURES, "message")
 
 
@@ -95,10 +96,11 @@ def shift_detection_delay(
     return drift.shift_response(work.read("prediction_requests"), detectors, from_event)
 
 
-def baseline_deviations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_deviations_by_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare each day's requests with the baselines of every stored model, to see which model's norm still fits."""
-    requests = read_table(spark, data_dir, "prediction_requests").withColumn("received_day", F.to_date("received_at"))
-    return drift.baseline_deviations(requests, read_table(spark, data_dir, "model_baselines"), "received_day")
+    work = Workspace(spark, data_dir, output_dir)
+    requests = work.read("prediction_requests").withColumn("received_day", F.to_date("received_at"))
+    return drift.baseline_deviations(requests, work.read("model_baselines"), "received_day")
 
 
 def retrain_triggers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

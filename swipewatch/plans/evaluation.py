@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +77,8 @@ def backtest_registered_models(spark: SparkSession, data_dir: str, output_dir: s
     work = Workspace(spark, data_dir, output_dir)
     registry = Registry(work)
     labelled = work.read("prediction_requests").where(F.col(LABEL).isNotNull())
-    scores = registry.score_with(registry.versions(), spread(labelled))
-    figures = evaluation.quality(scores, ["model_version"]).withColumnRenamed("scored_rows", "labelled_requests")
+    figures = registry.compare(registry.versions(), spread(labelled), partial(evaluation.quality, by=["model_version"]))
+    figures = figures.withColumnRenamed("scored_rows", "labelled_requests")
     versions = work.read("model_registry").select("model_version").distinct()
     return versions.join(figures.drop("f1"), "model_version", "left").fillna(
         0, ["labelled_requests", "frauds", "precision", "recall", "pr_auc"]
@@ -91,11 +93,9 @@ def shadow_score_models(spark: SparkSession, data_dir: str, output_dir: str | No
     requests = active.score(spread(work.read("prediction_requests")), "active")
     levels = risk_level("active").alias("active_level"), risk_level("probability").alias("shadow_level")
     change = F.abs(F.col("probability") - F.col("active"))
-    return (
-        registry.score_with([version for version in versions if version != active.version], requests)
-        .groupBy("model_version", *levels)
-        .agg(F.count("*").alias("requests"), F.avg(change).alias("mean_abs_change"))
-    )
+    figures = F.count("*").alias("requests"), F.avg(change).alias("mean_abs_change")
+    others = [version for version in versions if version != active.version]
+    return registry.compare(others, requests, lambda scores: scores.groupBy("model_version", *levels).agg(*figures))
 
 
 def _held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Stored tables that grow delivery by delivery.
 
-These jobs load a table of the data folder in several deliveries, by ascending id. They can be stopped and resumed
-at any point, and a later run loads the rows with higher ids that have been added since. To apply deliveries of
-your own making, use the tables of ``operators.upserts`` directly.
+These jobs load a table in several deliveries, by ascending id. They can be stopped and resumed at any point. A later
+run loads the files that have been added since, whatever their ids, and the events that jobs have logged in the output
+folder. To apply deliveries of your own making, use the tables of ``operators.upserts`` directly.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from swipewatch.functions.json_text import without_nan
 from swipewatch.operators.history import HISTORY_FEATURES
 from swipewatch.operators.upserts import AccountHistoryTable, AccountProfileTable, LatestScoreTable
 from swipewatch.schemas import TABLES
-from swipewatch.sources.deliveries import cut_into_deliveries
-from swipewatch.sources.tables import read_table
 from swipewatch.workspace import Workspace
 
 # The storage time given to archived events that lack one, fixed so that a reload yields the same store.
@@ -28,27 +26,25 @@ def merge_account_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Keep a table of account history features current, restating the stored rows that a late transaction precedes."""
-    folder = Workspace(spark, data_dir, output_dir).path("account_history")
-    parts = cut_into_deliveries(read_table(spark, data_dir, "card_transactions"), ["row_id"], deliveries, folder)
-    return _apply_all(AccountHistoryTable(spark, folder), parts).select("row_id", "account_id", *HISTORY_FEATURES)
+    work = Workspace(spark, data_dir, output_dir)
+    stored = _load(work, "card_transactions", "row_id", deliveries, AccountHistoryTable, work.path("account_history"))
+    return stored.select("row_id", "account_id", *HISTORY_FEATURES)
 
 
 def upsert_account_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Keep one history record per account, from which the features of its next transaction can be worked out."""
-    folder = Workspace(spark, data_dir, output_dir).path("account_profiles")
-    parts = cut_into_deliveries(read_table(spark, data_dir, "card_transactions"), ["row_id"], deliveries, folder)
-    return _apply_all(AccountProfileTable(spark, folder), parts)
+    work = Workspace(spark, data_dir, output_dir)
+    return _load(work, "card_transactions", "row_id", deliveries, AccountProfileTable, work.path("account_profiles"))
 
 
 def upsert_latest_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Keep the current score of each transaction, from the append-only log of scored events."""
-    folder = Workspace(spark, data_dir, output_dir).path("latest_scores")
-    parts = cut_into_deliveries(read_table(spark, data_dir, "scored_events"), ["log_id"], deliveries, folder)
-    return _apply_all(LatestScoreTable(spark, folder), parts)
+    work = Workspace(spark, data_dir, output_dir)
+    return _load(work, "scored_events", "log_id", deliveries, LatestScoreTable, work.live_path("latest_scores"))
 
 
 def append_event_store(
@@ -61,10 +57,9 @@ def append_event_store(
     """Archive scored events as JSON lines, stamping those without a storage time, and read the store back."""
     work = Workspace(spark, data_dir, output_dir)
     store = work.table("event_store", TABLES["scored_events"], "json")
-    events = read_table(spark, data_dir, "scored_events")
-    events = events.select(*without_nan(events)).withColumn("stored_at", F.coalesce("stored_at", F.lit(run_time)))
-    for number, delivery in enumerate(cut_into_deliveries(events, ["log_id"], deliveries, store.path)):
-        store.append(delivery, number)
+    stored_at = F.coalesce("stored_at", F.lit(run_time))
+    for number, events in work.inputs("scored_events").deliveries(["log_id"], deliveries, store.path):
+        store.append(events.select(*without_nan(events)).withColumn("stored_at", stored_at), number)
     return store.read().select(
         "log_id",
         F.to_date("event_timestamp").alias("event_date"),
@@ -79,9 +74,8 @@ def append_event_store(
     )
 
 
-def _apply_all(
-    table: AccountHistoryTable | AccountProfileTable | LatestScoreTable, deliveries: list[DataFrame]
-) -> DataFrame:
-    for number, delivery in enumerate(deliveries):
+def _load(work: Workspace, source: str, id_column: str, deliveries: int, table_type: type, folder: str) -> DataFrame:
+    table = table_type(work.spark, folder)
+    for number, delivery in work.inputs(source).deliveries([id_column], deliveries, folder):
         table.apply(delivery, number)
     return table.read()

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.numeric import fill_missing, in_cents
 from swipewatch.functions.risk import is_high_risk, risk_level
 from swipewatch.models.registry import Registry
-from swipewatch.models.scoring import identified, prediction, scored_events
+from swipewatch.models.scoring import EventWriter, identified, prediction
 from swipewatch.operators.drift import SHIFT_FROM_EVENT, mark_shift, shifted_features
 from swipewatch.operators.enrichment import enrich_if_raw
 from swipewatch.operators.monitoring import event_counters
 from swipewatch.schemas import LABEL, REQUEST_ORDER, TRACKED_FEATURES
-from swipewatch.session import concurrently, spread
+from swipewatch.session import concurrently
 from swipewatch.sources.files import file_name
+from swipewatch.sources.stores import Journal
 from swipewatch.workspace import Workspace
 
 
@@ -23,20 +26,31 @@ def batch_predict(
 ) -> DataFrame:
     """Score the requests with the active model, log a scored event for each, and add to the running counters.
 
-    Requests without a transaction id are set aside. A batch is known by its ``batch_id``, by default a digest
-    of its requests, and running it again stores and counts nothing twice.
+    Requests without a transaction id are set aside. The result is always the active model's scores of all the others,
+    but a rerun logs and counts only the requests that are new. Name a ``batch_id`` to log them again as that batch.
     """
-    work = Workspace(spark, data_dir, output_dir)
-    requests = work.read("prediction_requests")
-    model, batch_id = concurrently(spark, Registry(work).load, lambda: f"batch-{batch_id or _digest(requests)}")
-    scored = scored_events(model, spread(identified(requests)), "request_id")
-    events, _ = concurrently(
+    work, job = Workspace(spark, data_dir, output_dir), f"batch-{batch_id}" if batch_id else "batch"
+    requests, model = work.read("prediction_requests"), Registry(work).load()
+    events, set_aside = EventWriter(work.log("scored_events"), job), work.table("unidentified_requests")
+    runs, run_id = Journal(spark, work.live_path("batch_runs")), uuid.uuid4().hex
+
+    def count(write_id: str | None) -> None:
+        if write_id and events.log.has(write_id) and not work.metrics.has(write_id):
+            counts = events.log.written(write_id).agg(*event_counters()).first()
+            work.metrics.add(counts.asDict(), model.headline, write_id)
+
+    # The run before may have stopped between logging its events and counting them.
+    count(runs.read().get("run_id"))
+    runs.commit({"run_id": run_id}, run_id)
+    new = events.log.lacking(identified(requests), REQUEST_ORDER, among=F.col("job") == job)
+    concurrently(
         spark,
-        lambda: work.log("scored_events").append(scored, batch_id),
-        lambda: work.table("unidentified_requests").append(requests.where(F.col("transaction_id").isNull()), batch_id),
+        lambda: events.write(model, new, run_id),
+        lambda: set_aside.append(set_aside.lacking(requests.where(F.isnull("transaction_id")), REQUEST_ORDER)),
     )
-    work.metrics.add(events.agg(*event_counters()).first().asDict(), model.headline, batch_id)
-    return events.select(F.col("log_id").alias("request_id"), "transaction_id", *prediction(model), "actual_label")
+    count(run_id)
+    scored = model.score(identified(requests)).withColumns({**prediction(model), "actual_label": F.col(LABEL)})
+    return scored.select("request_id", "transaction_id", *prediction(model), "actual_label")
 
 
 def risk_overview_by_region(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,8 +100,3 @@ def shift_scenario_scores(
         "probability_after",
         risk_level("probability_after").alias("risk_level_after"),
     )
-
-
-def _digest(requests: DataFrame) -> str:
-    count, mixed = requests.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*REQUEST_ORDER)))).first()
-    return f"{count}-{mixed}"

@@ -1,5 +1,7 @@
 """Column groups and the declared schemas of the tables and messages."""
 
+from collections.abc import Iterable
+
 SCHEMA_VERSION = "1.0"
 
 SIGNALS = tuple(f"v{number}" for number in range(1, 29))
@@ -22,6 +24,10 @@ DERIVED_FEATURES = (
     "amount_to_avg_ratio",
     "risk_aggregation_score",
 )
+# A history that has this column counts as enriched.
+ENRICHED_MARK = "amount_to_avg_ratio"
+# What delivered files call the history's columns.
+DELIVERED_NAMES = {"time_s": "Time", "amount": "Amount", LABEL: "Class", **{name: name.upper() for name in SIGNALS}}
 # The features that drift detection watches.
 TRACKED_FEATURES = ("amount", "amount_to_avg_ratio", "txn_velocity_score", "risk_aggregation_score")
 QUALITY_FIGURES = ("precision", "recall", "f1", "roc_auc", "pr_auc")
@@ -85,3 +91,9 @@ TABLES = {
     "nation": "n_nationkey int, n_regionkey int",
     "region": "r_regionkey int, r_name string",
 }
+
+
+def require_columns(columns: Iterable[str], required: Iterable[str]) -> None:
+    absent = sorted(set(required).difference(columns))
+    if absent:
+        raise ValueError(f"The transactions lack required columns: {', '.join(absent)}")

@@ -6,24 +6,28 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.sources.files import escape_glob
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Whole-stage code over a transaction's forty or fifty columns is one method so large that the JVM compiles it
+    # late or, with a model's formula in it, never. All narrower stages, up to a scan of every number, stay fused.
+    "spark.sql.codegen.maxFields": "34",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-MAX_FUSED_COLUMNS = 34
 MIN_TASK_BYTES = 128 * 1024
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -36,17 +40,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Apply the two settings that the jobs need in any session.
-
-    Stored timestamps carry no zone and mean UTC, and so do all days and hours in the results.
-
-    Whole-stage code over a transaction's forty or fifty columns is one method so large that the JVM compiles it
-    late or, with a model's formula in it, never. By default such rows therefore get per-operator code; all
-    narrower stages, up to a scan of every numeric feature, stay fused.
-    """
+    """Stored timestamps carry no zone and mean UTC, and so do all days and hours in the results."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    if spark.conf.get("spark.sql.codegen.maxFields", None) is None:
-        spark.conf.set("spark.sql.codegen.maxFields", MAX_FUSED_COLUMNS)
 
 
 @contextmanager
@@ -92,6 +87,28 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.toDF(*df.columns).checkpoint()
 
 
+def store(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``df`` to a new Parquet folder, by default inside the shared folder, and read it from there.
+
+    Unlike a checkpoint, such a table is columnar and compact, which pays for large tables that are read in parts.
+    """
+    folder = folder or scratch_folder(df.sparkSession)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(folder))
+
+
+@contextmanager
+def holding() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that caches frames until the block ends, so that a micro-batch leaves nothing behind."""
+    with ExitStack() as releases:
+
+        def hold(df: DataFrame) -> DataFrame:
+            releases.callback(df.unpersist)
+            return df.persist()
+
+        yield hold
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Share a small input among the cores ahead of costly per-row work.
 

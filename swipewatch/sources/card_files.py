@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from swipewatch.functions.json_text import computed_once, constant
 from swipewatch.functions.numeric import clip, null_if_missing
 from swipewatch.operators.bounded import Lookup
-from swipewatch.operators.ordering import Count, running
+from swipewatch.operators.ordering import Count, Total, running
 from swipewatch.schemas import LABEL, SIGNALS
 from swipewatch.session import materialize, prepare_session, spread
-from swipewatch.sources.files import Files
-from swipewatch.sources.tables import has_table, read_table
+from swipewatch.sources.files import Files, escape_glob
+from swipewatch.sources.stores import Table
+from swipewatch.sources.tables import from_records, has_table, read_table
 
 REQUIRED_FIELDS = ("Amount", "Class", "Time")
 SIGNAL_FIELDS = tuple(name.upper() for name in SIGNALS)
 ACCOUNTS = 2_000
+CSV_FILES = "*.{csv,CSV,csv.*}"
+FILES_SCHEMA = "file_name string, first_line_id bigint, lines bigint"
 
 # The values that anonymous transactions are assigned, by position.
 MERCHANT_CATEGORIES = ("grocery", "electronics", "travel", "fashion", "fuel", "gaming", "health", "restaurants")
@@ -34,26 +37,51 @@ _VALUE = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN)?+"
 _BAD_FIELD = rf'(?:\A|,)(?!(?:"{_VALUE}"|{_VALUE})(?:,|\z))'
 
 
-def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``card_file_lines`` table if ``path`` is a data folder that has it, else the lines of its CSV files."""
-    return read_table(spark, path, _LINES) if has_table(spark, path, _LINES) else read_lines(spark, path)
+def has_lines_table(spark: SparkSession, path: str) -> bool:
+    return has_table(spark, path, _LINES)
+
+
+def delivered_lines(spark: SparkSession, path: str, known_files: Table | None = None) -> DataFrame:
+    """The ``card_file_lines`` table if ``path`` is a data folder that has it, else the lines of its CSV files.
+
+    ``known_files``, a table of ``FILES_SCHEMA``, keeps the ids of CSV lines stable while a folder grows: new files are
+    noted there and numbered on from the last id.
+    """
+    if has_lines_table(spark, path):
+        return read_table(spark, path, _LINES)
+    lines = read_lines(spark, path)
+    if known_files is None:
+        return lines
+    new = materialize(known_files.lacking(lines.groupBy("file_name").agg(F.count("*").alias("lines")), ["file_name"]))
+    next_id = known_files.read().agg(F.sum("lines")).first()[0] or 0
+    placed = running(new, {"earlier": Total("lines")}, ["file_name"])
+    known_files.append(placed.withColumn("first_line_id", F.col("earlier") + next_id))
+    numbered = Lookup(known_files.read(), ["file_name"]).attach(lines)
+    return numbered.withColumn("line_id", F.col("first_line_id") + F.col("line_no")).select(*lines.columns)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or a folder of them as ``(line_id, file_name, line_no, line)``; large files are split."""
+    """A CSV file or a folder of them as ``(line_id, file_name, line_no, line)``; large files are split.
+
+    An empty file gets a header that is null, so that it is reported like any other file without one.
+    """
     prepare_session(spark)
     Files(spark).require(path)
-    text = spark.read.text(path, pathGlobFilter="*.{csv,CSV,csv.*}")
-    if text.isEmpty():
+    text = spark.read.text(escape_glob(path), pathGlobFilter=CSV_FILES)
+    files = from_records(spark, [{"file_name": file} for file in text.inputFiles()], "file_name string")
+    if files.isEmpty():
         raise FileNotFoundError(f"Found neither CSV files nor a {_LINES} table at {path}")
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
+    lines = materialize(
+        text.select(
+            _plain_uri("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
     )
-    positions = {"line_id": Count(per=()), "line_no": Count()}
-    numbered = running(materialize(lines), positions, ["block", "place"], ["file_name"])
+    empty = files.select(_plain_uri("file_name").alias("file_name")).subtract(lines.select("file_name").distinct())
+    lines = lines.unionByName(materialize(empty), allowMissingColumns=True)
+    numbered = running(lines, {"line_id": Count(per=()), "line_no": Count()}, ["block", "place"], ["file_name"])
     return materialize(numbered.select("line_id", "file_name", "line_no", "line"))
 
 
@@ -148,6 +176,20 @@ def as_transactions(rows: DataFrame, position: str) -> DataFrame:
     )
 
 
+def strict_transactions(lines: DataFrame) -> DataFrame:
+    """The transactions of delivered lines for a caller without a quarantine: a line that is not good is an error."""
+    judged = judge_lines(lines)
+    if bad := rejected_lines(judged).first():
+        where = f"Line {bad.line_no} of {bad.file_name}"
+        raise ValueError(f"{where} cannot be read ({bad.status}). prepare_training_dataset sets such lines aside.")
+    return as_transactions(typed_lines(judged), "line_id")
+
+
+def _plain_uri(column: str) -> Column:
+    """Spark spells a URI without a host with either one slash or three."""
+    return F.regexp_replace(column, r"\A(\w+):///", "$1:/")
+
+
 def _texts(values: Sequence[str]) -> Column:
     return constant(list(values), "array<string>")
 

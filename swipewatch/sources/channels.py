@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from swipewatch.operators.ordering import number_rows
 from swipewatch.session import prepare_session
 
 _TOPIC_PREFIX = "kafka://"
 _PARTITION_BITS = 16
+_LINE_BITS = 40
+_FILE_BLOCK = "_file_block"
 
 
 @dataclass(frozen=True)
@@ -26,11 +29,12 @@ class Folder:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.text(self.path).toDF("payload")
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """A file's messages arrive together, in no order among themselves; file and text make the id."""
+    def subscribe(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
+        """Up to ``batch_limit`` files per batch. A stream cannot count lines, so ``number_messages`` adds the ids."""
         prepare_session(spark)
-        return spark.readStream.text(self.path).select(
-            F.xxhash64("_metadata.file_path", "value").alias("message_id"),
+        reader = spark.readStream.options(**({"maxFilesPerTrigger": batch_limit} if batch_limit else {}))
+        return reader.text(self.path).select(
+            F.struct("_metadata.file_path", "_metadata.file_block_start").alias(_FILE_BLOCK),
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.col("value").alias("payload"),
         )
@@ -54,9 +58,11 @@ class Topic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self._source_options()).load())
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+    def subscribe(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
+        """Up to ``batch_limit`` messages per batch."""
         prepare_session(spark)
-        reader = spark.readStream.format("kafka").options(**self._source_options())
+        limit = {"maxOffsetsPerTrigger": batch_limit} if batch_limit else {}
+        reader = spark.readStream.format("kafka").options(**self._source_options(), **limit)
         return from_kafka_records(reader.option("startingOffsets", self.starting_offsets).load())
 
     def publish(self, messages: DataFrame) -> None:
@@ -86,6 +92,15 @@ def channel(address: str) -> Channel:
     return Topic(servers, name)
 
 
+def number_messages(batch: DataFrame, batch_no: int) -> DataFrame:
+    """Give a micro-batch from a folder its ``message_id``s: by batch, file and line. Any other passes unchanged."""
+    if _FILE_BLOCK not in batch.columns:
+        return batch
+    lines = batch.withColumn("place", F.monotonically_increasing_id())
+    numbered = number_rows(lines, ["received_at", _FILE_BLOCK, "place"], "line_no")
+    return numbered.select((F.col("line_no") + (batch_no << _LINE_BITS)).alias("message_id"), "received_at", "payload")
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records in the layout of ``transaction_messages``; offset and partition make the id."""
     return records.select(

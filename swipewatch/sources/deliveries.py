@@ -1,51 +1,72 @@
-"""Cut a stored table into consecutive deliveries, to load it step by step or replay it as a stream."""
+"""Take what has been added to a table since the last run, in consecutive deliveries.
+
+Progress is kept by input file, as in Spark's file source, so an added row is read whatever its key.
+"""
 
 from __future__ import annotations
 
-import itertools
-import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import islice, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.json_text import constant, json_object
-from swipewatch.operators.ordering import latest_rows
+from swipewatch.functions.json_text import constant
 from swipewatch.operators.slicing import Slices
-from swipewatch.session import concurrently
-from swipewatch.sources.stores import Journal
+from swipewatch.sources.files import escape_glob
+from swipewatch.sources.stores import READ_OPTIONS, Journal
+from swipewatch.sources.tables import as_schema
 
 
-def cut_into_deliveries(df: DataFrame, order_by: Sequence[str], count: int, folder: str) -> list[DataFrame]:
-    """``count`` ranges of ``order_by`` that together hold every row; fewer if there are fewer rows.
+@dataclass(frozen=True)
+class Inputs:
+    """The Parquet files or folders that a table consists of now, each with a size that tells if it has changed."""
 
-    The cuts are noted in ``folder``, so a later run there gets the same deliveries again, followed by new ones if
-    the table has grown. New rows must come after the earlier ones in ``order_by``.
-    """
-    journal = Journal(df.sparkSession, f"{folder}/cuts")
-    ends = journal.read().get("ends", [])
-    uncut = df.where(_beyond(df, order_by, **ends[-1])) if ends else df
-    slices, last = concurrently(
-        df.sparkSession,
-        lambda: Slices.of(uncut, order_by, count=count),
-        latest_rows(uncut, order_by, 1).select(json_object(*order_by)).first,
-    )
-    if last:
-        ends += [{"point": point, "included": False} for point in slices.points]
-        ends.append({"point": json.loads(last[0]), "included": True})
-        journal.commit({"ends": ends}, len(ends))
-    passed = [F.lit(True), *(_beyond(df, order_by, **end) for end in ends)]
-    return [df.where(start & ~end) for start, end in itertools.pairwise(passed)]
-
-
-def _beyond(df: DataFrame, order_by: Sequence[str], point: dict, included: bool) -> Column:
-    """Whether a row lies past a delivery that ends at ``point``.
+    spark: SparkSession
+    sizes: Mapping[str, int]
+    schema: str
+
+    def deliveries(self, order_by: Sequence[str], count: int, folder: str) -> Iterator[tuple[int, DataFrame]]:
+        """The deliveries that are still to be made, each with its number.
+
+        The inputs that no earlier run in ``folder`` has seen are cut into ``count`` ranges of ``order_by``, fewer if
+        there are fewer rows. A delivery counts as made once the next is asked for, so after a stop the last one
+        comes again with the same number and rows.
+        """
+        planned, made = Journal(self.spark, f"{folder}/planned"), Journal(self.spark, f"{folder}/made")
+        plans = planned.versions()
+        if added := self._unseen(plans):
+            cuts = Slices.of(self._read(added), order_by, count=count).points if count > 1 else ()
+            plans.append({"inputs": added, "cuts": cuts})
+            planned.commit(plans[-1], len(plans))
+        ranges = ((plan["inputs"], *ends) for plan in plans for ends in pairwise([None, *plan["cuts"], None]))
+        for number, (inputs, start, stop) in islice(enumerate(ranges), made.read().get("deliveries", 0), None):
+            rows = self._read(inputs)
+            rows = rows.where(_reaches(rows, order_by, start)) if start else rows
+            yield number, rows.where(~_reaches(rows, order_by, stop)) if stop else rows
+            made.commit({"deliveries": number + 1}, number)
+
+    def _unseen(self, plans: Sequence[dict]) -> dict[str, int]:
+        seen = {path: size for plan in plans for path, size in plan["inputs"].items()}
+        changed = [path for path, size in self.sizes.items() if seen.get(path, size) != size]
+        if changed:
+            raise ValueError(f"{changed[0]} has changed since it was read. Add new rows as new files.")
+        return {path: size for path, size in self.sizes.items() if path not in seen}
+
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        rows = self.spark.read.load(list(map(escape_glob, paths)), "parquet", self.schema, **READ_OPTIONS["parquet"])
+        return rows.select(*as_schema(self.schema).names)
+
+
+def _reaches(df: DataFrame, order_by: Sequence[str], point: dict) -> Column:
+    """Whether a row lies at or past ``point``.
 
     This is spelled out column by column, because a comparison of structs is not pushed down to the files.
     """
     key = constant(point, df.select(*order_by).schema)
     *leading, final = order_by
-    beyond = F.col(final) > key[final] if included else F.col(final) >= key[final]
+    reaches = F.col(final) >= key[final]
     for name in reversed(leading):
-        beyond = (F.col(name) > key[name]) | ((F.col(name) == key[name]) & beyond)
-    return beyond
+        reaches = (F.col(name) > key[name]) | ((F.col(name) == key[name]) & reaches)
+    return reaches

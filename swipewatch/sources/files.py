@@ -7,6 +7,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,8 +27,8 @@ class Files:
     """Looks, reads and creates. Nothing here can overwrite or delete."""
 
     def __init__(self, spark: SparkSession):
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm, self._conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        self._path_class = self._class("org.apache.hadoop.fs.Path")
 
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
@@ -37,11 +38,21 @@ class Files:
         if not self.exists(path):
             raise FileNotFoundError(f"Input not found: {path}")
 
-    def matching(self, folder: str, pattern: str) -> Iterator[str]:
-        """The entries of ``folder`` whose names match a glob pattern, in descending order."""
+    def absolute(self, path: str) -> str:
+        """One spelling for all spellings of a path."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """What matches a glob pattern inside ``folder``, in descending order. The JVM hands it over in one piece."""
         system, location = self._locate(f"{escape_glob(folder)}/{pattern}")
-        found = system.globStatus(location) or []
-        return (f"{folder}/{found[place].getPath().getName()}" for place in reversed(range(len(found))))
+        found = system.globStatus(location)
+        if not found:
+            return []
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = self._class("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0").split("\0")
+        depth = pattern.count("/") + 1
+        return sorted(("/".join([folder, *path.split("/")[-depth:]]) for path in listed), reverse=True)
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
@@ -52,17 +63,26 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        """Write under a hidden name and rename, so that readers never see half a file."""
+        with self.drafting(path) as draft:
+            system, location = self._locate(draft)
+            stream = system.create(location)
+            try:
+                stream.write(bytearray(text.encode()))
+            finally:
+                stream.close()
+
+    @contextmanager
+    def drafting(self, path: str) -> Iterator[str]:
+        """Gives a hidden name to write under and then renames it to ``path``, so that readers never see a part."""
+        draft = posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}.draft")
+        yield draft
         system, location = self._locate(path)
-        draft = self._path_class(posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}.draft"))
-        stream = system.create(draft)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        if system.exists(location) or not system.rename(draft, location):
+        if system.exists(location) or not system.rename(self._path_class(draft), location):
             raise FileExistsError(f"Another writer has already made {path}")
 
+    def _class(self, name: str):
+        return getattr(self._jvm, name)
+
     def _locate(self, path: str):
         location = self._path_class(path)
         return location.getFileSystem(self._conf), location

@@ -8,18 +8,19 @@ one writer at a time.
 
 from __future__ import annotations
 
+import itertools
 import json
 import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swipewatch.functions.json_text import MICROSECOND_TIMES
-from swipewatch.operators.bounded import Lookup
+from swipewatch.operators.ordering import number_rows
 from swipewatch.session import prepare_session
 from swipewatch.sources.files import Files, escape_glob, file_name
 from swipewatch.sources.tables import as_schema, from_records
@@ -27,24 +28,44 @@ from swipewatch.sources.tables import as_schema, from_records
 logger = logging.getLogger(__name__)
 
 WriteId = int | str
+Narrowing = Callable[[DataFrame], DataFrame]
+
+MERGED_AT_ONCE = 8
+KEY_BUCKETS = 4096
+# Ids that jobs give to log entries start far above those of any log that they continue.
+FIRST_OWN_ID = 1 << 62
+MAX_IDS_PER_ENTRY = 1024
 
 # Quoting as in RFC 4180. Null is an empty field and empty text a quoted one; outer spaces are kept.
-_CSV = {**MICROSECOND_TIMES, "header": "true", "escape": '"'}
+_CSV = {"header": "true", "escape": '"'}
+_NO_TEXT = "\0\uffff\0"
 _WRITE_OPTIONS = {
     "parquet": {},
     "json": {**MICROSECOND_TIMES, "ignoreNullFields": "false"},
-    "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    "csv": {**_CSV, **MICROSECOND_TIMES, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
-_READ_OPTIONS = {
-    "parquet": {},
+READ_OPTIONS = {
+    # Each write's folder is the root of its own day partitions.
+    "parquet": {"ignoreInvalidPartitionPaths": "true"},
     "json": {"mode": "FAILFAST"},
-    "csv": {**_CSV, "mode": "FAILFAST", "multiLine": "true", "enforceSchema": "false", "nullValue": "\0"},
+    "csv": {**_CSV, "mode": "FAILFAST", "multiLine": "true", "enforceSchema": "false", "nullValue": _NO_TEXT},
 }
 
 
+def write_id_of(folder: str) -> str:
+    return folder.rpartition("@")[2]
+
+
+def _number(path: str) -> int:
+    return int(posixpath.basename(path).partition("-")[0])
+
+
+def _mode(path: str) -> str:
+    return posixpath.basename(path).partition("@")[0].partition("-")[2]
+
+
 def _next_number(files: Files, folder: str) -> str:
-    latest = next(files.matching(folder, "[0-9]*@*"), None)
-    return f"{int(posixpath.basename(latest).split('-')[0]) + 1 if latest else 0:012d}"
+    return f"{max(map(_number, files.matching(folder, '[0-9]*@*')), default=-1) + 1:012d}"
 
 
 class Journal:
@@ -62,6 +83,10 @@ class Journal:
         found = self._find(change_id)
         return json.loads(self._files.read_text(found)) if found else {}
 
+    def versions(self) -> list[dict]:
+        """The document after each change, oldest first."""
+        return [json.loads(self._files.read_text(file)) for file in self._files.matching(self.path, "[0-9]*@*")[::-1]]
+
     def commit(self, document: dict, change_id: WriteId) -> None:
         if not self.has(change_id):
             name = f"{_next_number(self._files, self.path)}-change@{file_name(change_id)}.json"
@@ -69,7 +94,7 @@ class Journal:
 
     def _find(self, change_id: WriteId | None) -> str | None:
         name = "*" if change_id is None else file_name(change_id)
-        return next(self._files.matching(self.path, f"[0-9]*@{name}.json"), None)
+        return max(self._files.matching(self.path, f"[0-9]*@{name}.json"), default=None)
 
 
 class Table:
@@ -95,16 +120,24 @@ class Table:
         return any(self._finished(file_name(write_id)))
 
     def folders(self) -> list[str]:
-        """The subfolders that make up the table now: its last replacement and all appends since."""
-        current = []
-        for folder in self._finished():
-            current.append(folder)
-            if "-replace@" in posixpath.basename(folder):
-                break
+        """The subfolders that make up the table now, newest first. Any tool can read these as plain files."""
+        current, merged_from = [], float("inf")
+        for folder in self._files.matching(self.path, "[0-9]*@*"):
+            if _number(folder) < merged_from and self._files.exists(f"{folder}/_SUCCESS"):
+                current.append(folder)
+                if _mode(folder) == "replace":
+                    break
+                if _mode(folder) != "append":
+                    merged_from = int(write_id_of(folder).removeprefix("from."))
         return current
 
+    def appended(self) -> list[str]:
+        """The subfolders of all appends as they were written, whether or not they have been merged since."""
+        markers = self._files.matching(self._files.absolute(self.path), "[0-9]*-append@*/_SUCCESS")
+        return list(map(posixpath.dirname, markers))
+
     def unused_folders(self) -> list[str]:
-        """Replaced and abandoned subfolders, whose data a retention job may expire once their readers are done.
+        """Replaced, merged and abandoned subfolders, whose data a retention job may expire once their readers are done.
 
         It should leave the ``_SUCCESS`` markers for as long as a delivery could be sent again.
         """
@@ -119,31 +152,28 @@ class Table:
     def stream(self) -> DataFrame:
         """The current rows as a file stream. A query that is started again picks up what was appended since."""
         names = ",".join(map(posixpath.basename, self.folders()))
-        reader = self.spark.readStream.schema(self.schema).options(**_READ_OPTIONS[self.file_format])
+        reader = self.spark.readStream.schema(self.schema).options(**READ_OPTIONS[self.file_format])
         return reader.load(f"{escape_glob(self.path)}/{{{names}}}", self.file_format)
 
     def append(self, rows: DataFrame, write_id: WriteId | None = None) -> DataFrame:
         """Add the rows, and return them as stored."""
         return self._write(rows, "append", write_id)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add those rows whose ``key`` the table lacks, for jobs that are run again over grown input."""
+    def lacking(self, rows: DataFrame, key: Sequence[str], among: Column | str = "true") -> DataFrame:
+        """Those rows whose ``key`` is not ``among`` the stored ones, for jobs that are run again over grown input."""
         if not self.exists():
-            return self.append(rows)
-        stored = Lookup(self.read().select(*key, F.lit(True).alias("_stored")).distinct(), key)
-        return self.append(stored.attach(rows).where(F.col("_stored").isNull()).drop("_stored"))
+            return rows
+        same_key = [F.col(f"given.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
+        stored = self.read().where(among).select(*key).distinct()
+        return rows.alias("given").join(stored.alias("stored"), same_key, "left_anti")
 
     def replace(self, rows: DataFrame, write_id: WriteId | None = None) -> DataFrame:
         """Put the rows in place of all earlier ones, and return them as stored."""
         return self._write(rows, "replace", write_id)
 
-    def written(self, write_id: WriteId) -> DataFrame:
-        """The rows of one write."""
-        return self._load(list(self._finished(file_name(write_id))))
-
-    def written_by(self, job: str) -> DataFrame:
-        """The rows of all writes whose ids are the job's name, a hyphen and a number."""
-        return self._load(list(self._finished(f"{job}-[0-9]*")))
+    def written(self, *write_ids: WriteId) -> DataFrame:
+        """The rows of these writes."""
+        return self._load([folder for write_id in write_ids for folder in self._finished(file_name(write_id))])
 
     def _write(self, rows: DataFrame, mode: str, write_id: WriteId | None) -> DataFrame:
         write_id = uuid.uuid4().hex if write_id is None else write_id
@@ -151,13 +181,22 @@ class Table:
         if self.has(write_id):
             logger.info("%s already holds %s", self.path, write_id)
             return self.written(write_id)
-        options = {**_WRITE_OPTIONS[self.file_format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        folder = f"{self.path}/{_next_number(self._files, self.path)}-{mode}@{file_name(write_id)}"
         absent = set(self.schema.names).difference(rows.columns)
         rows = rows.withColumns({name: F.lit(None).cast(self.schema[name].dataType) for name in absent})
-        rows.select(*self.schema.names).write.options(**options).save(folder, self.file_format)
+        folder = self._new_folder(mode, file_name(write_id))
+        self._save(rows.select(*self.schema.names), folder)
         logger.info("Wrote %s", folder)
-        return self.written(write_id)
+        return self._load([folder])
+
+    def _new_folder(self, mode: str, name: str) -> str:
+        return f"{self.path}/{_next_number(self._files, self.path)}-{mode}@{name}"
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        self._writer(rows).save(folder)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
+        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
     def _finished(self, name: str = "*") -> Iterator[str]:
         """The folders of finished writes, newest first."""
@@ -167,46 +206,147 @@ class Table:
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if folders:
             paths = [escape_glob(folder) for folder in folders]
-            return self.spark.read.load(paths, self.file_format, self.schema, **_READ_OPTIONS[self.file_format])
+            return self.spark.read.load(paths, self.file_format, self.schema, **READ_OPTIONS[self.file_format])
         if self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return from_records(self.spark, [], self.schema)
 
 
-class KeyedTable(Table):
-    """A Parquet table with one row per key that takes upserts.
+class MergingTable(Table):
+    """A Parquet table that takes many small appends.
 
-    An upsert appends only the changed rows, and readers take each key from the newest write that has it. After
-    ``max_writes`` of them, the next upsert rewrites the table in one piece.
+    Every ``merged_at_once`` appends are merged into one subfolder, as many of those into one again, and so on. Readers
+    thus open few subfolders, and a row is rewritten only a logarithmic number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_writes: int = 16):
+    def __init__(self, spark: SparkSession, path: str, schema: str, merged_at_once: int = MERGED_AT_ONCE):
         super().__init__(spark, path, schema)
+        self._merged_at_once = merged_at_once
+
+    def append(self, rows: DataFrame, write_id: WriteId | None = None) -> DataFrame:
+        stored = super().append(rows, write_id)
+        self.merge()
+        return stored
+
+    def merge(self) -> None:
+        """Carry out the merges that are due. The modes' names sort by tier, with a replacement above all."""
+        mode = "append"
+        for tier in itertools.count(1):
+            current = self.folders()
+            alike = list(itertools.takewhile(lambda folder: _mode(folder) <= mode, current))
+            if len(alike) < self._merged_at_once:
+                return
+            first = max(map(_number, current[len(alike) :]), default=-1) + 1
+            mode = f"merge{tier:02d}"
+            self._save(self._merged(alike), self._new_folder(mode, f"from.{first}"))
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        return self._load(folders)
+
+
+class Log(MergingTable):
+    """An append-only table partitioned by the ``day`` of its time column, which also hands out its entries' ids.
+
+    ``order`` names the time and the id column, and ``continues`` gives earlier entries whose ids are taken.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, order: Sequence[str], continues: Callable[[], DataFrame]
+    ):
+        super().__init__(spark, path, f"{schema}, day date")
+        self._time, self._id = order
+        self._continues, self._reserved = continues, Journal(spark, f"{self.path}/_ids")
+
+    def with_ids(self, rows: DataFrame, order_by: Sequence[str], write_id: WriteId) -> DataFrame:
+        """Give the rows of a coming write unused ids that rise with ``order_by``; the same ones if it is repeated.
+
+        A single column of source ids that lie close together is only shifted, which spares the rows a shuffle.
+        """
+        source = order_by[0]
+        if len(order_by) > 1:
+            count = rows.count()
+        else:
+            extent = rows.agg(F.count("*"), F.count_distinct(source), F.min(source), F.max(source))
+            count, distinct, low, high = extent.first()
+            if 0 < count == distinct and high - low < MAX_IDS_PER_ENTRY * count:
+                return rows.withColumn(self._id, F.col(source) - low + self._reserve(high - low + 1, write_id))
+        numbered = number_rows(rows, order_by, self._id, count)
+        return numbered.withColumn(self._id, F.col(self._id) - 1 + self._reserve(count, write_id))
+
+    def first_id(self, write_id: WriteId) -> int:
+        return self._reserved.read(write_id)["first"]
+
+    def of_job(self, job: str) -> DataFrame:
+        return self.read().where(F.col("job") == job)
+
+    def stream(self) -> DataFrame:
+        """The entries as a file stream, also those that are appended while it runs."""
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(f"{escape_glob(self.path)}/[0-9]*-append@*")
+
+    def _reserve(self, count: int, write_id: WriteId) -> int:
+        first = self._reserved.read().get("next")
+        if first is None:
+            first = max(FIRST_OWN_ID, (self._continues().agg(F.max(self._id)).first()[0] or 0) + 1)
+        self._reserved.commit({"first": first, "next": first + count}, write_id)
+        return self.first_id(write_id)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        # A running stream would take files before the folder's marker is there, so the folder appears as a whole.
+        with self._files.drafting(folder) as draft:
+            self._writer(rows.withColumn("day", F.to_date(self._time))).save(draft, partitionBy="day")
+
+
+class KeyedTable(MergingTable):
+    """A table with one row per key that takes upserts.
+
+    An upsert appends only the changed rows, and readers take each key from the newest write that has it. Files are
+    sorted by a hash bucket of the first key column, so that a lookup skips the pages of all other buckets.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], merged_at_once: int = MERGED_AT_ONCE
+    ):
+        super().__init__(spark, path, schema, merged_at_once)
         self.key = list(key)
-        self.max_writes = max_writes
+        self._stored_schema = f"{schema}, _bucket int"
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` picks keys before the writes are merged, which spares the rest a shuffle."""
-        folders = self.folders()
-        if len(folders) <= 1:
-            return narrow(self._load(folders))
-        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-        rows = self._load(folders).withColumn("_write_no", F.substring_index(folder_and_file, "-", 1).cast("bigint"))
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_write_no")))
-        return narrow(rows).withColumn("_age", age).where(F.col("_age") == 1).drop("_write_no", "_age")
+        return self._merged(self.folders(), narrow)
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose first key column has a value that occurs in ``rows``."""
+        values, in_buckets = rows.select(self.key[0]).distinct(), self.buckets_of(rows)
+        return self.read(lambda stored: stored.where(in_buckets).join(values, self.key[0], "left_semi"))
 
-    def read_matching(self, rows: DataFrame, column: str) -> DataFrame:
-        """The current rows whose key column ``column`` has a value that occurs in ``rows``."""
-        return self.read(lambda stored: stored.join(rows.select(column).distinct(), column, "left_semi"))
+    def buckets_of(self, rows: DataFrame) -> Column:
+        """A filter for ``narrow`` that reaches the files, and passes only the buckets that ``rows`` touch."""
+        touched = rows.select(self._bucket()).distinct().collect() if self.exists() else []
+        if len(touched) > KEY_BUCKETS // 2:
+            return F.lit(True)
+        return F.expr(f"_bucket IN ({', '.join(str(bucket) for (bucket,) in touched) or 'NULL'})")
 
     def upsert(self, changes: DataFrame, write_id: WriteId) -> None:
         """Insert or overwrite the keys of ``changes``, which holds each key once."""
-        if len(self.folders()) < self.max_writes:
-            self.append(changes, write_id)
-            return
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in self.key]
-        unchanged = self.read().alias("stored").join(changes.alias("changed"), same_key, "left_anti")
-        self.replace(unchanged.unionByName(changes.select(*self.schema.names)), write_id)
+        self.append(changes, write_id)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(KEY_BUCKETS)).cast("int")
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        super()._save(rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket"), folder)
+
+    def _merged(self, folders: Sequence[str], narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        if not folders:
+            return narrow(from_records(self.spark, [], self._stored_schema)).drop("_bucket")
+        rows = self.spark.read.schema(self._stored_schema).parquet(*map(escape_glob, folders))
+        if len(folders) == 1:
+            return narrow(rows).drop("_bucket")
+        folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+        rows = rows.withColumn("_write_no", F.substring_index(folder_and_file, "-", 1).cast("bigint"))
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_write_no")))
+        return narrow(rows).withColumn("_age", age).where(F.col("_age") == 1).drop("_bucket", "_write_no", "_age")
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -29,12 +29,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a file stream, which also picks up files added to it later."""
+def table_files(spark: SparkSession, data_dir: str, name: str) -> dict[str, int]:
+    """The table's files with their sizes. No content is read."""
+    return dict(spark.read.format("binaryFile").load(table_path(data_dir, name)).select("path", "length").collect())
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """The table as a file stream, which also picks up files added to it later, up to ``max_files`` per batch."""
     prepare_session(spark)
-    Files(spark).require(table_path(data_dir, name))
+    reader = spark.readStream.schema(TABLES[name]).options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
     # The file source takes a plain path only if it is a folder; a pattern matches a single file as well.
-    return spark.readStream.schema(TABLES[name]).parquet(table_path(escape_glob(data_dir), f"{{{name}}}"))
+    return reader.parquet(table_path(escape_glob(data_dir), f"{{{name}}}"))
 
 
 def as_schema(schema: StructType | str) -> StructType:

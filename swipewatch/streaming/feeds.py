@@ -12,10 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from swipewatch.functions.json_text import computed_once, parse_fields
 from swipewatch.schemas import ALERT_ORDER, MESSAGE_ORDER, REQUEST_ORDER, TABLES
 from swipewatch.session import default_settings
-from swipewatch.sources.channels import channel
-from swipewatch.sources.deliveries import cut_into_deliveries
-from swipewatch.sources.stores import Journal, Table
-from swipewatch.sources.tables import read_table, stream_table
+from swipewatch.sources.channels import channel, number_messages
+from swipewatch.sources.stores import Journal
 from swipewatch.workspace import Workspace
 
 ARRIVAL_ORDER = {
@@ -42,45 +40,47 @@ class Feed:
     ``source``: a topic or folder of JSON messages to read instead (see ``sources.channels``). Unless the job reads
     raw messages, each must be a row of its table; one without the table's time and id is passed over.
     ``interval``: keep running, and look for new input this often, such as ``"10 seconds"``.
-    ``batches``: replay the table in arrival order in this many micro-batches.
+    ``batches``: replay what is waiting in the table in arrival order, in this many micro-batches.
     ``checkpoint``: where to note the stream's progress, if not in the output folder. The two belong together.
+    ``batch_limit``: take at most this many files, or messages of a topic, in one micro-batch.
+
+    A log's stream also has the entries that jobs have appended in the output folder.
     """
 
     source: str | None = None
     interval: str | None = None
-    batches: int = 1
+    batches: int | None = None
     checkpoint: str | None = None
+    batch_limit: int | None = None
 
     def __post_init__(self) -> None:
-        if self.batches > 1 and (self.source or self.interval):
-            raise ValueError("A replay in batches takes neither a source nor an interval.")
+        if self.batches and (self.source or self.interval or self.batch_limit):
+            raise ValueError("A replay in batches takes no source, interval or batch limit.")
 
     def run(self, work: Workspace, job: str, table: str, writer: Writer, columns: Sequence[str] = ("*",)) -> None:
         """Stream rows in the layout of ``table`` into the writer, with the job's own checkpoint.
 
         Spark cannot prune a micro-batch once it is handed over, so a job that needs few ``columns`` names them here.
         """
-        order_by = ARRIVAL_ORDER[table]
-        _require_unchanged(work, job, "feed", "replay" if self.batches > 1 else "direct")
-        if self.batches > 1:
-            self.replay(work, job, read_table(work.spark, work.data_dir, table).select(*columns), order_by, writer)
+        _require_unchanged(work, job, "feed", "replay" if self.batches else "direct")
+        if self.batches:
+            self._replay(work, job, table, writer, columns)
             return
         if self.source is None:
-            rows = stream_table(work.spark, work.data_dir, table)
+            rows = work.stream(table, self.batch_limit)
         else:
-            rows = channel(self.source).subscribe(work.spark)
+            rows = channel(self.source).subscribe(work.spark, self.batch_limit)
             if table != "transaction_messages":
                 rows = computed_once(rows, "row", parse_fields(F.col("payload"), TABLES[table])).select("row.*")
-                rows = rows.dropna(subset=list(order_by))
+                rows = rows.dropna(subset=list(ARRIVAL_ORDER[table]))
         self._drain(work, job, writer(rows.select(*columns)))
 
-    def replay(self, work: Workspace, job: str, rows: DataFrame, order_by: Sequence[str], writer: Writer) -> None:
+    def _replay(self, work: Workspace, job: str, table: str, writer: Writer, columns: Sequence[str]) -> None:
         """Land the rows range by range in a folder that the job streams. A batch is as many files as it needs."""
-        landing = Table(work.spark, work.live_path(f"{job}/landing"), rows.schema)
-        for number, delivery in enumerate(cut_into_deliveries(rows, order_by, self.batches, landing.path)):
-            if not landing.has(number + 1):
-                landing.append(delivery, number)
-                self._drain(work, job, writer(landing.stream()))
+        landing = work.live_table(f"{job}/landing")
+        for number, delivery in work.inputs(table).deliveries(ARRIVAL_ORDER[table], self.batches, landing.path):
+            landing.append(delivery.select(*columns), number)
+            self._drain(work, job, writer(landing.stream()))
 
     def _drain(self, work: Workspace, job: str, writer: DataStreamWriter) -> None:
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
@@ -95,7 +95,11 @@ class Feed:
 
 def per_batch(job: str, process: Callable[[DataFrame, str], object]) -> Writer:
     """Hand each micro-batch to ``process``, with an id that is the same when the batch is repeated after a stop."""
-    return lambda stream: stream.writeStream.foreachBatch(lambda batch, number: process(batch, f"{job}-{number}"))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        process(number_messages(batch, number), f"{job}-{number}")
+
+    return lambda stream: stream.writeStream.foreachBatch(handle)
 
 
 def _require_unchanged(work: Workspace, job: str, name: str, value: str) -> None:

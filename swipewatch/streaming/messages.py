@@ -12,7 +12,7 @@ from swipewatch.operators.enrichment import HistoryFeatures
 from swipewatch.operators.history import ACCOUNT_AND_MERCHANT, BY_ARRIVAL, account_history, tally
 from swipewatch.operators.messages import RECORD_COLUMNS, RECORD_SCHEMA, account_activity, decode_messages
 from swipewatch.schemas import MESSAGE_ORDER, TABLES
-from swipewatch.session import concurrently, materialize, spread
+from swipewatch.session import concurrently, holding, spread
 from swipewatch.sources.stores import KeyedTable, Table
 from swipewatch.streaming.feeds import Feed, per_batch
 from swipewatch.workspace import Workspace
@@ -31,16 +31,14 @@ def sort_out_messages(
 ) -> None:
     """Decode a batch once, hand its valid records to ``accept``, and quarantine the rest with their payload."""
     checked = validation.validate(decode_messages(spread(messages)), validation.message_rules())
-    checked = checked.withColumn("payload", F.when(~F.col("valid"), F.col("payload"))).persist()
-    try:
+    with holding() as hold:
+        checked = hold(checked.withColumn("payload", F.when(~F.col("valid"), F.col("payload"))))
         passed, failed = validation.split_valid(checked)
         concurrently(
             messages.sparkSession,
             lambda: accept(passed.select("message_id", "received_at", *RECORD_COLUMNS), batch_id),
             lambda: quarantine.append(failed, batch_id),
         )
-    finally:
-        checked.unpersist()
 
 
 def stream_validate_messages(
@@ -48,8 +46,8 @@ def stream_validate_messages(
 ) -> DataFrame:
     """Store valid raw messages as typed records, and quarantine the others with the fields that failed."""
     work, job = Workspace(spark, data_dir, output_dir), "message_checks"
-    records = work.live_table(f"{job}/records", f"message_id bigint, received_at timestamp, {RECORD_SCHEMA}")
-    quarantine = work.live_table(f"{job}/quarantine", QUARANTINE_SCHEMA)
+    records = work.live_records(f"{job}/records", f"message_id bigint, received_at timestamp, {RECORD_SCHEMA}")
+    quarantine = work.live_records(f"{job}/quarantine", QUARANTINE_SCHEMA)
 
     def process(messages: DataFrame, batch_id: str) -> None:
         sort_out_messages(messages, batch_id, quarantine, records.append)
@@ -67,7 +65,7 @@ def stream_account_history(
     so that a batch's hot account is sliced like any stored one.
     """
     work, job = Workspace(spark, data_dir, output_dir), "account_history"
-    features = work.live_table(f"{job}/features", _LIVE_FEATURES)
+    features = work.live_records(f"{job}/features", _LIVE_FEATURES)
     tallies = KeyedTable(spark, work.live_path(f"{job}/tallies"), BY_ARRIVAL.tally_schema, ACCOUNT_AND_MERCHANT)
 
     def process(messages: DataFrame, batch_id: str) -> None:
@@ -75,11 +73,12 @@ def stream_account_history(
             return
         decoded = account_activity(spread(messages)).fillna(0, "amount")
         clock = F.unix_micros("event_time").alias(BY_ARRIVAL.clock)
-        activity = materialize(decoded.select(*MESSAGE_ORDER, *ACCOUNT_AND_MERCHANT, clock, "amount"))
-        opening = materialize(tallies.read_matching(activity, "account_id")) if tallies.exists() else None
-        described = account_history(activity, BY_ARRIVAL, opening)
-        features.append(described.withColumnRenamed("earlier_mean_amount", "avg_spend_rolling"), batch_id)
-        tallies.upsert(tally(activity, BY_ARRIVAL, opening), batch_id)
+        with holding() as hold:
+            activity = hold(decoded.select(*MESSAGE_ORDER, *ACCOUNT_AND_MERCHANT, clock, "amount"))
+            opening = hold(tallies.read_matching(activity)) if tallies.exists() else None
+            described = account_history(activity, BY_ARRIVAL, opening)
+            features.append(described.withColumnRenamed("earlier_mean_amount", "avg_spend_rolling"), batch_id)
+            tallies.upsert(tally(activity, BY_ARRIVAL, opening), batch_id)
 
     feed.run(work, job, "transaction_messages", per_batch(job, process))
     return features.read()
@@ -93,8 +92,8 @@ def stream_features_from_history(
     The history is summarized once at the start, not for every batch.
     """
     work, job = Workspace(spark, data_dir, output_dir), "history_features"
-    features = work.live_table(f"{job}/features", _HISTORY_FEATURES)
-    history = HistoryFeatures(work.read("card_transactions"))
+    features = work.live_records(f"{job}/features", _HISTORY_FEATURES)
+    history = HistoryFeatures(work.history())
 
     def process(messages: DataFrame, batch_id: str) -> None:
         transactions = decode_messages(spread(messages)).dropna(subset=["account_id", "amount"])

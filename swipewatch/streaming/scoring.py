@@ -12,23 +12,17 @@ from swipewatch.functions.json_text import parse_fields
 from swipewatch.models.base import Model
 from swipewatch.models.candidates import LOGISTIC
 from swipewatch.models.registry import Registry
-from swipewatch.models.scoring import identified, scored_events
+from swipewatch.models.scoring import EventWriter, identified
 from swipewatch.models.training import TrainingSet
 from swipewatch.operators.drift import collect_baselines, fit_baselines
 from swipewatch.operators.enrichment import enrich
 from swipewatch.schemas import REQUEST_NUMBERS
-from swipewatch.session import concurrently, spread
-from swipewatch.sources.stores import Table
+from swipewatch.session import concurrently
 from swipewatch.streaming.feeds import Feed, per_batch
 from swipewatch.streaming.messages import QUARANTINE_SCHEMA, sort_out_messages
 from swipewatch.workspace import Workspace
 
 
-def log_scores(events: Table, model: Model, requests: DataFrame, batch_id: str) -> DataFrame:
-    """Score a batch of requests and log their events. On the stream, a request without a label counts as genuine."""
-    return events.append(scored_events(model, spread(identified(requests)), "request_id", unknown_label=0), batch_id)
-
-
 def stream_scored_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
@@ -51,14 +45,14 @@ def stream_scored_events(
 def stream_score_trained_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Start a new installation: train and register a first model if it has none, then score arriving requests.
+    """Train and register a first model if this job has none, then score arriving requests with it.
 
-    Only the output folder's registry counts here, so a restart resumes with the model of the first start.
+    The job has a registry of its own: a restart resumes with its model, and the active model of other jobs stays.
     """
     work = Workspace(spark, data_dir, output_dir)
-    registry = Registry(work)
-    if not work.log("model_registry").exists():
-        history = work.read("card_transactions")
+    registry = Registry(work, own="first_model_registry")
+    if registry.active() is None:
+        history = work.history()
         model, baselines = concurrently(
             spark,
             lambda: TrainingSet(history, REQUEST_NUMBERS).fit(LOGISTIC),
@@ -80,28 +74,28 @@ def stream_score_raw_messages(
     A message carries only a few of the model's features. The others take the model's fill values.
     """
     work, job = Workspace(spark, data_dir, output_dir), "message_scoring"
-    model, events = Registry(work).load(), work.log("scored_events")
-    quarantine = work.live_table(f"{job}/quarantine", QUARANTINE_SCHEMA)
+    model, events = Registry(work).load(), EventWriter(work.log("scored_events"), job)
+    quarantine = work.live_records(f"{job}/quarantine", QUARANTINE_SCHEMA)
 
     def score(records: DataFrame, batch_id: str) -> None:
         transactions = records.withColumn("weekend_flag", is_night(F.col("hour_of_day")))
-        events.append(scored_events(model, transactions, "message_id"), batch_id)
+        events.write(model, transactions.withColumnRenamed("message_id", "request_id"), batch_id)
 
     def process(messages: DataFrame, batch_id: str) -> None:
         sort_out_messages(messages, batch_id, quarantine, score)
 
     feed.run(work, job, "transaction_messages", per_batch(job, process))
     return (
-        events.written_by(job)
+        events.logged()
+        .withColumnRenamed("request_id", "message_id")
         .withColumn("transaction", parse_fields(F.col("raw_transaction"), "account_id string, event_time timestamp"))
-        .select(
-            F.col("log_id").alias("message_id"), "transaction_id", "transaction.*", "fraud_probability", "risk_level"
-        )
+        .select("message_id", "transaction_id", "transaction.*", "fraud_probability", "risk_level")
     )
 
 
 def _score_requests(work: Workspace, job: str, model: Model, feed: Feed) -> DataFrame:
-    events = work.log("scored_events")
-    writer = per_batch(job, lambda requests, batch_id: log_scores(events, model, requests, batch_id))
+    """On the stream, a request without a label counts as genuine."""
+    events = EventWriter(work.log("scored_events"), job, unknown_label=0)
+    writer = per_batch(job, lambda requests, batch_id: events.write(model, identified(requests), batch_id))
     feed.run(work, job, "prediction_requests", writer)
-    return events.written_by(job).withColumnRenamed("log_id", "request_id")
+    return events.logged()

@@ -1,4 +1,4 @@
-"""Small stored views that follow the event and alert logs as they grow."""
+"""Stored views that follow the event and alert logs as they grow, in the data folder and in the output folder."""
 
 from __future__ import annotations
 
@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.numeric import null_if_missing
+from swipewatch.functions.risk import is_high_risk
+from swipewatch.models.scoring import EventWriter
 from swipewatch.operators import drift
 from swipewatch.operators.monitoring import LIVE_VIEW_LENGTH, event_counters, log_tail
-from swipewatch.schemas import ALERT_ORDER, EVENT_ORDER, TABLES
+from swipewatch.plans.maintenance import upsert_latest_scores
+from swipewatch.schemas import ALERT_ORDER, EVENT_ORDER, REQUEST_ORDER, TABLES
 from swipewatch.session import concurrently
 from swipewatch.sources.stores import Journal
 from swipewatch.streaming.feeds import Feed, per_batch
+from swipewatch.streaming.watcher import Watcher
 from swipewatch.workspace import Workspace
 
 _COUNTERS = "model_version string, processed_events bigint, high_risk_events bigint, last_event_at timestamp"
@@ -61,7 +65,7 @@ def stream_retrain_requests(
 ) -> DataFrame:
     """Watch the stream of drift alerts and store a retrain request for every third one."""
     work, job = Workspace(spark, data_dir, output_dir), "alert_watch"
-    requests = work.live_table(f"{job}/retrain_requests", drift.RETRAIN_REQUEST_SCHEMA)
+    requests = work.live_records(f"{job}/retrain_requests", drift.RETRAIN_REQUEST_SCHEMA)
     progress = Journal(spark, work.live_path(f"{job}/progress"))
 
     def process(alerts: DataFrame, batch_id: str) -> None:
@@ -77,3 +81,46 @@ def stream_retrain_requests(
 
     feed.run(work, job, "drift_alert_log", per_batch(job, process), [*ALERT_ORDER, "feature_name"])
     return requests.read()
+
+
+def score_and_refresh_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
+    """Score and watch new requests on top of the existing logs, and bring every view up to date after each delivery.
+
+    The views are the counters per model version, the recent events, each transaction's latest score and the retrain
+    requests. New entries are timed at their request's arrival. The result is one row of totals over old and new.
+    """
+    work, job = Workspace(spark, data_dir, output_dir), "request_intake"
+    watcher = Watcher(work, EventWriter(work.log("scored_events"), job, at_arrival=True), requests_retraining=False)
+    place, at_once = (spark, data_dir, work.output_dir), Feed(batches=1)
+
+    def refresh() -> list[DataFrame]:
+        return concurrently(
+            spark,
+            lambda: stream_running_counters(*place, at_once),
+            lambda: stream_recent_events(*place, at_once),
+            lambda: upsert_latest_scores(*place, deliveries=1),
+            lambda: stream_retrain_requests(*place, at_once),
+        )
+
+    views, waiting = refresh(), work.inputs("prediction_requests")
+    for number, requests in waiting.deliveries(REQUEST_ORDER, deliveries, work.live_path(job)):
+        watcher.process(requests, f"{job}-{number}")
+        views = refresh()
+
+    counters, recent, scores, retrain_requests = views
+    events, alerts = work.read("scored_events"), work.read("drift_alert_log")
+    in_order = F.sort_array(F.collect_list(F.struct("view_no", "transaction_id")))
+    totals = {
+        "processed_events": counters.select(F.coalesce(F.sum("processed_events"), F.lit(0))),
+        "high_risk_events": counters.select(F.coalesce(F.sum("high_risk_events"), F.lit(0))),
+        "drift_alerts": alerts.select(F.count("*")),
+        "retrain_requests": retrain_requests.select(F.count("*")),
+        "distinct_log_ids": events.select(F.count_distinct("log_id")),
+        "distinct_alert_ids": alerts.select(F.count_distinct("alert_id")),
+        "scored_transactions": scores.select(F.count("*")),
+        "high_risk_transactions": scores.select(F.count_if(is_high_risk())),
+        "recent_transaction_ids": recent.select(in_order["transaction_id"]),
+    }
+    return spark.range(1).select(*(total.scalar().alias(name) for name, total in totals.items()))

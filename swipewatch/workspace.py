@@ -13,24 +13,27 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipewatch.schemas import COUNTERS, QUALITY_FIGURES, TABLES, UNTRAINED
+from swipewatch.schemas import ALERT_ORDER, COUNTERS, EVENT_ORDER, QUALITY_FIGURES, TABLES, UNTRAINED
 from swipewatch.session import prepare_session, scratch_folder
-from swipewatch.sources.files import file_name
-from swipewatch.sources.stores import Journal, Table, WriteId, read_parquet
-from swipewatch.sources.tables import from_records, has_table, read_table, table_path
+from swipewatch.sources.deliveries import Inputs
+from swipewatch.sources.files import Files, file_name
+from swipewatch.sources.history import read_history
+from swipewatch.sources.stores import Journal, Log, MergingTable, Table, WriteId
+from swipewatch.sources.tables import from_records, has_table, read_table, stream_table, table_files, table_path
 
 # What the jobs' own logs hold beyond the columns of the data folder's logs.
 _EXTRA_LOG_COLUMNS = {
-    "scored_events": ", features string",
-    "drift_alert_log": ", request_id bigint, account_id string, model_version string",
+    "scored_events": ", job string, request_id bigint, received_at timestamp, features string",
+    "drift_alert_log": ", job string, request_id bigint, account_id string, model_version string",
     "training_runs": ", settings map<string, string>",
     "model_registry": "",
+    "model_baselines": "",
 }
-_LIVE_LOGS = ("scored_events", "drift_alert_log")
+_LIVE_LOGS = {"scored_events": EVENT_ORDER, "drift_alert_log": ALERT_ORDER}
 _DECISIONS = """
-    decided_at timestamp, candidate string, model_version string, compared_transactions bigint,
-    challenger_metric double, incumbent_version string, incumbent_metric double, accepted boolean, reason string,
-    active_version string"""
+    request_no bigint, request_id bigint, decided_at timestamp, candidate string, model_version string,
+    compared_transactions bigint, challenger_metric double, incumbent_version string, incumbent_metric double,
+    accepted boolean, reason string, active_version string"""
 
 
 class Workspace:
@@ -52,24 +55,36 @@ class Workspace:
 
     def read(self, name: str) -> DataFrame:
         """A table of the data folder. A log also has what jobs have appended, and is empty until it exists."""
-        if name not in _EXTRA_LOG_COLUMNS:
-            return read_table(self.spark, self.data_dir, name)
-        if has_table(self.spark, self.data_dir, name):
-            given = read_table(self.spark, self.data_dir, name)
-        else:
-            given = from_records(self.spark, [], TABLES[name])
-        own = self.log(name)
-        return given.unionByName(own.read().select(*given.columns)) if own.exists() else given
+        given = self._given(name)
+        if name in _EXTRA_LOG_COLUMNS and (own := self.log(name)).exists():
+            return given.unionByName(own.read().select(*given.columns))
+        return given
+
+    def stream(self, name: str, max_files: int | None = None) -> DataFrame:
+        """What ``read`` gives, as a stream that also picks up what is added later."""
+        given = stream_table(self.spark, self.data_dir, name, max_files)
+        if name in _LIVE_LOGS:
+            return given.unionByName(self.log(name).stream().select(*given.columns))
+        Files(self.spark).require(table_path(self.data_dir, name))
+        return given
+
+    def inputs(self, name: str) -> Inputs:
+        """What ``read`` gives, file by file, for jobs that take each file once."""
+        given = {} if self._is_absent_log(name) else table_files(self.spark, self.data_dir, name)
+        own = dict.fromkeys(self.log(name).appended(), 0) if name in _LIVE_LOGS else {}
+        return Inputs(self.spark, given | own, TABLES[name])
 
     def history(self) -> DataFrame:
-        """The labelled history with the columns it was stored with. The data folder may be that table itself."""
+        """The labelled history with the columns it was stored with. The data folder may be that table, or CSV files."""
         in_folder = has_table(self.spark, self.data_dir, "card_transactions")
-        return read_parquet(self.spark, table_path(self.data_dir, "card_transactions") if in_folder else self.data_dir)
+        return read_history(self.spark, table_path(self.data_dir, "card_transactions") if in_folder else self.data_dir)
 
-    def log(self, name: str) -> Table:
-        """Where jobs append scored events, drift alerts, training runs or registrations."""
-        path = self.live_path(name) if name in _LIVE_LOGS else self.path(name)
-        return Table(self.spark, path, TABLES[name] + _EXTRA_LOG_COLUMNS[name])
+    def log(self, name: str) -> Log | MergingTable:
+        """Where jobs append scored events, drift alerts, training runs, registrations or baselines."""
+        schema = TABLES[name] + _EXTRA_LOG_COLUMNS[name]
+        if name in _LIVE_LOGS:
+            return Log(self.spark, self.live_path(name), schema, _LIVE_LOGS[name], lambda: self._given(name))
+        return MergingTable(self.spark, self.path(name), schema)
 
     def model_folder(self, version: str) -> str:
         return self.path(f"models/{file_name(version)}")
@@ -81,7 +96,7 @@ class Workspace:
     @property
     def decisions(self) -> Table:
         """The retraining log."""
-        return self.live_table("retraining_log", _DECISIONS)
+        return self.live_records("retraining_log", _DECISIONS)
 
     @property
     def metrics(self) -> CurrentMetrics:
@@ -94,6 +109,10 @@ class Workspace:
     def live_table(self, name: str, schema: str | None = None) -> Table:
         return Table(self.spark, self.live_path(name), schema)
 
+    def live_records(self, name: str, schema: str) -> MergingTable:
+        """A table of the live state that a stream appends to in every micro-batch."""
+        return MergingTable(self.spark, self.live_path(name), schema)
+
     def drift_state_folder(self, version: str) -> str:
         """Detector states only mean something beside the baselines of the model version they were run with."""
         return self.live_path(f"account_drift_states/{file_name(version)}")
@@ -103,6 +122,14 @@ class Workspace:
         self._generation += 1
         self._resets.commit({"generation": self._generation}, self._generation)
 
+    def _is_absent_log(self, name: str) -> bool:
+        return name in _EXTRA_LOG_COLUMNS and not has_table(self.spark, self.data_dir, name)
+
+    def _given(self, name: str) -> DataFrame:
+        if self._is_absent_log(name):
+            return from_records(self.spark, [], TABLES[name])
+        return read_table(self.spark, self.data_dir, name)
+
 
 class CurrentMetrics:
     """The dashboard's headline record: three counters, and the active model's version and quality figures."""
@@ -120,6 +147,9 @@ class CurrentMetrics:
     def read(self) -> dict:
         return {**self._INITIAL, **self._journal.read()}
 
+    def has(self, batch_id: WriteId) -> bool:
+        return self._journal.has(batch_id)
+
     def add(self, counts: Mapping[str, int], model_fields: Mapping[str, object], batch_id: WriteId) -> None:
         """Add a batch's counts, once however often the batch is repeated."""
         current = self.read()

@@ -3,6 +3,8 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from swipewatch import cli
 from swipewatch.models.candidates import FOREST, LOGISTIC
 from swipewatch.plans.monitoring import live_snapshot
@@ -42,15 +44,20 @@ def test_the_current_metrics_are_shown_and_reset(spark, small_data, output, caps
     assert metrics_after("reset_state", output)["processed_events"] == 0
 
 
+def test_other_tools_can_read_the_folders_that_are_shown(spark, small_data, output, capsys):
+    for _ in range(2):
+        cli.main(["fit_drift_baselines", small_data, "--output-dir", output])
+    capsys.readouterr()
+    cli.main(["show_folders", f"{output}/baselines"])
+    assert len(pq.read_table(capsys.readouterr().out.strip())) == 4
+
+
 def test_from_stand_in_data_to_a_drift_alert(spark, tmp_path, output):
-    nothing, totals = str(tmp_path / "no tables"), str(tmp_path / "totals")
-    cli.main(["synthesize_transactions", nothing, "--output-dir", output, "--rows", "180", "--seed", "13"])
-    training = ["--output-dir", output, "--candidates", "logistic_regression"]
-    cli.main(["train_and_register_model", f"{output}/sample", *training])
-    cli.main(
-        ["--save", totals, "stream_drift_drill", nothing, "--output-dir", output, "--from-event", "6", "--batches", "2"]
-    )
-    summary = spark.read.parquet(totals).first()
-    snapshot = live_snapshot(spark, nothing, output).first()
-    assert summary.processed_events == snapshot.processed_events == 180
-    assert summary.drift_alerts == snapshot.drift_alerts > 0
+    sample, topic, in_output = f"{output}/sample", str(tmp_path / "topic"), ["--output-dir", output]
+    cli.main(["synthesize_transactions", output, *in_output, "--rows", "180", "--seed", "13"])
+    cli.main(["train_and_register_model", sample, *in_output, "--candidates", "logistic_regression"])
+    cli.main(["synthesize_transactions", output, "--output-dir", f"{output}/wave", "--rows", "24", "--fraud-share", "1"])
+    cli.main(["publish_transactions", f"{output}/wave/sample", "--sink", topic])
+    cli.main(["stream_enrich_score_and_monitor", sample, *in_output, "--source", topic])
+    snapshot = live_snapshot(spark, output, output).first()
+    assert snapshot.processed_events == 24 and snapshot.drift_alerts > 0

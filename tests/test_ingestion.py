@@ -163,3 +163,31 @@ def test_synthetic_rows_depend_on_the_seed_and_not_on_the_partitioning(spark, re
     assert by_key(synthetic_rows(spark, 64, seed=8), "row_no") != whole
     request.getfixturevalue("tiny_slices")
     assert by_key(synthetic_rows(spark, 64, seed=7), "row_no") == whole
+
+
+def test_a_history_is_loaded_from_csv_files_by_their_own_headers(spark, folder):
+    Path(folder.path, "one.csv").write_bytes(b'Time,Amount,Class,account_id,merchant_category,region\n0,10,1,a,"",\n')
+    Path(folder.path, "two [x].csv").write_bytes(
+        b'region,merchant_category,account_id,is_fraud,amount,time_s\r\n" x,""y""",m,a,,NaN,60\r\n'
+    )
+    columns = ["time_s", "amount", "is_fraud", "merchant_category", "region", "avg_spend_rolling"]
+    loaded = ingestion.load_history(spark, folder.path).select(*columns)
+    assert sorted(loaded.collect()) == [(0, 10, 1, "", None, 5), (60, 0, 0, "m", ' x,"y"', 10)]
+
+
+def test_an_enriched_csv_is_taken_as_it_is(spark, tmp_path):
+    header = "account_id,Time,Amount,Class,V1,transaction_timestamp,weekend_flag,amount_to_avg_ratio"
+    (tmp_path / "enriched.csv").write_text(f"{header}\na,5.0,2,0,,2024-01-01 00:00:05,True,7\n")
+    (row,) = rows_of(ingestion.load_history(spark, str(tmp_path / "enriched.csv")))
+    assert list(row.values()) == [0, "a", 5, 2, 0, 0, at(5), True, 7]
+
+
+def test_anonymous_csv_files_load_as_a_history_unless_they_are_broken(spark, tmp_path):
+    file = tmp_path / "cards.csv"
+    file.write_text("Time,V1,Amount,Class\n1,0.5,2,1\n")
+    loaded = features.enrich_transactions(spark, str(file))
+    assert loaded.select("row_id", "amount", "is_fraud").collect() == [(1, 2, 1)]
+    for text, error in [("Time,Amount,Class\n1,x,0\n", "Line 1 .* cannot be read"), ("Amount\n", "is_fraud, time_s$")]:
+        file.write_text(text)
+        with pytest.raises(ValueError, match=error):
+            ingestion.load_history(spark, str(file))

@@ -16,7 +16,7 @@ from swipewatch.models.registry import NoActiveModel, Registry
 from swipewatch.models.split import mark_held_out
 from swipewatch.models.trained import TrainedModel
 from swipewatch.models.training import TrainingSet
-from swipewatch.plans import evaluation, monitoring, scoring, training, training_sql
+from swipewatch.plans import drift, evaluation, monitoring, scoring, training, training_sql
 from swipewatch.schemas import CATEGORIES, DERIVED_FEATURES, SIGNALS, STORED_NUMBERS, TRACKED_FEATURES
 from swipewatch.sources.stores import read_parquet
 from swipewatch.sources.tables import read_table
@@ -168,7 +168,11 @@ def test_a_registered_winner_serves_the_jobs_that_follow(spark, small_data, outp
     assert scoring.batch_predict(spark, small_data, output).first().model_version == model.version
     assert monitoring.live_snapshot(spark, small_data, output).first().latest_model_version == model.version
     backtest = by_key(evaluation.backtest_registered_models(spark, small_data, output), "model_version")
-    assert backtest[model.version]["frauds"]
+    labelled = model.score(work.read("prediction_requests")).dropna(subset="is_fraud")
+    _, pr_auc = ranking_figures(labelled.select("probability", "is_fraud").collect())
+    assert backtest[model.version]["pr_auc"] == pytest.approx(pr_auc)
+    deviations = drift.baseline_deviations_by_day(spark, small_data, output).collect()
+    assert {row.feature_name for row in deviations if row.model_version == model.version} == set(TRACKED_FEATURES)
 
 
 @pytest.mark.parametrize(
@@ -246,3 +250,41 @@ def test_category_terms_too_many_to_inline_are_joined(spark, odd_data):
     inlined, joined = (LogisticTerms.read(terms, versions, limit) for limit in (1_000, 1))
     assert joined.lookups and not inlined.lookups
     assert_same_rows(*[rows_of(one.score(requests, "p", "version")) for one in (joined, inlined)])
+
+
+def test_a_bounded_training_set_keeps_rare_frauds_and_the_weight_of_both_classes(spark, data):
+    rows = mark_held_out(read_table(spark, data, "card_transactions"))
+    bounded = TrainingSet(rows.where("NOT held_out"), STORED_NUMBERS, max_training_rows=1_000)
+    others, frauds = bounded.classes
+    kept = bounded.vectors.groupBy("label").agg(F.count("*"), F.sum("balanced_weight")).orderBy("label").collect()
+    half = pytest.approx((others.class_rows + frauds.class_rows) / 2)
+    assert list(map(tuple, kept)) == [(0, 1_000 - frauds.class_rows, half), (1, frauds.class_rows, half)]
+    scores = bounded.fit(FOREST.with_settings(numTrees=50, maxDepth=8)).score(rows.where("held_out"))
+    roc_auc, pr_auc = ranking_figures(scores.select("probability", "is_fraud").collect())
+    assert roc_auc >= 0.85 and pr_auc >= 0.4
+
+
+def test_a_backtest_takes_any_number_of_versions(spark, folder):
+    slopes = {f"v{number}": 1.0 if number % 3 else -1.0 for number in range(1_001)}
+    term = {"kind": "numeric", "feature_name": "amount", "fill_value": 0, "center": 0, "spread": 1}
+    folder.add("model_terms", [{**term, "model_version": version, "weight": w} for version, w in slopes.items()])
+    folder.add("model_registry", [{"model_version": version} for version in slopes])
+    folder.add("prediction_requests", [{"amount": 1, "is_fraud": 1}, {"amount": -1, "is_fraud": 0}])
+    areas = evaluation.backtest_registered_models(spark, folder.path).select("model_version", "roc_auc")
+    assert dict(areas.collect()) == {version: float(slope > 0) for version, slope in slopes.items()}
+
+
+def test_stored_and_saved_models_are_compared_in_one_scan(spark, small_data, output):
+    work = Workspace(spark, small_data, output)
+    registry, requests = Registry(work), work.read("prediction_requests")
+    models = list(map(TrainingSet(work.history(), STORED_NUMBERS).fit, FEW_TREES[::2]))
+    for model in models:
+        registry.save(model)
+    models.append(registry.load())
+
+    def totals(scores):
+        assert scores._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+        return scores.groupBy("model_version").sum("probability")
+
+    alone = {model.version: model.score(requests).agg(F.sum("probability")).first()[0] for model in models}
+    assert dict(registry.compare(list(alone), requests, totals).collect()) == pytest.approx(alone)

@@ -7,8 +7,8 @@ import pytest
 from swipewatch.operators.enrichment import enrich
 from swipewatch.operators.messages import account_activity
 from swipewatch.plans import evaluation, features, monitoring, scoring
-from swipewatch.sources.deliveries import cut_into_deliveries
 from swipewatch.sources.tables import read_table
+from swipewatch.workspace import Workspace
 
 
 @pytest.fixture
@@ -63,5 +63,5 @@ def test_scans_read_only_the_columns_in_use(spark, data, plan_of):
 
 
 def test_delivery_ranges_reach_the_files(spark, data, output, plan_of):
-    _, middle, _ = cut_into_deliveries(read_table(spark, data, "scored_events"), ["log_id"], 3, output)
+    _, (_, middle), _ = Workspace(spark, data).inputs("scored_events").deliveries(["log_id"], 3, output)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(log_id.*LessThan\(log_id", plan_of(middle, "formatted"))

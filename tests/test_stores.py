@@ -1,7 +1,7 @@
 """Stored tables survive repeats and stops."""
 
 import json
-from operator import itemgetter
+import time
 from pathlib import Path
 
 import pytest
@@ -12,11 +12,10 @@ from swipewatch.operators.upserts import AccountHistoryTable, AccountProfileTabl
 from swipewatch.plans import maintenance
 from swipewatch.schemas import TABLES
 from swipewatch.session import materialize, shared_dir
-from swipewatch.sources.stores import Journal, KeyedTable, Table
+from swipewatch.sources.stores import Journal, KeyedTable, MergingTable, Table
 from swipewatch.sources.tables import from_records, read_table
-from swipewatch.streaming import views
-from tests.statements import STATEMENTS
-from tests.support import NAN, assert_matches_sql, assert_same_rows, at, by_key, rows_of, stored_rows
+from swipewatch.workspace import Workspace
+from tests.support import NAN, assert_same_rows, at, by_key, rows_of
 
 PAIRS = "key string, value int"
 
@@ -66,8 +65,8 @@ def test_a_write_that_stops_halfway_stays_invisible_and_can_be_repeated(spark, o
     assert dict(table.read().collect()) == {"a": 3}
 
 
-def test_upserts_are_folded_into_one_piece(spark, output):
-    table, expected = KeyedTable(spark, output, PAIRS, ["key"], max_writes=2), {}
+def test_upserts_are_merged_tier_by_tier(spark, output):
+    table, expected = KeyedTable(spark, output, PAIRS, ["key"], merged_at_once=2), {}
     for number, changes in enumerate([{"a": 1, None: 1}, {"a": 2, "b": 2}, {None: 3}, {"b": 4}]):
         table.upsert(pairs(spark, changes), number)
         expected |= changes
@@ -151,16 +150,44 @@ def test_the_event_store_holds_one_full_json_line_per_event_after_a_retry(spark,
     assert stored.where(F.col("stored_at").isNull()).isEmpty()
 
 
-@pytest.mark.parametrize(
-    ("job", "table", "order_by"),
-    [
-        (maintenance.upsert_account_profiles, "card_transactions", ["row_id"]),
-        (maintenance.append_event_store, "scored_events", ["log_id"]),
-        (views.stream_retrain_requests, "drift_alert_log", ["raised_at", "alert_id"]),
-    ],
-)
-def test_a_later_run_takes_the_rows_added_since(spark, odd_data, folder, output, job, table, order_by):
-    rows = sorted(stored_rows(odd_data, table), key=itemgetter(*order_by))
-    for added in ([], rows[:60], [], rows[60:]):
-        folder.add(table, added)
-        assert_matches_sql(job(spark, folder.path, output), folder.path, STATEMENTS[job])
+def test_merging_small_changes_leaves_the_large_base_alone(spark, output):
+    table = KeyedTable(spark, output, PAIRS, ["key"], merged_at_once=2)
+    table.replace(pairs(spark, {"a": 0, "b": 0}))
+    (base,) = table.folders()
+    for number in range(1, 5):
+        table.upsert(pairs(spark, {"a": number}), number)
+    assert table.folders()[1:] == [base]
+    assert dict(table.read().collect()) == {"a": 4, "b": 0}
+
+
+def test_a_small_batch_reads_only_its_buckets(spark, output):
+    table, batch = KeyedTable(spark, output, PAIRS, ["key"]), pairs(spark, {"7": 0, "8": 0})
+    table.replace(spark.range(0, 1_000_000, numPartitions=1).selectExpr("STRING(id) AS key", "INT(id) AS value"))
+    assert dict(table.read_matching(batch).collect()) == {"7": 7, "8": 8}
+    narrowed = table.read(lambda stored: stored.where(table.buckets_of(batch)))
+    narrowed.collect()
+    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 100_000
+
+
+def test_a_log_is_partitioned_by_day_before_and_after_a_merge(spark, folder, output):
+    log = Workspace(spark, folder.path, output).log("drift_alert_log")
+    for number in range(9):
+        log.append(from_records(spark, [{"alert_id": number, "raised_at": at(number % 3 * 86_400)}], log.schema))
+    assert len(log.folders()) == 2 and len(log.appended()) == 9
+    one_day = log.read().where("day = '2024-01-03'").select("alert_id", F.input_file_name())
+    assert [(number, "/day=2024-01-03/" in file) for number, file in sorted(one_day.collect())] == [
+        (number, True) for number in (2, 5, 8)
+    ]
+
+
+def test_a_table_of_two_thousand_batches_opens_at_once(spark, output):
+    # Stand-ins for batches that wrote no rows.
+    for number in range(2_000):
+        Path(output, f"{number:012d}-append@batch-{number}").mkdir(parents=True)
+        Path(output, f"{number:012d}-append@batch-{number}", "_SUCCESS").touch()
+    MergingTable(spark, output, PAIRS).append(pairs(spark, {"a": 1}))
+    started = time.monotonic()
+    rows = MergingTable(spark, output, PAIRS).read()
+    assert time.monotonic() - started < 2
+    assert rows.collect() == [("a", 1)] and MergingTable(spark, output, PAIRS).has("batch-0")

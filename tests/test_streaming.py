@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from swipewatch.models.candidates import LOGISTIC
+from swipewatch.models.registry import Registry
 from swipewatch.plans import drift, ingestion, monitoring, scoring_sql
 from swipewatch.plans.shared_sql import DECODED, sliding_windows
 from swipewatch.schemas import COUNTERS
@@ -36,6 +38,7 @@ LAST_STORE = {
     messages.stream_features_from_history: "features",
     scoring.stream_score_raw_messages: "quarantine",
     monitor.stream_score_and_monitor: "progress",
+    monitor.stream_enrich_score_and_monitor: "tallies",
     monitor.stream_account_drift: "account_drift_states",
     views.stream_running_counters: "counters",
     views.stream_recent_events: "view",
@@ -139,6 +142,7 @@ def test_a_first_model_is_trained_once_and_scores_later_requests_alike(spark, da
     assert both == first | {-1 - key: {**row, "request_id": -1 - key} for key, row in first.items()}
     (saved,) = Path(output, "models").iterdir()
     assert {row["model_version"] for row in both.values()} == {saved.name}
+    assert Registry(Workspace(spark, folder.path, output)).active() == Registry(Workspace(spark, data)).active()
     labelled = [row for row in requests if row["is_fraud"] is not None and row["transaction_id"] is not None]
     roc_auc, pr_auc = ranking_figures(
         [(first[row["request_id"]]["fraud_probability"], row["is_fraud"]) for row in labelled]
@@ -146,28 +150,49 @@ def test_a_first_model_is_trained_once_and_scores_later_requests_alike(spark, da
     assert roc_auc >= 0.85 and pr_auc >= 0.4
 
 
-@pytest.mark.parametrize(("incumbent_metric", "swapped"), [(0.01, True), (1.0, False)])
-def test_an_accepted_challenger_takes_over_with_its_baselines(
-    spark, small_data, folder, output, incumbent_metric, swapped
-):
-    registry = [{**row, "pr_auc": incumbent_metric} for row in stored_rows(small_data, "model_registry")]
-    folder.add("model_registry", registry)
-    folder.copy(small_data, "card_transactions", "prediction_requests", "model_terms", "model_baselines")
-    work, arguments = Workspace(spark, folder.path, output), (spark, folder.path, output)
-    run_until_stop(monitor.stream_retrain_and_swap_model, arguments, "retraining_log", batch=0, after_writing=True)
-    first, second = monitor.stream_retrain_and_swap_model(*arguments).orderBy("batch_no").collect()
-
-    assert first.retrain_requests > 0 and first.accepted == swapped
-    assert second.model_version == (first.challenger_version if swapped else first.model_version)
-    assert work.log("training_runs").read().count() == sum(batch.retrain_requests > 0 for batch in (first, second))
-    for number, batch in enumerate((first, second)):
-        events = work.log("scored_events").written(f"adaptive_monitor-{number}")
-        assert events.groupBy("model_version").count().collect() == [(batch.model_version, batch.processed_events)]
-    before, after = (
-        {row.threshold for row in work.log("drift_alert_log").written(f"adaptive_monitor-{number}").collect()}
-        for number in (0, 1)
-    )
-    assert after and before.isdisjoint(after) == swapped
+def with_incumbent(folder, tables, pr_auc):
+    folder.add("model_registry", [{**row, "pr_auc": pr_auc} for row in stored_rows(tables, "model_registry")])
+    return folder.copy(tables, "card_transactions", "prediction_requests", "model_terms", "model_baselines").path
+
+
+def test_an_accepted_challenger_takes_over_at_the_same_request_in_any_batches(spark, small_data, folder, tmp_path):
+    tables, outcomes = with_incumbent(folder, small_data, 0.01), []
+    for batches in (1, 2, 5):
+        work = Workspace(spark, tables, str(tmp_path / f"in {batches}"))
+        arguments = (spark, tables, work.output_dir, Feed(batches=batches), [LOGISTIC])
+        if batches == 1:
+            run_until_stop(monitor.stream_retrain_and_swap_model, arguments, "model_registry", 0, after_writing=True)
+        first, *later = monitor.stream_retrain_and_swap_model(*arguments).orderBy("request_no").collect()
+        alerts = work.log("drift_alert_log").read().orderBy("alert_id").collect()
+        events = work.log("scored_events").read().orderBy("received_at", "request_id").collect()
+
+        assert [one.request_id for one in (first, *later)] == [alert.request_id for alert in alerts[2::3]]
+        assert first.accepted and later and {one.incumbent_version for one in later} == {first.model_version}
+        assert work.log("training_runs").read().count() == work.log("model_registry").read().count() == 1
+        old = [event.request_id for event in events].index(first.request_id) + 1
+        versions = [first.incumbent_version] * old + [first.model_version] * (len(events) - old)
+        assert [event.model_version for event in events] == versions
+        before, after = ({one.threshold for one in alerts if one.model_version == versions[end]} for end in (0, -1))
+        assert after and before.isdisjoint(after)
+        outcomes.append((old, [one.request_id for one in alerts], [one.fraud_probability for one in events]))
+    assert outcomes[0] == outcomes[1] == outcomes[2]
+
+
+def test_a_rejected_challenger_changes_nothing(spark, small_data, folder):
+    tables = with_incumbent(folder, small_data, 1.0)
+    decisions = monitor.stream_retrain_and_swap_model(spark, tables, candidates=[LOGISTIC]).collect()
+    (totals,) = query(tables, monitor_sql.MONITOR_TOTALS).to_pylist()
+    assert sorted(one.request_no for one in decisions) == list(range(1, totals["retrain_requests"] + 1))
+    assert {(one.accepted, one.active_version) for one in decisions} == {(False, totals["latest_model_version"])}
+
+
+def test_a_folders_messages_keep_their_order_and_repeats(spark, folder, tmp_path, output):
+    (tmp_path / "topic").mkdir()
+    for name, minutes in [("b", [0, 1, 2, 3, 4, 5, 5]), ("a", [7, 10])]:
+        (tmp_path / "topic" / name).write_text("".join(message(0, 60 * minute)["payload"] + "\n" for minute in minutes))
+        feed = Feed(source=str(tmp_path / "topic"), batch_limit=1)
+        features = by_key(messages.stream_account_history(spark, folder.path, output, feed), "message_id")
+    assert [row["time_delta_seconds"] for _, row in sorted(features.items())] == [0, 60, 60, 60, 60, 60, 0, 120, 180]
 
 
 def test_windows_wait_for_late_messages_across_restarts_and_close_once(spark, folder, output):
