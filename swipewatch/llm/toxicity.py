@@ -6,7 +6,7 @@ estimate turns negative the model is overfitting, and the step goes back up it i
 
 The model is linear in which words and word stems a text has, so one insult weighs the same in a text of any length.
 Nothing but the text is an input. A null or empty text has no features, and gets the score of the bias alone. Without
-any confirmed example every score is 0. The subpackage's rules cover the rest.
+confirmed examples, or if no feature sets them apart, every score is 0. The subpackage's rules cover the rest.
 """
 
 from __future__ import annotations
@@ -69,10 +69,10 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, fitting: F
     ids = texts.select("doc_id")
     toxic = _sample(texts, ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), fitting.max_confirmed, fitting)
     unlabelled = _sample(texts, ids, fitting.max_unlabelled, fitting)
-    if not prior or toxic.isEmpty():
+    features = _telling_features(toxic, unlabelled, prior, fitting) if prior and not toxic.isEmpty() else []
+    if not len(features):
         return ToxicityModel(pd.Index([], np.int64), np.empty(0), -math.inf)
 
-    features = _telling_features(toxic, unlabelled, prior, fitting)
     patterns = [_patterns(sample, features) for sample in (toxic, unlabelled)]
     lists = pa.concat_tables(patterns)["features"].combine_chunks()
     shares = np.zeros((2, len(lists)))
