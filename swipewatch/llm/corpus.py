@@ -11,8 +11,6 @@ from swipewatch.functions.numeric import as_column
 from swipewatch.session import materialize, scratch_folder
 from swipewatch.sources.tables import table_path
 
-WHITESPACE = r"\x20\x09-\x0D"
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """``documents`` (doc_id, text, source), ``benchmark`` (item_id, text), ``labels`` (doc_id, toxic) or ``pages``

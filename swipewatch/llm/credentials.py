@@ -12,6 +12,7 @@ starts go in the order of ``KINDS``. Null and empty texts hold nothing. The subp
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,19 +36,22 @@ class Kind:
     longest: int = 2**31 - 1
 
 
+# These classes are tried at every character. Spelled out, they become one table lookup instead of a chain of ranges.
+_HEX, _BASE64 = string.digits + "abcdef", string.ascii_letters + string.digits + "+/"
 _IS_SET_TO = r"""["']?\x20*[:=]\x20*["']?"""
-_SECRET_SETTING = rf"(?i)(?:password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)"
-_ACCOUNT_SETTING = rf"(?i)(?:user(?:_?name)?|login|client_?id|key_?id){_IS_SET_TO}([A-Za-z0-9_.@-]+)"
+# A look at the first letter saves trying each name in turn.
+_SECRET_SETTING = rf"(?i)(?=[psta])(?:password|passwd|secret|token|api_?key){_IS_SET_TO}([A-Za-z0-9+/_.=-]+)"
+_ACCOUNT_SETTING = rf"(?i)(?=[ulck])(?:user(?:_?name)?|login|client_?id|key_?id){_IS_SET_TO}([A-Za-z0-9_.@-]+)"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*(?::[0-9]{1,5})?"
 
 KINDS = (
     Kind("assign", "secret", _SECRET_SETTING, strong=True, shortest=12),
     Kind("access", "identifier", r"(AKIA[A-Z0-9]{14,})", strong=True),
-    Kind("hex", "secret", r"([0-9a-f]{16,})", strong=True),
+    Kind("hex", "secret", rf"([{_HEX}]{{16,}})", strong=True),
     Kind("short_assign", "secret", _SECRET_SETTING, shortest=4, longest=11),
-    Kind("bare_key", "secret", r"(?<![A-Za-z0-9+/])([A-Za-z0-9+/]{40,})", longest=40),
+    Kind("bare_key", "secret", rf"(?<![{_BASE64}])([{_BASE64}]{{40,}})", longest=40),
     Kind("account", "identifier", _ACCOUNT_SETTING, shortest=2),
-    Kind("host", "endpoint", rf"(?i)(?:host|server|endpoint){_IS_SET_TO}((?>{_HOST}))(?!://)", shortest=2),
+    Kind("host", "endpoint", rf"(?i)(?=[hse])(?:host|server|endpoint){_IS_SET_TO}((?>{_HOST}))(?!://)", shortest=2),
     Kind("url_host", "endpoint", rf"://(?:[^\s/@]{{1,200}}@)?({_HOST})", shortest=2),
     Kind("address", "endpoint", r"([0-9](?<![0-9.][0-9])[0-9]{0,2}(?:\.[0-9]{1,3}){3}(?::[0-9]{1,5})?)(?!\.?[0-9])"),
 )

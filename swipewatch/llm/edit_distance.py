@@ -57,7 +57,8 @@ class Lines:
         """
         shorter, segment, shift = np.array(probes(max_edits)).T
         length = self.lengths[:, None] - shorter
-        first, stop = (self.starts[:, None] + shift + length * edge // (max_edits + 1) for edge in (segment, segment + 1))
+        shifted = self.starts[:, None] + shift
+        first, stop = (shifted + length * edge // (max_edits + 1) for edge in (segment, segment + 1))
         powers = np.cumprod(np.full(len(self.codes), ODD))
         sums = np.cumsum(powers * self.codes)
         # Multiplying by the power ``len - first`` and dividing by the power ``len`` moves a substring to place 0.

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.llm.corpus import WHITESPACE, one_row_per, texts_of
+from swipewatch.llm.corpus import one_row_per, texts_of
 from swipewatch.operators.bounded import join_side
 from swipewatch.session import materialize, spread
 
@@ -30,7 +30,7 @@ Digest = Callable[[Column], Column]
 
 def normalised(text: Column | str) -> Column:
     """The text with each run of white space as one space. A lone space is not matched, which saves most of the work."""
-    return F.regexp_replace(text, rf"[{WHITESPACE}](?:[{WHITESPACE}]+|(?<! ))", " ")
+    return F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " ")
 
 
 def sha256(text: Column) -> Column:
@@ -94,6 +94,7 @@ def _combine_salted(local: DataFrame, salts: int) -> DataFrame:
     return (
         local.withColumn("salt", F.pmod(F.xxhash64(winner), F.lit(salts)))
         .repartition("digest", "salt")
-        .withColumns({"salt_winner": F.min(winner).over(same_text), "salt_size": F.sum(F.size("members")).over(same_text)})
+        .withColumn("salt_winner", F.min(winner).over(same_text))
+        .withColumn("salt_size", F.sum(F.size("members")).over(same_text))
         .withColumn("text", F.when(winner == F.col("salt_winner"), F.col("text")))
     )

@@ -22,8 +22,11 @@ from swipewatch.llm.spill import BucketQueue, Scratch
 
 MAX_CAP = 2**15 - 2
 
+Blocks = Iterable[np.ndarray]
+
 _PREFIX_BITS = 16
 _PREFIX_MASK = (1 << _PREFIX_BITS) - 1
+_PLACE_BITS = 28
 _L, _S = 1, 2
 _SAMPLES_PER_PRIORITY = 32
 
@@ -67,7 +70,7 @@ class _Level:
         self.bounds = np.unique(np.concatenate([[1], splits, splits[uses > 1] + 1, [text.max() + 1]]).astype(np.int64))
         self.priorities = range(len(self.bounds) - 1)
 
-    def sorted_stars(self, cap: int) -> Iterator[np.ndarray]:
+    def sorted_stars(self, cap: int) -> Blocks:
         """The tuples of the stars in suffix order. Names in common are turned back into symbols in common."""
         count = sum(map(len, self._stars()))
         starts, number_at = self.scratch.zeros(count + 1, np.int64), self.scratch.zeros(self.length // 2 + 1, np.int64)
@@ -78,7 +81,7 @@ class _Level:
             done += len(stars)
 
         names, name = new_text(count, count, self.scratch), 1
-        by_substring = self.induce((stars << _PREFIX_BITS for stars in self._stars()), cap=0)
+        by_substring = self.induce(map(_packed, self._stars()), cap=0)
         for before, stars, _ in with_previous(map(_unpacked, by_substring)):
             numbers = number_at[stars // 2]
             length = starts[numbers + 1] - stars + 1
@@ -89,10 +92,11 @@ class _Level:
 
         for before, numbers, shared in with_previous(sorted_suffixes(names, cap, self.scratch)):
             stars, unlike = starts[numbers], starts[numbers + shared]
-            further = common_prefix(self.text, starts[before + shared], unlike, (cap - unlike + stars) * (before != numbers))
-            yield stars << _PREFIX_BITS | unlike - stars + further
+            room = np.where(before == numbers, 0, cap - (unlike - stars))
+            further = common_prefix(self.text, starts[before + shared], unlike, room)
+            yield _packed(stars, unlike - stars + further)
 
-    def induce(self, stars: Iterable[np.ndarray], cap: int) -> Iterator[np.ndarray]:
+    def induce(self, stars: Blocks, cap: int) -> Blocks:
         """All tuples in ascending order, from those of the stars. With a ``cap`` of 0, only the stars come out."""
         with self._queue() as result:
             with self._queue() as seeds, self._queue() as larger:
@@ -102,16 +106,17 @@ class _Level:
                 for priority, tuples in self._scan(_L, seeds.drain, cap):
                     larger.push(priority, tuples[self._is(_L, tuples >> _PREFIX_BITS, leftmost=not cap)])
                 for priority, tuples in self._scan(_S, lambda priority: _reversed(larger, priority), cap):
-                    result.push(priority, tuples if cap else tuples[self._is(_S, tuples >> _PREFIX_BITS, leftmost=True)])
+                    wanted = slice(None) if cap else self._is(_S, tuples >> _PREFIX_BITS, leftmost=True)
+                    result.push(priority, tuples[wanted])
             for priority in self.priorities:
                 yield from _reversed(result, priority)
 
-    def _scan(self, kind: int, seeds: Callable[[int], Iterator[np.ndarray]], cap: int) -> Iterator[tuple[int, np.ndarray]]:
+    def _scan(self, kind: int, seeds: Callable[[int], Blocks], cap: int) -> Iterator[tuple[int, np.ndarray]]:
         """The seeds, and the suffixes of one kind that they induce: ascending for L, descending for S."""
         minima, last = _RunningMinima(self.bounds[-1], cap, self.scratch), self.length
         with self._queue() as queue:
             if kind == _L:
-                self._push(queue, self.text[[self.length - 1]], np.array([self.length - 1 << _PREFIX_BITS]))
+                self._push(queue, self.text[[self.length - 1]], _packed(np.array([self.length - 1])))
             for priority in self.priorities if kind == _L else reversed(self.priorities):
                 low, high = self.bounds[priority : priority + 2].tolist()
                 waiting = queue.drain(priority), seeds(priority)
@@ -122,7 +127,7 @@ class _Level:
                     if high > low + 1:
                         outside = (symbols < low) | (symbols >= high)
                         inducing, symbols = inducing[outside], symbols[outside]
-                    induced = positions[inducing] - 1 << _PREFIX_BITS
+                    induced = _packed(positions[inducing] - 1)
                     if cap:
                         self._measure(positions, shared, last, cap)
                         induced |= minima.carry(shared, inducing, symbols)
@@ -130,9 +135,7 @@ class _Level:
                     self._push(queue, symbols, induced)
                     yield priority, tuples
 
-    def _ordered_range(
-        self, queued: Iterable[np.ndarray], seeds: Iterable[np.ndarray], kind: int, low: int, high: int
-    ) -> Iterator[np.ndarray]:
+    def _ordered_range(self, queued: Blocks, seeds: Blocks, kind: int, low: int, high: int) -> Blocks:
         """A range of several symbols as one block, with the suffixes that it induces within itself.
 
         Under each symbol, these stand between the queued suffixes and the seeds, in the order of their inducers.
@@ -150,8 +153,9 @@ class _Level:
         positions, inducer = np.concatenate(fronts), np.concatenate(inducers)
         symbols = self.text[positions].astype(np.int64)
         lead = (symbols - low if kind == _L else high - symbols) << 32
-        ties = [np.arange(len(queued)), len(positions) + np.arange(len(seeds)), np.full(first - len(given), len(queued))]
-        keys, inner = lead + np.concatenate(ties), np.arange(len(given), len(positions))
+        inner = np.arange(len(given), len(positions))
+        ties = [np.arange(len(queued)), len(positions) + np.arange(len(seeds)), np.full(len(inner), len(queued))]
+        keys = lead + np.concatenate(ties)
         while len(inner):
             inner = inner[np.lexsort((keys[inducer[inner]], keys[inner]))]
             distinct = run_starts(keys[inner], keys[inducer[inner]])
@@ -160,7 +164,7 @@ class _Level:
                 break
             inducer = inducer[inducer]
         if len(positions):
-            yield np.concatenate([given, positions[len(given) :] << _PREFIX_BITS])[np.argsort(keys)]
+            yield np.concatenate([given, _packed(positions[len(given) :])])[np.argsort(keys)]
 
     def _measure(self, positions: np.ndarray, shared: np.ndarray, last: int, cap: int) -> None:
         """Fill in the lengths that no queue carried: at the seams between queued suffixes, inner ones and seeds."""
@@ -176,14 +180,15 @@ class _Level:
             own, following = self.text[block], self.text[block.start + 1 : block.stop + 1]
             decided = np.flatnonzero(own != following)
             of_runs = np.append(np.where(own[decided] > following[decided], _L, _S), kinds[block.stop + 1])
-            kinds[block.start + 1 : block.stop + 1] = np.repeat(of_runs, np.diff(decided, prepend=-1, append=len(own) - 1))
+            run_lengths = np.diff(decided, prepend=-1, append=len(own) - 1)
+            kinds[block.start + 1 : block.stop + 1] = np.repeat(of_runs, run_lengths)
         return kinds
 
     def _is(self, kind: int, positions: np.ndarray | slice, leftmost: bool) -> np.ndarray:
         matches = self.kind[positions] == kind
         return matches & (self.kind_before[positions] == _L + _S - kind) if leftmost else matches
 
-    def _stars(self) -> Iterator[np.ndarray]:
+    def _stars(self) -> Blocks:
         for block in self.scratch.blocks(self.length):
             yield block.start + np.flatnonzero(self._is(_S, block, leftmost=True))
 
@@ -209,7 +214,7 @@ class _RunningMinima:
         self._pushed_at, self._seen_at = scratch.zeros(alphabet if cap else 0, np.int64), np.zeros(cap + 1, np.int64)
 
     def carry(self, shared: np.ndarray, inducing: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Take in a block of the scan, and return the lengths for its ``inducing`` places, which are sorted by symbol."""
+        """Take in a block of the scan, and return the lengths for its ``inducing`` places, sorted by symbol."""
         first = run_starts(symbols)
         least = _range_minima(shared, np.where(first, 0, np.roll(inducing, 1) + 1), inducing)
         pushed_at = self._pushed_at[symbols[first]]
@@ -234,19 +239,23 @@ def _range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
     return np.minimum(table.take(rows + first), table.take(rows + last + 1 - (1 << depth)))
 
 
+def _packed(positions: np.ndarray, shared: np.ndarray | None = None) -> np.ndarray:
+    return positions << _PREFIX_BITS if shared is None else (positions << _PREFIX_BITS) | shared
+
+
 def _unpacked(tuples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuples >> _PREFIX_BITS, tuples & _PREFIX_MASK
 
 
 def _by_symbol(symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places and their symbols, sorted by symbol and then by place."""
-    packed = np.sort(symbols.astype(np.int64) << 28 | places)
-    return packed & (1 << 28) - 1, packed >> 28
+    packed = np.sort((symbols.astype(np.int64) << _PLACE_BITS) | places)
+    return packed & ((1 << _PLACE_BITS) - 1), packed >> _PLACE_BITS
 
 
-def _reversed(queue: BucketQueue, priority: int) -> Iterator[np.ndarray]:
+def _reversed(queue: BucketQueue, priority: int) -> Blocks:
     """A bucket's tuples back to front, with each length handed to the neighbour that now comes second."""
     handed_on = 0
     for positions, shared in map(_unpacked, queue.drain_backwards(priority)):
-        yield positions << _PREFIX_BITS | np.concatenate([[handed_on], shared[:-1]])
+        yield _packed(positions, np.concatenate([[handed_on], shared[:-1]]))
         handed_on = shared[-1]

@@ -25,8 +25,8 @@ FOLDS = 5
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words quote the benchmark, and which items they come from."""
-    report = decontamination.contamination_report(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
-    return report.select(
+    docs, benchmark = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    return decontamination.contamination_report(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -92,7 +92,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of its strong finds, and all its spans as ``kind:start:end``."""
 
     def listed(parts: Column | str) -> Column:
-        return F.array_join(F.transform(parts, lambda part: F.concat_ws(":", part["kind"], part["start"], part["end"])), ",")
+        spans = F.transform(parts, lambda part: F.concat_ws(":", part["kind"], part["start"], part["end"]))
+        return F.array_join(spans, ",")
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter("parts", lambda part: part["kind"] == kind)).cast("long").alias(f"n_{kind}")

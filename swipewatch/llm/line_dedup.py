@@ -223,7 +223,8 @@ def _tile_links(rows: pa.RecordBatch, max_edits: int) -> pa.RecordBatch:
         labels = smallest_linked(labels, *linked)
     places = rows.select(["doc_id", "line_no"]).take(by_place[is_new]).to_struct_array()
     found = np.flatnonzero(n_links)
-    return pa.record_batch({"node": places.take(found), "linked": places.take(labels[found]), "n_links": n_links[found]})
+    columns = {"node": places.take(found), "linked": places.take(labels[found]), "n_links": n_links[found]}
+    return pa.record_batch(columns)
 
 
 def _tile_pairs(rows: pa.RecordBatch) -> Iterator[np.ndarray]:

@@ -102,7 +102,8 @@ def _word_counts(texts: DataFrame, rare_share: float) -> tuple[np.ndarray, np.nd
     )
     counted = materialize(partial_counts.groupBy("code").agg(F.sum("n").alias("n")))
     total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = counted.where(F.col("n") > total * rare_share).toArrow().sort_by([("n", "descending"), ("code", "ascending")])
+    known = counted.where(F.col("n") > total * rare_share).toArrow()
+    known = known.sort_by([("n", "descending"), ("code", "ascending")])
     codes, counts = known["code"].to_numpy(), known["n"].to_numpy()
     return codes, np.append(counts, total - counts.sum() + 1), distinct - len(codes) + 1
 

@@ -14,12 +14,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.draws import uniform
 from swipewatch.functions.numeric import null_if_missing
-from swipewatch.llm.corpus import WHITESPACE, one_row_per, or_empty
+from swipewatch.llm.corpus import one_row_per, or_empty
 from swipewatch.operators.bounded import Lookup, join_side
 from swipewatch.operators.ordering import Count, Total, running
 from swipewatch.session import materialize, spread
@@ -73,7 +73,8 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     cap = F.when(F.col("weight") > 0, F.col("source_size") * float(recipe.max_epochs)).otherwise(0.0)
     sources = materialize(weighted.withColumns({"cap": cap, "full_at": F.try_divide(cap, "weight")}))
     words, weight = (value or 0 for value in sources.agg(F.sum("source_size"), F.sum("weight")).first())
-    filled = running(sources.where("weight > 0"), {"caps": Total("cap"), "used": Total("weight")}, ["full_at", "source"])
+    before = {"caps": Total("cap"), "used": Total("weight")}
+    filled = running(sources.where("weight > 0"), before, ["full_at", "source"])
     rate = filled.agg(F.max(F.try_divide(recipe.total * words - F.col("caps"), weight - F.col("used")))).first()[0]
     return sources.select("source", "source_size", F.least("cap", F.col("weight") * (rate or 0.0)).alias("target"))
 
@@ -108,10 +109,11 @@ def _keyed(docs: DataFrame, recipe: Recipe) -> DataFrame:
     size = F.size("words").cast("long")
     # Herdan's ratio of distinct to all words, which unlike the plain share hardly depends on the length.
     variety = F.try_divide(F.log1p(F.size(F.array_distinct("words"))), F.log1p(size))
+    quality = F.col("given") if recipe.quality else variety
     key = F.when(F.col("quality") > 0, -F.log(uniform(F.col("doc_id"), recipe.seed)) / F.col("quality"))
     return (
         spread(narrow)
-        .withColumn("words", F.regexp_extract_all("text", F.lit(f"[^{WHITESPACE}]+"), 0))
-        .select("doc_id", "source", size.alias("size"), (F.col("given") if recipe.quality else variety).alias("quality"))
+        .withColumn("words", F.regexp_extract_all("text", F.lit(r"\S+"), 0))
+        .select("doc_id", "source", size.alias("size"), quality.alias("quality"))
         .select("doc_id", "source", "size", key.otherwise(float("inf")).alias("key"))
     )

@@ -89,7 +89,8 @@ def _classes(texts: DataFrame, shingle_words: int, radius: int, max_bucket: int)
 
 def _fingerprints(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for rows in pieces(batches):
-        prints = b"".join(_fingerprint(text, shingle_words) for text in rows["text"].cast(pa.large_binary()).to_pylist())
+        texts = rows["text"].cast(pa.large_binary()).to_pylist()
+        prints = b"".join(_fingerprint(text, shingle_words) for text in texts)
         yield pa.record_batch({"doc_id": rows["doc_id"], "fingerprint": np.frombuffer(prints, "<i8")})
 
 
@@ -154,7 +155,7 @@ def _bucket_links(rows: pa.RecordBatch, radius: int) -> pa.RecordBatch:
 
 
 def bit_planes(prints: np.ndarray) -> np.ndarray:
-    """Fingerprints stored vertically: lane ``l`` of ``planes[bit, block]`` is that bit of ``prints[64 * block + l]``."""
+    """The vertical layout: lane ``l`` of ``planes[bit, block]`` is that bit of ``prints[64 * block + l]``."""
     padded = np.concatenate([prints, np.zeros(-len(prints) % BITS, np.uint64)])
     bits = np.unpackbits(padded.view(np.uint8), bitorder="little").reshape(-1, BITS)
     return np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little").view(np.uint64)

@@ -62,7 +62,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, fitting: Fitting = Fitting()) -> ToxicityModel:
-    """Fit on ``docs``, of which ``confirmed`` lists some toxic ones by ``doc_id``; ``prior`` is the toxic share of all."""
+    """Fit on ``docs``, a share ``prior`` of which is toxic; ``confirmed`` lists some of those by ``doc_id``."""
     if not 0 <= prior <= 1:
         raise ValueError("The class prior is a share between 0 and 1.")
     texts = texts_of(one_row_per(docs))
@@ -78,7 +78,8 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, fitting: F
     shares = np.zeros((2, len(lists)))
     for share, first, table in zip(shares, (0, len(patterns[0])), patterns):
         share[first : first + len(table)] = table["count"].to_numpy() / pc.sum(table["count"]).as_py()
-    parameters = minimize_risk(pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy(), *shares, prior, fitting)
+    rows, numbers = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    parameters = minimize_risk(rows, numbers, *shares, prior, fitting)
     return ToxicityModel(features, parameters[:-1], float(parameters[-1]))
 
 

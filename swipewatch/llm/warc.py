@@ -83,7 +83,8 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = MAX_RE
     schema = StructType.fromDDL(RECORD_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(escape_glob(path))
-    return files.select("_metadata.file_path").mapInArrow(lambda paths: _read(paths, arrow_schema, max_record_bytes), schema)
+    paths = files.select("_metadata.file_path")
+    return paths.mapInArrow(lambda batches: _read(batches, arrow_schema, max_record_bytes), schema)
 
 
 def page_inventory(records: DataFrame) -> DataFrame:
@@ -93,10 +94,10 @@ def page_inventory(records: DataFrame) -> DataFrame:
     """
     damage = F.format_string("Damaged record in %s at byte %d: %s", "path", "offset", "error")
     page_id = F.when(F.isnull("error"), F.col("headers")[PAGE_ID_FIELD.lower()]).otherwise(F.raise_error(damage))
-    figures = F.struct(F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
-    pages = materialize(
-        records.select(page_id.cast("long").alias("page_id"), "record_type", "record_id", "refers_to", figures.alias("own"))
-    )
+    size = F.length("payload").cast("long")
+    own = F.struct(size.alias("payload_bytes"), F.sha1("payload").alias("payload_digest")).alias("own")
+    pages = records.select(page_id.cast("long").alias("page_id"), "record_type", "record_id", "refers_to", own)
+    pages = materialize(pages)
     responses = pages.select(
         F.col("record_id").alias("refers_to"), F.col("page_id").alias("response"), F.col("own").alias("stored")
     )
@@ -117,7 +118,9 @@ def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path.replace("s3a://", "s3://", 1)) if urlsplit(path).scheme else (LocalFileSystem(), path)
+    if not urlsplit(path).scheme:
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
 class _Writer:

@@ -18,7 +18,8 @@ def strong_spans(text):
     """The strong kinds by their plain definitions."""
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
-    found = [(kind, *m.span(1)) for kind, pattern, least in kinds for m in re.finditer(pattern, text) if len(m[1]) >= least]
+    matches = [(kind, least, match) for kind, pattern, least in kinds for match in re.finditer(pattern, text)]
+    found = [(kind, *match.span(1)) for kind, least, match in matches if len(match[1]) >= least]
     return sorted(found, key=lambda span: span[1])
 
 

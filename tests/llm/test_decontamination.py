@@ -34,7 +34,8 @@ def test_the_report_equals_a_scan_of_every_window(spark, joins, request):
         request.getfixturevalue("no_broadcasts")
     rng = random.Random(1)
     long, other = prose(rng, 30, 40), prose(rng, 14, 40)
-    items = [(9, long), (10, long[20:]), (2, other), (2, "ONE"), (3, None), (4, "..."), (None, "x"), (5, "éa"), (6, "a " * 13)]
+    items = [(9, long), (10, long[20:]), (2, other), (2, "ONE")]
+    items += [(3, None), (4, "..."), (None, "x"), (5, "éa"), (6, "a " * 13)]
     texts = ODD_TEXTS + [
         long.upper().replace(" ", ", "),
         " ".join(long.split()[:12]),
@@ -57,7 +58,8 @@ def test_contaminated_documents_go(spark):
 def test_slop_adds_proximity_matches(spark):
     docs = documents(spark, ["x a b c", "a x b c", "a c b", "a x x b c", "a b", "b c a"])
     matches = rows_of(benchmark_matches(docs, benchmark(spark, [(1, "a b c")]), slop=1))
-    assert sorted((row["doc_id"], row["start"], row["exact"]) for row in matches) == [(0, 1, True), (1, 0, False), (2, 0, False)]
+    found = sorted((row["doc_id"], row["start"], row["exact"]) for row in matches)
+    assert found == [(0, 1, True), (1, 0, False), (2, 0, False)]
 
 
 def test_a_stored_index_of_all_terms_finds_what_a_scan_finds(spark, output):

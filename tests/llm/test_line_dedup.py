@@ -73,5 +73,6 @@ def test_the_first_line_of_a_class_stays_even_if_it_is_very_long(spark, no_broad
 
 
 def test_only_documents_that_lose_everything_go(spark):
-    docs = table(spark, "doc_id bigint, text string, n_chars bigint", [(1, "a\nb", 3), (2, "b\né", 3), (3, "a\n", 2), (4, "", 0)])
+    rows = [(1, "a\nb", 3), (2, "b\né", 3), (3, "a\n", 2), (4, "", 0)]
+    docs = table(spark, "doc_id bigint, text string, n_chars bigint", rows)
     assert sorted(drop_repeated_lines(docs).collect()) == [(1, "a\nb", 3), (2, "é", 1), (4, "", 0)]

@@ -57,7 +57,8 @@ def test_the_prediction_is_a_distribution_that_depends_on_both_sides():
         return np.exp(Prediction(SMALL, parameters, np.tile([left, right], (9, 1)), np.arange(9)).log_probabilities())
 
     assert distribution(2, 3).sum() == pytest.approx(1, abs=1e-5)
-    assert not np.allclose(distribution(2, 3), distribution(4, 3)) and not np.allclose(distribution(2, 3), distribution(2, 4))
+    assert not np.allclose(distribution(2, 3), distribution(4, 3))
+    assert not np.allclose(distribution(2, 3), distribution(2, 4))
 
 
 def test_the_gradient_equals_finite_differences():

@@ -16,7 +16,7 @@ def reshared(sizes):
     targets = {}
     while True:
         rate = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(open_weights.values())
-        full = {source: 2 * sizes[source] for source, weight in open_weights.items() if weight * rate > 2 * sizes[source]}
+        full = {name: 2 * sizes[name] for name, weight in open_weights.items() if weight * rate > 2 * sizes[name]}
         if not full:
             return targets | {source: weight * rate for source, weight in open_weights.items()}
         targets |= full

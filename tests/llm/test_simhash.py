@@ -20,7 +20,8 @@ def fingerprint(text):
 
 def compared(prints, radius=3):
     pairs = combinations(range(len(prints)), 2)
-    return smallest_reachable(range(len(prints)), [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= radius])
+    links = [(one, other) for one, other in pairs if (prints[one] ^ prints[other]).bit_count() <= radius]
+    return smallest_reachable(range(len(prints)), links)
 
 
 def flipped(rng, value, count):
@@ -46,7 +47,8 @@ def test_classes_equal_a_comparison_of_all_pairs(spark):
 def test_splitting_crowded_buckets_loses_no_link(spark, radius, max_bucket):
     rng = random.Random(2)
     prints = list({flipped(rng, 0xF0F0_0123_4567_89AB, rng.randint(2, 5)) for _ in range(400)})
-    nodes = table(spark, "node bigint, fingerprint bigint", enumerate(np.array(prints, np.uint64).view(np.int64).tolist()))
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    nodes = table(spark, "node bigint, fingerprint bigint", enumerate(signed))
     roots = dict(components(fingerprint_links(nodes, radius, max_bucket)).collect())
     assert roots == {node: root for node, root in compared(prints, radius).items() if node != root}
 

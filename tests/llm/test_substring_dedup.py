@@ -6,7 +6,6 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -33,7 +32,8 @@ def counted(texts, window):
             if seen[content[start : start + window]] > 1:
                 removed[start : start + window] = True
         runs = [list(run) for gone, run in groupby(range(len(content)), removed.__getitem__) if gone]
-        yield [{"start": run[0], "end": run[-1] + 1} for run in runs], np.frombuffer(content, np.uint8)[~removed].tobytes()
+        spans = [{"start": run[0], "end": run[-1] + 1} for run in runs]
+        yield spans, np.frombuffer(content, np.uint8)[~removed].tobytes()
 
 
 def assert_equals_counting(spark, texts, repeats):
@@ -56,7 +56,8 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(unit, repeats, cap, mem
     suffixes = sorted(content[start:] for start in range(len(content)))
     shared = [min(cap, len(os.path.commonprefix(pair))) for pair in zip([b"", *suffixes], suffixes)]
     blocks = sorted_suffixes(text_of(content, scratch), cap, scratch)
-    assert [(content[start:], length) for block in blocks for start, length in zip(*block)] == list(zip(suffixes, shared))
+    found = [(content[start:], length) for block in blocks for start, length in zip(*block)]
+    assert found == list(zip(suffixes, shared))
 
 
 def test_a_shard_is_sorted_in_less_memory_than_its_suffix_array_takes(tmp_path):

@@ -34,7 +34,8 @@ def test_held_out_labels_and_missing_ones_are_never_learned(spark):
     docs = documents(spark, corpus(500, 1))
     labels = {number: int(number % 5 == 0) if number % 7 else None for number in range(500)}
     flipped = {number: 1 if zlib.crc32(b"%d" % number) % 5 == 0 else label for number, label in labels.items()}
-    one, other = (model_from_labels(docs, table(spark, "doc_id bigint, toxic int", each.items())) for each in (labels, flipped))
+    tables = [table(spark, "doc_id bigint, toxic int", each.items()) for each in (labels, flipped)]
+    one, other = (model_from_labels(docs, each) for each in tables)
     assert len(one.features) and one.features.equals(other.features)
     assert (one.weights.tolist(), one.bias) == (other.weights.tolist(), other.bias)
 

@@ -14,12 +14,18 @@ from tests.llm.corpora import ODD_TEXTS, prose, table
 from tests.support import by_key, rows_of
 
 SCHEMA = "page_id bigint, url string, html string"
-FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2024-01-01T00:00:00Z", "WARC-Target-URI": "a:b"}
+FIELDS = {
+    "WARC-Type": "resource",
+    "WARC-Record-ID": "<urn:x:1>",
+    "WARC-Date": "2024-01-01T00:00:00Z",
+    "WARC-Target-URI": "a:b",
+}
 RECORD = format_record(FIELDS, b"hello")
 
 
 def frames(*contents, dictionary=None):
-    compressor = zstandard.ZstdCompressor(dict_data=dictionary and zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
+    dictionary = dictionary and zstandard.ZstdCompressionDict(dictionary)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
     return b"".join(map(compressor.compress, contents))
 
 
@@ -30,20 +36,22 @@ def outcomes(archive, limit=1 << 24):
 def test_pages_come_back_as_they_were_written(spark, tmp_path):
     rng, folder = random.Random(1), str(tmp_path / "odd [name] 100%")
     texts = [*ODD_TEXTS, prose(rng, 500_000), RECORD.decode(), *(prose(rng, 50) for _ in range(200))]
-    urls = [None, "https://example.com/a b\r\nWARC-Type: x", *(f"https://example.com/{n}" for n in range(len(texts) - 2))]
+    urls = [None, "https://example.com/a b\r\nWARC-Type: x", *["https://example.com/"] * (len(texts) - 2)]
     written = rows_of(write_archives(table(spark, SCHEMA, zip(range(len(texts)), urls, texts)), folder))
     assert sum(archive["records"] for archive in written) == len(texts)
     assert all(Path(archive["path"]).read_bytes().startswith(DICTIONARY_FRAME_MAGIC) for archive in written)
     records = {int(dict(row["headers"])["page-id"]): row for row in rows_of(read_archives(spark, folder))}
     assert [records[number]["payload"].decode() for number in range(len(texts))] == [text or "" for text in texts]
-    assert [records[number]["target_uri"] for number in (0, 1)] == ["about:blank", "https://example.com/a%20b%0D%0AWARC-Type:%20x"]
+    assert records[0]["target_uri"] == "about:blank"
+    assert records[1]["target_uri"] == "https://example.com/a%20b%0D%0AWARC-Type:%20x"
     with pytest.raises(FileExistsError):
         write_archives(table(spark, SCHEMA, []), folder)
 
 
 def test_large_equal_payloads_are_stored_once(spark, output):
     large, small = "é" * 500, "x" * 999
-    write_archives(table(spark, SCHEMA, [(5, "", large), (9, "", large), (7, "", large), (1, "", small), (2, "", small)]), output)
+    rows = [(5, "", large), (9, "", large), (7, "", large), (1, "", small), (2, "", small)]
+    write_archives(table(spark, SCHEMA, rows), output)
     records = read_archives(spark, output)
     assert sum(len(row["payload"]) for row in rows_of(records)) == 1000 + 2 * 999
     pages = by_key(page_inventory(records), "page_id")
