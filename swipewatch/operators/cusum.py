@@ -212,7 +212,8 @@ def _slice_seeds(
         if not untried:
             return seeds.drop("_untried")
         again = F.col(SLICE).isin(untried)
-        digests = materialize(digests.where(~again).unionByName(digested(spanning.unionByName(seeds).where(again))))
+        tried = digested(spanning.unionByName(seeds, allowMissingColumns=True).where(again))
+        digests = materialize(digests.where(~again).unionByName(tried))
 
 
 def _describe(steps: DataFrame, detectors: Sequence[Detector]) -> DataFrame:

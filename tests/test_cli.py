@@ -56,8 +56,9 @@ def test_from_stand_in_data_to_a_drift_alert(spark, tmp_path, output):
     sample, topic, in_output = f"{output}/sample", str(tmp_path / "topic"), ["--output-dir", output]
     cli.main(["synthesize_transactions", output, *in_output, "--rows", "180", "--seed", "13"])
     cli.main(["train_and_register_model", sample, *in_output, "--candidates", "logistic_regression"])
-    cli.main(["synthesize_transactions", output, "--output-dir", f"{output}/wave", "--rows", "24", "--fraud-share", "1"])
-    cli.main(["publish_transactions", f"{output}/wave/sample", "--sink", topic])
+    frauds = str(tmp_path / "frauds")
+    cli.main(["synthesize_transactions", frauds, "--output-dir", frauds, "--rows", "24", "--fraud-share", "1"])
+    cli.main(["publish_transactions", f"{frauds}/sample", "--sink", topic])
     cli.main(["stream_enrich_score_and_monitor", sample, *in_output, "--source", topic])
     snapshot = live_snapshot(spark, output, output).first()
     assert snapshot.processed_events == 24 and snapshot.drift_alerts > 0
