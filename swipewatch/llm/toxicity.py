@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.functions.draws import uniform
 from swipewatch.llm.adam import Adam
 from swipewatch.llm.arrays import pieces, run_starts, scramble, tally, words_of
 from swipewatch.llm.corpus import one_row_per, texts_of
@@ -121,7 +122,9 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _sample(texts: DataFrame, ids: DataFrame, size: int, fitting: Fitting) -> DataFrame:
-    chosen = ids.orderBy(F.xxhash64("doc_id", F.lit(fitting.seed)), "doc_id").limit(size)
+    """The texts with the lowest draws. Only ids that stand a chance are sent on to be ranked."""
+    draw = uniform(F.col("doc_id"), fitting.seed)
+    chosen = ids.where(draw * ids.count() < 2 * size + 100).orderBy(draw, "doc_id").limit(size)
     return materialize(spread(texts).join(join_side(chosen), "doc_id", "left_semi").select("text"))
 
 
