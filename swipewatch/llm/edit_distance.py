@@ -50,21 +50,36 @@ class Lines:
         self.lengths = np.fromiter(map(len, lines), np.int64, len(lines))
         self.starts = COMPARE_WIDTH + np.cumsum(self.lengths) - self.lengths
 
-    def keys(self, max_edits: int) -> np.ndarray:
+    def keys(self, max_edits: int, recut: Sequence[int] = (), edges: np.ndarray | None = None) -> np.ndarray:
         """Per line and probe, a hash of the substring, the segment's number and the indexed length.
 
-        Lines must be longer than twice ``max_edits``. The substrings' polynomial hashes come from one prefix sum.
+        Lines must be longer than twice ``max_edits``. They are cut evenly, but for those in ``recut``, which have
+        their own ``edges``. The substrings' polynomial hashes come from one prefix sum.
         """
         shorter, segment, shift = np.array(probes(max_edits)).T
         length = self.lengths[:, None] - shorter
-        shifted = self.starts[:, None] + shift
-        first, stop = (shifted + length * edge // (max_edits + 1) for edge in (segment, segment + 1))
+        first, stop = (length * edge // (max_edits + 1) for edge in (segment, segment + 1))
+        if len(recut):
+            first[recut], stop[recut] = edges[:, segment], edges[:, segment + 1]
+        first, stop = (self.starts[:, None] + shift + edge for edge in (first, stop))
         powers = np.cumprod(np.full(len(self.codes), ODD))
         sums = np.cumsum(powers * self.codes)
         # Multiplying by the power ``len - first`` and dividing by the power ``len`` moves a substring to place 0.
         hashes = (sums[stop - 1] - sums[first - 1]) * powers[-first - 1] * np.uint64(pow(int(powers[-1]), -1, 2**64))
         return scramble(scramble(hashes) + (length * (MAX_EDITS + 1) + segment).astype(np.uint64)).view(np.int64)
 
+    def telling_edges(self, max_edits: int) -> list[int] | None:
+        """For a sample of equally long lines: the edges that give each segment an equal part of their variety.
+
+        There are none if the segments would still let most pairs of the lines meet.
+        """
+        lines = np.random.default_rng(0).permutation(self.codes[self.starts[:, None] + np.arange(self.lengths[0])])
+        agree = lines == np.roll(lines, 1, axis=0)
+        variety = np.cumsum(np.log((len(lines) + 1) / (agree.sum(axis=0) + 1)))
+        inner = [np.abs(variety - share).argmin() + 1 for share in np.linspace(0, variety[-1], max_edits + 2)[1:-1]]
+        meetings = sum(segment.all(axis=1).mean() for segment in np.split(agree, inner, axis=1))
+        return [0, *map(int, inner), lines.shape[1]] if meetings < 0.5 else None
+
     def parities(self, width: int) -> np.ndarray:
         """Per line, which of 64 classes hold an odd number of its grams. An edit flips at most ``2 * width`` bits."""
         grams = np.zeros(len(self.codes), np.uint64)

@@ -4,51 +4,21 @@ Lines are compared without their outer spaces, tabs and carriage returns. Two ar
 have ``min_chars`` characters and lie within ``max_edits`` edits; shorter lines would all be near each other. A class is
 a connected component of the links, and its first line, by ``doc_id`` and then line number, stays.
 
-Copies are combined first, by a 128-bit digest, so the join sees each distinct line once. Its index and probes are
-hashes, and a line's text is fetched only if one of them meets another line. The lines under a key that many share are
-dealt over a grid of bounded tiles, so no task grows with the key. Tasks return link counts and a spanning forest,
-never the pairs.
+Copies are combined first, by a 128-bit digest, so the join (see ``edit_join``) gets each distinct line once.
 
 Blank lines always stay, and a null text stays null. The subpackage's rules cover the rest.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import compress
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.llm.arrays import cuts, pieces, ragged, run_starts, smallest_linked, whole_groups
 from swipewatch.llm.components import components
-from swipewatch.llm.corpus import let, one_row_per, store, texts_of
-from swipewatch.llm.edit_distance import MAX_EDITS, Lines, probes
+from swipewatch.llm.corpus import let, one_row_per, texts_of
+from swipewatch.llm.edit_join import LineMatch, near_links, signed_lines
 from swipewatch.operators.bounded import join_side
-from swipewatch.session import materialize, spread
-
-_PADDING = b" \t\r"
-_USUAL_LINE_CHARS = 512
-_PAIRS_AT_ONCE = 1 << 17
-_PLACE_TYPE = "struct<doc_id: bigint, line_no: int>"
-
-
-@dataclass(frozen=True)
-class LineMatch:
-    """When lines are linked. ``tile_lines`` is the side of a tile, less for long lines; it never changes the result."""
-
-    max_edits: int = 2
-    min_chars: int = 24
-    tile_lines: int = 512
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.max_edits <= MAX_EDITS or self.min_chars <= 2 * self.max_edits or self.tile_lines < 1:
-            raise ValueError(f"Allow 0 to {MAX_EDITS} edits, on lines of more than twice as many characters.")
+from swipewatch.session import materialize
 
 
 def line_classes(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -109,14 +79,12 @@ def _without(text: Column, removed: Column) -> Column:
 
 
 def _classes(texts: DataFrame, match: LineMatch) -> DataFrame:
-    schema = "doc_id bigint, line_no int, length int, digest binary, keys array<bigint>"
-    lines = store(spread(texts).mapInArrow(lambda batches: _signed(batches, match), schema))
-    place = F.struct("doc_id", "line_no")
+    lines, place = signed_lines(texts, match), F.struct("doc_id", "line_no")
     groups = lines.groupBy("digest").agg(F.min(place).alias("node"), F.count("*").alias("n_copies"))
     groups = join_side(groups.where("n_copies > 1"))
     distinct = lines.join(groups, "digest", "left").where(F.isnull("node") | (F.col("node") == place))
 
-    links = materialize(_links(_tiled(texts, distinct, match), match))
+    links = materialize(near_links(texts, distinct, match))
     near = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     near = join_side(near.join(components(links.select("node", "linked")), "node", "left"))
     copies = lines.join(groups, "digest").select("doc_id", "line_no", "node", "n_copies").join(near, "node", "left")
@@ -130,108 +98,3 @@ def _classes(texts: DataFrame, match: LineMatch) -> DataFrame:
         F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
-
-
-def _signed(batches: Iterable[pa.RecordBatch], match: LineMatch) -> Iterator[pa.RecordBatch]:
-    """Each line that is not blank, with its digest and, if it is long enough, the keys of its probes."""
-    for rows in pieces(batches):
-        split = pc.split_pattern(rows["text"].cast(pa.large_binary()), b"\n")
-        row, line_no = ragged(pc.list_value_length(split).to_numpy())
-        stripped = [line.strip(_PADDING) for line in split.flatten().to_pylist()]
-        present = np.fromiter(map(bool, stripped), bool, len(stripped))
-        stripped = list(filter(None, stripped))
-        lines = [line.decode(errors="replace") for line in stripped]
-        lengths = np.fromiter(map(len, lines), np.int32, len(lines))
-        keys = Lines(list(compress(lines, lengths >= match.min_chars))).keys(match.max_edits)
-        key_offsets = np.concatenate([[0], np.cumsum(lengths >= match.min_chars)]) * keys.shape[1]
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"].take(row[present]),
-                "line_no": line_no[present].astype(np.int32),
-                "length": lengths,
-                "digest": pa.array([hashlib.blake2b(line, digest_size=16).digest() for line in stripped], pa.binary()),
-                "keys": pa.ListArray.from_arrays(key_offsets.astype(np.int32), keys.ravel()),
-            }
-        )
-
-
-def _tiled(texts: DataFrame, distinct: DataFrame, match: LineMatch) -> DataFrame:
-    """The index entries and probes that meet another line, with their texts, once for each of their tiles.
-
-    A key's grid has a row for each share of its index entries and a column for each share of its probes.
-    """
-    selection, probe = probes(match.max_edits), F.col("probe")
-    is_entry = probe.isin([number for number, each in enumerate(selection) if each.is_own_segment])
-    keyed = distinct.select("doc_id", "line_no", "length", F.posexplode("keys").alias("probe", "key"))
-    counts = keyed.groupBy("key").agg(F.count_if(is_entry).alias("entries"), F.count("*").alias("probes"))
-    meeting = keyed.join(join_side(counts.where("entries > 0 AND probes > 1")), "key")
-
-    indexed_length = F.col("length") - F.lit([each.shorter for each in selection])[probe]
-    side = F.ceil(match.tile_lines * _USUAL_LINE_CHARS / F.greatest(indexed_length, F.lit(_USUAL_LINE_CHARS)))
-    grid = (F.ceil(F.col(count) / side).alias(name) for count, name in (("entries", "rows"), ("probes", "columns")))
-    wanted = meeting.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "key", "probe", *grid)).alias("wanted"))
-
-    def with_text(lines: Column) -> Column:
-        return F.transform("wanted", lambda each: each.withField("text", lines[each["line_no"]].cast("binary")))
-
-    rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
-    row, column = (F.pmod(F.xxhash64("doc_id", "line_no", F.lit(axis)), F.col(axis)) for axis in ("rows", "columns"))
-    along_row = F.when(is_entry, F.sequence(row * columns, (row + 1) * columns - 1)).otherwise(F.array())
-    return (
-        texts.join(join_side(wanted), "doc_id")
-        .select("doc_id", F.inline(let(F.split("text", "\n"), with_text)))
-        .withColumn("tile", F.explode(F.array_union(along_row, F.sequence(column, rows * columns - 1, columns))))
-        .withColumns({"indexed": is_entry & (F.floor(tile / columns) == row), "probing": tile % columns == column})
-        .drop("rows", "columns")
-    )
-
-
-def _links(tiled: DataFrame, match: LineMatch) -> DataFrame:
-    tile = ["key", "tile"]
-    return (
-        tiled.repartition(*tile)
-        .sortWithinPartitions(*tile)
-        .mapInArrow(
-            lambda batches: (_tile_links(rows, match.max_edits) for rows in whole_groups(pieces(batches), tile)),
-            f"node {_PLACE_TYPE}, linked {_PLACE_TYPE}, n_links bigint",
-        )
-    )
-
-
-def _tile_links(rows: pa.RecordBatch, max_edits: int) -> pa.RecordBatch:
-    """Per row of some tiles that has links: their number, and the first line that they connect it with."""
-    lines = Lines([line.strip(_PADDING).decode(errors="replace") for line in rows["text"].to_pylist()])
-    doc_id, line_no, probe = (rows[name].to_numpy() for name in ("doc_id", "line_no", "probe"))
-    by_place = np.lexsort((line_no, doc_id))
-    is_new = run_starts(doc_id[by_place], line_no[by_place])
-    node = np.empty(len(rows), np.int64)
-    node[by_place] = np.cumsum(is_new) - 1
-    rank, parities = lines.lengths * len(rows) + node, {width: lines.parities(width) for width in (2, 1)}
-    selection, keys = probes(max_edits), lines.keys(max_edits)
-    entry_keys = keys[:, [selection.index((0, each.segment, 0)) for each in selection]]
-
-    labels, n_links = np.arange(is_new.sum()), np.zeros(is_new.sum(), np.int64)
-    for pairs in _tile_pairs(rows):
-        pairs = pairs[:, rank[pairs[0]] < rank[pairs[1]]]
-        for width, parity in parities.items():
-            pairs = pairs[:, np.bitwise_count(parity[pairs[0]] ^ parity[pairs[1]]) <= 2 * width * max_edits]
-        # A pair can meet under several keys. It belongs to the first probe that matches, so that it counts once.
-        pairs = pairs[:, (entry_keys[pairs[0]] == keys[pairs[1]]).argmax(axis=1) == probe[pairs[1]]]
-        pairs = pairs[:, lines.lengths[pairs[1]] - lines.lengths[pairs[0]] <= max_edits]
-        linked = node[pairs[:, lines.distances(*pairs, max_edits) <= max_edits]]
-        n_links += np.bincount(linked.ravel(), minlength=len(n_links))
-        labels = smallest_linked(labels, *linked)
-    places = rows.select(["doc_id", "line_no"]).take(by_place[is_new]).to_struct_array()
-    found = np.flatnonzero(n_links)
-    columns = {"node": places.take(found), "linked": places.take(labels[found]), "n_links": n_links[found]}
-    return pa.record_batch(columns)
-
-
-def _tile_pairs(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """The row numbers of every index entry and probe that share a tile, in two rows, a bounded number at a time."""
-    tile = np.cumsum(run_starts(rows["key"].to_numpy(), rows["tile"].to_numpy()))
-    indexed, probing = (np.flatnonzero(rows[role].to_numpy(zero_copy_only=False)) for role in ("indexed", "probing"))
-    firsts, stops = (np.searchsorted(tile[indexed], tile[probing], side) for side in ("left", "right"))
-    for part in cuts(stops - firsts, _PAIRS_AT_ONCE):
-        which, step = ragged((stops - firsts)[part])
-        yield np.stack([indexed[firsts[part][which] + step], probing[part][which]])

@@ -6,8 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from swipewatch.llm import edit_join
 from swipewatch.llm.edit_distance import Lines
-from swipewatch.llm.line_dedup import LineMatch, dedup_lines, drop_repeated_lines, line_classes
+from swipewatch.llm.edit_join import LineMatch
+from swipewatch.llm.line_dedup import dedup_lines, drop_repeated_lines, line_classes
 from tests.llm.corpora import ODD_TEXTS, documents, prose, smallest_reachable, table
 from tests.support import by_key
 
@@ -62,6 +64,20 @@ def test_classes_and_link_counts_equal_a_comparison_of_all_pairs(spark, match):
     assert sorted(line_classes(documents(spark, texts), match).collect()) == compared(texts, match)
 
 
+def test_lines_of_one_template_are_cut_anew_and_lose_no_link(spark, monkeypatch):
+    rng, match, tiled_rows, tiled = random.Random(2), LineMatch(tile_lines=4), [], edit_join._tiled
+
+    def counting(*arguments):
+        tiled_rows.append(tiled(*arguments).count())
+        return tiled(*arguments)
+
+    monkeypatch.setattr(edit_join, "_tiled", counting)
+    lines = [f"{rng.getrandbits(16):04x} wrote this on day {rng.getrandbits(16):04x}" for _ in range(130)]
+    lines += [edited(rng, rng.choice(lines), rng.randrange(4)) for _ in range(50)]
+    assert sorted(line_classes(documents(spark, lines), match).collect()) == compared(lines, match)
+    assert tiled_rows[0] < 3 * len(lines)
+
+
 def test_the_first_line_of_a_class_stays_even_if_it_is_very_long(spark, no_broadcasts):
     long = prose(random.Random(1), 3_000)
     rows = by_key(dedup_lines(documents(spark, [f"{long}\n\nYes\nYes", f"\nx{long}y\nYet\n", None])), "doc_id")
