@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.llm import decontamination, line_dedup, mixing, simhash, toxicity
-from swipewatch.llm.corpus import read_corpus, store
+from swipewatch.llm.corpus import read_corpus
 from swipewatch.llm.jobs import model_from_labels
+from swipewatch.session import store
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
