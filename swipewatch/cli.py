@@ -9,8 +9,9 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,11 +55,11 @@ _OPTION_TYPES = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _BATCH_MODULES + _STREAM_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder, by name."""
     return {
         name: function
-        for module in _BATCH_MODULES + _STREAM_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -82,13 +83,14 @@ def reset_state(spark: SparkSession, output_dir: str) -> None:
     Workspace(spark, output_dir, output_dir).clear_live_state()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(functions: Collection[Callable] = ()) -> argparse.ArgumentParser:
+    """A command for each of ``functions``, by default the transaction jobs and the commands on their output."""
     parser = argparse.ArgumentParser(prog="swipewatch", description="Card-transaction risk analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not name it")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     parser.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder instead")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for function in (*jobs().values(), show_metrics, show_folders, reset_state):
+    for function in functions or (*jobs().values(), show_metrics, show_folders, reset_state):
         text = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(function.__name__, help=text.splitlines()[0], description=text)
         command.set_defaults(function=function)
@@ -97,8 +99,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, functions: Collection[Callable] = ()) -> None:
+    options = vars(build_parser(functions).parse_args(arguments))
     function, master, show, save = (options.pop(key) for key in ("function", "master", "show", "save"))
     if "feed" in options:
         options["feed"] = _feed(options["feed"], **{name: options.pop(name) for name in vars(options["feed"])})
