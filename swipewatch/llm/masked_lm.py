@@ -2,8 +2,8 @@
 
 The model learns from the whole corpus. Words are counted over all documents. The most frequent are the network's
 tokens; all others share one token, whose probability is divided among them by those counts. The network is then trained
-where the text lies: in each round, every task improves a copy on masked words of its own documents, and Spark averages
-the copies. Every document takes part in one round of each epoch. Only the model reaches the driver process.
+where the text lies: every task improves a copy on masked words of its own documents, and Spark averages the copies. An
+epoch deals all documents over a few such averagings. Only the lexicon and the parameters are ever collected.
 
 Masks are hashes, so a retried task trains as it did before, but another split into tasks gives a slightly different
 model. A null or empty text has no words, a sum of 0 and no perplexity. The subpackage's rules cover the rest.
@@ -44,7 +44,7 @@ class Training:
 
     shape: Shape = Shape()
     epochs: int = 1
-    rounds: int = 3
+    averagings: int = 3
     mask_rate: float = 0.15
     batch_size: int = 512
     learning_rate: float = 0.005
@@ -73,8 +73,8 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
 
     lexicon = docs.sparkSession.sparkContext.broadcast((pd.Index(codes), tokens, log_shares))
     model = MaskedModel(training.shape, lexicon, initial_parameters(training.shape, token_counts, training.seed))
-    for epoch, turn in np.ndindex(training.epochs, training.rounds):
-        share = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(training.rounds)) == turn)
+    for epoch, turn in np.ndindex(training.epochs, training.averagings):
+        share = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(training.averagings)) == turn)
         train = partial(_train_copy, model=model, training=training, epoch=epoch)
         copies = share.mapInArrow(train, "place bigint, value float, weight bigint")
         mean = F.sum(F.col("value").cast("double") * F.col("weight")) / F.sum("weight")

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.llm.corpus import let, store
+from swipewatch.llm.corpus import let
 from swipewatch.operators.bounded import Lookup, join_side
-from swipewatch.session import materialize, spread
+from swipewatch.session import materialize, spread, store
 
 # Everything but ASCII punctuation, white space and control characters.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -67,7 +67,8 @@ class PhraseIndex:
         """
         if slop < 0:
             raise ValueError("The slop cannot be negative.")
-        numbered = materialize(phrases.select("phrase").distinct().withColumn("number", F.monotonically_increasing_id()))
+        distinct = phrases.select("phrase").distinct()
+        numbered = materialize(distinct.withColumn("number", F.monotonically_increasing_id()))
         places = (
             Lookup(numbered, ["number"])
             .attach(self._intersect(self._rarest_terms(numbered), slop))

@@ -28,11 +28,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipewatch.llm.arrays import eight_bytes, pieces, ragged, run_starts, scramble, text_bytes, true_runs
-from swipewatch.llm.corpus import let, one_row_per, store, texts_of
+from swipewatch.llm.corpus import let, one_row_per, texts_of
 from swipewatch.llm.induced_sort import MAX_CAP, new_text, sorted_suffixes, with_previous
 from swipewatch.llm.spill import BucketQueue, Scratch
 from swipewatch.operators.bounded import join_side
-from swipewatch.session import materialize, shared_dir, spread
+from swipewatch.session import materialize, shared_dir, spread, store
 
 _WINDOWS_AT_ONCE = 1 << 16
 _MAX_SEGMENT_WINDOWS = 1024
@@ -96,7 +96,7 @@ def _maximal_runs(texts: DataFrame, settings: Repeats) -> DataFrame:
     window = settings.window
     grams = sorted({math.ceil(window / 4), window - window // 25, window})
     scratch = Scratch(settings.spill_dir or _mounted_shared_dir(texts.sparkSession), settings.memory_bytes)
-    whole = texts.select(F.col("doc_id").alias("id"), F.col("text").cast("binary"), F.lit(1).cast("long").alias("copies"))
+    whole = texts.selectExpr("doc_id AS id", "BINARY(text) AS text", "1L AS copies")
     in_order = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
