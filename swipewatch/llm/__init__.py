@@ -2,7 +2,7 @@
 
 Nothing else in the library depends on this subpackage. Its operators share these rules:
 
-* A document is a ``doc_id`` and a ``text``. A null text is an empty one.
+* A document is a ``doc_id`` and a ``text``. A null text is an empty one, and a text of any length counts in full.
 * A row without an id is left out, and rows that repeat an id count as one document (see ``corpus.one_row_per``).
 * Other columns are never read, whatever their names. Reports leave them out, and filters pass them on unchanged.
 * An empty table gives an empty result with the usual columns.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.session import materialize
@@ -21,7 +21,7 @@ def components(links: DataFrame) -> DataFrame:
     return edges
 
 
-def _downward(links: DataFrame, one, other) -> DataFrame:
+def _downward(links: DataFrame, one: Column, other: Column | str) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     return edges.where(F.col("node") != F.col("root"))
 

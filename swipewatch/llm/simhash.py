@@ -109,7 +109,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
 
 
 def _bucketed(nodes: DataFrame, radius: int, max_bucket: int) -> DataFrame:
-    """The nodes in buckets of 2 to ``max_bucket`` that agree on the bits of ``mask``, where they hold ``value``."""
+    """The nodes in buckets of at most ``max_bucket`` that agree on the bits of ``mask``, where they hold ``value``."""
     settled, masks = [], [0]
     rows = nodes.withColumn("mask", F.lit(0).cast("long"))
     while masks:
