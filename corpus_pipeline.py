@@ -1,6 +1,9 @@
 """Turn raw documents into a training mix: without toxic text, repeats and benchmark passages, and weighted by source.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder with the side tables.
+Every stage passes other columns on, takes an empty table, leaves out rows without an id, keeps one row of a repeated
+id, and reads texts of any length in full. Null and empty texts are clean; SimHash keeps the first of them, and the
+mix takes none. Among equals, the smallest ``doc_id`` stays.
 """
 
 from __future__ import annotations
