@@ -32,8 +32,6 @@ Narrowing = Callable[[DataFrame], DataFrame]
 
 MERGED_AT_ONCE = 8
 KEY_BUCKETS = 4096
-# Ids that jobs give to log entries start far above those of any log that they continue.
-FIRST_OWN_ID = 1 << 62
 MAX_IDS_PER_ENTRY = 1024
 
 # Quoting as in RFC 4180. Null is an empty field and empty text a quoted one; outer spaces are kept.
@@ -247,15 +245,13 @@ class MergingTable(Table):
 class Log(MergingTable):
     """An append-only table partitioned by the ``day`` of its time column, which also hands out its entries' ids.
 
-    ``order`` names the time and the id column, and ``continues`` gives earlier entries whose ids are taken.
+    ``order`` names the time and the id column, and ``start`` finds the first id, should none be given out yet.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, order: Sequence[str], continues: Callable[[], DataFrame]
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str], start: Callable[[], int]):
         super().__init__(spark, path, f"{schema}, day date")
         self._time, self._id = order
-        self._continues, self._reserved = continues, Journal(spark, f"{self.path}/_ids")
+        self._start, self._reserved = start, Journal(spark, f"{self.path}/_ids")
 
     def with_ids(self, rows: DataFrame, order_by: Sequence[str], write_id: WriteId) -> DataFrame:
         """Give the rows of a coming write unused ids that rise with ``order_by``; the same ones if it is repeated.
@@ -276,6 +272,9 @@ class Log(MergingTable):
     def first_id(self, write_id: WriteId) -> int:
         return self._reserved.read(write_id)["first"]
 
+    def next_id(self) -> int:
+        return self._reserved.read().get("next") or self._start()
+
     def of_job(self, job: str) -> DataFrame:
         return self.read().where(F.col("job") == job)
 
@@ -285,9 +284,7 @@ class Log(MergingTable):
         return reader.parquet(f"{escape_glob(self.path)}/[0-9]*-append@*")
 
     def _reserve(self, count: int, write_id: WriteId) -> int:
-        first = self._reserved.read().get("next")
-        if first is None:
-            first = max(FIRST_OWN_ID, (self._continues().agg(F.max(self._id)).first()[0] or 0) + 1)
+        first = self.next_id()
         self._reserved.commit({"first": first, "next": first + count}, write_id)
         return self.first_id(write_id)
 

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.schemas import ALERT_ORDER, COUNTERS, EVENT_ORDER, QUALITY_FIGURES, TABLES, UNTRAINED
 from swipewatch.session import prepare_session, scratch_folder
@@ -21,6 +22,8 @@ from swipewatch.sources.history import read_history
 from swipewatch.sources.stores import Journal, Log, MergingTable, Table, WriteId
 from swipewatch.sources.tables import from_records, has_table, read_table, stream_table, table_files, table_path
 
+# The ids that jobs give to log entries start far above the data folder's, so that both logs can keep growing.
+FIRST_OWN_ID = 1 << 62
 # What the jobs' own logs hold beyond the columns of the data folder's logs.
 _EXTRA_LOG_COLUMNS = {
     "scored_events": ", job string, request_id bigint, received_at timestamp, features string",
@@ -81,10 +84,9 @@ class Workspace:
 
     def log(self, name: str) -> Log | MergingTable:
         """Where jobs append scored events, drift alerts, training runs, registrations or baselines."""
-        schema = TABLES[name] + _EXTRA_LOG_COLUMNS[name]
         if name in _LIVE_LOGS:
-            return Log(self.spark, self.live_path(name), schema, _LIVE_LOGS[name], lambda: self._given(name))
-        return MergingTable(self.spark, self.path(name), schema)
+            return self._live_log(name, self._generation)
+        return MergingTable(self.spark, self.path(name), TABLES[name] + _EXTRA_LOG_COLUMNS[name])
 
     def model_folder(self, version: str) -> str:
         return self.path(f"models/{file_name(version)}")
@@ -122,6 +124,18 @@ class Workspace:
         self._generation += 1
         self._resets.commit({"generation": self._generation}, self._generation)
 
+    def _live_log(self, name: str, generation: int) -> Log:
+        """Its ids go on from those before a reset, which an archive may still hold, and from the data folder's."""
+
+        def first_id() -> int:
+            if generation:
+                return self._live_log(name, generation - 1).next_id()
+            (highest,) = self._given(name).agg(F.max(_LIVE_LOGS[name][-1])).first()
+            return max(FIRST_OWN_ID, (highest or 0) + 1)
+
+        schema = TABLES[name] + _EXTRA_LOG_COLUMNS[name]
+        return Log(self.spark, self.path(f"live/{generation}/{name}"), schema, _LIVE_LOGS[name], first_id)
+
     def _is_absent_log(self, name: str) -> bool:
         return name in _EXTRA_LOG_COLUMNS and not has_table(self.spark, self.data_dir, name)
 

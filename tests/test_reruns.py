@@ -108,6 +108,15 @@ def test_far_apart_and_repeated_request_ids_get_unique_log_ids_in_order(spark, s
     assert sorted(events.select("log_id", "request_id").collect()) == list(enumerate(numbers, 2**62 + 2))
 
 
+def test_ids_go_on_after_a_reset_so_that_an_archive_holds_none_twice(spark, small_data, folder, output):
+    folder.copy(small_data, *MODEL_TABLES).add("prediction_requests", [request(1)])
+    for _ in range(2):
+        scoring.batch_predict(spark, folder.path, output)
+        archive = maintenance.append_event_store(spark, folder.path, output)
+        Workspace(spark, folder.path, output).clear_live_state()
+    assert len(by_key(archive, "log_id")) == 2
+
+
 def test_the_views_take_up_requests_added_since(spark, odd_data, small_data, folder, output):
     requests = sorted(stored_rows(odd_data, "prediction_requests"), key=itemgetter("received_at", "request_id"))
     folder.copy(small_data, "scored_events", "drift_alert_log", *MODEL_TABLES)
