@@ -12,9 +12,8 @@ from swipewatch.functions.numeric import as_column
 HISTORY_START = datetime(2024, 1, 1, tzinfo=UTC)
 MICROS_PER_SECOND = 1_000_000
 
-_READABLE_TIMESTAMP = (
-    r"\A(?!0000)\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?\z"
-)
+_CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
+_READABLE_TIMESTAMP = rf"\A(?!0000)\d{{4}}-\d\d-\d\d[T ]{_CLOCK}:[0-5]\d(\.\d{{1,6}})?(Z|[+-]{_CLOCK})?\z"
 
 
 def history_time(seconds: Column | str) -> Column:
