@@ -72,24 +72,7 @@ class _Level:
 
     def sorted_stars(self, cap: int) -> Blocks:
         """The tuples of the stars in suffix order. Names in common are turned back into symbols in common."""
-        count = sum(map(len, self._stars()))
-        starts, number_at = self.scratch.zeros(count + 1, np.int64), self.scratch.zeros(self.length // 2 + 1, np.int64)
-        starts[count], done = self.length, 0
-        for stars in self._stars():
-            starts[done : done + len(stars)] = stars
-            number_at[stars // 2] = done + np.arange(len(stars))
-            done += len(stars)
-
-        names, name = new_text(count, count, self.scratch), 1
-        by_substring = self.induce(map(_packed, self._stars()), cap=0)
-        for before, stars, _ in with_previous(map(_unpacked, by_substring)):
-            numbers = number_at[stars // 2]
-            length = starts[numbers + 1] - stars + 1
-            as_long = length == starts[number_at[before // 2] + 1] - before + 1
-            given = name + np.cumsum(common_prefix(self.text, before, stars, length * as_long) < length)
-            names[numbers], name = given, given[-1]
-        del number_at
-
+        starts, names = self._named_stars()
         for before, numbers, shared in with_previous(sorted_suffixes(names, cap, self.scratch)):
             stars, unlike = starts[numbers], starts[numbers + shared]
             room = np.where(before == numbers, 0, cap - (unlike - stars))
@@ -111,6 +94,27 @@ class _Level:
             for priority in self.priorities:
                 yield from _reversed(result, priority)
 
+    def _named_stars(self) -> tuple[np.ndarray, np.ndarray]:
+        """The stars' positions followed by the text's end, and a text with the rank of each star's substring."""
+        count = sum(map(len, self._stars()))
+        starts, number_at = self.scratch.zeros(count + 1, np.int64), self.scratch.zeros(self.length // 2 + 1, np.int64)
+        starts[count], done = self.length, 0
+        for stars in self._stars():
+            starts[done : done + len(stars)] = stars
+            # No two stars are neighbours, so half a position tells them apart.
+            number_at[stars // 2] = done + np.arange(len(stars))
+            done += len(stars)
+
+        names, name = new_text(count, count, self.scratch), 1
+        by_substring = self.induce(map(_packed, self._stars()), cap=0)
+        for before, stars, _ in with_previous(map(_unpacked, by_substring)):
+            numbers = number_at[stars // 2]
+            length = starts[numbers + 1] - stars + 1
+            as_long = length == starts[number_at[before // 2] + 1] - before + 1
+            given = name + np.cumsum(common_prefix(self.text, before, stars, length * as_long) < length)
+            names[numbers], name = given, given[-1]
+        return starts, names
+
     def _scan(self, kind: int, seeds: Callable[[int], Blocks], cap: int) -> Iterator[tuple[int, np.ndarray]]:
         """The seeds, and the suffixes of one kind that they induce: ascending for L, descending for S."""
         minima, last = _RunningMinima(self.bounds[-1], cap, self.scratch), self.length
@@ -152,6 +156,7 @@ class _Level:
             first += len(front)
         positions, inducer = np.concatenate(fronts), np.concatenate(inducers)
         symbols = self.text[positions].astype(np.int64)
+        # A key is the symbol in scan order, then a place under it. All inner suffixes start on the same place.
         lead = (symbols - low if kind == _L else high - symbols) << 32
         inner = np.arange(len(given), len(positions))
         ties = [np.arange(len(queued)), len(positions) + np.arange(len(seeds)), np.full(len(inner), len(queued))]
