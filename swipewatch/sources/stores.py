@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from swipewatch.functions.json_text import MICROSECOND_TIMES
 from swipewatch.operators.ordering import number_rows
-from swipewatch.session import prepare_session
+from swipewatch.session import concurrently, prepare_session
 from swipewatch.sources.files import Files, escape_glob, file_name
 from swipewatch.sources.tables import as_schema, from_records
 
@@ -258,16 +258,19 @@ class Log(MergingTable):
 
         A single column of source ids that lie close together is only shifted, which spares the rows a shuffle.
         """
-        source = order_by[0]
-        if len(order_by) > 1:
-            count = rows.count()
-        else:
-            extent = rows.agg(F.count("*"), F.count_distinct(source), F.min(source), F.max(source))
-            count, distinct, low, high = extent.first()
-            if 0 < count == distinct and high - low < MAX_IDS_PER_ENTRY * count:
-                return rows.withColumn(self._id, F.col(source) - low + self._reserve(high - low + 1, write_id))
-        numbered = number_rows(rows, order_by, self._id, count)
-        return numbered.withColumn(self._id, F.col(self._id) - 1 + self._reserve(count, write_id))
+        source, *further = order_by
+        figures = [F.count("*")] if further else [F.count("*"), F.count_distinct(source), F.min(source), F.max(source)]
+        (count, *extent), unused = concurrently(self.spark, rows.agg(*figures).first, self.next_id)
+
+        def reserve(span: int) -> int:
+            self._reserved.commit({"first": unused, "next": unused + span}, write_id)
+            return self.first_id(write_id)
+
+        if count and extent:
+            distinct, low, high = extent
+            if distinct == count and high - low < MAX_IDS_PER_ENTRY * count:
+                return rows.withColumn(self._id, F.col(source) - low + reserve(high - low + 1))
+        return number_rows(rows, order_by, self._id, count).withColumn(self._id, F.col(self._id) - 1 + reserve(count))
 
     def first_id(self, write_id: WriteId) -> int:
         return self._reserved.read(write_id)["first"]
@@ -283,11 +286,6 @@ class Log(MergingTable):
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(f"{escape_glob(self.path)}/[0-9]*-append@*")
 
-    def _reserve(self, count: int, write_id: WriteId) -> int:
-        first = self.next_id()
-        self._reserved.commit({"first": first, "next": first + count}, write_id)
-        return self.first_id(write_id)
-
     def _save(self, rows: DataFrame, folder: str) -> None:
         # A running stream would take files before the folder's marker is there, so the folder appears as a whole.
         with self._files.drafting(folder) as draft:
