@@ -97,13 +97,17 @@ def _maximal_runs(texts: DataFrame, settings: Repeats) -> DataFrame:
     grams = sorted({math.ceil(window / 4), window - window // 25, window})
     scratch = Scratch(settings.spill_dir or _mounted_shared_dir(texts.sparkSession), settings.memory_bytes)
     whole = texts.selectExpr("doc_id AS id", "BINARY(text) AS text", "1L AS copies")
+    return _merged(_repeats(whole, grams, settings, scratch)).withColumnRenamed("id", "doc_id")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """The maximal runs that each ``id``'s spans cover."""
     in_order = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        _repeats(whole, grams, settings, scratch)
-        .withColumn("after_gap", F.col("start") > reached)
+        spans.withColumn("after_gap", F.col("start") > reached)
         .withColumn("run", F.count_if("after_gap").over(in_order))
-        .groupBy(F.col("id").alias("doc_id"), "run")
+        .groupBy("id", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .drop("run")
     )
@@ -145,7 +149,7 @@ def _repeats(texts: DataFrame, grams: Sequence[int], settings: Repeats, scratch:
     if not crowded.isEmpty():
         again = contents.join(crowded, "anchor", "left_semi").drop("anchor")
         found = found.unionByName(_repeats(again, longer, settings, scratch))
-    return suspects.join(join_side(found.toDF("digest", "begins", "ends")), "digest").select(
+    return suspects.join(join_side(_merged(found).toDF("digest", "begins", "ends")), "digest").select(
         "id", (F.col("start") + F.col("begins")).alias("start"), (F.col("start") + F.col("ends")).alias("end")
     )
 
