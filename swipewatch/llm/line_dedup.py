@@ -29,17 +29,22 @@ def line_classes(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
 
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
-    """Per document: the ``text`` that stays, ``n_lines``, ``n_removed``, and its rows of ``line_classes`` in order."""
+    """Per document: the ``text`` that stays, ``n_lines``, ``n_removed``, the sum of its lines' ``n_links``, and its
+    rows of ``line_classes`` in order as ``linked_lines``. A line that is not among those is a class of its own.
+    """
     docs = one_row_per(docs).select("doc_id", "text")
     classes = _classes(texts_of(docs), match)
     linked = classes.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct(*classes.columns[1:]))).alias("linked_lines"), _removed_lines()
+        F.sort_array(F.collect_list(F.struct(*classes.columns[1:]))).alias("linked_lines"),
+        F.sum("n_links").alias("n_links"),
+        _removed_lines(),
     )
     return docs.join(join_side(linked), "doc_id", "left").select(
         "doc_id",
         _without(F.col("text"), F.col("removed")).alias("text"),
         F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).alias("n_lines"),
         F.coalesce(F.array_size("removed"), F.lit(0)).alias("n_removed"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("linked_lines", F.array()).alias("linked_lines"),
     )
 

@@ -86,6 +86,7 @@ def test_the_first_line_of_a_class_stays_even_if_it_is_very_long(spark, no_broad
         ("\nYet\n", 4, 1),
         (None, 0, 0),
     ]
+    assert [rows[number]["n_links"] for number in range(3)] == [1, 1, 0]
 
 
 def test_only_documents_that_lose_everything_go(spark):
