@@ -137,7 +137,7 @@ def words_of(texts: pa.Array) -> Words:
     return Words(row, code.view(np.int64), head)
 
 
-def tally(codes: Iterable[np.ndarray], flush_at: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def tally(codes: Iterable[np.ndarray], flush_at: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Count codes within a task, a bounded number at a time, so that only partial counts are shuffled."""
     held, size = [], 0
     for some in codes:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.numeric import as_column
-from swipewatch.session import materialize
+from swipewatch.session import default_settings, materialize
 from swipewatch.sources.tables import table_path
 
 
@@ -44,3 +45,8 @@ def or_empty(text: Column | str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it inside a function over an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, texts reach Python in small batches. A worker keeps the memory of its largest one."""
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.llm.arrays import cuts, pieces, ragged, run_starts, smallest_linked, whole_groups
-from swipewatch.llm.corpus import let
+from swipewatch.llm.corpus import let, small_batches
 from swipewatch.llm.edit_distance import MAX_EDITS, Lines, probes
 from swipewatch.operators.bounded import join_side
 from swipewatch.session import materialize, spread, store
@@ -50,7 +50,8 @@ class LineMatch:
 def signed_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
     """Each line that is not blank, with its ``digest`` and, if it is long enough, the ``keys`` of its probes."""
     schema = "doc_id bigint, line_no int, length int, digest binary, keys array<bigint>"
-    return store(spread(texts).mapInArrow(lambda batches: _signed(batches, match), schema))
+    with small_batches(texts.sparkSession):
+        return store(spread(texts).mapInArrow(lambda batches: _signed(batches, match), schema))
 
 
 def near_links(texts: DataFrame, distinct: DataFrame, match: LineMatch) -> DataFrame:

@@ -32,6 +32,7 @@ from swipewatch.session import materialize, spread
 # The tokens beyond a text's ends and for all less frequent words. The frequent words follow, by rank.
 EDGE, OTHER, FIRST_WORD = 0, 1, 2
 
+_COUNTED_AT_ONCE = 1 << 22
 _SCORED_AT_ONCE = 2048
 
 
@@ -98,7 +99,8 @@ def _word_counts(texts: DataFrame, rare_share: float) -> tuple[np.ndarray, np.nd
     One unseen word is added to the rare ones, so that no word is impossible.
     """
     partial_counts = spread(texts).mapInArrow(
-        lambda batches: tally(words_of(rows["text"]).code for rows in pieces(batches)), "code bigint, n bigint"
+        lambda batches: tally((words_of(rows["text"]).code for rows in pieces(batches)), _COUNTED_AT_ONCE),
+        "code bigint, n bigint",
     )
     counted = materialize(partial_counts.groupBy("code").agg(F.sum("n").alias("n")))
     total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm.arrays import cuts, pieces, ragged, run_starts, smallest_linked, whole_groups
 from swipewatch.llm.components import components
-from swipewatch.llm.corpus import one_row_per, texts_of
+from swipewatch.llm.corpus import one_row_per, small_batches, texts_of
 from swipewatch.operators.bounded import join_side
 from swipewatch.session import materialize, spread
 
@@ -73,9 +73,9 @@ def fingerprint_links(nodes: DataFrame, radius: int = RADIUS, max_bucket: int =
 
 
 def _classes(texts: DataFrame, shingle_words: int, radius: int, max_bucket: int) -> DataFrame:
-    prints = materialize(
-        spread(texts).mapInArrow(lambda rows: _fingerprints(rows, shingle_words), "doc_id bigint, fingerprint bigint")
-    )
+    schema = "doc_id bigint, fingerprint bigint"
+    with small_batches(texts.sparkSession):
+        prints = materialize(spread(texts).mapInArrow(lambda batches: _fingerprints(batches, shingle_words), schema))
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
     roots = components(fingerprint_links(nodes.drop("copies"), radius, max_bucket))
     shared = (

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.draws import uniform
 from swipewatch.llm.adam import Adam
 from swipewatch.llm.arrays import pieces, run_starts, scramble, tally, words_of
-from swipewatch.llm.corpus import one_row_per, texts_of
+from swipewatch.llm.corpus import one_row_per, small_batches, texts_of
 from swipewatch.operators.bounded import join_side
 from swipewatch.session import materialize, spread
 
@@ -93,7 +93,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     """The documents that score below the threshold, with all their columns."""
     docs = one_row_per(docs)
     toxic = _scored(docs, model).where(F.col("score") >= threshold).select("doc_id")
-    return docs.join(join_side(toxic), "doc_id", "left_anti")
+    with small_batches(docs.sparkSession):
+        return docs.join(join_side(toxic), "doc_id", "left_anti")
 
 
 def minimize_risk(
