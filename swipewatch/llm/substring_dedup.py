@@ -5,9 +5,10 @@ survives. Texts are UTF-8 bytes. The result is exact, however the corpus is shar
 
 1. A window's *anchor* is the least hash of the shorter grams in it, so equal windows have equal anchors. Consecutive
    windows with one anchor form a *segment*. A segment whose anchor occurs nowhere else cannot hold a repeat.
-2. Identical segments are combined, by a 128-bit digest, into one with a count. Only those bytes are shuffled.
+2. Identical segments are combined by a 128-bit digest, which tames hot groups of copies. All their windows repeat, so
+   they only need to be sorted where a single segment shares their anchor.
 3. Segments are sharded by anchor. Each task suffix-sorts its shard by external induced sorting, and marks the
-   neighbours in suffix order that share a whole window, and the windows of segments counted more than once.
+   neighbours in suffix order that share a whole window.
 4. The segments of a crowded anchor, such as those around a passage that many documents quote, go through the same
    steps with longer grams, which tell them apart. At the last step the gram is the window, and nothing is crowded.
 
@@ -36,6 +37,7 @@ from swipewatch.session import materialize, shared_dir, spread, store
 
 _WINDOWS_AT_ONCE = 1 << 16
 _MAX_SEGMENT_WINDOWS = 1024
+_MIN_SHARD_BYTES = 1 << 16
 _SEPARATOR, _FIRST_BYTE = 1, 2
 
 
@@ -96,7 +98,7 @@ def _maximal_runs(texts: DataFrame, settings: Repeats) -> DataFrame:
     window = settings.window
     grams = sorted({math.ceil(window / 4), window - window // 25, window})
     scratch = Scratch(settings.spill_dir or _mounted_shared_dir(texts.sparkSession), settings.memory_bytes)
-    whole = texts.selectExpr("doc_id AS id", "BINARY(text) AS text", "1L AS copies")
+    whole = texts.selectExpr("doc_id AS id", "BINARY(text) AS text")
     return _merged(_repeats(whole, grams, settings, scratch)).withColumnRenamed("id", "doc_id")
 
 
@@ -120,40 +122,42 @@ def _mounted_shared_dir(spark: SparkSession) -> str | None:
 
 
 def _repeats(texts: DataFrame, grams: Sequence[int], settings: Repeats, scratch: Scratch) -> DataFrame:
-    """``id``, ``start`` and ``end`` of spans that cover the repeated windows of ``texts`` (id, text, copies)."""
+    """``id``, ``start`` and ``end`` of spans that cover the repeated windows of ``texts`` (id, text)."""
     window, (gram, *longer) = settings.window, grams
     id_type = texts.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, copies bigint, start int, length int, anchor bigint, recurs boolean, digest binary"
+    schema = f"id {id_type}, start int, length int, anchor bigint, recurs boolean, digest binary"
     segments = store(spread(texts).mapInArrow(lambda batches: _segments(batches, window, gram), schema))
-    uses = segments.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("uses"))
+    uses = segments.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("uses"))
     suspects = materialize(segments.join(join_side(uses.where("uses > 1").select("anchor")), "anchor", "left_semi"))
 
-    distinct = suspects.groupBy("anchor", "digest", "length").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("id", "start")).alias("first")
-    )
-    contents = materialize(
-        texts.drop("copies")
-        .join(join_side(distinct.select("*", "first.*").drop("first")), "id")
-        .withColumn("text", F.substring("text", F.col("start") + 1, F.col("length")))
-        .select("anchor", F.col("digest").alias("id"), "text", "copies")
-    )
-    crowded = contents.groupBy("anchor").count().where(F.col("count") > settings.max_anchor_segments)
-    crowded = join_side(crowded.where(F.lit(bool(longer))).select("anchor"))
-    size = contents.agg(F.sum(F.length("text"))).first()[0] or 0
-    cores = min(texts.sparkSession.sparkContext.defaultParallelism, size >> 16)
-    found = (
-        contents.join(crowded, "anchor", "left_anti")
-        .repartition(max(1, cores, math.ceil(size / settings.shard_bytes)), "anchor")
-        .mapInArrow(lambda batches: _shard_repeats(batches, window, scratch), "id binary, start int, end int")
-    )
-    if not crowded.isEmpty():
-        again = contents.join(crowded, "anchor", "left_semi").drop("anchor")
-        found = found.unionByName(_repeats(again, longer, settings, scratch))
-    return suspects.join(join_side(_merged(found).toDF("digest", "begins", "ends")), "digest").select(
+    figures = F.count("*").alias("copies"), F.min(F.struct("id", "start")).alias("first")
+    distinct = materialize(suspects.groupBy("anchor", "digest", "length").agg(*figures))
+    undecided = distinct.where("copies = 1").select("anchor").distinct()
+    wanted = distinct.join(undecided, "anchor", "left_semi").select("anchor", "digest", "length", "first.*")
+    content = F.substring("text", F.col("start") + 1, F.col("length")).alias("text")
+    contents = materialize(texts.join(join_side(wanted), "id").select("anchor", F.col("digest").alias("id"), content))
+
+    found = distinct.where("copies > 1").selectExpr("digest AS id", "0 AS start", "length AS end")
+    if longer:
+        crowded = contents.groupBy("anchor").count().where(F.col("count") > settings.max_anchor_segments)
+        crowded = join_side(crowded.select("anchor"))
+        if not crowded.isEmpty():
+            again = contents.join(crowded, "anchor", "left_semi").drop("anchor")
+            found = found.unionByName(_repeats(again, longer, settings, scratch))
+            contents = contents.join(crowded, "anchor", "left_anti")
+    found = _merged(found.unionByName(_sorted_shards(contents, settings, scratch)))
+    return suspects.join(join_side(found.toDF("digest", "begins", "ends")), "digest").select(
         "id", (F.col("start") + F.col("begins")).alias("start"), (F.col("start") + F.col("ends")).alias("end")
     )
 
 
+def _sorted_shards(contents: DataFrame, settings: Repeats, scratch: Scratch) -> DataFrame:
+    window, size = settings.window, contents.agg(F.sum(F.length("text"))).first()[0] or 0
+    for_cores = min(contents.sparkSession.sparkContext.defaultParallelism, size // _MIN_SHARD_BYTES)
+    shards = contents.repartition(max(1, for_cores, math.ceil(size / settings.shard_bytes)), "anchor")
+    return shards.mapInArrow(lambda batches: _shard_repeats(batches, window, scratch), "id binary, start int, end int")
+
+
 def _segments(batches: Iterable[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
     """Cut texts into segments. ``recurs`` is true at least where an anchor's gram stands twice in its segment."""
     for rows in pieces(batches):
@@ -168,7 +172,6 @@ def _segments(batches: Iterable[pa.RecordBatch], window: int, gram: int) -> Iter
         yield pa.record_batch(
             {
                 "id": rows["id"].take(row),
-                "copies": rows["copies"].take(row),
                 "start": (starts - offsets[row]).astype(np.int32),
                 "length": lengths.astype(np.int32),
                 "anchor": anchors.view(np.int64),
@@ -215,17 +218,17 @@ def _shard_repeats(batches: Iterable[pa.RecordBatch], window: int, scratch: Scra
     text, segments = _shard_text(batches, scratch)
     if not segments:
         return
-    ids, copies, sizes = pa.concat_batches(segments).columns
+    ids, sizes = pa.concat_batches(segments).columns
     stops = np.cumsum(sizes)
-    starts, window_stops = stops - sizes, stops - window
+    starts = stops - sizes
 
     repeated = scratch.zeros(stops[-1], bool)
     for before, positions, shared in with_previous(sorted_suffixes(text, window, scratch)):
         alike = np.flatnonzero(shared == window)
         repeated[before[alike]] = repeated[positions[alike]] = True
-    for start, window_stop, count in zip(starts, window_stops, copies.to_numpy()):
-        repeated[start:window_stop] |= count > 1
-        repeated[window_stop : window_stop + window] = False
+    for stop in stops.tolist():
+        # These windows would reach into the separator.
+        repeated[stop - window : stop] = False
 
     for block in scratch.blocks(len(repeated)):
         firsts, lasts = (block.start + edges for edges in true_runs(repeated[block]))
@@ -235,15 +238,14 @@ def _shard_repeats(batches: Iterable[pa.RecordBatch], window: int, scratch: Scra
 
 
 def _shard_text(batches: Iterable[pa.RecordBatch], scratch: Scratch) -> tuple[np.ndarray, list[pa.RecordBatch]]:
-    """The segments as one text, each closed by a separator, and their ids, counts and sizes in it."""
+    """The segments as one text, each closed by a separator, and their ids and sizes in it."""
     segments, length = [], 0
     with BucketQueue(scratch, dtype=np.uint16) as spool:
         for rows in pieces(batches):
             data, offsets = text_bytes(rows["text"])
             spool.push(0, np.insert(data + np.uint16(_FIRST_BYTE), offsets[1:], _SEPARATOR))
-            segments.append(pa.record_batch({"id": rows["id"], "copies": rows["copies"], "size": np.diff(offsets) + 1}))
-            # Copied, so that the batch with the texts can be freed.
-            segments[-1] = segments[-1].take(np.arange(len(rows)))
+            # The ids are copied, so that the batch with the texts can be freed.
+            segments.append(pa.record_batch({"id": rows["id"].to_pylist(), "size": np.diff(offsets) + 1}))
             length += len(data) + len(rows)
         text, filled = new_text(length, _FIRST_BYTE + 255, scratch), 0
         for symbols in spool.drain(0):
