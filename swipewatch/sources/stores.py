@@ -36,6 +36,7 @@ MAX_IDS_PER_ENTRY = 1024
 
 # Quoting as in RFC 4180. Null is an empty field and empty text a quoted one; outer spaces are kept.
 _CSV = {"header": "true", "escape": '"'}
+# Spark reads one text as null, by default the empty one. This one holds a noncharacter, so no real text equals it.
 _NO_TEXT = "\0\uffff\0"
 _WRITE_OPTIONS = {
     "parquet": {},
