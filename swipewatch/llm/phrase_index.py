@@ -12,8 +12,9 @@ from swipewatch.llm.corpus import let
 from swipewatch.operators.bounded import Lookup, join_side
 from swipewatch.session import materialize, spread, store
 
-# Everything but ASCII punctuation, white space and control characters.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Everything but ASCII punctuation, white space and control characters. Listed one by one instead of as ranges, they
+# are tested by a single table lookup.
+WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 RAREST_TERMS = 3
 
 
@@ -87,7 +88,7 @@ class PhraseIndex:
         lengths = self.postings.groupBy("term").agg(F.count("*").alias("length"))
         phrase = Window.partitionBy("number")
         return (
-            terms.join(lengths, "term", "left")
+            terms.join(join_side(lengths), "term", "left")
             .withColumn("all_indexed", F.bool_and(F.col("length").isNotNull()).over(phrase))
             .withColumn("rank", F.row_number().over(phrase.orderBy("length", "offset")))
             .where(F.col("all_indexed") & (F.col("rank") <= RAREST_TERMS))
