@@ -132,7 +132,7 @@ def _repeats(texts: DataFrame, grams: Sequence[int], settings: Repeats, scratch:
 
     figures = F.count("*").alias("copies"), F.min(F.struct("id", "start")).alias("first")
     distinct = materialize(suspects.groupBy("anchor", "digest", "length").agg(*figures))
-    undecided = distinct.where("copies = 1").select("anchor").distinct()
+    undecided = join_side(distinct.where("copies = 1").select("anchor").distinct())
     wanted = distinct.join(undecided, "anchor", "left_semi").select("anchor", "digest", "length", "first.*")
     content = F.substring("text", F.col("start") + 1, F.col("length")).alias("text")
     contents = materialize(texts.join(join_side(wanted), "id").select("anchor", F.col("digest").alias("id"), content))
