@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -33,11 +33,15 @@ def key_hash_in(columns: Sequence[str], hashes: Sequence[int]) -> Column:
     return F.expr(f"xxhash64({names}) IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes of the largest table that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a materialized table is within the broadcast limit, by the measured size of its rows."""
-    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = stored.agg(F.sum(F.lit(_bytes_of(F.struct("*"), stored.schema)))).first()[0]
-    return (size or 0) <= limit
+    return (size or 0) <= broadcast_limit(stored.sparkSession)
 
 
 def join_side(table: DataFrame) -> DataFrame:
