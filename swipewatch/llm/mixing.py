@@ -14,13 +14,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.draws import uniform
 from swipewatch.functions.numeric import null_if_missing
 from swipewatch.llm.corpus import one_row_per, or_empty
-from swipewatch.operators.bounded import Lookup, join_side
+from swipewatch.operators.bounded import Lookup
 from swipewatch.operators.ordering import Count, Total, running
 from swipewatch.session import materialize, spread
 
@@ -52,15 +52,25 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     Documents are taken whole, so a source misses its target by at most half of one document.
     """
-    return _plan(one_row_per(docs), recipe)
+    drawn = _drawn(_keyed(one_row_per(docs), recipe), recipe).withColumn("copies", _copies())
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return drawn.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The mixed corpus: each document once per copy, numbered from 1 in ``epoch``, which replaces such a column."""
-    docs = one_row_per(docs)
-    chosen = _plan(docs, recipe).where(F.col("copies") > 0).select("doc_id", "copies")
-    rows = docs.drop("epoch").select("doc_id", F.struct("*").alias("row")).join(join_side(chosen), "doc_id")
-    return rows.select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("epoch"))
+    """The mixed corpus: each document once per copy, numbered from 1 in ``epoch``, which replaces such a column.
+
+    A source's sample is everything up to its last chosen key. Each document draws its key again and compares it with
+    that one, so the plan is never joined to the texts.
+    """
+    keyed = _keyed(one_row_per(docs), recipe)
+    place = F.struct("key", "doc_id")
+    figures = F.max("epochs").alias("epochs"), F.max(F.when(F.col("in_rest"), place)).alias("last")
+    limits = Lookup(_drawn(keyed, recipe).groupBy("source").agg(*figures), ["source"])
+    rows = limits.attach(keyed).withColumn("in_rest", F.coalesce(place <= F.col("last"), F.lit(False)))
+    epochs = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))
+    copies = rows.withColumn("copies", _copies()).select("row", F.explode(epochs).alias("epoch"))
+    return copies.select(F.col("row").dropFields("epoch").alias("row"), "epoch").select("row.*", "epoch")
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
@@ -87,33 +97,35 @@ def _with_weights(sizes: DataFrame, weights: Mapping[str | None, float] | Sequen
     return ranked.withColumn("weight", F.lit(list(map(float, weights)))[(F.col("rank") % len(weights)).cast("int")])
 
 
-def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    keyed = materialize(_keyed(docs, recipe))
+def _drawn(keyed: DataFrame, recipe: Recipe) -> DataFrame:
+    """The keys with their source's figures and whole ``epochs``, and whether each is ``in_rest`` of the budget."""
+    keyed = materialize(keyed.drop("row"))
     sizes = materialize(keyed.groupBy("source").agg(F.sum("size").alias("source_size")))
     summed = running(keyed, {"before": Total("size")}, ["key", "doc_id"], ["source"])
 
     size, source_size, target = F.col("size"), F.col("source_size"), F.col("target")
-    epochs = F.floor(target / source_size)
+    epochs = F.floor(F.try_divide(target, source_size))
     in_rest = F.col("before") + size / 2 <= target - epochs * source_size
-    copies = F.when(size > 0, epochs + in_rest.cast("int")).otherwise(0).cast("int")
-    return (
-        Lookup(source_targets(sizes, recipe), ["source"])
-        .attach(summed)
-        .select("doc_id", size, source_size, target, (copies * size).alias("taken"), copies.alias("copies"), "source")
-    )
+    with_targets = Lookup(source_targets(sizes, recipe), ["source"]).attach(summed)
+    return with_targets.withColumns({"epochs": epochs, "in_rest": in_rest})
+
+
+def _copies() -> Column:
+    return F.when(F.col("size") > 0, F.col("epochs") + F.col("in_rest").cast("int")).otherwise(0).cast("int")
 
 
 def _keyed(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each document as a ``row``, with its ``doc_id``, ``source``, ``size`` and sampling ``key``."""
     given = null_if_missing(recipe.quality) if recipe.quality else F.lit(None)
-    narrow = docs.select("doc_id", F.col("source").cast("string"), or_empty("text").alias("text"), given.alias("given"))
+    words = F.regexp_extract_all(or_empty("text"), F.lit(r"\S+"), 0).alias("words")
     size = F.size("words").cast("long")
     # Herdan's ratio of distinct to all words, which unlike the plain share hardly depends on the length.
     variety = F.try_divide(F.log1p(F.size(F.array_distinct("words"))), F.log1p(size))
     quality = F.col("given") if recipe.quality else variety
     key = F.when(F.col("quality") > 0, -F.log(uniform(F.col("doc_id"), recipe.seed)) / F.col("quality"))
     return (
-        spread(narrow)
-        .withColumn("words", F.regexp_extract_all("text", F.lit(r"\S+"), 0))
-        .select("doc_id", "source", size.alias("size"), quality.alias("quality"))
-        .select("doc_id", "source", "size", key.otherwise(float("inf")).alias("key"))
+        spread(docs)
+        .select(F.struct("*").alias("row"), "doc_id", F.col("source").cast("string"), words, given.alias("given"))
+        .select("row", "doc_id", "source", size.alias("size"), quality.alias("quality"))
+        .select("row", "doc_id", "source", "size", key.otherwise(float("inf")).alias("key"))
     )

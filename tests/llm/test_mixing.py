@@ -44,6 +44,17 @@ def test_sources_get_their_capped_shares_in_whole_epochs_and_a_rest(spark, tiny_
     assert by_key(plan_mix(table(spark, SCHEMA, rows[::-1], partitions=1)), "doc_id") == plan
 
 
+@pytest.mark.parametrize("recipe", [Recipe(), Recipe(total=0.9, quality="grade")], ids=["variety", "tied_grades"])
+def test_the_mix_holds_exactly_the_copies_of_its_plan(spark, recipe):
+    rng = random.Random(2)
+    texts = [*ODD_TEXTS, *(prose(rng, rng.randint(1, 30), 20) for _ in range(300))]
+    sources, grades = ["web", "web", "books", "code", None], [None, 0.0, NAN, 2.0]
+    rows = [(number, text, rng.choice(sources), rng.choice(grades)) for number, text in enumerate(texts)]
+    docs = table(spark, f"{SCHEMA}, epoch string", [*rows, (900, None, "void")])
+    planned = [(row.doc_id, copy + 1) for row in plan_mix(docs, recipe).collect() for copy in range(row.copies)]
+    assert sorted(mix_sources(docs, recipe).select("doc_id", "epoch").collect()) == sorted(planned)
+
+
 def test_better_documents_are_drawn_more_often(spark):
     grades = [9.0, 1.0, None, NAN, -1.0]
     docs = table(spark, SCHEMA, [(number, "word", "web", grades[number % 5]) for number in range(5000)])
