@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.llm.corpus import one_row_per, texts_of
+from swipewatch.llm.findings import Findings
 from swipewatch.operators.bounded import join_side
 from swipewatch.session import materialize, spread
 
@@ -54,13 +55,13 @@ def drop_exact_duplicates(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     """The document that stays of each group, with all its columns."""
     docs = one_row_per(docs)
     _, groups = _digests_and_groups(texts_of(docs), salts, sha256)
-    return docs.join(join_side(groups.where("doc_id != keep_id").select("doc_id")), "doc_id", "left_anti")
+    return Findings(groups.where("doc_id != keep_id").select("doc_id")).join(docs, "left_anti")
 
 
 def _digests_and_groups(texts: DataFrame, salts: int, digest: Digest) -> tuple[DataFrame, DataFrame]:
     digests = materialize(spread(texts).select("doc_id", digest(normalised("text")).alias("digest")))
     shared = join_side(digests.groupBy("digest").count().where("count > 1").select("digest"))
-    suspects = texts.join(join_side(digests.join(shared, "digest", "left_semi")), "doc_id")
+    suspects = Findings(digests.join(shared, "digest", "left_semi")).join(texts)
     local = suspects.select("digest", normalised("text").alias("text"), "doc_id").mapInArrow(
         _combine_locally, "digest string, text string, members array<bigint>"
     )
