@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.llm.corpus import let, one_row_per, texts_of
+from swipewatch.llm.findings import Findings
 from swipewatch.llm.phrase_index import PhraseIndex, terms_of, written_words
-from swipewatch.operators.bounded import Lookup, join_side
+from swipewatch.operators.bounded import Lookup
 from swipewatch.session import spread
 
 WINDOW_WORDS = 13
@@ -50,8 +51,8 @@ def contamination_report(
 ) -> DataFrame:
     """Per document: ``n_words``, ``n_hit``, the sorted ``item_ids`` that it quotes, and ``contaminated``."""
     texts = texts_of(one_row_per(docs))
-    hits = join_side(_hits(_matches(texts, benchmark, window, slop)))
-    return _judged(spread(texts).join(hits, "doc_id", "left"), one_in)
+    hits = Findings(_hits(_matches(texts, benchmark, window, slop)))
+    return _judged(hits.join(_word_counts(spread(texts)), "left"), one_in)
 
 
 def drop_contaminated(
@@ -60,8 +61,8 @@ def drop_contaminated(
     """The documents that are not contaminated, with all their columns."""
     docs = one_row_per(docs)
     texts = texts_of(docs)
-    quoting = texts.join(join_side(_hits(_matches(texts, benchmark, window, slop))), "doc_id")
-    return docs.join(join_side(_judged(quoting, one_in).where("contaminated").select("doc_id")), "doc_id", "left_anti")
+    quoting = _word_counts(Findings(_hits(_matches(texts, benchmark, window, slop))).join(texts))
+    return Findings(_judged(quoting, one_in).where("contaminated").select("doc_id")).join(docs, "left_anti")
 
 
 def _matches(texts: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
@@ -83,15 +84,15 @@ def _hits(matches: DataFrame) -> DataFrame:
     )
 
 
-def _judged(texts_with_hits: DataFrame, one_in: int) -> DataFrame:
+def _word_counts(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("n_words", F.size(written_words("text")).cast("long")).drop("text")
+
+
+def _judged(counts_with_hits: DataFrame, one_in: int) -> DataFrame:
     n_words, n_hit = F.col("n_words"), F.col("n_hit")
-    return (
-        texts_with_hits.withColumn("n_words", F.size(written_words("text")).cast("long"))
-        .select(
-            "doc_id",
-            n_words,
-            F.least(F.coalesce(n_hit, F.lit(0)), n_words).alias("n_hit"),
-            F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-        )
-        .withColumn("contaminated", (n_hit > 0) & (one_in * n_hit >= n_words))
-    )
+    return counts_with_hits.select(
+        "doc_id",
+        n_words,
+        F.least(F.coalesce(n_hit, F.lit(0)), n_words).alias("n_hit"),
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+    ).withColumn("contaminated", (n_hit > 0) & (one_in * n_hit >= n_words))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.llm.corpus import let
+from swipewatch.llm.findings import Findings, KeyFilter
 from swipewatch.operators.bounded import Lookup, join_side
 from swipewatch.session import materialize, spread, store
 
@@ -52,8 +53,8 @@ class PhraseIndex:
         words = spread(texts).select("doc_id", F.posexplode(written_words("text")).alias("position", "word"))
         postings = words.select(as_term(F.col("word")).alias("term"), "doc_id", "position")
         if vocabulary is not None:
-            wanted = Lookup(vocabulary.distinct().withColumn("wanted", F.lit(True)), ["term"])
-            postings = wanted.attach(postings).where("wanted").drop("wanted")
+            wanted = vocabulary.distinct().withColumn("wanted", F.lit(True))
+            postings = _lists_of(wanted, postings).where("wanted").drop("wanted")
         # A single numeric key lets Spark use its radix sort.
         return cls(texts, store(postings.sortWithinPartitions(F.hash("term")), folder))
 
@@ -80,7 +81,7 @@ class PhraseIndex:
         def confirmed(terms: Column) -> Column:
             return F.array_compact(F.transform("places", lambda place: _confirm(terms, place, slop)))
 
-        return self.texts.join(join_side(places), "doc_id").select("doc_id", F.inline(let(terms_of("text"), confirmed)))
+        return Findings(places).join(self.texts).select("doc_id", F.inline(let(terms_of("text"), confirmed)))
 
     def _rarest_terms(self, phrases: DataFrame) -> DataFrame:
         """Per phrase the terms with the shortest lists, each with its offset, a bit, and the sum of those bits."""
@@ -100,8 +101,7 @@ class PhraseIndex:
         """The starts that all of a phrase's probed lists agree on."""
         start = F.col("position") - F.col("offset")
         return (
-            Lookup(probes, ["term"])
-            .attach(self.postings)
+            _lists_of(probes, self.postings)
             .where(F.col("number").isNotNull())
             .withColumn("start", F.explode(F.sequence(start - slop, start + slop)) if slop else start)
             .where(F.col("start") >= 0)
@@ -111,6 +111,17 @@ class PhraseIndex:
         )
 
 
+def _lists_of(terms: DataFrame, postings: DataFrame) -> DataFrame:
+    """The postings of ``terms`` with that table's other columns, and some other postings with nulls there.
+
+    Where the terms are too many to broadcast, nearly all other postings are left behind before the shuffle.
+    """
+    lookup = Lookup(terms, ["term"])
+    if not lookup.is_small:
+        postings, _ = KeyFilter(lookup.table, "term").split(postings)
+    return lookup.attach(postings)
+
+
 def _confirm(terms: Column, place: Column, slop: int) -> Column:
     """The match at a candidate place among a document's terms, or null."""
     start = place["start"]
