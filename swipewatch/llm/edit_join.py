@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from swipewatch.llm.arrays import cuts, pieces, ragged, run_starts, smallest_linked, whole_groups
 from swipewatch.llm.corpus import let, small_batches
 from swipewatch.llm.edit_distance import MAX_EDITS, Lines, probes
+from swipewatch.llm.findings import Findings
 from swipewatch.operators.bounded import join_side
 from swipewatch.session import materialize, spread, store
 
@@ -81,8 +82,8 @@ def _of_probe(column: str, field: str, match: LineMatch) -> Column:
 def _meeting(keyed: DataFrame) -> tuple[DataFrame, int]:
     """The rows whose key joins two lines, with its numbers of ``entries`` and ``probes``; and the most entries."""
     counts = keyed.groupBy("key").agg(F.count_if("is_entry").alias("entries"), F.count("*").alias("probes"))
-    shared = join_side(counts.where("entries > 0 AND probes > 1"))
-    return keyed.join(shared, "key"), shared.agg(F.max("entries")).first()[0] or 0
+    shared = Findings(counts.where("entries > 0 AND probes > 1"), "key")
+    return shared.join(keyed), shared.table.agg(F.max("entries")).first()[0] or 0
 
 
 def _with_text(texts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def _with_text(texts: DataFrame, rows: DataFrame) -> DataFrame:
     def fetched(lines: Column) -> Column:
         return F.transform("wanted", lambda row: row.withField("text", lines[row["line_no"]].cast("binary")))
 
-    return texts.join(join_side(wanted), "doc_id").select("doc_id", F.inline(let(F.split("text", "\n"), fetched)))
+    return Findings(wanted).join(texts).select("doc_id", F.inline(let(F.split("text", "\n"), fetched)))
 
 
 def _recut(texts: DataFrame, meeting: DataFrame, match: LineMatch) -> DataFrame:

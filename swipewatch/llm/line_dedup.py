@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from swipewatch.llm.components import components
 from swipewatch.llm.corpus import let, one_row_per, texts_of
 from swipewatch.llm.edit_join import LineMatch, near_links, signed_lines
+from swipewatch.llm.findings import Findings
 from swipewatch.operators.bounded import join_side
 from swipewatch.session import materialize
 
@@ -39,7 +40,8 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
         F.sum("n_links").alias("n_links"),
         _removed_lines(),
     )
-    return docs.join(join_side(linked), "doc_id", "left").select(
+    with_lines = Findings(linked).join(docs, "left")
+    return with_lines.select(
         "doc_id",
         _without(F.col("text"), F.col("removed")).alias("text"),
         F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).alias("n_lines"),
@@ -61,8 +63,8 @@ def drop_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Data
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     untouched = F.isnull("removed")
     return (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .join(join_side(removals), "doc_id", "left")
+        Findings(removals)
+        .join(docs.select("doc_id", F.struct("*").alias("row")), "left")
         .withColumn("text", _without(F.col("row.text"), F.col("removed")))
         .where(untouched | F.col("text").rlike(r"\S"))
         .select(F.when(untouched, F.col("row")).otherwise(row).alias("row"))
@@ -86,14 +88,14 @@ def _without(text: Column, removed: Column) -> Column:
 def _classes(texts: DataFrame, match: LineMatch) -> DataFrame:
     lines, place = signed_lines(texts, match), F.struct("doc_id", "line_no")
     groups = lines.groupBy("digest").agg(F.min(place).alias("node"), F.count("*").alias("n_copies"))
-    groups = join_side(groups.where("n_copies > 1"))
-    distinct = lines.join(groups, "digest", "left").where(F.isnull("node") | (F.col("node") == place))
+    groups = Findings(groups.where("n_copies > 1"), "digest")
+    distinct = groups.join(lines, "left").where(F.isnull("node") | (F.col("node") == place))
 
     links = materialize(near_links(texts, distinct, match))
     near = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     near = join_side(near.join(components(links.select("node", "linked")), "node", "left"))
-    copies = lines.join(groups, "digest").select("doc_id", "line_no", "node", "n_copies").join(near, "node", "left")
-    singles = near.join(groups.select("node"), "node", "left_anti").select("*", "node.*")
+    copies = groups.join(lines).select("doc_id", "line_no", "node", "n_copies").join(near, "node", "left")
+    singles = near.join(groups.table.select("node"), "node", "left_anti").select("*", "node.*")
     first = F.coalesce("root", "node")
     return copies.unionByName(singles, allowMissingColumns=True).select(
         "doc_id",
