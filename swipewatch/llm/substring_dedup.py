@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm.arrays import eight_bytes, pieces, ragged, run_starts, scramble, text_bytes, true_runs
 from swipewatch.llm.corpus import let, one_row_per, texts_of
+from swipewatch.llm.findings import Findings
 from swipewatch.llm.induced_sort import MAX_CAP, new_text, sorted_suffixes, with_previous
 from swipewatch.llm.spill import BucketQueue, Scratch
 from swipewatch.operators.bounded import join_side
@@ -82,7 +83,8 @@ def remove_repeats(docs: DataFrame, settings: Repeats = Repeats()) -> DataFrame:
 
     kept = F.when(F.isnull("spans"), F.col("text")).otherwise(let(F.col("text").cast("binary"), between_spans))
     return (
-        texts.join(join_side(removed), "doc_id", "left")
+        Findings(removed)
+        .join(texts, "left")
         .withColumns({"n_bytes": F.octet_length("text").cast("long"), "kept": kept})
         .select(
             "doc_id",
@@ -128,14 +130,14 @@ def _repeats(texts: DataFrame, grams: Sequence[int], settings: Repeats, scratch:
     schema = f"id {id_type}, start int, length int, anchor bigint, recurs boolean, digest binary"
     segments = store(spread(texts).mapInArrow(lambda batches: _segments(batches, window, gram), schema))
     uses = segments.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("uses"))
-    suspects = materialize(segments.join(join_side(uses.where("uses > 1").select("anchor")), "anchor", "left_semi"))
+    suspects = materialize(Findings(uses.where("uses > 1").select("anchor"), "anchor").join(segments, "left_semi"))
 
     figures = F.count("*").alias("copies"), F.min(F.struct("id", "start")).alias("first")
     distinct = materialize(suspects.groupBy("anchor", "digest", "length").agg(*figures))
     undecided = join_side(distinct.where("copies = 1").select("anchor").distinct())
     wanted = distinct.join(undecided, "anchor", "left_semi").select("anchor", "digest", "length", "first.*")
     content = F.substring("text", F.col("start") + 1, F.col("length")).alias("text")
-    contents = materialize(texts.join(join_side(wanted), "id").select("anchor", F.col("digest").alias("id"), content))
+    contents = materialize(Findings(wanted, "id").join(texts).select("anchor", F.col("digest").alias("id"), content))
 
     found = distinct.where("copies > 1").selectExpr("digest AS id", "0 AS start", "length AS end")
     if longer:
