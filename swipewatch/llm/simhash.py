@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from swipewatch.llm.arrays import cuts, pieces, ragged, run_starts, smallest_linked, whole_groups
 from swipewatch.llm.components import components
 from swipewatch.llm.corpus import one_row_per, small_batches, texts_of
+from swipewatch.llm.findings import Findings
 from swipewatch.operators.bounded import join_side
 from swipewatch.session import materialize, spread
 
@@ -53,7 +54,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     """The first document of each class, with all its columns."""
     docs = one_row_per(docs)
     later = _classes(texts_of(docs), shingle_words, radius, MAX_BUCKET).where("doc_id != component_id")
-    return docs.join(join_side(later.select("doc_id")), "doc_id", "left_anti")
+    return Findings(later.select("doc_id")).join(docs, "left_anti")
 
 
 def fingerprint_links(nodes: DataFrame, radius: int = RADIUS, max_bucket: int = MAX_BUCKET) -> DataFrame:

@@ -27,6 +27,7 @@ from swipewatch.functions.draws import uniform
 from swipewatch.llm.adam import Adam
 from swipewatch.llm.arrays import pieces, run_starts, scramble, tally, words_of
 from swipewatch.llm.corpus import one_row_per, small_batches, texts_of
+from swipewatch.llm.findings import Findings
 from swipewatch.operators.bounded import join_side
 from swipewatch.session import materialize, spread
 
@@ -94,7 +95,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     docs = one_row_per(docs)
     toxic = _scored(docs, model).where(F.col("score") >= threshold).select("doc_id")
     with small_batches(docs.sparkSession):
-        return docs.join(join_side(toxic), "doc_id", "left_anti")
+        return Findings(toxic).join(docs, "left_anti")
 
 
 def minimize_risk(

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from swipewatch.llm.arrays import pieces
 from swipewatch.llm.corpus import one_row_per, or_empty
+from swipewatch.llm.findings import Findings
 from swipewatch.llm.warc_records import dictionary_frame, format_record, labelled_digest, read_records
 from swipewatch.operators.bounded import join_side
 from swipewatch.session import materialize, spread
@@ -70,7 +71,7 @@ def write_archives(
     writer.train(rows.withColumn("payload", F.substring("payload", 1, DICTIONARY_SAMPLE_BYTES)))
     system, path = _locate(folder)
     system.create_dir(path)
-    records = spread(rows).join(join_side(_revisits(rows, min_revisit_bytes)), "page_id", "left")
+    records = Findings(_revisits(rows, min_revisit_bytes), "page_id").join(spread(rows), "left")
     return materialize(records.mapInArrow(writer.write, "path string, records bigint, bytes bigint"))
 
 
