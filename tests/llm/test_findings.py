@@ -5,9 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from swipewatch.llm import warc
 from swipewatch.llm.findings import Findings, KeyFilter
 from swipewatch.operators.bounded import BROADCAST_BYTES_SETTING
 from swipewatch.session import default_settings
+from tests.llm.corpora import table
 
 
 @pytest.mark.parametrize("limit", [1 << 20, 2400, 0], ids=["broadcast", "filtered", "shuffled"])
@@ -31,3 +33,11 @@ def test_the_filter_passes_every_key_and_few_others_without_a_shuffle(spark):
     assert 5_000 <= candidates.count() == 100_000 - others.count() < 6_500
     for part in (candidates, others):
         assert "Exchange hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()
+
+
+def test_moved_and_unmoved_pages_all_reach_the_archives(spark, output):
+    rows = [(number, None, str(max(number, 3)) * 1000) for number in range(12)]
+    with default_settings(spark, {BROADCAST_BYTES_SETTING: "24"}):
+        warc.write_archives(table(spark, "page_id bigint, url string, html string", rows), output)
+    pages = warc.page_inventory(warc.read_archives(spark, output)).select("page_id", "refers_to")
+    assert sorted(pages.collect()) == [(number, 3 if number < 3 else None) for number in range(12)]
