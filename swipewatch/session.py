@@ -6,14 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.sources.files import escape_glob
+from swipewatch.sources.files import Files, escape_glob
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -78,6 +78,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/swipewatch-{uuid.uuid4().hex}"
 
 
+def work_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder inside the shared folder that goes when the block ends. Materialize what must outlive its tables."""
+    return Files(spark).temporary_folder(shared_dir(spark))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where its rows outlive any executor.
 

@@ -24,7 +24,7 @@ def file_name(value: object) -> str:
 
 
 class Files:
-    """Looks, reads and creates. Nothing here can overwrite or delete."""
+    """Looks, reads and creates. Nothing here can overwrite or delete a path that it is given."""
 
     def __init__(self, spark: SparkSession):
         self._jvm, self._conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
@@ -80,6 +80,17 @@ class Files:
         if system.exists(location) or not system.rename(self._path_class(draft), location):
             raise FileExistsError(f"Another writer has already made {path}")
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Makes a folder with a random name inside ``parent``, and removes that one folder when the block ends."""
+        folder = f"{parent}/work-{uuid.uuid4().hex}"
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)
+
     def _class(self, name: str):
         return getattr(self._jvm, name)
 
