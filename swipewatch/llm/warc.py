@@ -109,6 +109,19 @@ def page_inventory(records: DataFrame) -> DataFrame:
     return every.select("page_id", "own.*", "record_type", F.col("response").alias("refers_to"))
 
 
+def publish(system: FileSystem, draft: str, path: str) -> None:
+    """Give a complete archive its name, unless an earlier attempt of the same task has already done so.
+
+    That happens if an executor is lost just before it reports success, and HDFS refuses to rename onto a file. Both
+    attempts hold the same records, and readers overlook the draft that is left.
+    """
+    try:
+        system.move(draft, path)
+    except OSError:
+        if not system.get_file_info(path).is_file:
+            raise
+
+
 def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     """``page_id`` and ``response`` of the pages whose payload a later page has too, by SHA-256. No payload moves."""
     large = spread(rows).where(F.length("payload") >= min_bytes)
@@ -154,7 +167,7 @@ class _Writer:
             for count, page in enumerate(chain([first], pages), 1):
                 archive.write(compressor.compress(self._record(*page)))
             size = archive.tell()
-        system.move(draft, f"{folder}/{name}")
+        publish(system, draft, f"{folder}/{name}")
         yield pa.record_batch({"path": [f"{self._folder}/{name}"], "records": [count], "bytes": [size]})
 
     def _record(self, page_id: int, url: str, payload: bytes, response: int | None) -> bytes:

@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 import zstandard
+from pyarrow.fs import LocalFileSystem
 
-from swipewatch.llm.warc import page_inventory, read_archives, write_archives
+from swipewatch.llm.warc import page_inventory, publish, read_archives, write_archives
 from swipewatch.llm.warc_records import DICTIONARY_FRAME_MAGIC, dictionary_frame, format_record, read_records
 from tests.llm.corpora import ODD_TEXTS, prose, table
 from tests.support import by_key, rows_of
@@ -48,6 +49,21 @@ def test_pages_come_back_as_they_were_written(spark, tmp_path):
         write_archives(table(spark, SCHEMA, []), folder)
 
 
+class NoRenaming(LocalFileSystem):
+    def move(self, source, target):
+        raise OSError("rename refused")
+
+
+def test_a_retried_task_accepts_the_archive_of_its_lost_attempt_but_no_other_failure(tmp_path):
+    draft, archive = tmp_path / "_draft", tmp_path / "part.warc.zst"
+    draft.write_bytes(b"second attempt")
+    with pytest.raises(OSError):
+        publish(NoRenaming(), str(draft), str(archive))
+    archive.write_bytes(b"first attempt")
+    publish(NoRenaming(), str(draft), str(archive))
+    assert archive.read_bytes() == b"first attempt"
+
+
 def test_large_equal_payloads_are_stored_once(spark, output):
     large, small = "é" * 500, "x" * 999
     rows = [(5, "", large), (9, "", large), (7, "", large), (1, "", small), (2, "", small)]
