@@ -17,7 +17,7 @@ from swipewatch.llm.corpus import let, one_row_per, texts_of
 from swipewatch.llm.findings import Findings
 from swipewatch.llm.phrase_index import PhraseIndex, terms_of, written_words
 from swipewatch.operators.bounded import Lookup
-from swipewatch.session import spread
+from swipewatch.session import spread, work_folder
 
 WINDOW_WORDS = 13
 CONTAMINATED_ONE_IN = 20
@@ -67,8 +67,10 @@ def drop_contaminated(
 
 def _matches(texts: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
     windows = Lookup(benchmark_windows(benchmark, window), ["phrase"])
-    index = PhraseIndex.build(texts, windows.table.select(F.explode(F.split("phrase", " ")).alias("term")))
-    return windows.attach(index.search(windows.table, slop))
+    vocabulary = windows.table.select(F.explode(F.split("phrase", " ")).alias("term"))
+    with work_folder(texts.sparkSession) as folder:
+        index = PhraseIndex.build(texts, vocabulary, f"{folder}/postings")
+        return windows.attach(index.search(windows.table, slop))
 
 
 def _hits(matches: DataFrame) -> DataFrame:

@@ -48,21 +48,24 @@ class LineMatch:
             raise ValueError(f"Allow 0 to {MAX_EDITS} edits, on lines of more than twice as many characters.")
 
 
-def signed_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
-    """Each line that is not blank, with its ``digest`` and, if it is long enough, the ``keys`` of its probes."""
+def signed_lines(texts: DataFrame, match: LineMatch, folder: str) -> DataFrame:
+    """Each line that is not blank, with its ``digest`` and, if it is long enough, the ``keys`` of its probes.
+
+    The table is stored inside ``folder``, as is the one that ``near_links`` makes of crowded keys.
+    """
     schema = "doc_id bigint, line_no int, length int, digest binary, keys array<bigint>"
     with small_batches(texts.sparkSession):
-        return store(spread(texts).mapInArrow(lambda batches: _signed(batches, match), schema))
+        return store(spread(texts).mapInArrow(lambda batches: _signed(batches, match), schema), f"{folder}/lines")
 
 
-def near_links(texts: DataFrame, distinct: DataFrame, match: LineMatch) -> DataFrame:
+def near_links(texts: DataFrame, distinct: DataFrame, match: LineMatch, folder: str) -> DataFrame:
     """For ``signed_lines`` with distinct texts: ``node``, a line it is ``linked`` with, and part of its ``n_links``."""
     keyed = distinct.select("doc_id", "line_no", "length", F.posexplode("keys").alias("probe", "key"))
     keyed = keyed.withColumn("length", F.col("length") - _of_probe("probe", "shorter", match))
     meeting, most = _meeting(keyed.withColumn("is_entry", _of_probe("probe", "is_own_segment", match)))
     meeting = meeting.withColumns({"inner_probe": F.col("probe"), "edges": F.array().cast("array<bigint>")})
     if most > _TILES_UNTIL_CROWDED * match.tile_lines:
-        meeting = _recut(texts, materialize(meeting), match)
+        meeting = _recut(texts, materialize(meeting), match, folder)
     tile = ["key", "tile"]
     return (
         _tiled(_with_text(texts, meeting), match)
@@ -95,7 +98,7 @@ def _with_text(texts: DataFrame, rows: DataFrame) -> DataFrame:
     return Findings(wanted).join(texts).select("doc_id", F.inline(let(F.split("text", "\n"), fetched)))
 
 
-def _recut(texts: DataFrame, meeting: DataFrame, match: LineMatch) -> DataFrame:
+def _recut(texts: DataFrame, meeting: DataFrame, match: LineMatch, folder: str) -> DataFrame:
     """Replace the rows of crowded keys by those of their new segments, where a sample shows that these part them."""
     bucket, max_edits = ["key", "length"], match.max_edits
     crowded = materialize(_with_text(texts, meeting.where(F.col("entries") > _TILES_UNTIL_CROWDED * match.tile_lines)))
@@ -109,7 +112,7 @@ def _recut(texts: DataFrame, meeting: DataFrame, match: LineMatch) -> DataFrame:
     rows = crowded.drop("edges", "entries", "probes", "inner_probe").join(edges, bucket)
     schema = rows.drop("text").withColumn("keys", F.col("edges")).schema
     keyed = (
-        store(rows.mapInArrow(lambda batches: _signed_anew(batches, max_edits), schema))
+        store(rows.mapInArrow(lambda batches: _signed_anew(batches, max_edits), schema), f"{folder}/recut")
         .select("*", F.posexplode("keys").alias("inner_probe", "inner_key"))
         .where(_of_probe("inner_probe", "shorter", match) == _of_probe("probe", "shorter", match))
         .withColumn("is_entry", F.col("is_entry") & _of_probe("inner_probe", "is_own_segment", match))

@@ -19,14 +19,15 @@ from swipewatch.llm.corpus import let, one_row_per, texts_of
 from swipewatch.llm.edit_join import LineMatch, near_links, signed_lines
 from swipewatch.llm.findings import Findings
 from swipewatch.operators.bounded import join_side
-from swipewatch.session import materialize
+from swipewatch.session import materialize, work_folder
 
 
 def line_classes(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     """One row per line that has a link: ``doc_id``, ``line_no`` (from 0), ``class_doc_id`` and ``class_line_no`` of
     the line that stays, ``n_copies`` (equal lines, itself included) and ``n_links`` (different texts within reach).
     """
-    return _classes(texts_of(one_row_per(docs)), match)
+    with work_folder(docs.sparkSession) as folder:
+        return materialize(_classes(texts_of(one_row_per(docs)), match, folder))
 
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
@@ -34,13 +35,14 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:
     rows of ``line_classes`` in order as ``linked_lines``. A line that is not among those is a class of its own.
     """
     docs = one_row_per(docs).select("doc_id", "text")
-    classes = _classes(texts_of(docs), match)
-    linked = classes.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct(*classes.columns[1:]))).alias("linked_lines"),
-        F.sum("n_links").alias("n_links"),
-        _removed_lines(),
-    )
-    with_lines = Findings(linked).join(docs, "left")
+    with work_folder(docs.sparkSession) as folder:
+        classes = _classes(texts_of(docs), match, folder)
+        linked = classes.groupBy("doc_id").agg(
+            F.sort_array(F.collect_list(F.struct(*classes.columns[1:]))).alias("linked_lines"),
+            F.sum("n_links").alias("n_links"),
+            _removed_lines(),
+        )
+        with_lines = Findings(linked).join(docs, "left")
     return with_lines.select(
         "doc_id",
         _without(F.col("text"), F.col("removed")).alias("text"),
@@ -57,14 +59,15 @@ def drop_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> Data
     A document goes only if it loses lines and has nothing but white space left.
     """
     docs = one_row_per(docs)
-    removals = _classes(texts_of(docs), match).groupBy("doc_id").agg(_removed_lines()).where(F.size("removed") > 0)
+    with work_folder(docs.sparkSession) as folder:
+        by_document = _classes(texts_of(docs), match, folder).groupBy("doc_id").agg(_removed_lines())
+        removals = Findings(by_document.where(F.size("removed") > 0))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     untouched = F.isnull("removed")
     return (
-        Findings(removals)
-        .join(docs.select("doc_id", F.struct("*").alias("row")), "left")
+        removals.join(docs.select("doc_id", F.struct("*").alias("row")), "left")
         .withColumn("text", _without(F.col("row.text"), F.col("removed")))
         .where(untouched | F.col("text").rlike(r"\S"))
         .select(F.when(untouched, F.col("row")).otherwise(row).alias("row"))
@@ -85,13 +88,13 @@ def _without(text: Column, removed: Column) -> Column:
     return F.when(F.size(removed) > 0, let(F.split(text, "\n"), rejoined)).otherwise(text)
 
 
-def _classes(texts: DataFrame, match: LineMatch) -> DataFrame:
-    lines, place = signed_lines(texts, match), F.struct("doc_id", "line_no")
+def _classes(texts: DataFrame, match: LineMatch, folder: str) -> DataFrame:
+    lines, place = signed_lines(texts, match, folder), F.struct("doc_id", "line_no")
     groups = lines.groupBy("digest").agg(F.min(place).alias("node"), F.count("*").alias("n_copies"))
     groups = Findings(groups.where("n_copies > 1"), "digest")
     distinct = groups.join(lines, "left").where(F.isnull("node") | (F.col("node") == place))
 
-    links = materialize(near_links(texts, distinct, match))
+    links = materialize(near_links(texts, distinct, match, folder))
     near = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     near = join_side(near.join(components(links.select("node", "linked")), "node", "left"))
     copies = groups.join(lines).select("doc_id", "line_no", "node", "n_copies").join(near, "node", "left")

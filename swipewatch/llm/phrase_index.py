@@ -66,6 +66,7 @@ class PhraseIndex:
 
         The lists of a phrase's rarest terms are shifted by the terms' offsets and intersected. The few places that
         remain are confirmed against the documents' own words, so the long lists of common terms are never joined.
+        The lists are read before this returns, and the result no longer depends on them.
         """
         if slop < 0:
             raise ValueError("The slop cannot be negative.")

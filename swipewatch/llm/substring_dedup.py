@@ -34,7 +34,7 @@ from swipewatch.llm.findings import Findings
 from swipewatch.llm.induced_sort import MAX_CAP, new_text, sorted_suffixes, with_previous
 from swipewatch.llm.spill import BucketQueue, Scratch
 from swipewatch.operators.bounded import join_side
-from swipewatch.session import materialize, shared_dir, spread, store
+from swipewatch.session import materialize, shared_dir, spread, store, work_folder
 
 _WINDOWS_AT_ONCE = 1 << 16
 _MAX_SEGMENT_WINDOWS = 1024
@@ -128,9 +128,11 @@ def _repeats(texts: DataFrame, grams: Sequence[int], settings: Repeats, scratch:
     window, (gram, *longer) = settings.window, grams
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, start int, length int, anchor bigint, recurs boolean, digest binary"
-    segments = store(spread(texts).mapInArrow(lambda batches: _segments(batches, window, gram), schema))
-    uses = segments.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("uses"))
-    suspects = materialize(Findings(uses.where("uses > 1").select("anchor"), "anchor").join(segments, "left_semi"))
+    cut = spread(texts).mapInArrow(lambda batches: _segments(batches, window, gram), schema)
+    with work_folder(texts.sparkSession) as folder:
+        segments = store(cut, f"{folder}/segments")
+        uses = segments.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("uses"))
+        suspects = materialize(Findings(uses.where("uses > 1").select("anchor"), "anchor").join(segments, "left_semi"))
 
     figures = F.count("*").alias("copies"), F.min(F.struct("id", "start")).alias("first")
     distinct = materialize(suspects.groupBy("anchor", "digest", "length").agg(*figures))
