@@ -1,9 +1,8 @@
 """Score documents by masked pseudo-likelihood: the sum of each word's log-probability given its neighbours.
 
-The model learns from the whole corpus. Words are counted over all documents. The most frequent are the network's
-tokens; all others share one token, whose probability is divided among them by those counts. The network is then trained
-where the text lies: every task improves a copy on masked words of its own documents, and Spark averages the copies. An
-epoch deals all documents over a few such averagings. Only the lexicon and the parameters are ever collected.
+The model learns from the whole corpus. Words are counted over all documents, and the network is sized so that each word
+of the lexicon is a token of its own. It is then trained where the text lies: every task improves a copy on masked words
+of its own documents, and Spark averages the copies. An epoch deals all documents over a few such averagings.
 
 Masks are hashes, so a retried task trains as it did before, but another split into tasks gives a slightly different
 model. A null or empty text has no words, a sum of 0 and no perplexity. The subpackage's rules cover the rest.
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from swipewatch.llm.adam import Adam
 from swipewatch.llm.arrays import pieces, ragged, scramble, tally, words_of
 from swipewatch.llm.corpus import one_row_per, texts_of
-from swipewatch.llm.window_network import Prediction, Shape, initial_parameters
+from swipewatch.llm.window_network import Prediction, Shape, fitted_shape, initial_parameters
 from swipewatch.session import materialize, spread
 
 # The tokens beyond a text's ends and for all less frequent words. The frequent words follow, by rank.
@@ -55,10 +54,11 @@ class Training:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The ``lexicon`` holds word hashes, each one's token, and its log share of that token; rare words come last."""
+    """The ``lexicon`` holds word hashes by rank. The ``rare_words`` beyond it share one token."""
 
     shape: Shape
-    lexicon: Broadcast[tuple[pd.Index, np.ndarray, np.ndarray]]
+    lexicon: Broadcast[pd.Index]
+    rare_words: int
     parameters: np.ndarray
 
 
@@ -66,14 +66,10 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     """Count the words of all documents, and train the network on all of them."""
     texts = texts_of(one_row_per(docs))
     codes, counts, rare_words = _word_counts(texts, training.rare_share)
-    tokens = FIRST_WORD + np.arange(len(counts))
-    tokens[min(len(codes), training.shape.tokens - FIRST_WORD) :] = OTHER
-    token_counts = np.bincount(tokens, counts, training.shape.tokens)
-    log_shares = np.log(counts / token_counts[tokens])
-    log_shares[-1] -= math.log(rare_words)
-
-    lexicon = docs.sparkSession.sparkContext.broadcast((pd.Index(codes), tokens, log_shares))
-    model = MaskedModel(training.shape, lexicon, initial_parameters(training.shape, token_counts, training.seed))
+    distinct, lengths = np.unique(counts[:-1], return_counts=True)
+    shape, cells = fitted_shape(training.shape, np.r_[0, counts[-1], distinct[::-1]], np.r_[1, 1, lengths[::-1]])
+    lexicon = docs.sparkSession.sparkContext.broadcast(pd.Index(codes))
+    model = MaskedModel(shape, lexicon, rare_words, initial_parameters(shape, cells, training.seed))
     for epoch, turn in np.ndindex(training.epochs, training.averagings):
         share = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(training.averagings)) == turn)
         train = partial(_train_copy, model=model, training=training, epoch=epoch)
@@ -114,12 +110,12 @@ class _Windows:
     """The words of some texts as tokens, each with the neighbours that it has within its own text."""
 
     def __init__(self, texts: pa.Array, model: MaskedModel):
-        words, (codes, tokens, log_shares), radius = words_of(texts), model.lexicon.value, model.shape.radius
-        entries = codes.get_indexer(words.code)
-        self.row, self.log_shares = words.row, log_shares[entries]
+        words, radius = words_of(texts), model.shape.radius
+        entries = model.lexicon.value.get_indexer(words.code)
+        self.row, self.log_shares = words.row, np.where(entries < 0, -math.log(model.rare_words), 0)
         self._places = np.arange(len(entries)) + radius * (words.row + 1)
         self._tokens = np.full(len(entries) + radius * (len(texts) + 1), EDGE)
-        self._tokens[self._places] = tokens[entries]
+        self._tokens[self._places] = np.where(entries < 0, OTHER, FIRST_WORD + entries)
         self._shape, self._sides = model.shape, np.r_[-radius:0, 1 : radius + 1]
 
     def predict(self, parameters: np.ndarray, words: np.ndarray | slice) -> Prediction:

@@ -1,42 +1,65 @@
 """A small network that predicts a hidden token from the tokens on both of its sides.
 
-The neighbours' embeddings feed one hidden layer. Tokens are the cells of a square grid, and the network predicts the
-row and then the column within it, so an exact distribution over all tokens costs two small softmaxes.
+The neighbours' embeddings feed one hidden layer. Tokens lie in the cells of a square grid, and the network predicts the
+row and then the column within it. A cell of several tokens is parted again and again, and the network predicts the part
+until one token is left. An exact distribution over any number of tokens thus costs a few small softmaxes.
+
+As neighbours, the first tokens have an embedding each. Every later one is the sum of a pair that no other token has.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 import numpy as np
 
 _LOGIT_LIMIT = 40.0
+_ALL = slice(None)
 
 
 @dataclass(frozen=True)
 class Shape:
-    """``radius`` neighbours on each side, out of ``grid`` times ``grid`` tokens."""
+    """``radius`` neighbours on each side, and ``grid`` times ``grid`` cells that hold ``sizes`` tokens, or else one."""
 
     radius: int = 2
     grid: int = 64
     embedding: int = 16
     hidden: int = 32
+    sizes: tuple[int, ...] = field(default=(), repr=False)
 
     @property
-    def tokens(self) -> int:
+    def cells(self) -> int:
         return self.grid**2
 
+    @cached_property
+    def edges(self) -> np.ndarray:
+        """The first token of each cell, and then the number of tokens."""
+        return np.cumsum([0, *self.sizes, *[1] * (self.cells - len(self.sizes))])
+
+    @cached_property
+    def pair_side(self) -> int:
+        """How many embeddings there are for each half of a pair."""
+        return math.ceil(math.sqrt(self.edges[-1] - self.cells))
+
+    @cached_property
+    def levels(self) -> int:
+        """The most choices that it takes to reach a token."""
+        levels, among = 2, max(self.sizes, default=1)
+        while among > 1:
+            levels, among = levels + 1, -(-among // self.grid)
+        return levels
+
     def layers(self) -> dict[str, tuple[int, ...]]:
         return {
-            "embedding": (self.tokens, self.embedding),
+            "embedding": (self.cells + 2 * self.pair_side, self.embedding),
             "hidden": (2 * self.radius * self.embedding, self.hidden),
             "hidden_bias": (self.hidden,),
-            "row_output": (self.hidden, self.grid),
+            "output": (self.levels, self.hidden, self.grid),
+            "choice_embedding": (self.levels - 1, self.grid, self.hidden),
             "row_bias": (self.grid,),
-            "row_embedding": (self.grid, self.hidden),
-            "column_output": (self.hidden, self.grid),
             "column_bias": (self.grid, self.grid),
         }
 
@@ -47,8 +70,22 @@ class Shape:
             yield name, parameters[used : (used := used + math.prod(size))].reshape(size)
 
 
+def fitted_shape(shape: Shape, counts: np.ndarray, lengths: np.ndarray) -> tuple[Shape, np.ndarray]:
+    """A shape for runs of ``lengths`` tokens that occur ``counts`` times each, and how often each of its cells occurs.
+
+    Only tokens of one run share a cell, so an even share of the cell is a token's own count. The grid grows until every
+    run has a cell, and the spare cells go to the first tokens.
+    """
+    grid = max(shape.grid, math.ceil(math.sqrt(len(lengths))))
+    runs = np.r_[0, np.cumsum(lengths)]
+    spare = np.setdiff1d(np.arange(grid**2 + 1), runs)[: grid**2 - len(lengths)]
+    edges = np.union1d(runs, spare)
+    sizes, each = np.diff(edges), np.append(counts, 0)[np.searchsorted(runs, edges[:-1], "right") - 1]
+    return replace(shape, grid=grid, sizes=tuple(sizes.tolist())), sizes * each
+
+
 def initial_parameters(shape: Shape, counts: np.ndarray, seed: int) -> np.ndarray:
-    """Small random weights, with biases that make the network start as the unigram model of the tokens' ``counts``."""
+    """Small random weights, with biases that make the network start as the unigram model of the cells' ``counts``."""
     size = sum(map(math.prod, shape.layers().values()))
     parameters = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
     layers = dict(shape.views(parameters))
@@ -62,48 +99,101 @@ class Prediction:
     """The network applied to ``contexts``, one row of neighbours per hidden token of ``targets``."""
 
     def __init__(self, shape: Shape, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray):
-        self._shape, self._parameters, self._contexts = shape, parameters, contexts
+        self._shape, self._parameters = shape, parameters
         self._layers = layers = dict(shape.views(parameters))
-        self._column, self._row = np.divmod(targets, shape.grid)
-        self._inputs = layers["embedding"].take(contexts, axis=0).reshape(len(targets), -1)
-        summed = self._inputs @ layers["hidden"] + layers["hidden_bias"]
-        self._for_row = np.maximum(summed, 0)
-        self._for_column = np.maximum(summed + layers["row_embedding"].take(self._row, axis=0), 0)
-        self._rows = _Softmax(self._for_row @ layers["row_output"], layers["row_bias"], self._row)
-        column_bias = layers["column_bias"].take(self._row, axis=0)
-        self._columns = _Softmax(self._for_column @ layers["column_output"], column_bias, self._column)
+        self._inputs = self._embedded(contexts.flatten()).reshape(len(targets), -1)
+        self._summed = self._inputs @ layers["hidden"] + layers["hidden_bias"]
+        self._choices: list[_Choice] = []
+
+        cell = np.searchsorted(shape.edges, targets, "right") - 1
+        column, row = np.divmod(cell, shape.grid)
+        self._choose(_ALL, row, bias=layers["row_bias"])
+        self._choose(_ALL, column, bias=layers["column_bias"].take(row, axis=0))
+        place, among = targets - shape.edges[cell], shape.edges[cell + 1] - shape.edges[cell]
+        one_more = np.tri(shape.grid, k=-1, dtype=parameters.dtype)
+        while len(undecided := np.flatnonzero(among > 1)):
+            place, part = np.divmod(place[undecided], shape.grid)
+            each, left_over = np.divmod(among[undecided], shape.grid)
+            sizes = one_more.take(left_over, axis=0)
+            sizes += each.astype(sizes.dtype)[:, None]
+            self._choose(undecided, part, sizes=sizes)
+            among = each + (part < left_over)
 
     def log_probabilities(self) -> np.ndarray:
-        return self._rows.log_probabilities() + self._columns.log_probabilities()
+        total, rows = 0.0, _ALL
+        for choice in reversed(self._choices):
+            own = choice.log_probabilities()
+            own[rows] += total
+            total, rows = own, choice.rows
+        return total
 
     def gradient(self) -> np.ndarray:
         """The gradient of the mean negative log-probability, laid out like the parameters."""
         gradient = np.zeros_like(self._parameters)
         layers, of = self._layers, dict(self._shape.views(gradient))
-        row_error, column_error = self._rows.errors(), self._columns.errors()
-        by_row = np.eye(self._shape.grid, dtype=gradient.dtype)[self._row].T
-        through_column = column_error @ layers["column_output"].T * (self._for_column > 0)
-        through_both = through_column + row_error @ layers["row_output"].T * (self._for_row > 0)
-        of["row_output"][:], of["row_bias"][:] = self._for_row.T @ row_error, row_error.sum(axis=0)
-        of["column_output"][:], of["column_bias"][:] = self._for_column.T @ column_error, by_row @ column_error
-        of["row_embedding"][:] = by_row @ through_column
-        of["hidden"][:], of["hidden_bias"][:] = self._inputs.T @ through_both, through_both.sum(axis=0)
-        cells = self._contexts[:, :, None] * self._shape.embedding + np.arange(self._shape.embedding)
-        np.add.at(of["embedding"].reshape(-1), cells.ravel(), (through_both @ layers["hidden"].T).ravel())
-        return gradient / len(self._contexts)
-
-
-class _Softmax:
-    def __init__(self, logits: np.ndarray, bias: np.ndarray, chosen: np.ndarray):
-        logits += bias
+        one_hot, errors = np.eye(self._shape.grid, dtype=gradient.dtype), [choice.errors() for choice in self._choices]
+        of["row_bias"][:], of["column_bias"][:] = errors[0].sum(axis=0), one_hot[self._choices[0].chosen].T @ errors[1]
+        through = rows = None
+        for level, choice in reversed(list(enumerate(self._choices))):
+            of["output"][level] = choice.hidden.T @ errors[level]
+            own = errors[level] @ layers["output"][level].T * (choice.hidden > 0)
+            if through is not None:
+                of["choice_embedding"][level] = one_hot[choice.chosen[rows]].T @ through
+                own[rows] += through
+            through, rows = own, choice.rows
+        of["hidden"][:], of["hidden_bias"][:] = self._inputs.T @ through, through.sum(axis=0)
+        width = self._shape.embedding
+        by_neighbour = (through @ layers["hidden"].T).reshape(-1, width)
+        for neighbours, entries in self._lookups:
+            places = entries[:, None] * width + np.arange(width)
+            np.add.at(of["embedding"].reshape(-1), places.ravel(), by_neighbour[neighbours].ravel())
+        gradient /= len(self._inputs)
+        return gradient
+
+    def _embedded(self, entries: np.ndarray) -> np.ndarray:
+        cells, side, embedding = self._shape.cells, self._shape.pair_side, self._layers["embedding"]
+        paired = np.flatnonzero(entries >= cells)
+        high, low = np.divmod(entries[paired] - cells, side)
+        entries[paired], partners = cells + low, cells + side + high
+        self._lookups = (_ALL, entries), (paired, partners)
+        vectors = embedding.take(entries, axis=0)
+        vectors[paired] += embedding.take(partners, axis=0)
+        return vectors
+
+    def _choose(self, rows: np.ndarray | slice, chosen: np.ndarray, **prior: np.ndarray) -> None:
+        """One more choice for some ``rows`` of the last one, which it is told the outcome of."""
+        if level := len(self._choices):
+            outcome = self._choices[-1].chosen[rows]
+            self._summed = self._summed[rows] + self._layers["choice_embedding"][level - 1].take(outcome, axis=0)
+        self._choices.append(_Choice(rows, np.maximum(self._summed, 0), self._layers["output"][level], chosen, **prior))
+
+
+class _Choice:
+    """A softmax over options that have a learned ``bias``, or are weighted by the ``sizes`` of their sets of tokens."""
+
+    def __init__(
+        self,
+        rows: np.ndarray | slice,
+        hidden: np.ndarray,
+        output: np.ndarray,
+        chosen: np.ndarray,
+        bias: np.ndarray | None = None,
+        sizes: np.ndarray | None = None,
+    ):
+        self.rows, self.hidden, self.chosen = rows, hidden, chosen
+        logits = hidden @ output
+        if bias is not None:
+            logits += bias
         self._weights = np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+        if sizes is not None:
+            self._weights *= sizes
         self._totals = self._weights @ np.ones(logits.shape[1], logits.dtype)
-        self._chosen = np.arange(len(chosen)), chosen
+        self._places = np.arange(len(chosen)), chosen
 
     def log_probabilities(self) -> np.ndarray:
-        return np.log(self._weights[self._chosen] / self._totals)
+        return np.log(self._weights[self._places] / self._totals)
 
     def errors(self) -> np.ndarray:
         errors = self._weights / self._totals[:, None]
-        errors[self._chosen] -= 1
+        errors[self._places] -= 1
         return errors

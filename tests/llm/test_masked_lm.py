@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from swipewatch.llm.masked_lm import Training, pseudo_likelihoods, train_masked_model
-from swipewatch.llm.window_network import Prediction, Shape, initial_parameters
+from swipewatch.llm.window_network import Prediction, Shape, fitted_shape, initial_parameters
 from tests.llm.corpora import ODD_TEXTS, documents
 from tests.support import by_key
 
@@ -71,3 +71,43 @@ def test_the_gradient_equals_finite_differences():
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in np.eye(len(parameters)) * 1e-6]
     assert Prediction(SMALL, parameters, *examples).gradient() == pytest.approx(slopes, abs=1e-6)
+
+
+def test_words_that_outnumber_the_cells_are_predicted_from_their_neighbours(spark):
+    rng = random.Random(3)
+    docs = documents(spark, [" ".join(counting(rng, 40)) for _ in range(600)])
+    model = train_masked_model(docs, Training(Shape(grid=3), batch_size=16, learning_rate=0.01))
+    fluent = counting(rng, 60)
+    scores = scores_of(spark, model, map(" ".join, [fluent, rng.sample(fluent, 60)]))
+    assert scores[0]["pseudo_perplexity"] < 1.2 and scores[1]["pseudo_perplexity"] > 20
+
+
+def test_tokens_that_share_cells_keep_their_counts_and_are_told_apart():
+    counts, lengths = np.arange(11, 0, -1) * 10_000, np.array([1] * 8 + [2, 7, 31])
+    shape, cells = fitted_shape(SMALL, counts, lengths)
+    parameters, tokens = initial_parameters(shape, cells, seed=1).astype(float), np.arange(lengths.sum())
+    layers = dict(shape.views(parameters))
+    layers["hidden_bias"][:] = 1
+
+    def distribution(left):
+        return np.exp(Prediction(shape, parameters, np.tile([left, 0], (len(tokens), 1)), tokens).log_probabilities())
+
+    by_neighbour = np.array([distribution(token) for token in tokens])
+    assert by_neighbour.sum(axis=1) == pytest.approx(1)
+    assert len(np.unique(by_neighbour.round(12), axis=0)) == len(tokens)
+    assert len(np.unique((by_neighbour[1] / by_neighbour[2]).round(12))) == len(tokens)
+    layers["output"][:] = 0
+    assert distribution(1) == pytest.approx(np.repeat(counts, lengths) / (counts @ lengths), rel=1e-4)
+
+
+def test_the_gradient_within_shared_cells_equals_finite_differences():
+    rng = np.random.default_rng(2)
+    shape, cells = fitted_shape(SMALL, np.array([3, 2, 1]), np.array([8, 4, 28]))
+    parameters = rng.normal(size=len(initial_parameters(shape, cells, seed=1)))
+    examples = rng.integers(40, size=(40, 2)), np.arange(40)
+
+    def loss(step):
+        return -Prediction(shape, parameters + step, *examples).log_probabilities().mean()
+
+    slopes = [(loss(step) - loss(-step)) / 2e-6 for step in np.eye(len(parameters)) * 1e-6]
+    assert Prediction(shape, parameters, *examples).gradient() == pytest.approx(slopes, abs=1e-6)
