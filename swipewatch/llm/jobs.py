@@ -61,8 +61,7 @@ def model_from_labels(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityMo
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its pseudo-likelihood under a masked language model trained on all documents."""
-    docs = read_corpus(spark, data_dir)
-    return masked_lm.pseudo_likelihoods(docs, masked_lm.train_masked_model(docs))
+    return masked_lm.own_pseudo_likelihoods(read_corpus(spark, data_dir))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Score documents by masked pseudo-likelihood: the sum of each word's log-probability given its neighbours.
 
 The model learns from the whole corpus. Words are counted over all documents, and the network is sized so that each word
-of the lexicon is a token of its own. It is then trained where the text lies: every task improves a copy on masked words
-of its own documents, and Spark averages the copies. An epoch deals all documents over a few such averagings.
+is a token of its own: its rank. Tasks look the frequent words up in a broadcast lexicon. All others stay in a table
+that is joined to the documents. Every task then improves a copy of the network on masked words of its own documents,
+and Spark averages the copies. An epoch deals all documents over a few such averagings. Only the lexicon, the number of
+words with each count and the parameters are ever collected.
 
 Masks are hashes, so a retried task trains as it did before, but another split into tasks gives a slightly different
 model. A null or empty text has no words, a sum of 0 and no perplexity. The subpackage's rules cover the rest.
@@ -10,26 +12,28 @@ model. A null or empty text has no words, a sum of 0 and no perplexity. The subp
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.llm.adam import Adam
 from swipewatch.llm.arrays import pieces, ragged, scramble, tally, words_of
-from swipewatch.llm.corpus import one_row_per, texts_of
+from swipewatch.llm.corpus import one_row_per, small_batches, texts_of
 from swipewatch.llm.window_network import Prediction, Shape, fitted_shape, initial_parameters
-from swipewatch.session import materialize, spread
+from swipewatch.operators.ordering import number_rows
+from swipewatch.session import materialize, spread, store, work_folder
 
-# The tokens beyond a text's ends and for all less frequent words. The frequent words follow, by rank.
-EDGE, OTHER, FIRST_WORD = 0, 1, 2
+# The tokens beyond a text's ends and for words that the training corpus lacks. Its words follow, by rank.
+EDGE, UNSEEN, FIRST_WORD = 0, 1, 2
 
 _COUNTED_AT_ONCE = 1 << 22
 _SCORED_AT_ONCE = 2048
@@ -39,7 +43,8 @@ _SCORED_AT_ONCE = 2048
 class Training:
     """How to train. ``mask_rate`` is the share of each document's words that one epoch hides and predicts.
 
-    Words that make up at most ``rare_share`` of the corpus are equally likely, which bounds the lexicon by its inverse.
+    Words that make up at most ``rare_share`` of the corpus get their tokens by a join, which bounds the lexicon by its
+    inverse. They are modelled like all others.
     """
 
     shape: Shape = Shape()
@@ -54,69 +59,122 @@ class Training:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The ``lexicon`` holds word hashes by rank. The ``rare_words`` beyond it share one token."""
+    """The ``lexicon`` holds the frequent words' hashes by rank, and ``rare_words`` all other hashes and tokens."""
 
     shape: Shape
     lexicon: Broadcast[pd.Index]
-    rare_words: int
+    rare_words: DataFrame
     parameters: np.ndarray
 
 
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Count the words of all documents, and train the network on all of them."""
-    texts = texts_of(one_row_per(docs))
-    codes, counts, rare_words = _word_counts(texts, training.rare_share)
-    distinct, lengths = np.unique(counts[:-1], return_counts=True)
-    shape, cells = fitted_shape(training.shape, np.r_[0, counts[-1], distinct[::-1]], np.r_[1, 1, lengths[::-1]])
-    lexicon = docs.sparkSession.sparkContext.broadcast(pd.Index(codes))
-    model = MaskedModel(shape, lexicon, rare_words, initial_parameters(shape, cells, training.seed))
-    for epoch, turn in np.ndindex(training.epochs, training.averagings):
-        share = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(training.averagings)) == turn)
-        train = partial(_train_copy, model=model, training=training, epoch=epoch)
-        copies = share.mapInArrow(train, "place bigint, value float, weight bigint")
-        mean = F.sum(F.col("value").cast("double") * F.col("weight")) / F.sum("weight")
-        averaged = copies.groupBy("place").agg(mean.cast("float").alias("value")).toArrow()
-        if len(averaged):
-            model = replace(model, parameters=averaged.sort_by("place")["value"].to_numpy())
-    return model
+    with _trained(docs, training) as (model, _):
+        return model
 
 
 def pseudo_likelihoods(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Per document: ``n_words``, ``log_likelihood`` (natural, summed over all words) and ``pseudo_perplexity``."""
-    scores = spread(texts_of(one_row_per(docs))).mapInArrow(
-        partial(_scores, model=model), "doc_id bigint, n_words bigint, log_likelihood double"
+    return _scored(_with_rare_tokens(spread(texts_of(one_row_per(docs))), model), model)
+
+
+def own_pseudo_likelihoods(docs: DataFrame, training: Training = Training()) -> DataFrame:
+    """``pseudo_likelihoods`` under a model trained on the same documents, whose rare words are joined only once."""
+    with _trained(docs, training) as (model, texts):
+        return materialize(_scored(texts, model))
+
+
+@contextmanager
+def _trained(docs: DataFrame, training: Training) -> Iterator[tuple[MaskedModel, DataFrame]]:
+    """The model, and the texts with their rare words' tokens, which can be read until the block ends."""
+    texts = spread(texts_of(one_row_per(docs)))
+    with small_batches(docs.sparkSession), work_folder(docs.sparkSession) as folder:
+        model = _untrained_model(texts, training)
+        texts = store(_with_rare_tokens(texts, model), f"{folder}/texts")
+        for epoch, turn in np.ndindex(training.epochs, training.averagings):
+            share = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(training.averagings)) == turn)
+            train = partial(_train_copy, network=_Network.of(model), training=training, epoch=epoch)
+            copies = share.mapInArrow(train, "place bigint, value float, weight bigint")
+            mean = F.sum(F.col("value").cast("double") * F.col("weight")) / F.sum("weight")
+            averaged = copies.groupBy("place").agg(mean.cast("float").alias("value")).toArrow()
+            if len(averaged):
+                model = replace(model, parameters=averaged.sort_by("place")["value"].to_numpy())
+        yield model, texts
+
+
+def _scored(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    scores = texts.mapInArrow(
+        partial(_scores, network=_Network.of(model)), "doc_id bigint, n_words bigint, log_likelihood double"
     )
     return scores.withColumn("pseudo_perplexity", F.exp(F.try_divide(-F.col("log_likelihood"), "n_words")))
 
 
-def _word_counts(texts: DataFrame, rare_share: float) -> tuple[np.ndarray, np.ndarray, int]:
-    """The hashes and counts of the words by falling count, then the count of all rare words, and how many those are.
-
-    One unseen word is added to the rare ones, so that no word is impossible.
-    """
-    partial_counts = spread(texts).mapInArrow(
+def _untrained_model(texts: DataFrame, training: Training) -> MaskedModel:
+    """Rank all words by falling count, and start from those counts. An unseen word counts once, so it is possible."""
+    partial_counts = texts.mapInArrow(
         lambda batches: tally((words_of(rows["text"]).code for rows in pieces(batches)), _COUNTED_AT_ONCE),
         "code bigint, n bigint",
     )
     counted = materialize(partial_counts.groupBy("code").agg(F.sum("n").alias("n")))
-    total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = counted.where(F.col("n") > total * rare_share).toArrow()
-    known = known.sort_by([("n", "descending"), ("code", "ascending")])
-    codes, counts = known["code"].to_numpy(), known["n"].to_numpy()
-    return codes, np.append(counts, total - counts.sum() + 1), distinct - len(codes) + 1
+    # Different counts add up to the corpus at most, so their number grows only as the square root of its length.
+    runs = counted.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    counts, lengths = runs["n"].to_numpy(), runs["count"].to_numpy()
+    is_frequent = F.col("n") > int(counts @ lengths) * training.rare_share
+    frequent = counted.where(is_frequent).toArrow().sort_by([("n", "descending"), ("code", "ascending")])
+    lexicon = texts.sparkSession.sparkContext.broadcast(pd.Index(frequent["code"].to_numpy()))
+
+    rare = counted.where(~is_frequent).select("code", (-F.col("n")).alias("rarity"))
+    ranked = number_rows(rare, ["rarity", "code"], "rank", int(lengths.sum()) - len(frequent))
+    rare_words = materialize(ranked.select("code", (F.col("rank") - 1 + FIRST_WORD + len(frequent)).alias("token")))
+    shape, cells = fitted_shape(training.shape, np.r_[0, 1, counts], np.r_[1, 1, lengths])
+    return MaskedModel(shape, lexicon, rare_words, initial_parameters(shape, cells, training.seed))
+
+
+def _with_rare_tokens(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """Add ``rare``: the position and the token of each of a text's words that are known, but not to the lexicon."""
+    wanted = texts.mapInArrow(partial(_beyond, lexicon=model.lexicon), "doc_id bigint, position int, code bigint")
+    found = wanted.join(model.rare_words, "code").drop("code").repartition("doc_id")
+    by_text = found.groupBy("doc_id").agg(F.collect_list(F.struct("position", "token")).alias("rare"))
+    return texts.join(by_text, "doc_id", "left")
+
+
+def _beyond(batches: Iterable[pa.RecordBatch], lexicon: Broadcast[pd.Index]) -> Iterator[pa.RecordBatch]:
+    for rows in pieces(batches):
+        words = words_of(rows["text"])
+        _, position = ragged(np.bincount(words.row))
+        rare = np.flatnonzero(lexicon.value.get_indexer(words.code) < 0)
+        ids = rows["doc_id"].take(words.row[rare])
+        yield pa.record_batch({"doc_id": ids, "position": position[rare].astype(np.int32), "code": words.code[rare]})
+
+
+@dataclass(frozen=True)
+class _Network:
+    """The part of a model that travels with tasks."""
+
+    shape: Shape
+    lexicon: Broadcast[pd.Index]
+    parameters: np.ndarray
+
+    @classmethod
+    def of(cls, model: MaskedModel) -> _Network:
+        return cls(model.shape, model.lexicon, model.parameters)
 
 
 class _Windows:
     """The words of some texts as tokens, each with the neighbours that it has within its own text."""
 
-    def __init__(self, texts: pa.Array, model: MaskedModel):
-        words, radius = words_of(texts), model.shape.radius
-        entries = model.lexicon.value.get_indexer(words.code)
-        self.row, self.log_shares = words.row, np.where(entries < 0, -math.log(model.rare_words), 0)
-        self._places = np.arange(len(entries)) + radius * (words.row + 1)
-        self._tokens = np.full(len(entries) + radius * (len(texts) + 1), EDGE)
-        self._tokens[self._places] = np.where(entries < 0, OTHER, FIRST_WORD + entries)
-        self._shape, self._sides = model.shape, np.r_[-radius:0, 1 : radius + 1]
+    def __init__(self, rows: pa.RecordBatch, network: _Network):
+        words, radius = words_of(rows["text"]), network.shape.radius
+        entries = network.lexicon.value.get_indexer(words.code)
+        tokens = np.where(entries < 0, UNSEEN, FIRST_WORD + entries)
+        rare, per_text = rows["rare"].flatten(), pc.list_value_length(rows["rare"]).fill_null(0).to_numpy()
+        first_words = np.repeat(np.searchsorted(words.row, np.arange(len(rows))), per_text)
+        tokens[first_words + rare.field("position").to_numpy()] = rare.field("token").to_numpy()
+        self.row = words.row
+        self._places = np.arange(len(tokens)) + radius * (words.row + 1)
+        self._tokens = np.full(len(tokens) + radius * (len(rows) + 1), EDGE)
+        self._tokens[self._places] = tokens
+        self._shape, self._sides = network.shape, np.r_[-radius:0, 1 : radius + 1]
 
     def predict(self, parameters: np.ndarray, words: np.ndarray | slice) -> Prediction:
         places = self._places[words]
@@ -124,13 +182,13 @@ class _Windows:
 
 
 def _train_copy(
-    batches: Iterable[pa.RecordBatch], model: MaskedModel, training: Training, epoch: int
+    batches: Iterable[pa.RecordBatch], network: _Network, training: Training, epoch: int
 ) -> Iterator[pa.RecordBatch]:
     """The parameters after one pass over a task's documents, weighted by the words that it predicted."""
-    parameters, predicted = model.parameters.copy(), 0
+    parameters, predicted = network.parameters.copy(), 0
     optimizer = Adam(parameters, training.learning_rate)
     for rows in pieces(batches):
-        windows = _Windows(rows["text"], model)
+        windows = _Windows(rows, network)
         _, position = ragged(np.bincount(windows.row))
         seeds = scramble(scramble(rows["doc_id"].to_numpy().view(np.uint64)) + np.uint64(training.seed + epoch))
         draws = scramble(scramble(seeds[windows.row] + position.astype(np.uint64))) / 2.0**64
@@ -144,12 +202,12 @@ def _train_copy(
         yield pa.record_batch({"place": places, "value": parameters, "weight": np.full(len(places), predicted)})
 
 
-def _scores(batches: Iterable[pa.RecordBatch], model: MaskedModel) -> Iterator[pa.RecordBatch]:
+def _scores(batches: Iterable[pa.RecordBatch], network: _Network) -> Iterator[pa.RecordBatch]:
     for rows in pieces(batches):
-        windows = _Windows(rows["text"], model)
-        scores = windows.log_shares
+        windows = _Windows(rows, network)
+        scores = np.empty(len(windows.row))
         for first in range(0, len(scores), _SCORED_AT_ONCE):
             words = slice(first, first + _SCORED_AT_ONCE)
-            scores[words] += windows.predict(model.parameters, words).log_probabilities()
+            scores[words] = windows.predict(network.parameters, words).log_probabilities()
         n_words, sums = (np.bincount(windows.row, weights, len(rows)) for weights in (None, scores))
         yield pa.record_batch({"doc_id": rows["doc_id"], "n_words": n_words, "log_likelihood": sums.astype(float)})

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from swipewatch.llm.masked_lm import Training, pseudo_likelihoods, train_masked_model
+from swipewatch.llm.masked_lm import Training, own_pseudo_likelihoods, pseudo_likelihoods, train_masked_model
 from swipewatch.llm.window_network import Prediction, Shape, fitted_shape, initial_parameters
 from tests.llm.corpora import ODD_TEXTS, documents
 from tests.support import by_key
@@ -111,3 +111,22 @@ def test_the_gradient_within_shared_cells_equals_finite_differences():
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in np.eye(len(parameters)) * 1e-6]
     assert Prediction(shape, parameters, *examples).gradient() == pytest.approx(slopes, abs=1e-6)
+
+
+def test_joined_words_keep_their_counts_and_score_as_broadcast_ones_do(spark):
+    docs = documents(spark, ["common " * 900, "middling " * 60, "seldom common middling", *ODD_TEXTS])
+    texts = ["middling", "seldom", *ODD_TEXTS, "common seldom unheard one middling common seldom", "common"]
+    joined, broadcast = (train_masked_model(docs, Training(epochs=0, rare_share=share)) for share in (0.1, 0))
+    scores, expected = scores_of(spark, joined, texts), scores_of(spark, broadcast, texts)
+    assert scores[0]["log_likelihood"] - scores[1]["log_likelihood"] == pytest.approx(math.log(60), abs=1)
+    for doc_id, row in expected.items():
+        assert scores[doc_id]["log_likelihood"] == pytest.approx(row["log_likelihood"], abs=1e-4)
+    assert len(joined.lexicon.value) == 1
+
+
+def test_scoring_the_training_corpus_at_once_equals_training_and_then_scoring(spark):
+    texts, training = ["a a a a b c", "c a d", *ODD_TEXTS], Training(rare_share=0.2)
+    docs = documents(spark, texts)
+    at_once = dict(own_pseudo_likelihoods(docs, training).select("doc_id", "log_likelihood").collect())
+    in_turn = scores_of(spark, train_masked_model(docs, training), texts)
+    assert at_once == pytest.approx({doc_id: row["log_likelihood"] for doc_id, row in in_turn.items()}, abs=1e-4)
