@@ -50,7 +50,7 @@ class Training:
     shape: Shape = Shape()
     epochs: int = 1
     averagings: int = 3
-    mask_rate: float = 0.15
+    mask_rate: float = 1.0
     batch_size: int = 512
     learning_rate: float = 0.005
     rare_share: float = 1e-6
@@ -192,7 +192,7 @@ def _train_copy(
         _, position = ragged(np.bincount(windows.row))
         seeds = scramble(scramble(rows["doc_id"].to_numpy().view(np.uint64)) + np.uint64(training.seed + epoch))
         draws = scramble(scramble(seeds[windows.row] + position.astype(np.uint64))) / 2.0**64
-        masked = np.flatnonzero(draws < training.mask_rate)
+        masked = np.flatnonzero(draws <= training.mask_rate)
         masked = masked[np.argsort(draws[masked])]
         for words in filter(len, np.array_split(masked, max(1, len(masked) // training.batch_size))):
             optimizer.step(windows.predict(parameters, words).gradient())

@@ -130,3 +130,11 @@ def test_scoring_the_training_corpus_at_once_equals_training_and_then_scoring(sp
     at_once = dict(own_pseudo_likelihoods(docs, training).select("doc_id", "log_likelihood").collect())
     in_turn = scores_of(spark, train_masked_model(docs, training), texts)
     assert at_once == pytest.approx({doc_id: row["log_likelihood"] for doc_id, row in in_turn.items()}, abs=1e-4)
+
+
+def test_every_position_is_a_training_target(spark):
+    docs = documents(spark, [f"left{number} right{number}" for number in range(100)])
+    models = train_masked_model(docs, Training(epochs=0)), train_masked_model(docs)
+    before, after = (dict(model.shape.views(model.parameters))["embedding"] for model in models)
+    # A word's embedding moves only if its one neighbour is predicted. That of the texts' edge moves too.
+    assert (np.abs(after - before).max(axis=1) > 1e-5).sum() == 201
