@@ -124,7 +124,7 @@ class Words(NamedTuple):
 def words_of(texts: pa.Array) -> Words:
     """Lower-cased runs of ASCII letters, digits and characters beyond ASCII.
 
-    The hash covers a word's length and its first and last eight bytes, which is exact enough for model features.
+    The hash covers a word's length and all of its bytes.
     """
     data, offsets = text_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " "))
     starts, stops = true_runs(_IN_WORD[data])
@@ -133,6 +133,10 @@ def words_of(texts: pa.Array) -> Words:
     code = scramble(head)
     long = np.flatnonzero(lengths > 8)
     code[long] = scramble(code[long] + eights[stops[long] - 8]) + lengths[long].astype(np.uint64)
+    # What lies between the first and the last eight bytes is added eight at a time, each mixed with its place.
+    owner, place = ragged((lengths[long] - 9) // 8)
+    middles = scramble(eights[starts[long[owner]] + 8 * (place + 1)]) + scramble(place.astype(np.uint64) + ODD)
+    np.add.at(code, long[owner], scramble(scramble(middles)))
     row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
     return Words(row, code.view(np.int64), head)
 
