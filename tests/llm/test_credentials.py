@@ -14,12 +14,12 @@ FRAGMENTS = [
 ]
 
 
-def strong_spans(text):
-    """The strong kinds by their plain definitions."""
+def strong_spans(text, group=1):
+    """The strong kinds by their plain definitions: their values, or with ``group`` 0 their whole matches."""
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
     matches = [(kind, least, match) for kind, pattern, least in kinds for match in re.finditer(pattern, text)]
-    found = [(kind, *match.span(1)) for kind, least, match in matches if len(match[1]) >= least]
+    found = [(kind, *match.span(group)) for kind, least, match in matches if len(match[1]) >= least]
     return sorted(found, key=lambda span: span[1])
 
 
