@@ -1,9 +1,11 @@
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
+from swipewatch.llm.adam import Adam
 from swipewatch.llm.masked_lm import Training, own_pseudo_likelihoods, pseudo_likelihoods, train_masked_model
 from swipewatch.llm.window_network import Prediction, Shape, fitted_shape, initial_parameters
 from tests.llm.corpora import ODD_TEXTS, documents
@@ -138,3 +140,18 @@ def test_every_position_is_a_training_target(spark):
     before, after = (dict(model.shape.views(model.parameters))["embedding"] for model in models)
     # A word's embedding moves only if its one neighbour is predicted. That of the texts' edge moves too.
     assert (np.abs(after - before).max(axis=1) > 1e-5).sum() == 201
+
+
+def test_an_optimizer_step_follows_adam_without_copies_of_the_parameters():
+    gradients = np.random.default_rng(1).normal(size=(3, 200_001)) * np.logspace(-12, 0, 200_001)
+    parameters, expected, mean, square = np.zeros((4, gradients.shape[1]))
+    optimizer = Adam(parameters, 0.01)
+    for step, gradient in enumerate(gradients, 1):
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        expected -= 0.01 * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-8)
+        tracemalloc.start()
+        optimizer.step(gradient)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < parameters.nbytes / 2
+    assert np.allclose(parameters, expected, rtol=0, atol=1e-12)
