@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.numeric import clip, in_cents, mean_of_cents, null_if_missing
 from swipewatch.functions.times import minute_number, seconds_between
 from swipewatch.operators.ordering import Greatest, running
+from swipewatch.operators.slicing import slice_count
 from swipewatch.schemas import LABEL, MESSAGE_ORDER
 
 # A window starts on every whole minute.
@@ -105,7 +106,8 @@ def late_messages(messages: DataFrame) -> DataFrame:
 def _minutes_in_blocks(transactions: DataFrame) -> DataFrame:
     """Sums per account and minute, each sent to the one or two blocks in which its windows start.
 
-    A hot account is thus spread over its blocks, none of which exceeds 249 rows.
+    A hot account is thus spread over its blocks, none of which exceeds 249 rows. The partitions are counted from the
+    windows that the rows can give, because Spark would size them by the shuffled sums, a tenth of that.
     """
     amount = null_if_missing("amount")
     minutes = transactions.groupBy("account_id", minute_number("event_time").alias("minute")).agg(
@@ -115,7 +117,8 @@ def _minutes_in_blocks(transactions: DataFrame) -> DataFrame:
         F.count_if(F.col(LABEL) == 1).alias("frauds"),
     )
     first, last = (F.floor((F.col("minute") - back) / BLOCK_MINUTES) for back in (WINDOW_MINUTES - 1, 0))
-    return minutes.withColumn("block", F.explode(F.sequence(first, last))).repartition("account_id", "block")
+    tasks = slice_count(transactions.sparkSession, transactions.count() * WINDOW_MINUTES)
+    return minutes.withColumn("block", F.explode(F.sequence(first, last))).repartition(tasks, "account_id", "block")
 
 
 def _minute_start(minute: Column) -> Column:

@@ -1,12 +1,15 @@
 """The properties of the physical plans that the jobs' scaling rests on."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from swipewatch.operators.enrichment import enrich
 from swipewatch.operators.messages import account_activity
+from swipewatch.operators.slicing import SLICE_ROWS_SETTING
 from swipewatch.plans import evaluation, features, monitoring, scoring
+from swipewatch.session import default_settings
 from swipewatch.sources.tables import read_table
 from swipewatch.workspace import Workspace
 
@@ -65,3 +68,11 @@ def test_scans_read_only_the_columns_in_use(spark, data, plan_of):
 def test_delivery_ranges_reach_the_files(spark, data, output, plan_of):
     _, (_, middle), _ = Workspace(spark, data).inputs("scored_events").deliveries(["log_id"], 3, output)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(log_id.*LessThan\(log_id", plan_of(middle, "formatted"))
+
+
+def test_a_longer_history_gives_more_tasks_and_not_more_windows_per_task(spark, folder):
+    rows = [{"row_id": n, "account_id": f"a{n % 500}", "time_s": 600.0 * n, "amount": 1.0} for n in range(4_000)]
+    with default_settings(spark, {SLICE_ROWS_SETTING: "1000"}):
+        windows = features.account_window_backfill(spark, folder.add("card_transactions", rows).path)
+        per_task = Counter(task for (task,) in windows.selectExpr("spark_partition_id()").collect())
+    assert per_task.total() == 40_000 and max(per_task.values()) < 2_000
