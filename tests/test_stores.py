@@ -191,3 +191,12 @@ def test_a_table_of_two_thousand_batches_opens_at_once(spark, output):
     rows = MergingTable(spark, output, PAIRS).read()
     assert time.monotonic() - started < 2
     assert rows.collect() == [("a", 1)] and MergingTable(spark, output, PAIRS).has("batch-0")
+
+
+def test_a_large_csv_export_from_one_task_is_read_by_several(spark, output):
+    rows = spark.range(250_000, numPartitions=1).withColumn("note", F.lit("two\nlines"))
+    stored = Table(spark, output, file_format="csv").replace(rows)
+    per_task = stored.groupBy(F.spark_partition_id(), "note").agg(F.count("*").alias("n"), F.sum("id").alias("ids"))
+    _, notes, counts, ids = zip(*per_task.collect())
+    assert (set(notes), sum(counts), sum(ids)) == ({"two\nlines"}, 250_000, sum(range(250_000)))
+    assert len(stored.inputFiles()) == 3 and len(counts) > 1
