@@ -89,3 +89,16 @@ def test_quantiles_are_exact_even_where_a_sample_misleads(spark, monkeypatch, le
     records = [{"values": [*row, None]} for row in zip(*columns)]
     found = quantiles.exact_quantiles(from_records(spark, records, "values array<double>"), F.col("values"), 7, level)
     assert found == [*(pytest.approx(np.nanquantile(column, level), rel=1e-12) for column in columns), None]
+
+
+def test_a_bracket_is_proposed_without_unpacking_every_row(spark):
+    rows, unpacked = 300_001, spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("double")
+    def counted(ids):
+        unpacked.add(len(ids))
+        return ids.astype(float)
+
+    series = F.array(counted("id"), F.when(F.col("id") == 7, 7.0))
+    assert quantiles.exact_quantiles(spark.range(rows, numPartitions=2), series, 2, row_count=rows) == [150_000, 7]
+    assert rows <= unpacked.value < 1.1 * rows
