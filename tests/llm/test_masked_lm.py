@@ -3,8 +3,10 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from swipewatch.llm import masked_lm
 from swipewatch.llm.adam import Adam
 from swipewatch.llm.masked_lm import Training, own_pseudo_likelihoods, pseudo_likelihoods, train_masked_model
 from swipewatch.llm.window_network import Prediction, Shape, fitted_shape, initial_parameters
@@ -155,3 +157,33 @@ def test_an_optimizer_step_follows_adam_without_copies_of_the_parameters():
         tracemalloc.stop()
         assert peak < parameters.nbytes / 2
     assert np.allclose(parameters, expected, rtol=0, atol=1e-12)
+
+
+def test_parameters_without_further_gradients_come_to_rest_without_subnormal_numbers():
+    parameters = np.ones(4, np.float32)
+    optimizer = Adam(parameters, 0.005)
+    optimizer.step(np.full(4, 0.01, np.float32))
+    with np.errstate(under="raise"):
+        for _ in range(1_500):
+            optimizer.step(np.zeros(4, np.float32))
+    steps = np.arange(1, 1_502)
+    rates = 0.005 * np.sqrt(1 - 0.999**steps) / (1 - 0.9**steps)
+    moves = rates * 1e-3 * 0.9 ** (steps - 1) / (np.sqrt(1e-7 * 0.999 ** (steps - 1)) + 1e-8)
+    assert parameters == pytest.approx(1 - moves.sum(), abs=2e-6)
+
+
+def test_listed_and_searched_tokens_find_their_cells():
+    shape, _ = fitted_shape(Shape(), np.array([3, 2, 1]), np.array([5_000, 280_000, 40]))
+    assert np.array_equal(shape.cells_of(np.arange(285_040)), np.repeat(np.arange(shape.cells), shape.sizes))
+
+
+def test_copies_are_shuffled_in_a_few_rows_and_averaged_by_their_words(model):
+    def copy_after(text):
+        rare = pa.nulls(1, pa.list_(pa.struct({"position": pa.int32(), "token": pa.int64()})))
+        rows = pa.record_batch({"doc_id": [1], "text": [text], "rare": rare})
+        return next(masked_lm._train_copy([rows], masked_lm._Network.of(model), Training(), epoch=0))
+
+    copies = copy_after("n1 n5 n9"), copy_after("n4")
+    assert len(copies[0]) < len(model.parameters) / 1_000
+    first, second, mean = (rows["values"].flatten().to_numpy() for rows in (*copies, *masked_lm._averaged(copies)))
+    assert mean == pytest.approx((3 * first + second) / 4, abs=1e-6)
