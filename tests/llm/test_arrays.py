@@ -19,3 +19,9 @@ def test_the_order_within_a_long_word_counts_and_its_surroundings_do_not():
     word, swapped = ("".join(letter * 4 for letter in letters) for letters in ("äöüß", "äüöß"))
     alone, other, _, among_others, _ = codes_of([word, "", swapped, f"x {word},{'y' * 30}"])
     assert alone == among_others != other
+
+
+def test_only_letters_digits_and_characters_beyond_ascii_join_words():
+    for character in map(chr, range(300)):
+        joins = character.isalnum() or not character.isascii()
+        assert len(codes_of([f"a{character}b"])) == (1 if joins else 2)

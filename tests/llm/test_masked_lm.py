@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from swipewatch.llm import masked_lm
-from swipewatch.llm.adam import Adam
+from swipewatch.llm.adam import Adam, RowGradient
 from swipewatch.llm.masked_lm import Training, own_pseudo_likelihoods, pseudo_likelihoods, train_masked_model
 from swipewatch.llm.window_network import Prediction, Shape, fitted_shape, initial_parameters
 from tests.llm.corpora import ODD_TEXTS, documents
@@ -187,3 +187,53 @@ def test_copies_are_shuffled_in_a_few_rows_and_averaged_by_their_words(model):
     assert len(copies[0]) < len(model.parameters) / 1_000
     first, second, mean = (rows["values"].flatten().to_numpy() for rows in (*copies, *masked_lm._averaged(copies)))
     assert mean == pytest.approx((3 * first + second) / 4, abs=1e-6)
+
+
+def test_a_gradient_of_some_rows_gives_the_very_step_of_the_whole_gradient():
+    rng = np.random.default_rng(1)
+    by_rows, whole = np.tile(rng.normal(size=6_000 * 16 + 50).astype(np.float32), (2, 1))
+    optimizers = Adam(by_rows, 0.005), Adam(whole, 0.005)
+    for _ in range(70):
+        rows, gradient = np.unique(rng.integers(6_000, size=rng.integers(1, 4_000))), np.zeros_like(whole)
+        table = gradient[:-50].reshape(-1, 16)
+        table[rows], gradient[-50:] = rng.normal(size=(len(rows), 16)), rng.normal(size=50)
+        optimizers[0].step(RowGradient(rows, table[rows], gradient[-50:]))
+        optimizers[1].step(gradient)
+    assert np.array_equal(by_rows, whole)
+
+
+def test_batches_prepared_together_train_and_score_as_they_do_one_by_one():
+    rng = np.random.default_rng(3)
+    shape, cells = fitted_shape(SMALL, np.array([3, 2, 1]), np.array([8, 4, 28]))
+    contexts, edges = rng.integers(40, size=(90, 2)), np.array([0, 40, 45, 46, 90])
+    # The second batch needs fewer levels than the first, whose gradient must not linger.
+    targets = np.r_[0:40, 0:5, rng.integers(40, size=45)]
+    together, singly = (initial_parameters(shape, cells, seed=1) for _ in range(2))
+    prediction = Prediction(shape, together, contexts, targets, edges)
+    batches = [Prediction(shape, singly, contexts[rows], targets[rows]) for rows in map(slice, edges, edges[1:])]
+    optimizers = Adam(together, 0.01), Adam(singly, 0.01)
+    for gradient, batch in zip(prediction.gradients(), batches, strict=True):
+        optimizers[0].step(gradient)
+        optimizers[1].step(batch.gradient())
+    assert together == pytest.approx(singly, abs=1e-6)
+    expected = np.concatenate([batch.log_probabilities() for batch in batches])
+    assert prediction.log_probabilities() == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize("bias", [-500, 500])
+def test_extreme_logits_are_clipped(bias):
+    parameters = np.zeros_like(initial_parameters(SMALL, np.ones(9), seed=1))
+    dict(SMALL.views(parameters))["row_bias"][0] = bias
+    logits = np.array([math.copysign(40, bias), 0, 0])
+    scores = Prediction(SMALL, parameters, np.zeros((3, 2), int), np.arange(3)).log_probabilities()
+    assert scores == pytest.approx(logits - np.log(3 * np.exp(logits).sum()), abs=1e-4)
+
+
+def test_a_training_step_builds_no_gradient_for_unused_embeddings(model, monkeypatch):
+    gradients = []
+    monkeypatch.setattr(Adam, "step", lambda _, gradient: gradients.append(gradient))
+    rare = pa.nulls(1, pa.list_(pa.struct({"position": pa.int32(), "token": pa.int64()})))
+    rows = pa.record_batch({"doc_id": [1], "text": ["n1 n5 n9 n1"], "rare": rare})
+    next(masked_lm._train_copy([rows], masked_lm._Network.of(model), Training(), epoch=0))
+    # Three words and the text's edge.
+    assert [gradient.of_rows.shape for gradient in gradients] == [(4, model.shape.embedding)]
